@@ -102,15 +102,20 @@ def deliver_files(lines: DataFrame, inbox: str) -> None:
 
 def read_file(spark: SparkSession, location: str, day: date) -> DataFrame:
     """The lines of one day's file, or of a folder of its parts. A missing file is an error."""
-    return _read_lines(spark, location, "value string").withColumn("feed_date", F.lit(day))
+    return _read_lines(spark, location).withColumn("feed_date", F.lit(day))
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of every day in an inbox, which has a ``feed_date=YYYY-MM-DD`` folder for each."""
-    return _read_lines(spark, inbox, "value string, feed_date date")
+    lines = _read_lines(spark, inbox)
+    if "feed_date" in lines.columns:
+        return lines.withColumn("feed_date", F.col("feed_date").cast("date"))
+    if lines.inputFiles():
+        raise ValueError(f"The files in {inbox} are not in feed_date=YYYY-MM-DD folders")
+    return lines.withColumn("feed_date", F.lit(None).cast("date"))
 
 
-def _read_lines(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No catalogue file at {location}")
     # Taken at the scan, these three give the order of lines however the files are split.
@@ -120,5 +125,5 @@ def _read_lines(spark: SparkSession, location: str, schema: str) -> DataFrame:
         F.monotonically_increasing_id().alias("ordinal"),
     )
     text = F.regexp_replace("value", r"\r\z", "")
-    lines = spark.read.schema(schema).text(location, lineSep="\n")
+    lines = spark.read.text(location, lineSep="\n")
     return lines.withColumns({"line_id": line_id, "line_text": text}).drop("value")

@@ -1,0 +1,276 @@
+"""One function per command. Its name is the command's, and its docstring the help text."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping
+from typing import TypeVar
+
+from paytide.catalog import feed, history
+from paytide.cli.options import Invocation
+from paytide.exports.payments import export_all_days, export_late_days
+from paytide.ingest import encode, quality
+from paytide.models import fraud
+from paytide.plans import daily_export as export_plan
+from paytide.plans import history_load as load_plan
+from paytide.plans import ingest_to_stats, nightly, reporting, snapshot
+from paytide.privacy import erasure, masking
+from paytide.queries import ready_made_queries
+from paytide.reports import stats, views
+from paytide.schemas import (
+    ERASURE_REQUESTS,
+    FX_RATES,
+    PAYMENT_IMPORTS,
+    PAYMENT_REVIEWS,
+    PAYMENTS,
+    RATE_IMPORTS,
+)
+from paytide.sources.database import Database
+from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
+
+Command = Callable[[Invocation], None]
+COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+_WAREHOUSE = ("--warehouse", "--seed")
+_CONSUMER = ("--progress", "--start", "--interval")
+_PAYMENT_MONITORS = {
+    "anomaly-rates": monitors.start_anomaly_rates,
+    "latencies": monitors.start_latencies,
+    "daily-totals": totals.start_daily_totals,
+    "bursts": totals.start_burst_detection,
+    "sessions": sessions.start_sessions,
+    "bounded-dedup": dedup.start_bounded_dedup,
+}
+
+_Choice = TypeVar("_Choice")
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        COMMANDS[run.__name__.strip("_").replace("_", "-")] = (run, options)
+        return run
+
+    return register
+
+
+def _choose(choices: Mapping[str, _Choice], name: str) -> _Choice:
+    if name not in choices:
+        raise SystemExit(f"Unknown name {name!r}; the list command shows the known ones")
+    return choices[name]
+
+
+@_command()
+def list_(job: Invocation) -> None:
+    """Show the ready-made queries and the payment monitors."""
+    for title, functions in (("Queries", ready_made_queries()), ("Monitors", _PAYMENT_MONITORS)):
+        print(title)
+        for name, function in functions.items():
+            print(f"  {name:<28} {function.__doc__.splitlines()[0]}")
+
+
+@_command("name", "--data", "--save")
+def query(job: Invocation) -> None:
+    """Run a ready-made query on a folder of tables, which is left unchanged."""
+    job.present(_choose(ready_made_queries(), job.args.name)(job.spark, job.args.data))
+
+
+@_command("statement", *_WAREHOUSE, "--save")
+def sql(job: Invocation) -> None:
+    """Run SQL on the stored tables and the standing reports."""
+    views.register_views(job.warehouse)
+    job.present(job.spark.sql(job.args.statement))
+
+
+@_command("statement", *_WAREHOUSE, "--save")
+def database_sql(job: Invocation) -> None:
+    """Run SQL that uses the table and column names of the operational database."""
+    views.register_views(job.warehouse, external=True)
+    job.present(job.spark.sql(job.args.statement))
+
+
+@_command("--payments", "--alerts", *_WAREHOUSE, *_CONSUMER)
+def payment_stream(job: Invocation) -> None:
+    """Store each streamed payment once, and log and announce its anomalies."""
+    ingestion.start_payment_ingestion(
+        job.consumer, job.topic("payments"), job.warehouse, job.topic("alerts")
+    ).awaitTermination()
+
+
+@_command("--rates", *_WAREHOUSE, *_CONSUMER)
+def rate_stream(job: Invocation) -> None:
+    """Append streamed quotes to the rate history."""
+    ingestion.start_rate_ingestion(job.consumer, job.topic("rates"), job.warehouse).awaitTermination()
+
+
+@_command("--payments", "--alerts", *_CONSUMER)
+def alert_stream(job: Invocation) -> None:
+    """Publish an alert for every rule hit, storing nothing."""
+    topics = job.topic("payments"), job.topic("alerts")
+    ingestion.start_alerting(job.consumer, *topics).awaitTermination()
+
+
+@_command("name", "--payments", *_CONSUMER)
+def monitor(job: Invocation) -> None:
+    """Keep the table of one payment monitor current."""
+    start = _choose(_PAYMENT_MONITORS, job.args.name)
+    start(job.consumer, job.topic("payments")).awaitTermination()
+
+
+@_command("--rates", *_CONSUMER)
+def current_rates(job: Invocation) -> None:
+    """Keep the newest rate of every currency pair."""
+    monitors.start_current_rates(job.consumer, job.topic("rates")).awaitTermination()
+
+
+@_command("--payments", "--rates", *_CONSUMER)
+def counters(job: Invocation) -> None:
+    """Keep and log the running totals of both streams."""
+    monitors.start_counters(job.consumer, job.topic("payments"), job.topic("rates")).awaitTermination()
+
+
+@_command("--payments", "--rates", *_CONSUMER)
+def usd_stream(job: Invocation) -> None:
+    """Value streamed payments at the freshest streamed rate."""
+    topics = job.topic("payments"), job.topic("rates")
+    conversion.start_usd_conversion(job.consumer, *topics).awaitTermination()
+
+
+@_command("--payments", *_WAREHOUSE, *_CONSUMER)
+def replay_log(job: Invocation) -> None:
+    """Replay the payment log and audit the stored payments against it."""
+    stored = job.warehouse.read(PAYMENTS)
+    replay.start_replay(job.consumer, job.topic("payments"), stored).awaitTermination()
+
+
+@_command("--payments", "--rates", "--alerts", *_WAREHOUSE, "--progress", "--now")
+def ingest(job: Invocation) -> None:
+    """Ingest what waits in both topics and refresh the statistics of the days it touches."""
+    topics = map(job.topic, ("payments", "rates", "alerts"))
+    ingest_to_stats.run_ingest_to_stats(job.warehouse, *topics, job.args.progress, job.now)
+
+
+@_command("--payments", *_WAREHOUSE)
+def check_quality(job: Invocation) -> None:
+    """Run the data-quality checks on the payment log."""
+    quality.run_quality_checks(job.topic("payments").read(), job.warehouse)
+
+
+@_command("--payments", *_WAREHOUSE)
+def publish_payments(job: Invocation) -> None:
+    """Publish the stored payments as messages."""
+    messages = encode.payment_messages(job.warehouse.read(PAYMENTS))
+    job.topic("payments").publish(messages, uuid.uuid4().hex)
+
+
+@_command("--rates", *_WAREHOUSE)
+def publish_rates(job: Invocation) -> None:
+    """Publish the stored quotes as messages."""
+    job.topic("rates").publish(encode.rate_messages(job.warehouse.read(FX_RATES)), uuid.uuid4().hex)
+
+
+@_command("--day", "--catalog", *_WAREHOUSE, "--lake", "--now")
+def daily_batch(job: Invocation) -> None:
+    """Price and merge a day's catalogue, recompute its statistics, and export both."""
+    nightly.run_daily_batch(job.warehouse, job.lake, job.args.catalog, job.args.day, job.now)
+
+
+@_command("--inbox", *_WAREHOUSE)
+def catalog_catch_up(job: Invocation) -> None:
+    """Apply all catalogue files in an inbox, in date order."""
+    nightly.catch_up_catalog(job.warehouse, feed.read_inbox(job.spark, job.args.inbox))
+
+
+@_command("--inbox", *_WAREHOUSE)
+def catalog_history(job: Invocation) -> None:
+    """Record the product versions that the files in an inbox bring."""
+    parsed = feed.parse_lines(feed.read_inbox(job.spark, job.args.inbox))
+    history.record_versions(job.warehouse, feed.valid_records(parsed))
+
+
+@_command("--days", *_WAREHOUSE, "--now")
+def daily_stats(job: Invocation) -> None:
+    """Recompute the statistics of some days, or of the whole history."""
+    stats.refresh_daily_stats(job.warehouse, job.now, job.args.days)
+
+
+@_command("--day", *_WAREHOUSE, "--lake")
+def daily_export(job: Invocation) -> None:
+    """Export a day's payments, anomaly report and statistics."""
+    export_plan.run_daily_export(job.warehouse, job.lake, job.args.day)
+
+
+@_command(*_WAREHOUSE, "--lake")
+def lake_backfill(job: Invocation) -> None:
+    """Export the payments of every day."""
+    export_all_days(job.lake, job.warehouse.read(PAYMENTS))
+
+
+@_command(*_WAREHOUSE, "--lake")
+def lake_repair(job: Invocation) -> None:
+    """Export again the days that gained payments after they ended."""
+    export_late_days(job.lake, job.warehouse.read(PAYMENTS))
+
+
+@_command("--data", "--delivery", *_WAREHOUSE, "--now", "--save")
+def history_load(job: Invocation) -> None:
+    """Bulk-load the payment_imports and rate_imports tables, each load wholly or not at all."""
+    imports = job.input(PAYMENT_IMPORTS), job.input(RATE_IMPORTS)
+    job.present(load_plan.load_history(job.warehouse, *imports, job.args.delivery, job.now))
+
+
+@_command("--day", *_WAREHOUSE, "--output")
+def dashboard(job: Invocation) -> None:
+    """Refresh the tables behind the dashboard."""
+    reporting.refresh_dashboard(job.warehouse, job.args.output, job.args.day)
+
+
+@_command(*_WAREHOUSE, "--output")
+def analysis(job: Invocation) -> None:
+    """Refresh the all-history analysis tables."""
+    reporting.refresh_analysis(job.warehouse, job.args.output)
+
+
+@_command("--jdbc-url", "--jdbc-options", "--output")
+def database_snapshot(job: Invocation) -> None:
+    """Copy the operational database into day-partitioned tables."""
+    database = Database(job.spark, job.args.jdbc_url, options=job.jdbc_options)
+    snapshot.take_snapshot(database, job.args.output)
+
+
+@_command(*_WAREHOUSE, "--output")
+def compact(job: Invocation) -> None:
+    """Merge a warehouse and its seed into day-partitioned tables, to seed the next warehouse."""
+    snapshot.take_snapshot(job.warehouse, job.args.output)
+
+
+@_command("--data", *_WAREHOUSE, "--output")
+def erase(job: Invocation) -> None:
+    """Write the personal tables without the clients in the erasure_requests table."""
+    erasure.erase_clients(job.warehouse, job.input(ERASURE_REQUESTS), job.args.output)
+
+
+@_command(*_WAREHOUSE, "--secret-file", "--output")
+def pseudonymize(job: Invocation) -> None:
+    """Write a copy of the payments with tokens in place of client ids and phones."""
+    masking.pseudonymize(job.warehouse.read(PAYMENTS), job.secret).write.parquet(job.args.output)
+
+
+@_command(*_WAREHOUSE, "--secret-file", "--output")
+def encrypt_phones(job: Invocation) -> None:
+    """Write a copy of the payments with encrypted phones."""
+    masking.encrypt_phones(job.warehouse.read(PAYMENTS), job.secret).write.parquet(job.args.output)
+
+
+@_command("--data", *_WAREHOUSE, "--since", "--model", "--save")
+def train_fraud(job: Invocation) -> None:
+    """Train the fraud model on the payment_reviews of earlier payments, and score the rest."""
+    tables = job.warehouse.read(PAYMENTS), job.input(PAYMENT_REVIEWS)
+    scores, _ = fraud.train_and_score(*tables, job.args.since, job.args.model)
+    job.present(scores)
+
+
+@_command(*_WAREHOUSE, "--since", "--model", "--save")
+def score_fraud(job: Invocation) -> None:
+    """Score recent payments with a saved fraud model."""
+    payments = job.warehouse.read(PAYMENTS)
+    job.present(fraud.score_with_saved_model(payments, job.args.model, job.args.since))

@@ -85,7 +85,7 @@ class Lake:
     def read(self, dataset: Dataset) -> DataFrame:
         """All rows with the ``day`` of their folder. A filter on it skips the other folders."""
         path = f"{self.root}/{dataset.prefix}"
-        if not files.exists(self.spark, path):
+        if not files.matching(self.spark, f"{path}/year=*"):
             return empty_table(self.spark, Table(path, (Field("day", "date"), *dataset.fields)))
         schema = f"{external_ddl(dataset.fields)}, year int, month int, day int"
         reader = self.spark.read.options(**_OPTIONS[dataset.format])

@@ -6,13 +6,11 @@ marked complete. A half-finished write is invisible and is replaced by the next
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.operators.skew import fetch_matches
 from paytide.schemas import Field, Table
 from paytide.sources import files
 
@@ -21,8 +19,8 @@ _COMPLETE = "_SUCCESS"
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
-    nulls = (F.lit(None).cast(field.type).alias(field.name) for field in table.fields)
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {field.type}) `{field.name}`" for field in table.fields)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -35,20 +33,24 @@ class _TableFolder:
     def path(self) -> str:
         return f"{self.parent}/{self.table.name}"
 
-    def _complete(self, kind: str) -> list[str]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}-*/{_COMPLETE}")
-        return [marker.split("/")[-2] for marker in markers]
+    def _complete(self, pattern: str) -> list[str]:
+        """The complete subfolders that match a pattern, as relative paths in name order."""
+        markers = files.matching(self.spark, f"{self.path}/{pattern}/{_COMPLETE}")
+        depth = len(pattern.split("/"))
+        return ["/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers]
 
-    def _read(self, parts: list[str]) -> DataFrame:
+    def _read(self, parts: list[str], layout: Table) -> DataFrame:
         if not parts:
-            return empty_table(self.spark, self.table)
+            return empty_table(self.spark, layout)
         paths = [f"{self.path}/{part}" for part in parts]
-        return self.spark.read.schema(self.table.ddl).parquet(*paths)
+        return self.spark.read.schema(layout.ddl).parquet(*paths)
 
-    def _write(self, rows: DataFrame, part: str) -> None:
-        typed = rows.select(*(F.col(name).cast(kind) for name, kind in self.table.types.items()))
+    def _write_once(self, rows: DataFrame, part: str, layout: Table) -> None:
+        if files.exists(self.spark, f"{self.path}/{part}/{_COMPLETE}"):
+            return
+        typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in layout.fields))
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{part}")
+        writer.parquet(f"{self.path}/{part}", mode="overwrite")
 
 
 class BatchFolder(_TableFolder):
@@ -56,16 +58,16 @@ class BatchFolder(_TableFolder):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of that name is already complete."""
-        if not files.exists(self.spark, f"{self.path}/batch-{batch}/{_COMPLETE}"):
-            self._write(rows, f"batch-{batch}")
+        self._write_once(rows, f"batch-{batch}", self.table)
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows. A batch that is being retried leaves out its own, by naming itself."""
-        return self._read([part for part in self._complete("batch") if part != f"batch-{without}"])
+        parts = [part for part in self._complete("batch-*") if part != f"batch-{without}"]
+        return self._read(parts, self.table)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one complete batch."""
-        return self._read([f"batch-{batch}"])
+        return self._read([f"batch-{batch}"], self.table)
 
     def stream(self) -> DataFrame:
         """The rows as a stream that delivers each written file once."""
@@ -79,44 +81,57 @@ class VersionFolder(_TableFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the newest version. Earlier versions stay where they are."""
-        numbers = (int(part.removeprefix("version-")) for part in self._complete("version"))
-        self._write(rows, f"version-{max(numbers, default=0) + 1:010d}")
+        numbers = (int(part.removeprefix("version-")) for part in self._complete("version-*"))
+        self._write_once(rows, f"version-{max(numbers, default=0) + 1:010d}", self.table)
 
     def read(self) -> DataFrame | None:
         """The newest version, or None before the first."""
-        versions = self._complete("version")
-        return self._read(versions[-1:]) if versions else None
+        versions = self._complete("version-*")
+        return self._read(versions[-1:], self.table) if versions else None
 
 
-class KeyedFolder:
-    """A table that a stream upserts by key, writing only the rows that each batch changes."""
+@dataclass(frozen=True)
+class KeyedFolder(_TableFolder):
+    """A table that a stream upserts by key, writing only the rows that each batch changes.
+
+    Batches are grouped into generations. A generation starts with a copy of the table as it then
+    stands, so readers merge a bounded number of batches and earlier generations may be deleted.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, table: Table) -> None:
-        self.table = table
-        bookkeeping = (Field("batch_number", "bigint"), Field("deleted", "boolean"))
-        self._log = BatchFolder(spark, parent, replace(table, fields=table.fields + bookkeeping))
+    batches_per_generation: int = 50
 
-    def upsert(self, rows: DataFrame, batch_number: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one row per key. Where an optional ``deleted`` column is true, the key goes."""
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        self._log.append(rows.withColumn("batch_number", F.lit(batch_number)), str(batch_number))
+        first = batch - batch % self.batches_per_generation
+        generation = f"generation-{first:010d}"
+        if first > 0:
+            self._write_changes(self.read(), first - 1, f"{generation}/base")
+        self._write_changes(rows, batch, f"{generation}/batch-{batch}")
 
     def read(self, without: int | None = None) -> DataFrame:
-        """The table as it stands. A filter on key columns is applied before changes are merged."""
-        return self._in_force(self._changes(without))
-
-    def lookup(
-        self, rows: DataFrame, keys: Sequence[str], max_rows: int, without: int | None = None
-    ) -> DataFrame:
-        """The part of the table that agrees in some key columns with at most ``max_rows`` rows."""
-        return self._in_force(fetch_matches(self._changes(without), rows, keys, max_rows))
-
-    def _changes(self, without: int | None) -> DataFrame:
-        return self._log.read(None if without is None else str(without))
-
-    def _in_force(self, changes: DataFrame) -> DataFrame:
+        """The table as it stands, or as it stood before a last batch that is being retried."""
+        return self.in_force(self.changes(without))
+
+    def changes(self, without: int | None = None) -> DataFrame:
+        """The unmerged changes. To read part of a large table, narrow these before ``in_force``."""
+        bases = self._complete("generation-*/base") or [f"generation-{0:010d}/base"]
+        parts = self._complete(bases[-1].replace("/base", "/*"))
+        wanted = [part for part in parts if not part.endswith(f"/batch-{without}")]
+        return self._read(wanted, self._change_table)
+
+    def in_force(self, changes: DataFrame) -> DataFrame:
+        """The rows that the given changes leave."""
         values = [field.name for field in self.table.without(*self.table.key)]
-        newest = F.max_by(F.struct("deleted", *values), "batch_number").alias("newest")
+        newest = F.max_by(F.struct("deleted", *values), "batch").alias("newest")
         rows = changes.groupBy(*self.table.key).agg(newest).select(*self.table.key, "newest.*")
         return rows.where(~F.col("deleted")).select(*self.table.columns)
+
+    @property
+    def _change_table(self) -> Table:
+        bookkeeping = (Field("batch", "bigint"), Field("deleted", "boolean"))
+        return replace(self.table, fields=self.table.fields + bookkeeping)
+
+    def _write_changes(self, rows: DataFrame, batch: int, part: str) -> None:
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        self._write_once(rows.withColumn("batch", F.lit(batch)), part, self._change_table)

@@ -7,21 +7,30 @@ lets a file refer to another one's result by its name, or by an alias given with
 from __future__ import annotations
 
 import re
-from importlib import resources
+from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
+def has_sql(name: str) -> bool:
+    """Whether there is a statement called ``package/file``."""
+    return _path(name).is_file()
+
+
 def load_sql(name: str) -> str:
     """The self-contained statement called ``package/file``."""
-    package, stem = name.split("/")
-    text = (resources.files(f"paytide.{package}") / "sql" / f"{stem}.sql").read_text("utf-8")
+    text = _path(name).read_text("utf-8")
     clauses = [_clause(used) for line in _USES.findall(text) for used in line.split(", ")]
     if not clauses:
         return text
     return f"WITH {', '.join(clauses)}\nSELECT * FROM (\n{_USES.sub('', text)})\n"
 
 
+def _path(name: str) -> Path:
+    package, stem = name.split("/")
+    return Path(__file__).parent / package / "sql" / f"{stem}.sql"
+
+
 def _clause(used: str) -> str:
     name, _, alias = used.partition(" as ")
     return f"{alias or name.split('/')[1]} AS (\n{load_sql(name)})"

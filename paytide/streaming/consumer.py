@@ -22,6 +22,7 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _launch_lock = threading.Lock()
 
 
@@ -80,12 +81,17 @@ class Consumer:
         mode: str = "update",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Start passing the stream's batches to ``handle``, which must be safe to call twice."""
+        """Start passing each batch that has rows to ``handle``, which must be safe to repeat."""
+        # Spark fixes the plan of a stateful stream, but the work on its batches may still adapt.
+        adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(rows):
-                handle(MicroBatch(rows, rows.count(), number, f"{query_id}-{number:010d}"))
+                size = rows.count()
+                if size:
+                    with session_settings(rows.sparkSession, adaptive):
+                        handle(MicroBatch(rows, size, number, f"{query_id}-{number:010d}"))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
         if self.interval:

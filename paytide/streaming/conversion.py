@@ -54,7 +54,9 @@ def start_usd_conversion(
         earliest = new_quotes.agg(F.min("collected_at")).scalar()
         latest = new_quotes.agg(F.max("collected_at") + max_age).scalar()
         affected = conversions.read(batch.number).where(F.col("txn_ts").between(earliest, latest))
-        conversions.upsert(_revalue(new_payments, affected, quotes.read(), max_age), batch.number)
+        reach = batch.rows.agg(F.min(F.coalesce("txn_ts", "collected_at")) - max_age).scalar()
+        usable = quotes.read().where(F.col("collected_at") >= reach)
+        conversions.upsert(_revalue(new_payments, affected, usable, max_age), batch.number)
 
     payments = first_payments(consumer.payments(payment_topic), ["txn_ts", "amount", "currency"])
     both = [

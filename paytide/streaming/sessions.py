@@ -6,6 +6,8 @@ is the state, so a payment of any age can extend a session or join two.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from paytide.domain import FAILED, SUCCESS
 from paytide.functions.numbers import sum_where
 from paytide.functions.times import MINUTE, micros_between, time_slot
 from paytide.operators.rows import stack
+from paytide.operators.skew import fetch_matches
 from paytide.schemas import TIMESTAMP, TOTAL, Table
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
@@ -36,7 +39,10 @@ def start_sessions(consumer: Consumer, topic: Topic, max_gap: int = 30 * MINUTE)
     table = consumer.keyed_table(SESSIONS)
 
     def handle(batch: MicroBatch) -> None:
-        stored = table.lookup(batch.rows, ["client_id"], batch.size, without=batch.number)
+        # A session's end only ever moves later, so this never hides the newest change to one.
+        reach = batch.rows.agg(F.min("txn_ts") - timedelta(microseconds=max_gap)).scalar()
+        recent = table.changes(batch.number).where(F.col("last_txn_ts") >= reach)
+        stored = table.in_force(fetch_matches(recent, batch.rows, ["client_id"], batch.size))
         table.upsert(session_changes(stored, batch.rows, max_gap), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["client_id", "txn_ts", "status", "amount"])

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paytide.domain import FAILED
 from paytide.functions.times import day_of
 from paytide.operators.rows import stack
-from paytide.reports.payments import successful, totals
+from paytide.operators.skew import fetch_matches
+from paytide.reports.payments import successful
 from paytide.runtime import cached, run_together
 from paytide.schemas import TIMESTAMP, TOTAL, Table
 from paytide.sources.folders import KeyedFolder
@@ -46,8 +48,10 @@ def start_daily_totals(consumer: Consumer, topic: Topic) -> StreamingQuery:
     table = consumer.keyed_table(DAILY_TOTALS)
 
     def handle(batch: MicroBatch) -> None:
-        added = totals(batch.rows, day_of("txn_ts").alias("day"), "method")
-        summed = _add_stored(added, table, ["n_payments", "total_amount"], batch, batch.size)
+        added = batch.rows.groupBy(day_of("txn_ts").alias("day"), "method").agg(
+            F.count("*").alias("n_payments"), F.sum("amount").alias("total_amount")
+        )
+        summed = _add_stored(added, table, "day", batch)
         mean = F.col("total_amount") / F.col("n_payments")
         table.upsert(summed.withColumn("mean_amount", mean), batch.number)
 
@@ -67,24 +71,34 @@ def start_burst_detection(
 
     def handle(batch: MicroBatch) -> None:
         windowed = batch.rows.withColumn("window_start", sliding["start"])
-        added = totals(windowed, *BURSTS.key)
-        measures = ["n_payments", "n_failed", "total_amount"]
-        with cached(_add_stored(added, windows, measures, batch, 2 * batch.size)) as summed:
+        added = windowed.groupBy(*BURSTS.key).agg(
+            F.count("*").alias("n_payments"),
+            F.count_if(F.col("status") == FAILED).alias("n_failed"),
+            F.sum("amount").alias("total_amount"),
+        )
+        summed = _add_stored(added, windows, "window_start", batch, keys_per_payment=2)
+        found = summed.where(F.col("n_payments") >= min_payments)
+        with cached(summed):
             run_together(
                 consumer.spark,
                 lambda: windows.upsert(summed, batch.number),
-                lambda: bursts.upsert(summed.where(F.col("n_payments") >= min_payments), batch.number),
+                lambda: bursts.upsert(found, batch.number),
             )
 
-    columns = ["client_id", "txn_ts", "method", "status", "amount"]
-    payments = first_payments(consumer.payments(topic), columns)
+    payments = first_payments(consumer.payments(topic), ["client_id", "txn_ts", "status", "amount"])
     return consumer.launch(payments.dropna(subset=["client_id"]), handle, large_state=True)
 
 
 def _add_stored(
-    added: DataFrame, table: KeyedFolder, measures: list[str], batch: MicroBatch, max_keys: int
+    added: DataFrame, table: KeyedFolder, period: str, batch: MicroBatch, keys_per_payment: int = 1
 ) -> DataFrame:
-    """A batch's sums plus those that earlier batches stored for the same keys."""
+    """A batch's sums plus those that earlier batches stored for the same keys.
+
+    Files that end before the batch's earliest ``period`` are skipped, so the scan reaches back
+    only as far as the batch's oldest payment.
+    """
     key = table.table.key
-    stored = table.lookup(added, key, max_keys, without=batch.number)
-    return stack([added, stored]).groupBy(*key).agg(*(F.sum(name).alias(name) for name in measures))
+    recent = table.changes(batch.number).where(F.col(period) >= added.agg(F.min(period)).scalar())
+    stored = table.in_force(fetch_matches(recent, added, key, keys_per_payment * batch.size))
+    sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
+    return stack([added, stored]).groupBy(*key).agg(*sums)
