@@ -22,8 +22,9 @@ FEED_FIELDS = PRODUCTS.without("price_usd", "updated_at")
 FEED_COLUMNS = [field.name for field in FEED_FIELDS]
 HEADER = ",".join(field.external_name for field in FEED_FIELDS)
 
-_FIELD_PATTERN = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_RECORD_PATTERN = rf"\A{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(FEED_FIELDS) - 1}}}\z"
+# A field and the comma after it. Doubled quotes make a quoted field a run of quoted pieces.
+_FIELD_PATTERN = r'((?:"[^"]*+")++|[^",]*+),'
+_RECORD_PATTERN = rf"\A(?:{_FIELD_PATTERN}){{{len(FEED_FIELDS)}}}\z"
 _VALUE_PATTERNS = {
     "price_xof": r"\A-?(\d++\.?\d*+|\.\d++)\z",
     "stock": r"\A-?\d+\z",
@@ -37,23 +38,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are not records. ``reason`` names the first fault of a record that
     cannot be stored, and is null on all other lines.
     """
-    text = F.col("line_text")
-    is_record = ~text.isin("", HEADER)
-    schema = ", ".join(f"{name} string" for name in FEED_COLUMNS)
-    split = F.when(is_record & text.rlike(_RECORD_PATTERN), F.from_csv(text, schema, {"escape": '"'}))
-    raw = compute_once(lines, lines.columns, fields=split)
-    written = {name: F.nullif(F.col("fields")[name], F.lit("")) for name in FEED_COLUMNS}
+    is_record = ~F.col("line_text").isin("", HEADER)
+    raw = compute_once(lines, lines.columns, fields=_split_fields(F.col("line_text")))
+    written = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(FEED_COLUMNS)}
 
     def typed(field: Field) -> Column:
         value, pattern = written[field.name], _VALUE_PATTERNS.get(field.name)
         return F.when(value.rlike(pattern), value.try_cast(field.type)) if pattern else value
 
     def unreadable(name: str) -> Column:
-        return written[name].isNotNull() & F.col(name).isNull()
+        return F.col(name).isNull() & written[name].isNotNull()
 
+    required = [field.name for field in FEED_FIELDS if field.required]
     reason = first_reason(
-        bad_shape=F.col("fields").isNull(),
-        missing_field=any_of(written[field.name].isNull() for field in FEED_FIELDS if field.required),
+        bad_shape=~F.array_size("fields").eqNullSafe(len(FEED_FIELDS)),
+        missing_field=any_of(written[name].isNull() for name in required),
         bad_price=unreadable("price_xof"),
         bad_stock=unreadable("stock"),
         bad_date=unreadable("added_on"),
@@ -115,6 +114,23 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return lines.withColumn("feed_date", F.lit(None).cast("date"))
 
 
+def _split_fields(line: Column) -> Column:
+    """A line's fields as they are written, or null if its quotes do not make a record.
+
+    ``from_csv`` forgives stray quotes, and lets some characters spill into the next row's fields.
+    """
+    closed = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        closed.rlike(_RECORD_PATTERN), F.regexp_extract_all(closed, F.lit(_FIELD_PATTERN))
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    """The text of a field; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No catalogue file at {location}")

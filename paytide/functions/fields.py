@@ -14,8 +14,8 @@ from paytide.schemas import TIMESTAMP, Field
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether any condition is true. Never null."""
-    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
+    """The conditions joined by OR, in a form that can be pushed into a scan."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def lacks_required(fields: Iterable[Field]) -> Column:

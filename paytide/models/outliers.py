@@ -9,6 +9,7 @@ upper-tail frequencies for traits of which only high values are suspect (as in E
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,18 +49,28 @@ def fit(described: DataFrame) -> DataFrame:
 
 def score(described: DataFrame, model_path: str) -> DataFrame:
     """Score described payments with a saved model, which has at most a thousand values per trait."""
-    known: dict[str, list[Column]] = defaultdict(list)
+    known: dict[str, dict[str, float]] = defaultdict(dict)
     for row in described.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_path).collect():
-        known[row.trait] += [F.lit(row.value), F.lit(row.rarity)]
+        known[row.trait][row.value] = row.rarity
 
-    def rarity(trait: str, value: Column) -> Column:
-        rarities = F.create_map(*known[trait]).cast("map<string,double>")
-        return F.coalesce(F.try_element_at(rarities, value), F.lit(-math.log(_MIN_SHARE)))
-
-    total = sum(rarity(trait, value) for trait, value in (_kinds() | _levels()).items())
+    rarities = [_kind_rarity(kind, known[trait]) for trait, kind in _kinds().items()]
+    rarities += [_level_rarity(level, known[trait]) for trait, level in _levels().items()]
+    total = sum(F.coalesce(rarity, F.lit(-math.log(_MIN_SHARE))) for rarity in rarities)
     return described.select("transaction_id", (1 - F.pow(0.5, total / _HALF_SCORE)).alias("score"))
 
 
+def _kind_rarity(kind: Column, known: dict[str, float]) -> Column:
+    rarities = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
+    return F.try_element_at(rarities.cast("map<string,double>"), kind)
+
+
+def _level_rarity(level: Column, known: dict[str, float]) -> Column:
+    """A level that training never saw has the same upper tail as the next one above it."""
+    seen = sorted(map(int, known))
+    rarities = [known[str(seen[bisect_left(seen, step)])] for step in range(max(seen, default=-1) + 1)]
+    return F.get(F.lit(rarities).cast("array<double>"), level.cast("int"))
+
+
 def _kinds() -> dict[str, Column]:
     """Traits whose values have no order."""
     kinds = {"hour": F.hour("txn_ts"), "status": F.col("status"), "country": F.col("country")}

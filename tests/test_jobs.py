@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from paytide.catalog.feed import HEADER
 from paytide.exports import catalog, stats
@@ -190,9 +191,8 @@ def test_tables_are_read_from_a_database_in_ranges(spark, generated, tmp_path):
     originals = {PAYMENTS: generated, FX_RATES: write_tables(tmp_path)}
     for table, folder in originals.items():
         rows = read_table(spark, folder, table)
-        texts = ", ".join(f"{f.external_name} VARCHAR(300)" for f in table.fields if f.type == "string")
-        outside = rows.withColumnsRenamed(external_names(table.fields)).selectExpr("*", "monotonically_increasing_id() id")
-        writer = outside.toDF(*map(str.upper, outside.columns)).write.option("createTableColumnTypes", texts)
-        writer.jdbc(url, table.external_name)
+        outside = rows.withColumnsRenamed(external_names(table.fields))
+        outside = outside.withColumn("id", F.monotonically_increasing_id())
+        outside.toDF(*map(str.upper, outside.columns)).write.jdbc(url, table.external_name)
         assert_same_rows(rows_of(Database(spark, url, connections=3).read(table)), rows_of(rows))
     assert Database(spark, url, connections=3).read(PAYMENTS).rdd.getNumPartitions() == 3
