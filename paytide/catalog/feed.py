@@ -39,8 +39,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot be stored, and is null on all other lines.
     """
     is_record = ~F.col("line_text").isin("", HEADER)
-    raw = compute_once(lines, lines.columns, fields=_split_fields(F.col("line_text")))
-    written = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(FEED_COLUMNS)}
+    split = compute_once(lines, lines.columns, fields=_split_fields(F.col("line_text")))
+    named = compute_once(split, lines.columns, written=_named_texts(F.col("fields")))
+    written = F.col("written")
 
     def typed(field: Field) -> Column:
         value, pattern = written[field.name], _VALUE_PATTERNS.get(field.name)
@@ -51,16 +52,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     required = [field.name for field in FEED_FIELDS if field.required]
     reason = first_reason(
-        bad_shape=~F.array_size("fields").eqNullSafe(len(FEED_FIELDS)),
+        bad_shape=written.isNull(),
         missing_field=any_of(written[name].isNull() for name in required),
         bad_price=unreadable("price_xof"),
         bad_stock=unreadable("stock"),
         bad_date=unreadable("added_on"),
         too_long=has_long_text(FEED_FIELDS),
     )
-    parsed = compute_once(raw, raw.columns, **{field.name: typed(field) for field in FEED_FIELDS})
+    values = {field.name: typed(field) for field in FEED_FIELDS}
     verdict = {"is_record": is_record, "reason": F.when(is_record, reason)}
-    return parsed.withColumns(verdict).drop("fields")
+    return compute_once(named, named.columns, **values).withColumns(verdict).drop("written")
 
 
 def is_valid_record() -> Column:
@@ -125,6 +126,12 @@ def _split_fields(line: Column) -> Column:
     )
 
 
+def _named_texts(fields: Column) -> Column:
+    """The fields under their column names, or null if there are too many or too few."""
+    texts = (_unquoted(F.get(fields, index)).alias(name) for index, name in enumerate(FEED_COLUMNS))
+    return F.when(F.array_size(fields) == len(FEED_COLUMNS), F.struct(*texts))
+
+
 def _unquoted(field: Column) -> Column:
     """The text of a field; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paytide.catalog.merge import TRACKED
 from paytide.operators.rows import stack
 from paytide.schemas import PRODUCTS, Field, Table
-from paytide.sources.folders import VersionFolder
 from paytide.sources.warehouse import Warehouse
 
 PRODUCT_VERSIONS = Table(
@@ -51,6 +50,6 @@ def extend_history(history: DataFrame, records: DataFrame) -> DataFrame:
 
 def record_versions(warehouse: Warehouse, records: DataFrame) -> None:
     """Extend the stored history, which the first run starts from the products table."""
-    history = VersionFolder(warehouse.spark, warehouse.root, PRODUCT_VERSIONS).read()
-    known = warehouse.read(PRODUCTS) if history is None else history
-    warehouse.replace(PRODUCT_VERSIONS, extend_history(known, records))
+    stored = warehouse.history(PRODUCT_VERSIONS)
+    known = stored.read() if stored.versions() else warehouse.read(PRODUCTS)
+    stored.replace(extend_history(known, records))

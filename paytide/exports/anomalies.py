@@ -16,7 +16,7 @@ from paytide.exports.lake import DOCUMENT, Dataset, Lake
 from paytide.functions import json
 from paytide.functions.fields import external_ddl, from_external, to_external
 from paytide.functions.numbers import or_zero
-from paytide.operators.rows import compute_once, stack
+from paytide.operators.rows import compute_once, mark_copies, stack
 from paytide.operators.sequences import with_row_numbers
 from paytide.reports.anomalies import detected_on
 from paytide.schemas import ANOMALIES
@@ -34,9 +34,19 @@ DETAIL_FIELDS = ANOMALIES.pick(
     "severity",
     "detected_at",
 )
+_TIE_BREAKERS = (
+    "transaction_id",
+    "amount",
+    "anomaly_type",
+    "severity",
+    "method",
+    "country",
+    "description",
+)
 _PAGE_SCHEMA = (
-    "date string, total_anomalies bigint, par_type map<string,bigint>, "
-    f"par_severite map<string,bigint>, page bigint, anomalies array<struct<{external_ddl(DETAIL_FIELDS)}>>"
+    "date string, total_anomalies bigint, "
+    "par_type map<string,bigint>, par_severite map<string,bigint>, "
+    f"page bigint, anomalies array<struct<{external_ddl(DETAIL_FIELDS)}>>"
 )
 
 
@@ -59,11 +69,8 @@ def day_summary(anomalies: DataFrame, day: date) -> DataFrame:
 
 def export_report(lake: Lake, anomalies: DataFrame, day: date, page_size: int = PAGE_SIZE) -> None:
     """Write a day's report. An empty day gives a count of 0, empty maps and an empty list."""
-    ties = ["transaction_id", "amount", "anomaly_type", "severity", "method", "country", "description"]
-    order = [F.desc("detected_at"), *map(F.asc_nulls_last, ties), "copy"]
-    # Identical rows get distinct marks, so that a flood of them is spread over tasks as well.
-    marked = detected_on(anomalies, day).withColumn("copy", F.monotonically_increasing_id())
-    details = with_row_numbers(marked, order).select(
+    order = [F.desc("detected_at"), *map(F.asc_nulls_last, _TIE_BREAKERS), "copy"]
+    details = with_row_numbers(mark_copies(detected_on(anomalies, day)), order).select(
         F.ceil(F.col("row_no") / page_size).alias("page"),
         F.struct("row_no", F.struct(*to_external(DETAIL_FIELDS)).alias("detail")).alias("entry"),
     )

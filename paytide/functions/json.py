@@ -1,8 +1,4 @@
-"""Strict JSON decoding that tells absent keys from nulls, and numbers from quoted digits.
-
-A key declared as ``variant`` is SQL null when it is absent and a variant null when it is an
-explicit null, and it remembers its JSON type. One parse therefore answers all three questions.
-"""
+"""Strict JSON decoding that tells absent keys from nulls, and numbers from quoted digits."""
 
 from __future__ import annotations
 
@@ -25,7 +21,7 @@ def parse_object(text: Column, types: Mapping[str, str]) -> Column:
     first element of a list, which must go on with a seal that the text cannot itself contain.
     """
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     keys = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
     schema = f"items array<struct<{keys}, _seal string>>, damage string"
 
@@ -36,15 +32,20 @@ def parse_object(text: Column, types: Mapping[str, str]) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
 
 
+def is_absent(text: Column, parsed: Column, key: str) -> Column:
+    """Whether an object lacks a key. Its text is read again only if the parsed value is null."""
+    is_listed = F.array_contains(F.json_object_keys(text), key)
+    return F.when(parsed[key].isNotNull(), False).otherwise(~is_listed)
+
+
 def is_missing(value: Column) -> Column:
-    """Whether a variant key is absent or an explicit null."""
+    """Whether a key declared as ``variant`` is absent or an explicit null."""
     return value.isNull() | F.is_variant_null(value)
 
 
 def is_number(value: Column) -> Column:
-    """Whether a variant key holds a bare JSON number."""
-    kind = F.schema_of_variant(value)
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    """Whether a key declared as ``variant`` holds a bare JSON number."""
+    return F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
 
 
 def to_object(*members: Column) -> Column:

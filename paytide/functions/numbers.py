@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -36,3 +37,9 @@ def to_cents(amount: Column) -> Column:
 def from_cents(cents: Column) -> Column:
     """A whole number of hundredths as an amount; null if it is too large."""
     return (cents.try_cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+
+
+def lookup_map(numbers: Mapping[str, float]) -> Column:
+    """A small table of named numbers as a map literal."""
+    pairs = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    return pairs.cast("map<string,double>")

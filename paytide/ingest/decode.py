@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paytide.domain import USD, XOF
 from paytide.functions import json
-from paytide.functions.fields import any_of, first_reason, has_long_text
+from paytide.functions.fields import any_of, external_names, first_reason, has_long_text
 from paytide.functions.times import parse_iso
 from paytide.operators.rows import compute_once
 from paytide.schemas import ARRIVAL_ORDER, FX_RATES, MESSAGE_LOG, MONEY, PAYMENTS, RATE, Field
@@ -38,20 +38,25 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     ``amount`` is rounded for storage, and ``sent_amount`` is not. A message is ``readable`` if it
     has an id and a numeric amount: enough to be screened for anomalies, even if it is rejected.
     """
-    parsed = _parse(messages, PAYMENT_FIELDS, variants=("amount", "currency", "status"))
-    sent = _members(PAYMENT_FIELDS)
-    typed = compute_once(parsed, parsed.columns, is_number=json.is_number(sent["amount"]))
-    number = F.when(F.col("is_number"), sent["amount"])
-    values = {name: value.cast("string") for name, value in sent.items()} | {
-        "amount": number.try_cast(MONEY),
-        "txn_ts": parse_iso(sent["txn_ts"]),
-        "sent_amount": number.try_cast("double"),
+    body = _Body(PAYMENT_FIELDS, number="amount")
+    parsed = body.parse(messages)
+    # As JSON text a quoted amount keeps its quotes, so that only a bare number can be cast.
+    typed = compute_once(parsed, parsed.columns, digits=F.to_json(body["amount"]))
+    digits = F.col("digits")
+    beyond_double = F.when(json.is_number(body["amount"]), body["amount"].cast("double"))
+    values = {name: body[name] for name in PAYMENT_COLUMNS} | {
+        "amount": digits.try_cast(MONEY),
+        "txn_ts": parse_iso(body["txn_ts"]),
+        "sent_amount": F.coalesce(digits.try_cast("double"), beyond_double),
     }
-    # The keys for currency and status must be there, but may hold null.
-    needed = ("transaction_id", "method", "txn_ts", "currency", "status")
+    missing = [
+        json.is_missing(body["amount"]),
+        *(body[name].isNull() for name in ("transaction_id", "method", "txn_ts")),
+        *(body.lacks(name) for name in ("currency", "status")),
+    ]
     reason = first_reason(
         bad_json=F.col("body").isNull(),
-        missing_field=any_of(sent[name].isNull() for name in needed) | json.is_missing(sent["amount"]),
+        missing_field=any_of(missing),
         bad_amount=F.col("amount").isNull(),
         bad_time=F.col("txn_ts").isNull(),
         too_long=has_long_text(PAYMENT_FIELDS),
@@ -63,27 +68,25 @@ def decode_payments(messages: DataFrame) -> DataFrame:
 
 def decode_rates(messages: DataFrame) -> DataFrame:
     """Add the five quote columns and ``reason``. A quote without a time is dated by its arrival."""
-    variants = (*_RATE_DEFAULTS, "collected_at", "rate")
-    parsed = _parse(messages, RATE_FIELDS, variants)
-    sent = _members(RATE_FIELDS)
-    text = {name: value.cast("string") for name, value in sent.items()}
-
-    def unless_absent(name: str, value: Column, default: Column | str) -> Column:
-        return F.when(sent[name].isNotNull(), value).otherwise(default)
-
-    values = {name: unless_absent(name, text[name], usual) for name, usual in _RATE_DEFAULTS.items()}
-    values["rate"] = F.when(text["rate"].rlike(_NUMBER_PATTERN), text["rate"].try_cast(RATE))
-    values["collected_at"] = unless_absent(
-        "collected_at", parse_iso(text["collected_at"]), F.col("received_at")
-    )
+    body = _Body(RATE_FIELDS, number="rate")
+    parsed = body.parse(messages)
+    typed = compute_once(parsed, parsed.columns, digits=body["rate"].cast("string"))
+    digits = F.col("digits")
+    values = {name: body[name] for name in FX_RATES.columns} | {
+        "rate": F.when(digits.rlike(_NUMBER_PATTERN), digits.try_cast(RATE)),
+        "collected_at": parse_iso(body["collected_at"]),
+    }
+    for name, default in (_RATE_DEFAULTS | {"collected_at": F.col("received_at")}).items():
+        values[name] = F.when(body.lacks(name), default).otherwise(values[name])
+    has_null_time = F.col("collected_at").isNull() & body["collected_at"].isNull()
     reason = first_reason(
         bad_json=F.col("body").isNull(),
-        missing_field=json.is_missing(sent["rate"]) | F.is_variant_null(sent["collected_at"]),
+        missing_field=json.is_missing(body["rate"]) | has_null_time,
         bad_rate=F.col("rate").isNull(),
         bad_time=F.col("collected_at").isNull(),
         too_long=has_long_text(RATE_FIELDS),
     )
-    return compute_once(parsed, parsed.columns, **values).withColumn("reason", reason).drop("body")
+    return compute_once(typed, parsed.columns, **values).withColumn("reason", reason).drop("body")
 
 
 def is_valid() -> Column:
@@ -101,11 +104,25 @@ def valid_rates(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_valid()).select(*ARRIVAL_ORDER, *FX_RATES.columns)
 
 
-def _parse(messages: DataFrame, fields: tuple[Field, ...], variants: tuple[str, ...]) -> DataFrame:
-    types = {field.external_name: "variant" if field.name in variants else "string" for field in fields}
-    body = json.parse_object(F.col("msg_value"), types)
-    return compute_once(messages, MESSAGE_LOG.columns, body=body)
+class _Body:
+    """The JSON object of one kind of message, addressed by the library's column names.
+
+    Its keys are read as text, except for ``number``. That one is a variant, which keeps its JSON
+    type and every digit as written.
+    """
+
+    def __init__(self, fields: tuple[Field, ...], number: str) -> None:
+        self._keys = external_names(fields)
+        self._types = dict.fromkeys(self._keys.values(), "string") | {self._keys[number]: "variant"}
+
+    def parse(self, messages: DataFrame) -> DataFrame:
+        """Add ``body``, which the other methods read. It is null unless the text is an object."""
+        body = json.parse_object(F.col("msg_value"), self._types)
+        return compute_once(messages, MESSAGE_LOG.columns, body=body)
 
+    def lacks(self, name: str) -> Column:
+        """Whether a key was left out, rather than sent as null."""
+        return json.is_absent(F.col("msg_value"), F.col("body"), self._keys[name])
 
-def _members(fields: tuple[Field, ...]) -> dict[str, Column]:
-    return {field.name: F.col("body")[field.external_name] for field in fields}
+    def __getitem__(self, name: str) -> Column:
+        return F.col("body")[self._keys[name]]

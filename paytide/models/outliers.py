@@ -15,21 +15,25 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytide.functions.numbers import lookup_map
 from paytide.models.behaviour import with_behaviour
 from paytide.runtime import materialize
+from paytide.schemas import Table
+from paytide.sources.folders import VersionFolder
+
+RARITIES = Table.of("outlier_rarities", trait="string", value="string", rarity="double")
 
 # Rarer values are left out of the model, which bounds its size, and all count as this rare.
 _MIN_SHARE = 0.001
 # The total rarity that scores one half.
 _HALF_SCORE = 8.0
-_MODEL_SCHEMA = "trait string, value string, rarity double"
 
 
-def fit_and_score(payments: DataFrame, model_path: str) -> DataFrame:
+def fit_and_score(payments: DataFrame, model_folder: str) -> DataFrame:
     """Fit the model, save it, and give each payment a ``score`` from 0 (usual) towards 1."""
     described = materialize(with_behaviour(payments))
-    fit(described).write.parquet(model_path, mode="overwrite")
-    return score(described, model_path)
+    VersionFolder(payments.sparkSession, model_folder, RARITIES).replace(fit(described))
+    return score(described, model_folder)
 
 
 def fit(described: DataFrame) -> DataFrame:
@@ -47,27 +51,25 @@ def fit(described: DataFrame) -> DataFrame:
     return common.select("trait", "value", rarity.alias("rarity"))
 
 
-def score(described: DataFrame, model_path: str) -> DataFrame:
-    """Score described payments with a saved model, which has at most a thousand values per trait."""
+def score(described: DataFrame, model_folder: str) -> DataFrame:
+    """Score described payments with a saved model, which has at most 1,000 values per trait."""
     known: dict[str, dict[str, float]] = defaultdict(dict)
-    for row in described.sparkSession.read.schema(_MODEL_SCHEMA).parquet(model_path).collect():
+    for row in VersionFolder(described.sparkSession, model_folder, RARITIES).read().collect():
         known[row.trait][row.value] = row.rarity
 
-    rarities = [_kind_rarity(kind, known[trait]) for trait, kind in _kinds().items()]
-    rarities += [_level_rarity(level, known[trait]) for trait, level in _levels().items()]
+    rarities = [
+        *(F.try_element_at(lookup_map(known[trait]), kind) for trait, kind in _kinds().items()),
+        *(_level_rarity(level, known[trait]) for trait, level in _levels().items()),
+    ]
     total = sum(F.coalesce(rarity, F.lit(-math.log(_MIN_SHARE))) for rarity in rarities)
     return described.select("transaction_id", (1 - F.pow(0.5, total / _HALF_SCORE)).alias("score"))
 
 
-def _kind_rarity(kind: Column, known: dict[str, float]) -> Column:
-    rarities = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-    return F.try_element_at(rarities.cast("map<string,double>"), kind)
-
-
 def _level_rarity(level: Column, known: dict[str, float]) -> Column:
     """A level that training never saw has the same upper tail as the next one above it."""
     seen = sorted(map(int, known))
-    rarities = [known[str(seen[bisect_left(seen, step)])] for step in range(max(seen, default=-1) + 1)]
+    steps = range(max(seen, default=-1) + 1)
+    rarities = [known[str(seen[bisect_left(seen, step)])] for step in steps]
     return F.get(F.lit(rarities).cast("array<double>"), level.cast("int"))
 
 
@@ -83,6 +85,6 @@ def _levels() -> dict[str, Column]:
         "amount": F.col("log_amount"),
         "amount_jump": F.greatest("amount_jump", F.lit(0.0)),
         "pace": F.log2(1 + F.col("n_recent") / (1 + 2 * F.col("usual_recent"))),
-        "new_phone": (1 - F.col("phone_share")) * 2,
+        "new_phone": F.col("new_phone").cast("int"),
     }
     return {name: F.floor(level).cast("string") for name, level in levels.items()}

@@ -13,8 +13,13 @@ from paytide.functions.numbers import or_zero
 from paytide.reports.payments import totals
 from paytide.risk.patterns import of_known_clients
 from paytide.runtime import materialize, run_together
+from paytide.schemas import Table
+from paytide.sources.folders import VersionFolder
 
 FEATURES = ("log_count", "log_mean_amount", "failed_share", "wave_share")
+CENTRES = Table.of(
+    "segment_centres", segment="int", n_clients="bigint", **dict.fromkeys(FEATURES, "double")
+)
 
 # K-means can settle badly, so it is started several times and the tightest result is kept.
 _SEEDS = (1, 2, 3)
@@ -33,7 +38,7 @@ def client_features(payments: DataFrame) -> DataFrame:
     )
 
 
-def segment_clients(payments: DataFrame, centres_path: str, n_segments: int = 5) -> DataFrame:
+def segment_clients(payments: DataFrame, model_folder: str, n_segments: int = 5) -> DataFrame:
     """Give each client a ``segment`` from 0, and write each segment's size and mean features."""
     clients = materialize(client_features(payments))
     n_clients, *moments = clients.agg(
@@ -52,7 +57,7 @@ def segment_clients(payments: DataFrame, centres_path: str, n_segments: int = 5)
 
     means = (F.avg(name).alias(name) for name in FEATURES)
     centres = segmented.groupBy("segment").agg(F.count("*").alias("n_clients"), *means)
-    centres.write.parquet(centres_path, mode="overwrite")
+    VersionFolder(payments.sparkSession, model_folder, CENTRES).replace(centres)
     return segmented.select("client_id", "n_payments", "segment")
 
 

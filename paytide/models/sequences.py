@@ -12,10 +12,21 @@ from pyspark.sql import functions as F
 
 from paytide.domain import FAILED, MAIN_METHODS
 from paytide.operators.sequences import with_previous
-from paytide.operators.skew import join_skewed
+from paytide.operators.skew import join_lookup
 from paytide.risk.patterns import of_known_clients
 from paytide.runtime import materialize
-
+from paytide.schemas import Table
+from paytide.sources.folders import VersionFolder
+
+CHAINS = Table.of(
+    "client_chains",
+    client_id="string",
+    previous_state="string",
+    state="string",
+    n="bigint",
+    n_others="bigint",
+    probability="double",
+)
 START = "start"
 
 # The upper ends of the size classes, and the hour at which the night ends.
@@ -29,7 +40,7 @@ _STEP = ["client_id", "previous_state", "state"]
 
 
 def score_sequences(
-    payments: DataFrame, model_path: str, min_history: int = 5, max_probability: float = 0.002
+    payments: DataFrame, model_folder: str, min_history: int = 5, max_probability: float = 0.002
 ) -> DataFrame:
     """Learn and save the clients' chains, and tell how surprising each payment was under them.
 
@@ -37,10 +48,10 @@ def score_sequences(
     has at least ``min_history`` other payments to compare it with. ``surprise`` is in bits.
     """
     steps = materialize(payment_steps(payments))
-    learn_chains(steps).write.parquet(model_path, mode="overwrite")
-    chains = payments.sparkSession.read.parquet(model_path)
+    chains = VersionFolder(payments.sparkSession, model_folder, CHAINS)
+    chains.replace(learn_chains(steps))
     probability = F.col("probability")
-    return join_skewed(steps, chains, _STEP).select(
+    return join_lookup(steps, chains.read(), _STEP).select(
         "transaction_id",
         "client_id",
         "txn_ts",

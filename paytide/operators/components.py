@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node is renamed after the member of its neighbourhood with the smallest hash, and edges
-inside a merged node vanish. The graph shrinks by a constant factor per pass whatever its shape,
-so a long chain takes a logarithmic number of passes and finished components cost nothing more.
+pass every node is renamed after the nearby node with the smallest hash, and edges inside a merged
+node vanish. The graph shrinks by a constant factor per pass whatever its shape, so a long chain
+takes a logarithmic number of passes and finished components cost nothing more. "Nearby" means
+within two edges here: a hub and all its spokes then merge in a single pass.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         max_nodes = 2 * edges.count()
         if max_nodes == 0:
             break
-        renaming = materialize(_leaders(edges, step))
+        renaming = materialize(_leaders(edges, step, max_nodes))
         renamings.append((renaming, max_nodes))
         edges = _contract(edges, renaming, max_nodes)
 
@@ -38,15 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("leader").alias("component"))
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int, max_nodes: int) -> DataFrame:
+    """Each node's ``leader``: the best-ranked node among its neighbours and theirs."""
+
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.least(ranked("source"), ranked("target")).alias("best"),
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    arcs = edges.union(edges.select("target", "source"))
+    best = F.min(F.least(ranked("source"), ranked("target"))).alias("best")
+    offers = join_lookup(arcs, arcs.groupBy("source").agg(best), ["source"], table_rows=max_nodes)
+    return offers.groupBy(F.col("target").alias("node")).agg(F.min("best")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame, max_nodes: int) -> DataFrame:

@@ -36,6 +36,14 @@ def upsert(
     return both.withColumns({column: merged(column) for column in values}).select(*stored.columns)
 
 
+def mark_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells identical rows apart so that a sort can spread a flood of them.
+
+    Use it on a scan, before any shuffle: a task that is run again then gives the same marks.
+    """
+    return rows.withColumn("copy", F.monotonically_increasing_id())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

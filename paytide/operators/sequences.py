@@ -42,6 +42,8 @@ def _scan(
     opened = ranges.withColumn("_is_row", F.lit(True)).unionByName(
         openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
+    # Each range keeps a task of its own. Hashing or coalescing would bring some together again.
+    opened = opened.repartitionById(max(len(ranges.inputFiles()), 1), "_range")
     scanned = over_earlier(opened, [*keys, "_range"], ["_is_row", *order])
     return scanned.where("_is_row").drop("_range", "_is_row")
 
@@ -128,25 +130,28 @@ class Timeline:
         A row deposits its values where they start to count, and reads the totals at its own
         position, after all deposits made there.
         """
+        others = [column for column in rows.columns if column not in self.keys]
 
-        def deposit(lag: int) -> Column:
+        def event(lag: int | None) -> Column:
+            """The deposit for the measures of one lag or, without a lag, the row's own reading."""
             values = (
                 F.when(F.lit(measure.lag == lag), measure.value).alias(name)
                 for name, measure in measures.items()
             )
-            return F.struct((self.position + lag).alias("_position"), *values)
-
-        lags = sorted({measure.lag for measure in measures.values()})
-        deposits = (
-            rows.select(*self.keys, self.row_id, F.inline(F.array(*map(deposit, lags))))
-            .where(any_of(F.col(name).isNotNull() for name in measures))
-            .withColumn("_reads", F.lit(False))
+            position = (F.col("_position") + (lag or 0)).alias("_event_position")
+            return F.struct(position, F.lit(lag is None).alias("_reads"), *values)
+
+        lags = [None, *sorted({measure.lag for measure in measures.values()})]
+        events = (
+            rows.withColumns({"_position": self.position, "_tie": F.hash(self.row_id)})
+            .select("*", F.inline(F.array(*map(event, lags))))
+            .where(F.col("_reads") | any_of(F.col(name).isNotNull() for name in measures))
+            .withColumns({column: F.when(F.col("_reads"), F.col(column)) for column in others})
         )
-        readers = rows.withColumns({"_position": self.position, "_reads": F.lit(True)})
         scanned = _scan(
-            readers.unionByName(deposits, allowMissingColumns=True),
+            events.drop("_position"),
             self.keys,
-            ["_position", "_reads", self.row_id],
+            ["_event_position", "_reads", "_tie"],
             {name: measure.combine for name, measure in measures.items()},
         )
-        return scanned.where("_reads").drop("_position", "_reads")
+        return scanned.where("_reads").select(*rows.columns, *measures)

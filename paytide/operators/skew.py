@@ -129,9 +129,15 @@ def join_lookup(
     return join_skewed(rows, table, keys, how)
 
 
-def fetch_matches(table: DataFrame, rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The part of a large table that shares its keys with ``rows``, which has at most ``max_rows``.
+def fetch_matches(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], max_rows: int
+) -> DataFrame:
+    """The part of a large table without heavy keys that shares its keys with ``rows``.
 
-    Up to the broadcast limit this is a filter on the table's scan, which is not shuffled.
+    ``rows`` has at most ``max_rows``. Up to the broadcast limit this is a filter on the table's
+    scan, which is not shuffled.
     """
-    return join_lookup(table, rows.select(*keys).distinct(), keys, "left_semi", max_rows)
+    wanted = rows.select(*keys)
+    if may_broadcast(rows.sparkSession, max_rows):
+        return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    return table.join(wanted.distinct(), list(keys), "left_semi")

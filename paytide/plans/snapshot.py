@@ -22,6 +22,8 @@ def take_snapshot(source: Database | Warehouse, output: str) -> None:
     partition. The result is a folder of tables for any query, or the seed of a new warehouse.
     Taken from a warehouse, it also merges the many small batches that streams leave.
     """
+    if isinstance(source, Warehouse):
+        source.refuse_as_output(output)
     run_together(source.spark, *(partial(_copy, source, table, output) for table in STORED_TABLES))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,28 @@ class ErasureError(RuntimeError):
     """A written table still holds a row that had to go, or lacks one that had to stay."""
 
 
+@dataclass(frozen=True)
+class Owners:
+    """The values of a key column that belong to erased clients, each with its ``owner``."""
+
+    key: str
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Owners:
+        """From rows that have a ``client_id`` and are unique by ``key``."""
+        return cls(key, rows.select(key, F.col("client_id").alias("owner")), rows.count())
+
+    def renamed(self, key: str) -> Owners:
+        """The same values, for a table that calls the column otherwise."""
+        return Owners(key, self.table.withColumnRenamed(self.key, key), self.size)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``owner``, which is null on the rows that stay."""
+        return join_lookup(rows, self.table, [self.key], table_rows=self.size)
+
+
 def erase_clients(source: Warehouse, requests: DataFrame, output: str) -> DataFrame:
     """Write the four personal tables without the requesting clients; returns a receipt for each.
 
@@ -38,43 +61,44 @@ def erase_clients(source: Warehouse, requests: DataFrame, output: str) -> DataFr
     written last, once every table has been verified; the caller then retires the source.
     """
     spark = source.spark
-    clients = materialize(
+    source.refuse_as_output(output)
+    requested = materialize(
         requests.dropna(subset=["client_id"])
         .groupBy("client_id")
         .agg(F.count("*").alias("n_requests"), F.min("requested_at").alias("first_requested_at"))
     )
-    transactions = source.read(PAYMENTS).select("transaction_id", "client_id")
-    transactions = materialize(join_lookup(transactions, clients, ["client_id"], "left_semi"))
-
-    owner = F.col("client_id").alias("owner")
-    owners = {
-        "n_payments": (PAYMENTS, clients.select("client_id", owner)),
-        "n_anomalies": (ANOMALIES, transactions.select("transaction_id", owner)),
-        "n_reviews": (PAYMENT_REVIEWS, transactions.select("transaction_id", owner)),
-        "n_messages": (PAYMENT_MESSAGES, clients.select(F.col("client_id").alias("msg_key"), owner)),
+    clients = Owners.of(requested, "client_id")
+    paid = clients.mark(source.read(PAYMENTS)).dropna(subset=["owner"])
+    paid = materialize(paid.select("transaction_id", "client_id"))
+    transactions = Owners.of(paid, "transaction_id")
+
+    jobs = {
+        "n_payments": partial(_erase, source, PAYMENTS, clients, output),
+        "n_anomalies": partial(_erase, source, ANOMALIES, transactions, output),
+        "n_reviews": partial(_erase, source, PAYMENT_REVIEWS, transactions, output),
+        "n_messages": partial(_erase, source, PAYMENT_MESSAGES, clients.renamed("msg_key"), output),
     }
-    tallies = run_together(spark, *(partial(_erase, source, *job, output) for job in owners.values()))
-
-    deletions = stack(
-        tally.toDF("client_id", name) for name, tally in zip(owners, tallies, strict=True)
-    ).groupBy("client_id")
-    receipts = clients.join(
-        deletions.agg(*(F.sum(name).alias(name) for name in owners)), "client_id", "left"
+    tallies = zip(jobs, run_together(spark, *jobs.values()), strict=True)
+    deletions = (
+        stack(tally.toDF("client_id", name) for name, tally in tallies)
+        .groupBy("client_id")
+        .agg(*(F.sum(name).alias(name) for name in jobs))
     )
-    receipts.fillna(0, list(owners)).write.parquet(table_path(output, RECEIPTS), mode="overwrite")
+    receipts = requested.join(deletions, "client_id", "left").fillna(0, list(jobs))
+    receipts.write.parquet(table_path(output, RECEIPTS), mode="overwrite")
     return read_table(spark, output, RECEIPTS)
 
 
-def verify_erasure(written: DataFrame, owners: DataFrame, n_expected: int) -> None:
-    """Check that a table has ``n_expected`` rows, none with a key in ``owners``' first column."""
-    n_written, n_left = _with_owner(written, owners).agg(F.count("*"), F.count("owner")).first()
+def verify_erasure(written: DataFrame, owners: Owners, n_expected: int) -> None:
+    """Check that a table has ``n_expected`` rows, and that none of them has an owner."""
+    n_written, n_left = owners.mark(written).agg(F.count("*"), F.count("owner")).first()
     if n_left or n_written != n_expected:
-        raise ErasureError(f"{n_written} rows written for {n_expected} expected; {n_left} had to go")
+        raise ErasureError(f"{n_written} rows written, {n_expected} expected; {n_left} had to go")
 
 
-def _erase(source: Warehouse, table: Table, owners: DataFrame, output: str) -> DataFrame:
+def _erase(source: Warehouse, table: Table, owners: Owners, output: str) -> DataFrame:
     """Write and verify the table without the rows that have an owner; returns rows per owner."""
-    marked = _with_owner(source.read(table), owners)
+    marked = owners.mark(source.read(table))
     is_kept = F.col("owner").isNull()
     kept = marked.where(is_kept).select(*table.columns)
     kept.write.parquet(table_path(output, table), mode="overwrite")
@@ -82,7 +106,3 @@ def _erase(source: Warehouse, table: Table, owners: DataFrame, output: str) -> D
     (n_kept,) = tally.where(is_kept).agg(or_zero(F.sum("count"))).first()
     verify_erasure(read_table(source.spark, output, table), owners, n_kept)
     return tally
-
-
-def _with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    return join_lookup(rows, owners, owners.columns[:1])

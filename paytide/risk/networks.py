@@ -67,9 +67,15 @@ def client_risk_spread(payments: DataFrame, anomalies: DataFrame, steps: int = 1
         lambda: HeavyKeys.of(links, ["phone"]),
     )
     is_seed = F.max("n_flagged") > 0
-    seeded = by_client.with_totals(usage, most_flagged=F.max("n_flagged")).dropna(subset=["phone"])
+    shared = by_phone.with_totals(links, n_users=F.count("*"))
+    clients = stack([shared, usage.where(F.col("phone").isNull())])
+    clients = by_client.with_totals(
+        clients, most_flagged=F.max("n_flagged"), most_users=F.max("n_users")
+    )
+    # Most clients share no phone. They keep their seed value and need not take part in the steps.
+    connected = clients.where(F.col("phone").isNotNull() & (F.col("most_users") > 1))
     seed = (F.col("most_flagged") > 0).cast("double")
-    scores = seeded.select("client_id", "phone", seed.alias("seed"), seed.alias("score"))
+    scores = connected.select("client_id", "phone", seed.alias("seed"), seed.alias("score"))
     for step in range(steps):
         if by_client or by_phone or (step and step % _STEPS_PER_CHECKPOINT == 0):
             scores = materialize(scores)

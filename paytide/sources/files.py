@@ -18,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two locations are spellings of the same path."""
+    resolved = (resolve(spark, location) for location in (one, other))
+    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless something is there already."""
     file_system, path = resolve(spark, location)

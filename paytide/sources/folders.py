@@ -81,13 +81,22 @@ class VersionFolder(_TableFolder):
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the newest version. Earlier versions stay where they are."""
-        numbers = (int(part.removeprefix("version-")) for part in self._complete("version-*"))
-        self._write_once(rows, f"version-{max(numbers, default=0) + 1:010d}", self.table)
-
-    def read(self) -> DataFrame | None:
-        """The newest version, or None before the first."""
-        versions = self._complete("version-*")
-        return self._read(versions[-1:], self.table) if versions else None
+        self._write_once(rows, self._part(max(self.versions(), default=0) + 1), self.table)
+
+    def versions(self) -> list[int]:
+        """The numbers of the complete versions, oldest first."""
+        return [int(part.removeprefix("version-")) for part in self._complete("version-*")]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version, or the table as it was in an earlier one."""
+        wanted = [number for number in self.versions() if version in (None, number)]
+        if not wanted:
+            raise FileNotFoundError(f"No such version of the table at {self.path}")
+        return self._read([self._part(wanted[-1])], self.table)
+
+    @staticmethod
+    def _part(version: int) -> str:
+        return f"version-{version:010d}"
 
 
 @dataclass(frozen=True)

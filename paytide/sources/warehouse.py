@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.times import on_days
 from paytide.schemas import Table
+from paytide.sources import files
 from paytide.sources.folders import BatchFolder, VersionFolder, empty_table
 
 DAY_PARTITION = "day"
@@ -56,14 +57,19 @@ class Warehouse:
         self, table: Table, days: Collection[date] | None = None, without: str | None = None
     ) -> DataFrame:
         """The table as it stands, optionally only on ``days`` or ``without`` one named batch."""
-        base = VersionFolder(self.spark, self.root, table).read()
-        if base is None and self.seed is not None:
+        if self.history(table).versions():
+            base = self.history(table).read()
+        elif self.seed is not None:
             base = read_table(self.spark, self.seed, table, days)
-        if base is None:
+        else:
             base = empty_table(self.spark, table)
         rows = base.unionByName(self.additions(table).read(without))
         return rows if days is None else rows.where(on_days(table.time_column, days))
 
+    def history(self, table: Table) -> VersionFolder:
+        """The versions that a keyed table has had since the seed."""
+        return VersionFolder(self.spark, self.root, table)
+
     def additions(self, table: Table) -> BatchFolder:
         """The batches appended to a table since the seed."""
         return BatchFolder(self.spark, self.root, table)
@@ -76,4 +82,9 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Switch a keyed table to new contents, which may be computed from the current ones."""
-        VersionFolder(self.spark, self.root, table).replace(rows)
+        self.history(table).replace(rows)
+
+    def refuse_as_output(self, folder: str) -> None:
+        """Stop a job that would write its tables over the seed that it is still reading."""
+        if self.seed is not None and files.is_same(self.spark, self.seed, folder):
+            raise ValueError(f"{folder} is the seed of the warehouse; name another output folder")

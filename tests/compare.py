@@ -64,9 +64,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = F
         assert list(found.items()) == [(name, tolerant(value)) for name, value in wanted.items()]
 
 
-def physical_plan(result) -> str:
+def physical_plan(result, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

@@ -37,8 +37,8 @@ def test_behaviour_compares_a_burst_with_the_past_before_it(spark):
     strangers = [payment(f"stranger-{n}", client_id=None, txn_ts=at(days=n)) for n in range(2)]
     rows = by_key(with_behaviour(frame(spark, PAYMENTS, usual + burst + strangers)), "transaction_id")
 
-    expected = {"n_past": 3, "n_recent": 2, "recent_failures": 3, "phone_share": 0, "country_share": 1}
-    assert rows["burst-2"].items() >= expected.items()
+    counts = {"n_past": 3, "n_recent": 2, "recent_failures": 3}
+    assert rows["burst-2"].items() >= (counts | {"new_phone": True, "new_country": False}).items()
     assert rows["burst-2"]["amount_jump"] == pytest.approx(math.log(100), abs=0.001)
     assert rows["stranger-1"]["n_past"] == 0
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paytide.privacy import erasure, masking, queries
 from paytide.schemas import ANOMALIES, ERASURE_REQUESTS, PAYMENT_MESSAGES, PAYMENT_REVIEWS, PAYMENTS
 from paytide.sources.warehouse import Warehouse, read_table
-from tests.builders import frame, payment
+from tests.builders import frame, payment, write_tables
 from tests.compare import assert_same_rows, by_key, duckdb_rows, expected_rows, rows_of, values_of
 
 _ERASED = "(FROM payments SEMI JOIN erasure_requests USING (client_id))"
@@ -40,9 +40,18 @@ def test_erasure_can_be_rerun_after_a_stop_and_keeps_all_other_rows(spark, gener
         assert_same_rows(rows_of(read_table(spark, str(output), table)), duckdb_rows(generated, statement))
 
 
+def test_erasure_refuses_to_write_over_its_source(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", payments=[payment("t")])
+    source, requests = Warehouse(spark, str(tmp_path), seed), frame(spark, ERASURE_REQUESTS, [])
+    with pytest.raises(ValueError, match="seed"):
+        erasure.erase_clients(source, requests, f"file://{seed}/")
+    assert source.read(PAYMENTS).count() == 1
+
+
 @pytest.mark.parametrize(("erased_client", "n_expected"), [("c1", 1), ("someone else", 2)])
 def test_verification_notices_a_row_too_many_or_too_few(spark, erased_client, n_expected):
-    owners = spark.range(1).select(F.lit(erased_client).alias("client_id"), F.lit(erased_client).alias("owner"))
+    erased = spark.range(1).select(F.lit(erased_client).alias("client_id"))
+    owners = erasure.Owners.of(erased, "client_id")
     with pytest.raises(erasure.ErasureError):
         erasure.verify_erasure(frame(spark, PAYMENTS, [payment("t")]), owners, n_expected)
 

@@ -6,12 +6,17 @@ import re
 
 import pytest
 
-from paytide.ingest.decode import decode_payments, valid_payments
+from paytide.catalog.feed import parse_lines
+from paytide.ingest.decode import decode_payments, decode_rates, valid_payments
 from paytide.ingest.rules import screen_messages
-from paytide.schemas import PAYMENT_MESSAGES
+from paytide.runtime import session_settings
+from paytide.schemas import CATALOG_LINES, PAYMENT_MESSAGES, RATE_MESSAGES
 from paytide.sources.warehouse import read_table
 from tests.compare import QUERIES, physical_plan
 
+# The JVM interprets longer methods, which makes them about ten times slower.
+JIT_LIMIT_BYTES = 8_000
+
 # The most shuffles that each query may take, counting those of rows it has already aggregated.
 SHUFFLE_BUDGETS = {
     "active_anomalies_preview": 2,
@@ -57,6 +62,21 @@ def test_a_message_is_parsed_once_and_not_shuffled(spark, generated, step):
     assert nodes(plan, "Exchange") == 0
 
 
+@pytest.mark.parametrize(
+    ("parse", "table"),
+    [
+        (decode_payments, PAYMENT_MESSAGES),
+        (decode_rates, RATE_MESSAGES),
+        (parse_lines, CATALOG_LINES),
+    ],
+)
+def test_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, generated, parse, table):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rejects = parse(read_table(spark, generated, table)).where("reason IS NOT NULL")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(rejects, "codegen"))
+    assert max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
 def test_day_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("day_kpis")
     assert "GreaterThanOrEqual(txn_ts,2024-01-15T00:00), LessThan(txn_ts,2024-01-16T00:00)" in plan

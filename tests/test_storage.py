@@ -50,6 +50,16 @@ def test_unfinished_writes_are_invisible_and_get_replaced(spark, tmp_path):
     assert (contents(batches.read()), contents(versions.read())) == ([("whole", 1)], [("a", 2)])
 
 
+def test_earlier_versions_stay_readable(spark, tmp_path):
+    table = VersionFolder(spark, str(tmp_path), COUNTS)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    for n in (10, 20):
+        table.replace(counts(spark, a=n))
+    assert table.versions() == [1, 2]
+    assert (contents(table.read(1)), contents(table.read())) == ([("a", 10)], [("a", 20)])
+
+
 def test_a_keyed_table_survives_retries_and_reads_only_its_last_generation(spark, tmp_path):
     table = KeyedFolder(spark, str(tmp_path), COUNTS, batches_per_generation=2)
     steps = [
