@@ -6,19 +6,29 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from paytide.cli.commands import COMMANDS
-from paytide.cli.options import OPTIONS, Invocation
+from paytide.cli import jobs, models, privacy, reports, streams
+from paytide.cli.options import OPTIONS, Command, Invocation
+
+COMMANDS = [
+    member
+    for module in (reports, streams, jobs, privacy, models)
+    for member in vars(module).values()
+    if isinstance(member, Command)
+]
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="paytide", description="Run a Paytide job on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (run, options) in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for option in options:
+    for command in COMMANDS:
+        summary = command.run.__doc__
+        subparser = subparsers.add_parser(command.name, help=summary, description=summary)
+        subparser.set_defaults(run=command.run)
+        for option in command.options:
             subparser.add_argument(option, **OPTIONS[option])
+        for option in command.optional:
+            subparser.add_argument(option, **OPTIONS[option] | {"required": False})
     return parser
 
 

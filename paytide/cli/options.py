@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+import json
+from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import cached_property
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide.exports.lake import Lake
+from paytide.ingest.rules import DEFAULT_RULES, RuleSet
 from paytide.runtime import build_session
 from paytide.schemas import Table
 from paytide.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Start, Topic
@@ -20,6 +23,9 @@ from paytide.streaming.consumer import Consumer
 
 _KAFKA_SCHEME = "kafka://"
 _TOPIC_FORMS = f"{_KAFKA_SCHEME}HOST:PORT/NAME, or a folder"
+_SHOWN_ROWS = 50
+
+_Choice = TypeVar("_Choice")
 
 
 def _moment(text: str) -> datetime:
@@ -31,38 +37,71 @@ def _start(text: str) -> Start:
     return text if text in (EARLIEST, LATEST) else _moment(text)
 
 
+def _file_text(path: str) -> str:
+    try:
+        return Path(path).read_text("utf-8").strip()
+    except OSError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _properties(path: str) -> dict[str, str]:
+    return dict(line.split("=", 1) for line in _file_text(path).splitlines() if line)
+
+
+def _rule_set(path: str) -> RuleSet:
+    return RuleSet(**json.loads(_file_text(path)))
+
+
+def _option(text: str, **more: Any) -> dict[str, Any]:
+    return {"help": text, **more}
+
+
 def _required(text: str, **more: Any) -> dict[str, Any]:
-    return {"required": True, "help": text, **more}
+    return _option(text, required=True, **more)
 
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "name": {"help": "as shown by the list command"},
-    "statement": {"help": "a Spark SQL statement"},
+    "name": _option("as shown by the list command"),
+    "statement": _option("a Spark SQL statement"),
+    # Places
     "--data": _required("a folder of input tables, each named TABLE.parquet"),
     "--warehouse": _required("the folder in which the stored tables keep their changes"),
-    "--seed": {"help": "a read-only folder of tables that the warehouse starts from"},
+    "--seed": _option("a read-only folder of tables that the warehouse starts from"),
     "--lake": _required("the root folder of the exports"),
     "--output": _required("the folder to write to"),
-    "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "--day": _required("the business day, as YYYY-MM-DD", type=date.fromisoformat),
-    "--days": {"nargs": "+", "type": date.fromisoformat, "help": "default: the whole history"},
-    "--now": {"type": _moment, "help": "the time to stamp rows with; default: the present, in UTC"},
-    "--since": _required("the time from which payments are scored", type=_moment),
+    "--save": _option("write the result to this new Parquet folder instead of showing it"),
     "--catalog": _required("the day's catalogue CSV file, or a folder of its parts"),
     "--inbox": _required("a folder with the files of each day under feed_date=YYYY-MM-DD"),
-    "--delivery": _required("a name for this set of loads; a rerun must use the same"),
+    "--model": _required("the folder of the saved model"),
+    "--encrypted": _required("a folder that encrypt-phones wrote"),
+    "--jdbc-url": _required("the operational database"),
+    # Days and times
+    "--day": _required("the business day, as YYYY-MM-DD", type=date.fromisoformat),
+    "--days": _option("default: the whole history", nargs="+", type=date.fromisoformat),
+    "--now": _option("the time to stamp rows with; jobs default to the present", type=_moment),
+    "--since": _required("the time from which payments are scored", type=_moment),
+    # Streams
     "--payments": _required(f"the payment topic: {_TOPIC_FORMS}"),
     "--rates": _required(f"the rate topic: {_TOPIC_FORMS}"),
     "--alerts": _required(f"the alert topic: {_TOPIC_FORMS}"),
     "--progress": _required("the folder for this job's progress and tables; reuse it to resume"),
-    "--start": {"type": _start, "default": EARLIEST, "help": "earliest, latest or a time of arrival"},
-    "--interval": {"help": "run until stopped, with a batch this often; default: drain and end"},
-    "--model": _required("the folder of the saved model"),
-    "--jdbc-url": _required("the operational database"),
-    "--jdbc-options": {"type": Path, "help": "a local file of KEY=VALUE lines, such as the login"},
-    "--secret-file": _required("a local file that holds the secret", type=Path),
+    "--start": _option("earliest, latest or a time of arrival", type=_start, default=EARLIEST),
+    "--interval": _option("run until stopped, with a batch this often; default: drain and end"),
+    "--max-batch": _option("the most Kafka messages, or files of a folder, in a batch", type=int),
+    # Local files
+    "--rules": _option("a JSON file of rule thresholds", type=_rule_set, default=DEFAULT_RULES),
+    "--kafka-options": _option("a file of KEY=VALUE options", type=_properties, default={}),
+    "--jdbc-options": _option("a file of KEY=VALUE options", type=_properties, default={}),
+    "--secret-file": _required("a file that holds the secret", type=_file_text, dest="secret"),
+    # Others
+    "--delivery": _required("a name for this set of loads; a rerun must use the same"),
+    "--database-names": _option("use the operational database's names", action="store_true"),
 }
 
+WAREHOUSE = ("--warehouse", "--seed")
+TOPICS = ("--kafka-options", "--max-batch")
+CONSUMER = ("--progress", "--start", "--interval", *TOPICS)
+
 
 @dataclass
 class Invocation:
@@ -90,30 +129,48 @@ class Invocation:
     def consumer(self) -> Consumer:
         return Consumer(self.spark, self.args.progress, self.args.start, self.args.interval)
 
-    @property
-    def secret(self) -> str:
-        return self.args.secret_file.read_text("utf-8").strip()
-
-    @property
-    def jdbc_options(self) -> dict[str, str]:
-        text = self.args.jdbc_options.read_text("utf-8") if self.args.jdbc_options else ""
-        return dict(line.split("=", 1) for line in text.splitlines() if line)
-
     def topic(self, option: str) -> Topic:
         """The topic that an option such as ``payments`` names."""
-        location = getattr(self.args, option)
+        location, max_batch = getattr(self.args, option), self.args.max_batch
         if location.startswith(_KAFKA_SCHEME):
             servers, name = location.removeprefix(_KAFKA_SCHEME).split("/")
-            return KafkaTopic(self.spark, servers, name)
-        return FolderTopic(self.spark, location)
+            return KafkaTopic(self.spark, servers, name, max_batch, self.args.kafka_options)
+        return FolderTopic(self.spark, location, max_batch)
 
     def input(self, table: Table) -> DataFrame:
         """A table from the ``--data`` folder."""
         return read_table(self.spark, self.args.data, table)
 
+    def named(self, choices: Mapping[str, _Choice]) -> _Choice:
+        """The choice that the ``name`` argument picks."""
+        if self.args.name not in choices:
+            raise SystemExit(f"Unknown name {self.args.name!r}; see the list command")
+        return choices[self.args.name]
+
     def present(self, result: DataFrame) -> None:
         """Save a result, or else show its first rows."""
         if self.args.save:
             result.write.parquet(self.args.save)
         else:
-            result.show(truncate=False)
+            result.show(_SHOWN_ROWS, truncate=False)
+
+
+Run = Callable[[Invocation], None]
+
+
+@dataclass(frozen=True)
+class Command:
+    """A subcommand. It takes its name and its help text from the function that runs it."""
+
+    run: Run
+    options: tuple[str, ...]
+    optional: tuple[str, ...]
+
+    @property
+    def name(self) -> str:
+        return self.run.__name__.strip("_").replace("_", "-")
+
+
+def command(*options: str, optional: tuple[str, ...] = ()) -> Callable[[Run], Command]:
+    """Make a function a subcommand with some of the ``OPTIONS``."""
+    return lambda run: Command(run, options, optional)

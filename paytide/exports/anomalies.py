@@ -1,7 +1,7 @@
 """The daily anomaly report: a JSON document with the day's counts and details, newest first.
 
 An ordinary day is one document. A day with more details than fit on a page continues in further
-documents, one per line, each with the whole day's counts and the next ``page`` number. No task
+documents, one per line, each with the whole day's counts and a ``page`` number from 2 on. No task
 and no reader then has to hold more than a page.
 """
 
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from paytide.exports.lake import DOCUMENT, Dataset, Lake
 from paytide.functions import json
 from paytide.functions.fields import external_ddl, from_external, to_external
-from paytide.functions.numbers import or_zero
+from paytide.functions.numbers import or_zero, sum_where
 from paytide.operators.rows import compute_once, mark_copies, stack
 from paytide.operators.sequences import with_row_numbers
-from paytide.reports.anomalies import detected_on
+from paytide.reports.anomalies import day_anomaly_counts, detected_on
 from paytide.schemas import ANOMALIES
 
 REPORTS = Dataset("anomalies", "text", DOCUMENT)
@@ -52,15 +52,13 @@ _PAGE_SCHEMA = (
 
 def day_summary(anomalies: DataFrame, day: date) -> DataFrame:
     """One row: a day's anomaly count, and maps of its counts by type and by known severity."""
-    facets = ["anomaly_type", "severity"]
-    counts = detected_on(anomalies, day).groupingSets([[facet] for facet in facets], *facets).count()
 
     def by(facet: str) -> Column:
-        entry = F.when(F.col(facet).isNotNull(), F.struct(facet, "count"))
+        entry = F.when(F.col("facet") == facet, F.struct("label", "n_anomalies"))
         return F.map_from_entries(F.sort_array(F.collect_list(entry)))
 
-    total = F.sum(F.when(F.col("anomaly_type").isNotNull(), F.col("count")))
-    return counts.agg(
+    total = sum_where(F.col("facet") == "anomaly_type", F.col("n_anomalies"))
+    return day_anomaly_counts(anomalies, day).agg(
         or_zero(total).alias("total_anomalies"),
         by("anomaly_type").alias("par_type"),
         by("severity").alias("par_severite"),
@@ -80,16 +78,16 @@ def export_report(lake: Lake, anomalies: DataFrame, day: date, page_size: int =
 
     summary = day_summary(anomalies, day)
     headed = pages.withColumn("summary", summary.select(F.struct("*")).scalar())
-    document = json.to_object(
-        F.lit(day).alias("date"), F.col("summary.*"), F.col("page"), F.col("anomalies")
-    )
+    head, page = (F.lit(day).alias("date"), F.col("summary.*")), F.col("page")
+    opening = json.to_object(*head, F.col("anomalies"))
+    document = F.when(page == 1, opening).otherwise(json.to_object(*head, page, F.col("anomalies")))
     lake.replace_day(REPORTS, headed.select(document.alias("document")), day)
 
 
 def read_pages(lake: Lake) -> DataFrame:
     """One row per page of every report, with its ``day`` and the members of its document."""
     parsed = compute_once(lake.read(REPORTS), ["day"], report=F.from_json("document", _PAGE_SCHEMA))
-    return parsed.select("day", "report.*")
+    return parsed.select("day", "report.*").fillna(1, ["page"])
 
 
 def page_details(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

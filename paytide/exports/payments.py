@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paytide.exports.lake import Dataset, Lake
+from paytide.functions.numbers import or_zero
 from paytide.functions.times import day_of, on_days
 from paytide.operators.rows import distinct_days
 from paytide.reports.payments import is_stored_late
@@ -32,3 +34,38 @@ def export_late_days(lake: Lake, payments: DataFrame) -> list[date]:
     days = distinct_days(payments.where(is_stored_late()), day_of("txn_ts"))
     export_all_days(lake, payments.where(on_days("txn_ts", days)))
     return days
+
+
+def audit_days(lake: Lake, payments: DataFrame) -> DataFrame:
+    """For each day on either side: ``n_stored``, ``n_exported`` and whether it ``is_current``.
+
+    Each side is reduced to a count and a checksum per day, so no payment is shuffled, and a
+    changed value shows as surely as a missing row.
+    """
+    stored = _checksums(payments.withColumn("day", day_of("txn_ts")), "stored")
+    exported = _checksums(lake.read(SNAPSHOTS), "exported")
+    return stored.join(exported, "day", "full").select(
+        "day",
+        or_zero("stored.n").alias("n_stored"),
+        or_zero("exported.n").alias("n_exported"),
+        F.col("stored").eqNullSafe(F.col("exported")).alias("is_current"),
+    )
+
+
+def repair_days(lake: Lake, payments: DataFrame) -> list[date]:
+    """Export again the days whose snapshots differ from ``payments``; returns those days.
+
+    This brings late payments, bulk loads and erasures to the lake. A day that only the lake
+    knows may be an archive, so it stays until ``export_day`` is run for it.
+    """
+    outdated = audit_days(lake, payments).where(~F.col("is_current") & (F.col("n_stored") > 0))
+    days = distinct_days(outdated, F.col("day"))
+    export_all_days(lake, payments.where(on_days("txn_ts", days)))
+    return days
+
+
+def _checksums(rows: DataFrame, name: str) -> DataFrame:
+    # CSV does not tell empty text from null, and a hash would skip a null.
+    row_hash = F.xxhash64(*(field.name for field in SNAPSHOTS.fields)).cast("decimal(20,0)")
+    summary = F.struct(F.count("*").alias("n"), F.sum(row_hash).alias("checksum"))
+    return rows.fillna("").groupBy("day").agg(summary.alias(name))

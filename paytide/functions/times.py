@@ -36,6 +36,11 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def week_of(column: str) -> Column:
+    """The Monday that starts the week of a timestamp column."""
+    return F.trunc(day_of(column), "week")
+
+
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a timestamp falls on one of ``days``, with a range that file statistics can use."""
     if not days:

@@ -94,6 +94,11 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
+def without_valid_text(decoded: DataFrame) -> DataFrame:
+    """Halve the size of decoded messages before caching them: only rejects need their text."""
+    return decoded.withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))
+
+
 def valid_payments(decoded: DataFrame) -> DataFrame:
     """The payments that can be stored, with their place in the log. Resends are still there."""
     return decoded.where(is_valid()).select(*ARRIVAL_ORDER, *PAYMENT_COLUMNS)

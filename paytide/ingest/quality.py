@@ -10,7 +10,7 @@ from paytide.functions.fields import all_reasons, any_of
 from paytide.functions.numbers import or_zero
 from paytide.functions.times import day_of
 from paytide.ingest.decode import decode_payments
-from paytide.operators.skew import join_lookup
+from paytide.operators.joins import join_lookup
 from paytide.runtime import cached, materialize
 from paytide.schemas import ARRIVAL_ORDER, MESSAGE_LOG, Field, Table
 from paytide.sources.warehouse import Warehouse

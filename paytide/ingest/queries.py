@@ -9,11 +9,34 @@ from pyspark.sql import functions as F
 
 from paytide import trial
 from paytide.functions.fields import external_ddl, from_external
-from paytide.ingest import audit, encode, quality, quarantine
-from paytide.ingest.decode import PAYMENT_FIELDS, decode_payments, valid_payments
+from paytide.ingest import audit, dedup, encode, quality, quarantine
+from paytide.ingest.decode import (
+    PAYMENT_FIELDS,
+    decode_payments,
+    decode_rates,
+    valid_payments,
+    valid_rates,
+)
 from paytide.ingest.rules import screen_messages
+from paytide.runtime import materialize
 from paytide.schemas import FX_RATES, PAYMENT_MESSAGES, PAYMENTS, TIMESTAMP, Field
-from paytide.sources.warehouse import read_table
+from paytide.sources.warehouse import read_spread, read_table
+
+
+def typed_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid payment messages as typed rows, resends included."""
+    return valid_payments(decode_payments(trial.payment_log(spark, data_dir).read()))
+
+
+def typed_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rate messages as typed rows, with defaults for absent keys."""
+    return valid_rates(decode_rates(trial.rate_log(spark, data_dir).read()))
+
+
+def new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that ingesting the log would add to the stored ones."""
+    valid = materialize(typed_payment_messages(spark, data_dir))
+    return dedup.new_payments(valid, read_table(spark, data_dir, PAYMENTS), valid.count())
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +73,7 @@ def rate_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored payments; returns the messages beside the values that they carry."""
     topic = trial.empty_topic(spark)
-    topic.publish(encode.payment_messages(read_table(spark, data_dir, PAYMENTS)), "payments")
+    topic.publish(encode.payment_messages(read_spread(spark, data_dir, PAYMENTS)), "payments")
     return _with_values(topic.read(), PAYMENT_FIELDS)
 
 
@@ -70,8 +93,7 @@ def payment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were sent again with other content."""
-    decoded = decode_payments(trial.payment_log(spark, data_dir).read())
-    return audit.conflicting_resends(valid_payments(decoded))
+    return audit.conflicting_resends(typed_payment_messages(spark, data_dir))
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import defaultdict
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.functions.numbers import lookup_map
-from paytide.models.behaviour import with_behaviour
+from paytide.models.behaviour import recent_behaviour, with_behaviour
 from paytide.runtime import materialize
 from paytide.schemas import Table
 from paytide.sources.folders import VersionFolder
@@ -36,6 +37,11 @@ def fit_and_score(payments: DataFrame, model_folder: str) -> DataFrame:
     return score(described, model_folder)
 
 
+def score_with_saved_model(payments: DataFrame, model_folder: str, since: datetime) -> DataFrame:
+    """Score the payments from ``since`` on. The earlier ones serve as their clients' past."""
+    return score(recent_behaviour(payments, since), model_folder)
+
+
 def fit(described: DataFrame) -> DataFrame:
     """The ``rarity`` of each trait's common values: minus the logarithm of a relative frequency."""
     kinds, levels = _kinds(), _levels()

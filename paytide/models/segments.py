@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.numbers import or_zero
-from paytide.reports.payments import totals
-from paytide.risk.patterns import of_known_clients
+from paytide.reports.payments import of_known_clients, totals
 from paytide.runtime import materialize, run_together
 from paytide.schemas import Table
 from paytide.sources.folders import VersionFolder

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.domain import FAILED, MAIN_METHODS
+from paytide.operators.joins import join_lookup
 from paytide.operators.sequences import with_previous
-from paytide.operators.skew import join_lookup
-from paytide.risk.patterns import of_known_clients
+from paytide.reports.payments import of_known_clients
 from paytide.runtime import materialize
 from paytide.schemas import Table
 from paytide.sources.folders import VersionFolder

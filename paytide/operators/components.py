@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytide.operators.skew import join_lookup
+from paytide.operators.joins import join_lookup
 from paytide.runtime import materialize
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytide.operators.skew import join_lookup
+from paytide.operators.joins import join_lookup
 from paytide.runtime import materialize
 
 # Maps the number of values in a group to a position among them, from 1.

@@ -1,11 +1,7 @@
-"""Finding heavy keys, and joins that do not send them to a single task.
+"""Finding heavy keys, and handling their rows without sending them to a single task.
 
-Two session settings steer the choice of plan. Results never depend on them.
-
-``spark.paytide.heavyKeyRows``
-    A key with more rows than this is split over several tasks.
-``spark.paytide.broadcastRows``
-    A lookup table is broadcast if it was counted and has at most this many rows.
+A key is heavy if it has more than ``spark.paytide.heavyKeyRows`` rows. That session setting only
+steers the choice of plan; results never depend on it.
 """
 
 from __future__ import annotations
@@ -17,10 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HEAVY_KEY_SETTING = "spark.paytide.heavyKeyRows"
-BROADCAST_SETTING = "spark.paytide.broadcastRows"
 
 _DEFAULT_HEAVY_KEY_ROWS = 20_000
-_DEFAULT_BROADCAST_ROWS = 500_000
 _MAX_LISTED_KEYS = 1_000
 # How many times the heavy-key limit a key may reach and still be left to one task.
 _UNLISTED_ALLOWANCE = 250
@@ -33,13 +27,6 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
 
 
-def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether a narrow table of that many rows is small enough, and broadcasts are switched on."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return n_rows <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-
-
 @dataclass(frozen=True)
 class HeavyKeys:
     """The heaviest keys of a frame, at most a thousand, known by their hashes.
@@ -104,40 +91,3 @@ class HeavyKeys:
             return self.join(others, totals)
 
         return self.route(rows, by_window, by_join)
-
-
-def join_skewed(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows whose keys may be heavy to a table of any size that has one row per key."""
-    return HeavyKeys.of(rows, keys).join(rows, table, how)
-
-
-def join_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    table_rows: int | None = None,
-) -> DataFrame:
-    """Like ``join_skewed``, but ``rows`` is not shuffled at all if the table proves to be small.
-
-    The table is counted unless the caller knows an upper bound, ``table_rows``.
-    """
-    if may_broadcast(rows.sparkSession, table.count() if table_rows is None else table_rows):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return join_skewed(rows, table, keys, how)
-
-
-def fetch_matches(
-    table: DataFrame, rows: DataFrame, keys: Sequence[str], max_rows: int
-) -> DataFrame:
-    """The part of a large table without heavy keys that shares its keys with ``rows``.
-
-    ``rows`` has at most ``max_rows``. Up to the broadcast limit this is a filter on the table's
-    scan, which is not shuffled.
-    """
-    wanted = rows.select(*keys)
-    if may_broadcast(rows.sparkSession, max_rows):
-        return table.join(F.broadcast(wanted), list(keys), "left_semi")
-    return table.join(wanted.distinct(), list(keys), "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.times import day_of
+from paytide.ingest.rules import DEFAULT_RULES, RuleSet
 from paytide.operators.rows import distinct_days, stack
 from paytide.reports.stats import refresh_daily_stats
 from paytide.runtime import run_together
@@ -27,6 +28,7 @@ def run_ingest_to_stats(
     alerts: Topic,
     progress: str,
     now: datetime,
+    rule_set: RuleSet = DEFAULT_RULES,
 ) -> None:
     """Ingest what is waiting and upsert the statistics of each day that gained a row.
 
@@ -38,15 +40,18 @@ def run_ingest_to_stats(
     payments, rates, stats = (
         Consumer(spark, f"{progress}/{step}") for step in ("payments", "rates", "stats")
     )
-    run_together(
-        spark,
-        lambda: start_payment_ingestion(payments, payment_topic, warehouse, alerts).awaitTermination(),
-        lambda: start_rate_ingestion(rates, rate_topic, warehouse).awaitTermination(),
-    )
+
+    def ingest_payments() -> None:
+        query = start_payment_ingestion(payments, payment_topic, warehouse, alerts, rule_set)
+        query.awaitTermination()
+
+    def ingest_rates() -> None:
+        start_rate_ingestion(rates, rate_topic, warehouse).awaitTermination()
 
     def refresh(batch: MicroBatch) -> None:
         refresh_daily_stats(warehouse, now, distinct_days(batch.rows, F.col("day")))
 
+    run_together(spark, ingest_payments, ingest_rates)
     stats.launch(days_of_additions(warehouse, BatchFolder.stream), refresh).awaitTermination()
 
 

@@ -13,6 +13,7 @@ from paytide.operators.sequences import newest_rows
 from paytide.reports import anomalies, payments, products, rates, stats
 from paytide.runtime import materialize, run_together
 from paytide.schemas import ANOMALIES, DAILY_STATS, FX_RATES, PAYMENTS, PRODUCTS, RATE
+from paytide.sources import files
 from paytide.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,7 @@ def refresh_dashboard(warehouse: Warehouse, output: str, day: date) -> dict[str,
         "stats": stats.stats_history(read(DAILY_STATS), 30),
         "rates": newest_rows(quotes, 10, "collected_at"),
     }
-    return _replace_tables(warehouse.spark, output, panels)
+    return _replace_tables(warehouse.spark, output, "dashboard", panels)
 
 
 def refresh_analysis(warehouse: Warehouse, output: str) -> dict[str, DataFrame]:
@@ -53,15 +54,16 @@ def refresh_analysis(warehouse: Warehouse, output: str) -> dict[str, DataFrame]:
         "rates": mean_rates.withColumn("mean_rate", F.col("mean_rate").cast(RATE)),
         "categories": products.category_summary(read(PRODUCTS)),
     }
-    return _replace_tables(warehouse.spark, output, sections)
+    return _replace_tables(warehouse.spark, output, "analysis", sections)
 
 
 def _replace_tables(
-    spark: SparkSession, output: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession, output: str, job: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     def replace(name: str) -> DataFrame:
         tables[name].write.parquet(f"{output}/{name}", mode="overwrite")
         return spark.read.schema(tables[name].schema).parquet(f"{output}/{name}")
 
+    files.claim_folder(spark, output, job)
     written = run_together(spark, *(partial(replace, name) for name in tables))
     return dict(zip(tables, written, strict=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from paytide.functions.times import day_of
 from paytide.operators.rows import stack
 from paytide.runtime import run_together
 from paytide.schemas import STORED_TABLES, Table
+from paytide.sources import files
 from paytide.sources.database import Database
 from paytide.sources.warehouse import DAY_PARTITION, Warehouse, table_path
 
@@ -22,9 +24,14 @@ def take_snapshot(source: Database | Warehouse, output: str) -> None:
     partition. The result is a folder of tables for any query, or the seed of a new warehouse.
     Taken from a warehouse, it also merges the many small batches that streams leave.
     """
-    if isinstance(source, Warehouse):
-        source.refuse_as_output(output)
-    run_together(source.spark, *(partial(_copy, source, table, output) for table in STORED_TABLES))
+    seed = source.seed if isinstance(source, Warehouse) else None
+    files.claim_folder(source.spark, output, "snapshot", seed)
+    copy_tables(source, STORED_TABLES, output)
+
+
+def copy_tables(source: Database | Warehouse, tables: Iterable[Table], output: str) -> None:
+    """Copy tables, side by side, into a folder that the calling job has claimed."""
+    run_together(source.spark, *(partial(_copy, source, table, output) for table in tables))
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +52,6 @@ def _copy(source: Database | Warehouse, table: Table, output: str) -> None:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         dated = rows.withColumn(DAY_PARTITION, day_of(table.time_column))
         rows = dated.hint("rebalance", *partitions).sortWithinPartitions(*partitions, table.time_column)
-    rows.write.parquet(table_path(output, table), mode="overwrite", partitionBy=partitions)
+    # Whatever the session prefers, a day that has lost all its rows must not survive the copy.
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(table_path(output, table), mode="overwrite", partitionBy=partitions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.numbers import or_zero
+from paytide.operators.joins import join_lookup
 from paytide.operators.rows import stack
-from paytide.operators.skew import join_lookup
 from paytide.runtime import materialize, run_together
-from paytide.schemas import ANOMALIES, PAYMENT_MESSAGES, PAYMENT_REVIEWS, PAYMENTS, TIMESTAMP, Table
+from paytide.schemas import (
+    ANOMALIES,
+    ERASURE_REQUESTS,
+    PAYMENT_MESSAGES,
+    PAYMENT_REVIEWS,
+    PAYMENTS,
+    TIMESTAMP,
+    Table,
+)
+from paytide.sources import files
 from paytide.sources.warehouse import Warehouse, read_table, table_path
 
 RECEIPTS = Table.of(
@@ -53,30 +63,34 @@ class Owners:
         return join_lookup(rows, self.table, [self.key], table_rows=self.size)
 
 
-def erase_clients(source: Warehouse, requests: DataFrame, output: str) -> DataFrame:
+def erase_clients(source: Warehouse, inputs: str, output: str) -> DataFrame:
     """Write the four personal tables without the requesting clients; returns a receipt for each.
 
     Gone are their payments, the anomalies and reviews of those payments, and the messages keyed
-    by them. The source is only read, so a stopped run is simply started again. Receipts are
-    written last, once every table has been verified; the caller then retires the source.
+    by them. Requests, reviews and messages are tables in the ``inputs`` folder.
+
+    The sources are only read, so a stopped run is simply started again. Receipts are written
+    last, once every table has been verified; the caller then retires the sources.
     """
     spark = source.spark
-    source.refuse_as_output(output)
+    files.claim_folder(spark, output, "erasure", source.seed, inputs)
+    stored, given = source.read, partial(read_table, spark, inputs)
     requested = materialize(
-        requests.dropna(subset=["client_id"])
+        given(ERASURE_REQUESTS)
+        .dropna(subset=["client_id"])
         .groupBy("client_id")
         .agg(F.count("*").alias("n_requests"), F.min("requested_at").alias("first_requested_at"))
     )
     clients = Owners.of(requested, "client_id")
-    paid = clients.mark(source.read(PAYMENTS)).dropna(subset=["owner"])
+    paid = clients.mark(stored(PAYMENTS)).dropna(subset=["owner"])
     paid = materialize(paid.select("transaction_id", "client_id"))
     transactions = Owners.of(paid, "transaction_id")
 
     jobs = {
-        "n_payments": partial(_erase, source, PAYMENTS, clients, output),
-        "n_anomalies": partial(_erase, source, ANOMALIES, transactions, output),
-        "n_reviews": partial(_erase, source, PAYMENT_REVIEWS, transactions, output),
-        "n_messages": partial(_erase, source, PAYMENT_MESSAGES, clients.renamed("msg_key"), output),
+        "n_payments": partial(_erase, stored, PAYMENTS, clients, output),
+        "n_anomalies": partial(_erase, stored, ANOMALIES, transactions, output),
+        "n_reviews": partial(_erase, given, PAYMENT_REVIEWS, transactions, output),
+        "n_messages": partial(_erase, given, PAYMENT_MESSAGES, clients.renamed("msg_key"), output),
     }
     tallies = zip(jobs, run_together(spark, *jobs.values()), strict=True)
     deletions = (
@@ -96,13 +110,15 @@ def verify_erasure(written: DataFrame, owners: Owners, n_expected: int) -> None:
         raise ErasureError(f"{n_written} rows written, {n_expected} expected; {n_left} had to go")
 
 
-def _erase(source: Warehouse, table: Table, owners: Owners, output: str) -> DataFrame:
+def _erase(
+    read: Callable[[Table], DataFrame], table: Table, owners: Owners, output: str
+) -> DataFrame:
     """Write and verify the table without the rows that have an owner; returns rows per owner."""
-    marked = owners.mark(source.read(table))
+    marked = owners.mark(read(table))
     is_kept = F.col("owner").isNull()
     kept = marked.where(is_kept).select(*table.columns)
     kept.write.parquet(table_path(output, table), mode="overwrite")
     tally = materialize(marked.groupBy("owner").count())
     (n_kept,) = tally.where(is_kept).agg(or_zero(F.sum("count"))).first()
-    verify_erasure(read_table(source.spark, output, table), owners, n_kept)
+    verify_erasure(read_table(kept.sparkSession, output, table), owners, n_kept)
     return tally

@@ -8,29 +8,28 @@ from pyspark.sql import functions as F
 from paytide import trial
 from paytide.privacy import erasure, masking
 from paytide.runtime import scratch_folder
-from paytide.schemas import ERASURE_REQUESTS, PAYMENTS
-from paytide.sources.warehouse import read_table
+from paytide.schemas import PAYMENTS
+from paytide.sources.warehouse import read_spread
 
 
 def client_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the clients who asked for it; returns a receipt for each."""
-    requests = read_table(spark, data_dir, ERASURE_REQUESTS)
     output = scratch_folder(spark, "erased")
-    return erasure.erase_clients(trial.working_copy(spark, data_dir), requests, output)
+    return erasure.erase_clients(trial.working_copy(spark, data_dir), data_dir, output)
 
 
 def pseudonymize_payments(
     spark: SparkSession, data_dir: str, secret: str = trial.PUBLIC_SECRET
 ) -> DataFrame:
     """Write a copy of the payments with tokens for clients and phones; returns the copy."""
-    return _written(masking.pseudonymize(read_table(spark, data_dir, PAYMENTS), secret))
+    return _written(masking.pseudonymize(read_spread(spark, data_dir, PAYMENTS), secret))
 
 
 def encrypt_phone_numbers(
     spark: SparkSession, data_dir: str, secret: str = trial.PUBLIC_SECRET
 ) -> DataFrame:
     """Write a copy of the payments with encrypted phones; returns each cipher and its decryption."""
-    encrypted = _written(masking.encrypt_phones(read_table(spark, data_dir, PAYMENTS), secret))
+    encrypted = _written(masking.encrypt_phones(read_spread(spark, data_dir, PAYMENTS), secret))
     restored = masking.decrypt_phones(encrypted, secret)
     return restored.select("transaction_id", "phone_cipher", F.col("phone").alias("phone_restored"))
 

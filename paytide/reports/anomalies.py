@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from paytide.domain import SEVERITIES
 from paytide.functions.times import on_days
+from paytide.operators.joins import join_skewed, likely_matches
 from paytide.operators.rows import mark_copies
 from paytide.operators.sequences import newest_rows
-from paytide.operators.skew import fetch_matches, join_skewed
 
 
 def is_open() -> Column:
@@ -42,7 +42,7 @@ def active_anomalies(anomalies: DataFrame, payments: DataFrame) -> DataFrame:
 def active_anomalies_preview(anomalies: DataFrame, payments: DataFrame, n: int = 20) -> DataFrame:
     """The newest open anomalies with the phone to call. Only these few are looked up."""
     newest = newest_rows(anomalies.where(is_open()), n, "detected_at")
-    phones = fetch_matches(payments.select("transaction_id", "phone"), newest, ["transaction_id"], n)
+    phones = likely_matches(payments.select("transaction_id", "phone"), newest, ["transaction_id"], n)
     preview = newest.join(phones, "transaction_id", "left")
     return preview.select(*newest.columns, "phone").orderBy("row_no")
 
@@ -59,6 +59,12 @@ def anomaly_breakdown(anomalies: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n_anomalies"), "anomaly_type", F.asc_nulls_last("severity"))
 
 
+def day_anomaly_counts(anomalies: DataFrame, day: date) -> DataFrame:
+    """A day's anomalies counted twice over: by type, and by severity where that is known."""
+    labels = detected_on(anomalies, day).unpivot([], ["anomaly_type", "severity"], "facet", "label")
+    return labels.dropna().groupBy("facet", "label").agg(F.count("*").alias("n_anomalies"))
+
+
 def anomaly_pivot(anomalies: DataFrame) -> DataFrame:
     """Counts as a matrix of type by severity. Hand-made severities share one column."""
     severity = F.col("severity")

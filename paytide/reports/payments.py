@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytide.domain import FAILED, ORANGE_MONEY, SUCCESS, WAVE
-from paytide.functions.numbers import sum_where, or_zero
+from paytide.functions.numbers import or_zero, sum_where
 from paytide.functions.times import day_of, on_days
 from paytide.operators.sequences import top_rows
 from paytide.reports.anomalies import detected_on, with_anomaly_counts
@@ -32,6 +32,11 @@ def successful(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("status") == SUCCESS)
 
 
+def of_known_clients(payments: DataFrame) -> DataFrame:
+    """The payments that name their client."""
+    return payments.where(F.col("client_id").isNotNull())
+
+
 def is_stored_late() -> Column:
     """Whether a payment was stored on a later day than it was made. Never null."""
     return F.coalesce(day_of("created_at") > day_of("txn_ts"), F.lit(False))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from paytide.functions.numbers import exact_mean, or_zero
 from paytide.functions.times import day_of
+from paytide.operators.joins import join_lookup
 from paytide.operators.sequences import with_row_numbers
-from paytide.operators.skew import join_lookup
 from paytide.reports.payments import successful
 from paytide.schemas import TOTAL
 

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytide import trial
 from paytide.catalog import feed
-from paytide.reports import anomalies, distributions, payments, products, rates, stats, views
+from paytide.reports import (
+    anomalies,
+    distributions,
+    outages,
+    payments,
+    products,
+    rates,
+    retention,
+    stats,
+    views,
+)
 from paytide.schemas import ANOMALIES, CATALOG_LINES, DAILY_STATS, FX_RATES, PAYMENTS, PRODUCTS
 from paytide.sources.warehouse import read_table, read_tables
 
@@ -44,6 +54,16 @@ def country_method_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.country_method_rollup(*read_tables(spark, data_dir, PAYMENTS, ANOMALIES))
 
 
+def method_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of hours in which most of a method's payments failed."""
+    return outages.method_outages(read_table(spark, data_dir, PAYMENTS))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new clients buy again in each later week."""
+    return retention.client_retention(read_table(spark, data_dir, PAYMENTS))
+
+
 def recent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest payments."""
     return payments.recent_payments(read_table(spark, data_dir, PAYMENTS))
@@ -75,6 +95,13 @@ def anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_breakdown(read_table(spark, data_dir, ANOMALIES))
 
 
+def day_anomaly_counts(
+    spark: SparkSession, data_dir: str, day: date = trial.BUSINESS_DAY
+) -> DataFrame:
+    """One day's anomaly counts by type and by severity."""
+    return anomalies.day_anomaly_counts(read_table(spark, data_dir, ANOMALIES, [day]), day)
+
+
 def anomaly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly counts as a matrix of type by severity."""
     return anomalies.anomaly_pivot(read_table(spark, data_dir, ANOMALIES))
@@ -105,6 +132,11 @@ def rate_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_daily_candles(read_table(spark, data_dir, FX_RATES))
 
 
+def suspect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes that are over a fifth away from their pair's median of the day."""
+    return rates.suspect_quotes(read_table(spark, data_dir, FX_RATES))
+
+
 def rate_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over an hour in the XOF to USD feed, and the payments made during them."""
     return rates.rate_feed_gaps(*read_tables(spark, data_dir, FX_RATES, PAYMENTS))

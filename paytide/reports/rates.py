@@ -11,11 +11,15 @@ from paytide.domain import FALLBACK_RATE, USD, XOF
 from paytide.functions.numbers import exact_mean, or_zero
 from paytide.functions.times import HOUR, day_of, micros_between, time_slot
 from paytide.operators.asof import join_as_of
+from paytide.operators.joins import join_lookup
+from paytide.operators.quantiles import exact_medians
 from paytide.operators.sequences import newest_rows, top_rows
-from paytide.operators.skew import join_lookup
 from paytide.runtime import materialize
 from paytide.schemas import RATE
 
+# Rates are counted in halves of their last decimal place, in which a median is still whole.
+_UNITS_PER_RATE = 2_000_000
+
 
 def for_pair(rates: DataFrame, base: str = XOF, quote: str = USD) -> DataFrame:
     """The quotes of one currency pair."""
@@ -76,6 +80,23 @@ def rate_daily_candles(rates: DataFrame) -> DataFrame:
     return candles.withColumn("close_change", F.col("close_rate") - last_close)
 
 
+def suspect_quotes(rates: DataFrame, tolerance_percent: int = 20) -> DataFrame:
+    """Quotes further than the tolerance from their pair's exact median of the same day.
+
+    Pricing trusts the newest quote, so one zero or tenfold rate can reprice the whole catalogue.
+    """
+    keys = ["base", "quote", "day"]
+    quotes = rates.withColumn("day", day_of("collected_at")).dropna(subset=keys)
+    units = (F.col("rate") * _UNITS_PER_RATE).cast("bigint")
+    median = F.col("median")
+    median_rate = (median.cast("decimal(20,0)") / _UNITS_PER_RATE).cast("decimal(11,7)")
+    return (
+        join_lookup(quotes, materialize(exact_medians(quotes, keys, units)), keys)
+        .where(F.abs(units - median) * 100 > F.abs(median) * tolerance_percent)
+        .select(*rates.columns, median_rate.alias("median_rate"))
+    )
+
+
 def with_rate_in_force(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add ``rate`` and ``rate_at``: the newest of one pair's quotes when each payment was made."""
     series = quotes.select("collected_at", "rate")

@@ -42,7 +42,8 @@ def register_views(warehouse: Warehouse, external: bool = False) -> list[str]:
     """Offer the five stored tables and the two standing reports to SQL; returns their names.
 
     With ``external``, views and columns are named as in the operational database, so that
-    statements written for it run unchanged. A view shows the files present when it is registered.
+    statements written for it carry over. Mind the dialect: to Spark a bare ``numeric`` has ten
+    digits and no fraction. A view shows the files present when it is registered.
     """
     views = {table.name: warehouse.read(table) for table in STORED_TABLES}
     views[ACTIVE_ANOMALIES] = active_anomalies(views[ANOMALIES.name], views[PAYMENTS.name])

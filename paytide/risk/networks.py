@@ -14,7 +14,7 @@ from paytide.operators.components import connected_components
 from paytide.operators.rows import stack
 from paytide.operators.skew import HeavyKeys
 from paytide.reports.anomalies import is_open, with_anomaly_counts
-from paytide.risk.patterns import of_known_clients
+from paytide.reports.payments import of_known_clients
 from paytide.runtime import materialize, run_together
 
 # Without heavy keys a step adds only two windows to the plan, and several can share a checkpoint.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from paytide.domain import FAILED, SUCCESS
 from paytide.functions.numbers import or_zero
 from paytide.functions.times import DAY, HOUR, MINUTE, epoch_micros, micros_between
+from paytide.operators.joins import join_lookup
 from paytide.operators.quantiles import exact_medians
 from paytide.operators.sequences import Running, Timeline, with_previous
-from paytide.operators.skew import HeavyKeys, join_lookup
-from paytide.reports.payments import successful
+from paytide.operators.skew import HeavyKeys
+from paytide.reports.payments import of_known_clients, successful
 from paytide.runtime import materialize
 from paytide.schemas import TOTAL
 
@@ -19,11 +20,6 @@ from paytide.schemas import TOTAL
 _UNITS_PER_FRANC = 400
 
 
-def of_known_clients(payments: DataFrame) -> DataFrame:
-    """The payments that name their client."""
-    return payments.where(F.col("client_id").isNotNull())
-
-
 def client_velocity(payments: DataFrame) -> DataFrame:
     """Each payment with its client's count and spend over the hour and the day up to it."""
     shown = ["transaction_id", "client_id", "txn_ts"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytide.domain import FAILED, SUCCESS
 from paytide.functions.numbers import sum_where
 from paytide.reports.anomalies import with_anomaly_counts
-from paytide.risk.patterns import of_known_clients
+from paytide.reports.payments import of_known_clients
 from paytide.schemas import TOTAL
 
 

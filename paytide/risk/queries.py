@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide import trial
-from paytide.risk import casework, networks, patterns, profiles
-from paytide.schemas import ANOMALIES, PAYMENT_REVIEWS, PAYMENTS
+from paytide.risk import casework, networks, patterns, profiles, settlement
+from paytide.schemas import ANOMALIES, PAYMENT_REVIEWS, PAYMENTS, PRODUCTS
 from paytide.sources.warehouse import read_table, read_tables
 
 
@@ -61,3 +61,14 @@ def anomaly_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large-amount rule at twenty thresholds, against analysts' verdicts."""
     return casework.threshold_backtest(*read_tables(spark, data_dir, PAYMENTS, PAYMENT_REVIEWS))
+
+
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each anomaly rule, against analysts' verdicts."""
+    return casework.rule_precision(*read_tables(spark, data_dir, PAYMENTS, PAYMENT_REVIEWS))
+
+
+def supplier_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's weekly sales: what to refund, what to hold and what to pay out."""
+    tables = read_tables(spark, data_dir, PAYMENTS, ANOMALIES, PRODUCTS)
+    return settlement.supplier_settlement(*tables)

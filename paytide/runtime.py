@@ -17,11 +17,17 @@ from paytide.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Rows are cached for a few actions only. Compressing them would cost as much as decoding them.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run the same plans again and again; several at once outgrow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    **PLAIN_CACHE,
 }
 _folder_lock = threading.Lock()
 
@@ -32,6 +38,11 @@ def build_session(name: str = "paytide", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -43,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="paytide-"))
         return context.getCheckpointDir()

@@ -1,9 +1,12 @@
-"""File listings through Hadoop, so that any path Spark can read works here too."""
+"""Files and folders, reached through Hadoop so that any path Spark can read works here too."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The usual size of the pieces of a Parquet file, each of which a single task must read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -37,8 +40,33 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
-    """The number of files at or under a location, and their size in bytes."""
-    file_system, path = resolve(spark, location)
+def claim_folder(spark: SparkSession, folder: str, job: str, *inputs: str | None) -> None:
+    """Reserve a folder for a job that replaces its tables there on every run.
+
+    The folder must be new, empty or that job's own, and none of the ``inputs`` that the job is
+    reading. A mistaken path thus stops the job instead of costing somebody their data.
+    """
+    if any(is_same(spark, folder, location) for location in inputs if location is not None):
+        raise ValueError(f"{folder} is the seed or another input of the {job}; name another folder")
+    marker = f"{folder}/_written_by_{job}"
+    if not exists(spark, marker):
+        if matching(spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} holds files that no {job} wrote; name another folder")
+        make_folder(spark, marker)
+
+
+def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
+    """Deal the rows read from a location to all cores if its files are too few and small to split.
+
+    Worth it before costly work on every row. A large input is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_system, path = resolve(rows.sparkSession, location)
     summary = file_system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    is_small = 0 < summary.getFileCount() < cores and summary.getLength() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, *keys) if is_small else rows
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are thinly spread over many tasks, each of which would write a tiny file."""
+    return rows.hint("rebalance")

@@ -119,22 +119,29 @@ class KeyedFolder(_TableFolder):
 
     def read(self, without: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a last batch that is being retried."""
-        return self.in_force(self.changes(without))
+        parts = self._parts(without)
+        changes = self._read(parts, self._change_table)
+        return self.in_force(changes) if len(parts) > 1 else self._undeleted(changes)
 
     def changes(self, without: int | None = None) -> DataFrame:
         """The unmerged changes. To read part of a large table, narrow these before ``in_force``."""
-        bases = self._complete("generation-*/base") or [f"generation-{0:010d}/base"]
-        parts = self._complete(bases[-1].replace("/base", "/*"))
-        wanted = [part for part in parts if not part.endswith(f"/batch-{without}")]
-        return self._read(wanted, self._change_table)
+        return self._read(self._parts(without), self._change_table)
 
     def in_force(self, changes: DataFrame) -> DataFrame:
         """The rows that the given changes leave."""
         values = [field.name for field in self.table.without(*self.table.key)]
         newest = F.max_by(F.struct("deleted", *values), "batch").alias("newest")
         rows = changes.groupBy(*self.table.key).agg(newest).select(*self.table.key, "newest.*")
+        return self._undeleted(rows)
+
+    def _undeleted(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("deleted")).select(*self.table.columns)
 
+    def _parts(self, without: int | None) -> list[str]:
+        bases = self._complete("generation-*/base") or [f"generation-{0:010d}/base"]
+        parts = self._complete(bases[-1].replace("/base", "/*"))
+        return [part for part in parts if not part.endswith(f"/batch-{without}")]
+
     @property
     def _change_table(self) -> Table:
         bookkeeping = (Field("batch", "bigint"), Field("deleted", "boolean"))

@@ -24,8 +24,6 @@ LATEST = "latest"
 # Where a consumer without saved progress begins: at either end, or at a time of arrival (UTC).
 Start = Literal["earliest", "latest"] | datetime
 
-_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
-
 
 class Topic(Protocol):
     """A named log of keyed messages."""
@@ -160,9 +158,4 @@ class FolderTopic:
         return F.struct(*ARRIVAL_ORDER) > F.struct(*position).cast(f"struct<{table.ddl}>")
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Give every core messages to decode when the log is too small to be scanned by all."""
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = files.count_and_size(self.spark, self.path)
-        if 0 < n_files < cores and n_bytes < cores * _BYTES_PER_SCAN_TASK:
-            return messages.repartition(cores, "msg_partition", "msg_offset")
-        return messages
+        return files.spread_if_small(messages, self.path, "msg_partition", "msg_offset")

@@ -41,6 +41,12 @@ def read_tables(
     return [read_table(spark, folder, table, days) for table in tables]
 
 
+def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """``read_table`` of a keyed table, for work that should use all cores even if it is small."""
+    rows = read_table(spark, folder, table)
+    return files.spread_if_small(rows, table_path(folder, table), *table.key)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables that start from a read-only ``seed`` folder and keep their changes under ``root``.
@@ -83,8 +89,3 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Switch a keyed table to new contents, which may be computed from the current ones."""
         self.history(table).replace(rows)
-
-    def refuse_as_output(self, folder: str) -> None:
-        """Stop a job that would write its tables over the seed that it is still reading."""
-        if self.seed is not None and files.is_same(self.spark, self.seed, folder):
-            raise ValueError(f"{folder} is the seed of the warehouse; name another output folder")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.ingest.decode import decode_payments, decode_rates
-from paytide.runtime import cached, session_settings
+from paytide.runtime import PLAIN_CACHE, cached, is_local, session_settings
 from paytide.schemas import Table
 from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.sources.topics import EARLIEST, Start, Topic
@@ -22,6 +22,7 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _launch_lock = threading.Lock()
 
@@ -103,7 +104,12 @@ class Consumer:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _unset_defaults(self, large_state: bool) -> dict[str, str]:
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # The first run fixes the number of state partitions for good, and on a cluster it may
+        # start before its executors have.
+        n_partitions = self.spark.sparkContext.defaultParallelism
+        if not is_local(self.spark):
+            n_partitions = max(n_partitions, _MIN_CLUSTER_PARTITIONS)
+        defaults = {"spark.sql.shuffle.partitions": str(n_partitions), **PLAIN_CACHE}
         if large_state:
             defaults |= _LARGE_STATE
         return {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}

@@ -16,6 +16,7 @@ from paytide.ingest.rules import DEFAULT_RULES, RuleSet, hits_in_message
 from paytide.operators.rows import stack
 from paytide.reports.rates import quote_order
 from paytide.schemas import RATE, TIMESTAMP, Table
+from paytide.sources.files import in_few_files
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
 from paytide.streaming.ingestion import (
@@ -140,4 +141,6 @@ def read_counters(consumer: Consumer) -> DataFrame:
 
 def _maintain(consumer: Consumer, aggregate: DataFrame, table: Table) -> StreamingQuery:
     stored = consumer.keyed_table(table)
-    return consumer.launch(aggregate, lambda batch: stored.upsert(batch.rows, batch.number))
+    return consumer.launch(
+        aggregate, lambda batch: stored.upsert(in_few_files(batch.rows), batch.number)
+    )

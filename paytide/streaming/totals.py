@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import FAILED
 from paytide.functions.times import day_of
+from paytide.operators.joins import likely_matches
 from paytide.operators.rows import stack
-from paytide.operators.skew import fetch_matches
 from paytide.reports.payments import successful
 from paytide.runtime import cached, run_together
 from paytide.schemas import TIMESTAMP, TOTAL, Table
@@ -99,6 +99,7 @@ def _add_stored(
     """
     key = table.table.key
     recent = table.changes(batch.number).where(F.col(period) >= added.agg(F.min(period)).scalar())
-    stored = table.in_force(fetch_matches(recent, added, key, keys_per_payment * batch.size))
+    stored = table.in_force(likely_matches(recent, added, key, keys_per_payment * batch.size))
     sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
-    return stack([added, stored]).groupBy(*key).agg(*sums)
+    both = stack([added.withColumn("is_added", F.lit(True)), stored])
+    return both.groupBy(*key).agg(*sums, F.max("is_added").alias("is_added")).where("is_added")

@@ -6,11 +6,17 @@ import os
 
 import pytest
 
-from paytide.operators.skew import BROADCAST_SETTING, HEAVY_KEY_SETTING
+from paytide.operators.joins import BROADCAST_SETTING
+from paytide.operators.skew import HEAVY_KEY_SETTING
 from paytide.runtime import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# On a local disk the default manager starts several processes for each file that it renames.
+_LOCAL_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINTS,
             "spark.sql.warehouse.dir": str(scratch / "tables"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -9,27 +9,43 @@ import pytest
 from paytide.catalog.feed import HEADER
 from paytide.cli import build_parser, main
 from paytide.cli.options import Invocation
+from paytide.exports.lake import Lake
+from paytide.exports.payments import SNAPSHOTS
 from paytide.schemas import FX_RATES, PAYMENTS, PRODUCTS
-from paytide.sources.topics import KafkaTopic
+from paytide.sources.topics import FolderTopic, KafkaTopic
 from paytide.sources.warehouse import Warehouse, read_table
-from tests.builders import NOON
+from tests.builders import DAY, NOON, log, payment_json, write_tables
 from tests.compare import QUERIES, assert_same_rows, data_files, expected_rows, rows_of, values_of
 
+PAYMENT_LOG = "--payments {data}/payment_messages.parquet"
+RATE_LOG = "--rates {data}/rate_messages.parquet"
+
 
 def run(command: str) -> None:
     main(shlex.split(command))
 
 
+@pytest.fixture
+def saved(spark, tmp_path_factory):
+    """Runs a command and returns the rows of its result."""
+
+    def run_and_read(command: str) -> list[dict]:
+        folder = tmp_path_factory.mktemp("saved") / "result"
+        run(f"{command} --save {folder}")
+        return rows_of(spark.read.parquet(str(folder)))
+
+    return run_and_read
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     run("list")
     described = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert set(QUERIES) <= {words[0] for words in described if len(words) == 2}
 
 
-def test_a_query_result_can_be_saved(spark, awkward, tmp_path):
-    run(f"query table_counts --data {awkward} --save {tmp_path}/counts")
-    saved = spark.read.parquet(f"{tmp_path}/counts")
-    assert_same_rows(rows_of(saved), expected_rows(awkward, "table_counts"))
+def test_a_query_result_can_be_saved(awkward, saved):
+    counts = saved(f"query table_counts --data {awkward}")
+    assert_same_rows(counts, expected_rows(awkward, "table_counts"))
     with pytest.raises(SystemExit, match="Unknown name"):
         run(f"query nonsense --data {awkward}")
 
@@ -56,8 +72,71 @@ def test_a_marketplace_from_messages_to_exports(spark, awkward, tmp_path, capsys
     assert "9999999999999.99" in capsys.readouterr().out
 
 
-def test_kafka_topics_and_start_times_are_understood(spark):
-    command = "current-rates --rates kafka://a:9092,b:9092/rates --progress p --start 2024-01-15T13:00+01:00"
+def test_kafka_topics_and_start_times_are_understood(spark, tmp_path):
+    (tmp_path / "kafka").write_text("kafka.security.protocol=SSL\n")
+    command = (
+        "watch-current-rates --rates kafka://a:9092,b:9092/rates --progress p --max-batch 9 "
+        f"--start 2024-01-15T13:00+01:00 --kafka-options {tmp_path}/kafka"
+    )
     job = Invocation(build_parser().parse_args(command.split()))
-    assert job.topic("rates") == KafkaTopic(job.spark, "a:9092,b:9092", "rates")
+    options = {"kafka.security.protocol": "SSL"}
+    assert job.topic("rates") == KafkaTopic(job.spark, "a:9092,b:9092", "rates", 9, options)
     assert job.consumer.start == NOON
+
+
+def test_a_query_can_be_run_for_another_day(awkward, saved):
+    (kpis,) = saved(f"query day_kpis --data {awkward} --day 2024-01-02")
+    assert kpis["n_payments"] == 1
+    with pytest.raises(SystemExit, match="does not take --day"):
+        run(f"query global_stats --data {awkward} --day 2024-01-02")
+
+
+@pytest.mark.parametrize(
+    ("table", "topics", "query"),
+    [
+        ("anomaly_rates", [PAYMENT_LOG], "stream_anomaly_rate_alerts"),
+        ("bursts", [PAYMENT_LOG], "stream_client_bursts"),
+        ("conversions", [PAYMENT_LOG, RATE_LOG], "stream_usd_conversion"),
+        ("counters", [PAYMENT_LOG, RATE_LOG], "stream_counters"),
+        ("current_rates", [RATE_LOG], "stream_latest_rates"),
+        ("daily_totals", [PAYMENT_LOG], "stream_daily_by_method"),
+        ("latencies", [PAYMENT_LOG], "stream_latency_alerts"),
+        ("sessions", [PAYMENT_LOG], "stream_client_sessions"),
+    ],
+)
+def test_a_watched_table_can_be_read_back(awkward, tmp_path, saved, table, topics, query):
+    progress = f"--progress {tmp_path}/progress"
+    run(f"watch-{table.replace('_', '-')} {progress} {' '.join(topics).format(data=awkward)}")
+    assert_same_rows(saved(f"stream-table {table} {progress}"), expected_rows(awkward, query))
+
+
+def test_rule_thresholds_can_come_from_a_file(spark, tmp_path):
+    messages = log(payment_json("small", montant=900), payment_json("large", montant=1000))
+    payments = PAYMENT_LOG.format(data=write_tables(tmp_path / "data", payment_messages=messages))
+    (tmp_path / "rules").write_text('{"large_amount": 999, "allowed_countries": ["SN"]}')
+    alerts = FolderTopic(spark, f"{tmp_path}/alerts")
+    run(f"alert-stream {payments} --alerts {alerts.path} --progress {tmp_path}/p --rules {tmp_path}/rules")
+    assert values_of(alerts.read(), "msg_key") == ["large"]
+
+
+def test_an_erasure_seeds_the_next_warehouse_and_reaches_the_lake(spark, awkward, tmp_path, saved):
+    old, lake = f"--warehouse {tmp_path}/old --seed {awkward}", f"--lake {tmp_path}/lake"
+    new = f"--warehouse {tmp_path}/new --seed {tmp_path}/erased"
+    run(f"lake-backfill {old} {lake} --days {DAY}")
+    run(f"erase {old} --data {awkward} --output {tmp_path}/erased")
+    run(f"lake-repair {new} {lake}")
+
+    assert all(day["is_current"] for day in saved(f"lake-audit {new} {lake}"))
+    exported = set(values_of(Lake(spark, f"{tmp_path}/lake").read(SNAPSHOTS), "client_id"))
+    clients = saved(f"sql 'SELECT DISTINCT client_id FROM paiements' --database-names {new}")
+    assert {row["client_id"] for row in clients} == exported
+    assert "odd" in exported and "c1" not in exported
+
+
+def test_phones_are_encrypted_and_restored_with_a_secret_file(spark, awkward, tmp_path, saved):
+    (tmp_path / "secret").write_text("made up for the test\n")
+    secret, copy = f"--secret-file {tmp_path}/secret", f"{tmp_path}/copy"
+    run(f"encrypt-phones --warehouse {tmp_path}/w --seed {awkward} {secret} --output {copy}")
+    restored = saved(f"decrypt-phones --encrypted {copy} {secret}")
+    phones = dict(values_of(read_table(spark, awkward, PAYMENTS), "transaction_id", "phone"))
+    assert {row["transaction_id"]: row["phone"] for row in restored} == phones

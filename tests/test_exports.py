@@ -16,6 +16,7 @@ from paytide.exports import anomalies, catalog, payments, stats
 from paytide.exports.lake import Lake
 from paytide.schemas import ANOMALIES, CATALOG_LINES, DAILY_STATS, PAYMENTS
 from paytide.trial import empty_lake
+from tests.awkward import TRICKY_TEXTS
 from tests.builders import DAY, anomaly, at, frame, lines, payment, stats_row
 from tests.compare import data_files, values_of
 
@@ -83,6 +84,27 @@ def test_late_payments_rewrite_only_their_days(spark, lake, tmp_path):
     assert sorted(values_of(lake.read(payments.SNAPSHOTS), "transaction_id")) == ["a", "b", "c"]
 
 
+def test_an_audit_finds_every_kind_of_drift_and_a_repair_mends_only_those_days(spark, lake):
+    def paid(day: int, name: str = "t", **values) -> dict:
+        return payment(f"{name}{day}", txn_ts=at(days=day), **values)
+
+    unchanged = [paid(0, text, status=text) for text in TRICKY_TEXTS]
+    exported = [*unchanged, paid(1), paid(2, client_id="x", product_id=None), paid(3), paid(5)]
+    stored = [*unchanged, paid(1, amount=1), paid(2, client_id=None, product_id="x"), paid(4)]
+    stored = frame(spark, PAYMENTS, [*stored, paid(3), paid(3, "late")])
+    payments.export_all_days(lake, frame(spark, PAYMENTS, exported))
+
+    def audit() -> list[tuple]:
+        days = payments.audit_days(lake, stored).orderBy("day")
+        return values_of(days, "n_stored", "n_exported", "is_current")
+
+    drifted = [(1, 1, False), (1, 1, False), (2, 1, False), (1, 0, False)]
+    assert audit() == [(len(unchanged), len(unchanged), True), *drifted, (0, 1, False)]
+    assert payments.repair_days(lake, stored) == [at(days=day).date() for day in (1, 2, 3, 4)]
+    assert [is_current for *_, is_current in audit()] == [True] * 5 + [False]
+    assert payments.repair_days(lake, stored) == []
+
+
 def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp_path):
     rows = [anomaly("old"), anomaly("new", severity=None, country=None, detected_at=at(microseconds=120))]
     anomalies.export_report(lake, frame(spark, ANOMALIES, rows), DAY)
@@ -102,7 +124,7 @@ def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp
 
     anomalies.export_report(lake, frame(spark, ANOMALIES, []), DAY)
     assert documents(tmp_path) == [
-        {"date": "2024-01-15", "total_anomalies": 0, "par_type": {}, "par_severite": {}, "page": 1, "anomalies": []}
+        {"date": "2024-01-15", "total_anomalies": 0, "par_type": {}, "par_severite": {}, "anomalies": []}
     ]
 
 
@@ -110,7 +132,7 @@ def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp
 def test_a_long_report_continues_on_further_pages(spark, lake, tmp_path):
     rows = [anomaly("flood")] * 25 + [anomaly(f"t{n}", detected_at=at(seconds=-n)) for n in range(1, 20)]
     anomalies.export_report(lake, frame(spark, ANOMALIES, rows[::-1]), DAY, page_size=10)
-    pages = sorted(documents(tmp_path), key=lambda page: page["page"])
+    pages = sorted(documents(tmp_path), key=lambda page: page.get("page", 1))
     assert [(page["total_anomalies"], len(page["anomalies"])) for page in pages] == [(44, 10)] * 4 + [(44, 4)]
     details = anomalies.page_details(anomalies.read_pages(lake), page_size=10)
     expected = list(enumerate((row["transaction_id"] for row in rows), 1))

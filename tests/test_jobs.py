@@ -25,7 +25,7 @@ from paytide.schemas import (
 from paytide.sources.database import Database
 from paytide.sources.warehouse import Warehouse, read_table, read_tables
 from paytide.trial import RUN_TIME
-from tests.builders import DAY, at, write_tables
+from tests.builders import DAY, at, payment, write_tables
 from tests.compare import (
     QUERIES,
     assert_same_rows,
@@ -185,6 +185,14 @@ def test_a_snapshot_holds_every_row_and_lets_reports_skip_other_days(spark, ware
     assert_same_rows(rows_of(kpis), expected_rows(warehouse.seed, "day_kpis"))
 
 
+@pytest.mark.parametrize("job", [snapshot.take_snapshot, reporting.refresh_analysis])
+def test_a_job_does_not_replace_tables_that_it_did_not_write(spark, warehouse, tmp_path, job):
+    foreign = write_tables(tmp_path / "foreign", payments=[payment("t")])
+    with pytest.raises(FileExistsError):
+        job(warehouse, foreign)
+    assert values_of(read_table(spark, foreign, PAYMENTS), "transaction_id") == ["t"]
+
+
 def test_tables_are_read_from_a_database_in_ranges(spark, generated, tmp_path):
     # Spark's bundled Derby runs inside this process and opens no port.
     url = "jdbc:derby:memory:marketplace;create=true"

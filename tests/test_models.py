@@ -8,10 +8,9 @@ from datetime import timedelta
 import numpy
 import pandas
 import pytest
-from pyspark.sql import functions as F
 
 from paytide.models import forecast, fraud, outliers, segments, sequences
-from paytide.models.behaviour import with_behaviour
+from paytide.models.behaviour import recent_behaviour, with_behaviour
 from paytide.risk.casework import verdicts
 from paytide.schemas import PAYMENT_REVIEWS, PAYMENTS
 from paytide.sources.warehouse import read_table, read_tables
@@ -50,6 +49,12 @@ def test_behaviour_is_the_same_when_heavy_clients_are_split(request, spark, awkw
     assert_same_rows(rows_of(with_behaviour(payments)), whole)
 
 
+def test_recent_payments_are_described_as_within_the_whole_history(spark, generated):
+    payments, since = read_table(spark, generated, PAYMENTS), at(days=-2)
+    expected = [row for row in rows_of(with_behaviour(payments)) if row["txn_ts"] >= since]
+    assert_same_rows(rows_of(recent_behaviour(payments, since)), expected)
+
+
 def test_the_classifier_ranks_held_out_fraud_without_seeing_it(spark, generated, tmp_path):
     payments, reviews = read_tables(spark, generated, PAYMENTS, PAYMENT_REVIEWS)
     scored, quality = fraud.train_and_score(payments, reviews, TRAINING_END, str(tmp_path / "model"))
@@ -80,7 +85,7 @@ def test_outlier_scores_find_fraud_without_labels(spark, generated, tmp_path):
     assert area_under_roc(first, dict(values_of(verdicts(reviews), "transaction_id", "is_fraud"))) >= 0.8
 
     new = [payment("plain"), payment("strange", client_id="c2", country="ZZ", amount=10**9, txn_ts=at(hours=-9))]
-    rescored = outliers.score(with_behaviour(frame(spark, PAYMENTS, new)), str(tmp_path))
+    rescored = outliers.score_with_saved_model(frame(spark, PAYMENTS, new), str(tmp_path), at(days=-1))
     scores = dict(values_of(rescored, "transaction_id", "score"))
     assert scores["plain"] < 0.2 and scores["strange"] > 0.7
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from paytide.operators import skew
 from paytide.operators.asof import join_as_of
 from paytide.operators.components import connected_components
+from paytide.operators.joins import BROADCAST_SETTING, join_lookup, likely_matches
 from paytide.operators.quantiles import exact_medians, percentile_position, values_at_positions
 from paytide.operators.rows import fill_calendar, first_per_key, upsert
 from paytide.operators.sequences import Running, Timeline, with_previous, with_row_numbers
-from paytide.operators.skew import HeavyKeys, join_lookup
+from paytide.operators.skew import HeavyKeys
+from paytide.runtime import session_settings
 from paytide.schemas import FX_RATES, PAYMENTS, Table
 from tests.builders import at, frame, payment, quote
 from tests.compare import by_key, physical_plan, values_of
@@ -109,6 +111,19 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     assert "Broadcast" not in physical_plan(join_lookup(rows, table, ["id"], table_rows=10**9))
 
 
+@pytest.mark.parametrize(("limit", "most_kept"), [(2_000, 2_000), (499, 4_000), (10, 100_000)])
+def test_thinning_out_keeps_every_match_and_never_shuffles_the_table(spark, limit, most_kept):
+    def ids(step: int):
+        return spark.range(0, 100_000, step).select(F.col("id").cast("string"))
+
+    with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
+        thinned = likely_matches(ids(1), ids(50), ["id"], max_rows=2_000)
+    kept = values_of(thinned, "id")
+    assert set(values_of(ids(50), "id")) <= set(kept)
+    assert len(set(kept)) == len(kept) <= most_kept
+    assert "hashpartitioning(id" not in physical_plan(thinned)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_row_numbers_run_on_across_partitions(spark, events):
     numbered = with_row_numbers(frame(spark, EVENTS, events), [F.desc("at"), "id"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytide.privacy import erasure, masking, queries
-from paytide.schemas import ANOMALIES, ERASURE_REQUESTS, PAYMENT_MESSAGES, PAYMENT_REVIEWS, PAYMENTS
+from paytide.schemas import ANOMALIES, PAYMENT_MESSAGES, PAYMENT_REVIEWS, PAYMENTS
 from paytide.sources.warehouse import Warehouse, read_table
 from tests.builders import frame, payment, write_tables
 from tests.compare import assert_same_rows, by_key, duckdb_rows, expected_rows, rows_of, values_of
@@ -25,27 +25,28 @@ REMAINING = {
 def test_erasure_can_be_rerun_after_a_stop_and_keeps_all_other_rows(spark, generated, tmp_path):
     class PartlyUnreachable(Warehouse):
         def read(self, table, *args):
-            if table == PAYMENT_REVIEWS:
+            if table == ANOMALIES:
                 raise OSError("made-up outage")
             return super().read(table, *args)
 
-    requests, output = read_table(spark, generated, ERASURE_REQUESTS), tmp_path / "erased"
+    output = tmp_path / "erased"
     with pytest.raises(OSError, match="made-up outage"):
-        erasure.erase_clients(PartlyUnreachable(spark, str(tmp_path), generated), requests, str(output))
+        erasure.erase_clients(PartlyUnreachable(spark, str(tmp_path), generated), generated, str(output))
     assert (output / "payments.parquet").exists() and not list(output.glob("*receipts*"))
 
-    receipts = erasure.erase_clients(Warehouse(spark, str(tmp_path), generated), requests, str(output))
+    receipts = erasure.erase_clients(Warehouse(spark, str(tmp_path), generated), generated, str(output))
     assert_same_rows(rows_of(receipts), expected_rows(generated, "client_erasure_job"))
     for table, statement in REMAINING.items():
         assert_same_rows(rows_of(read_table(spark, str(output), table)), duckdb_rows(generated, statement))
 
 
-def test_erasure_refuses_to_write_over_its_source(spark, tmp_path):
-    seed = write_tables(tmp_path / "seed", payments=[payment("t")])
-    source, requests = Warehouse(spark, str(tmp_path), seed), frame(spark, ERASURE_REQUESTS, [])
-    with pytest.raises(ValueError, match="seed"):
-        erasure.erase_clients(source, requests, f"file://{seed}/")
-    assert source.read(PAYMENTS).count() == 1
+def test_erasure_refuses_to_write_over_its_sources(spark, tmp_path, empty):
+    tables = write_tables(tmp_path / "tables", payments=[payment("t")])
+    for seed, inputs in [(tables, empty), (empty, tables)]:
+        source = Warehouse(spark, str(tmp_path), seed)
+        with pytest.raises(ValueError, match="seed or another input"):
+            erasure.erase_clients(source, inputs, f"file://{tables}/")
+    assert read_table(spark, tables, PAYMENTS).count() == 1
 
 
 @pytest.mark.parametrize(("erased_client", "n_expected"), [("c1", 1), ("someone else", 2)])

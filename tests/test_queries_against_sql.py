@@ -40,12 +40,16 @@ SIZE_AWARE = [
     "failed_payment_recovery",
     "history_load_job",
     "late_arrival_profile",
+    "new_payments",
     "payment_quality_checks",
     "payment_stream_job",
+    "payment_stream_replay",
     "payments_in_usd",
     "rate_feed_gaps",
     "shared_phone_rings",
     "stream_bounded_dedup",
+    "supplier_settlement",
+    "suspect_quotes",
 ]
 
 # Without catalogue lines the nightly batch has no file, which is an error and has its own test.

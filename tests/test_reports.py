@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paytide.functions.times import timestamp
-from paytide.reports import distributions, payments, stats, views
-from paytide.schemas import ANOMALIES, FX_RATES, MONEY, PAYMENTS
+from paytide.reports import distributions, outages, payments, rates, stats, views
+from paytide.risk.settlement import supplier_settlement
+from paytide.schemas import ANOMALIES, FX_RATES, MONEY, PAYMENTS, PRODUCTS
 from paytide.sources.warehouse import Warehouse, read_table
-from tests.builders import DAY, NOON, anomaly, at, frame, payment
+from tests.builders import DAY, NOON, anomaly, at, frame, payment, product, quote
 from tests.compare import QUERIES, by_key, expected_rows, rows_of, values_of
 
 
@@ -83,6 +84,40 @@ def test_method_shares_round_half_to_even(spark):
     assert shares == [Decimal("75.0"), Decimal("18.8"), Decimal("6.2")]
 
 
+def test_an_outage_runs_past_midnight_and_ends_at_a_quiet_or_healthy_hour(spark):
+    hours = {11: "FFFSS", 12: "FFFFF", 13: "FFFF", 14: "FFFFS", 15: "FFFSSS"}
+    statuses = {"F": "FAILED", "S": "SUCCESS"}
+    rows = [
+        payment(f"{hour}-{n}", txn_ts=at(hours=hour, minutes=n), status=statuses[outcome])
+        for hour, outcomes in hours.items()
+        for n, outcome in enumerate(outcomes)
+    ]
+    found = outages.method_outages(frame(spark, PAYMENTS, rows))
+    assert sorted(values_of(found, *found.columns)) == [
+        ("WAVE", at(hours=11), at(hours=13), 10, 8, 8_000),
+        ("WAVE", at(hours=14), at(hours=15), 5, 4, 4_000),
+    ]
+
+
+def test_a_quote_is_suspect_only_beyond_the_tolerance_of_its_own_pair(spark):
+    rows = [*map(quote, [0, 8, 10, 10, 10, 12, "12.000001", 100]), quote(100, quote="EUR")]
+    found = rates.suspect_quotes(frame(spark, FX_RATES, rows))
+    assert sorted(values_of(found, "rate")) == [0, Decimal("12.000001"), 100]
+
+
+def test_a_settlement_counts_each_sale_once(spark):
+    names = ["first", "repeated", "flagged", "cleared"]
+    times = [at(minutes=minutes) for minutes in (0, 1, 10, 20)]
+    sales = [payment(name, txn_ts=time) for name, time in zip(names, times, strict=True)]
+    alerts = [*map(anomaly, ["repeated", "flagged", "flagged"]), anomaly("cleared", resolved=True)]
+    settled = supplier_settlement(
+        frame(spark, PAYMENTS, sales),
+        frame(spark, ANOMALIES, alerts),
+        frame(spark, PRODUCTS, [product("p1")]),
+    )
+    assert values_of(settled, *settled.columns) == [(DAY, "Depot", 4, 1_000, 1_000, 2_000)]
+
+
 def test_standing_reports_are_views_in_their_own_order(spark, awkward):
     for name in (views.ACTIVE_ANOMALIES, views.DAILY_BY_METHOD):
         assert QUERIES[name](spark, awkward).count() == spark.table(name).count() > 0
