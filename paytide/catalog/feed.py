@@ -94,7 +94,7 @@ def day_location(folder: str, day: date) -> str:
 
 
 def deliver_files(lines: DataFrame, inbox: str) -> None:
-    """Lay lines out unchanged in a new inbox. A day's files, taken in name order, keep their order."""
+    """Lay lines out unchanged in a new inbox. They run through a day's files in name order."""
     order = ["feed_date", "line_id"]
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.select("feed_date", "line_text").write.partitionBy("feed_date").text(inbox)

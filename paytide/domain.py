@@ -1,4 +1,4 @@
-"""The marketplace's business vocabulary. Every code is matched exactly, case and spaces included."""
+"""The marketplace's business vocabulary. Codes are matched exactly, case and spaces included."""
 
 from decimal import Decimal
 

@@ -94,4 +94,5 @@ def page_details(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The anomalies listed on pages, each with its ``position`` in its day's report, from 1."""
     listed = pages.select("day", "page", F.posexplode("anomalies").alias("index", "detail"))
     position = (F.col("page") - 1) * page_size + F.col("index") + 1
-    return listed.select("day", position.alias("position"), *from_external(DETAIL_FIELDS, F.col("detail")))
+    details = from_external(DETAIL_FIELDS, F.col("detail"))
+    return listed.select("day", position.alias("position"), *details)

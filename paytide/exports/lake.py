@@ -71,7 +71,7 @@ class Lake:
     def replace_days(
         self, dataset: Dataset, rows: DataFrame, day: Column, order: Sequence[str] = ()
     ) -> None:
-        """Write each day that has rows, in one pass. A large day is split into ranges of ``order``."""
+        """Write each day that has rows, in one pass. A large day is split by ``order``."""
         partitions = dataset.partitions(day)
         in_order = rows.withColumns(partitions).orderBy(*partitions, *order)
         writer = in_order.select(*to_external(dataset.fields), *partitions).write

@@ -10,7 +10,7 @@ from paytide.schemas import ARRIVAL_ORDER
 
 
 def conflicting_resends(payments: DataFrame) -> DataFrame:
-    """Transactions whose valid messages differ in content, of which storage keeps only the first."""
+    """Transactions whose valid messages differ in content. Storage keeps only the first."""
     sighting = F.struct(*ARRIVAL_ORDER, "amount", "status")
     versions = payments.groupBy(*PAYMENT_COLUMNS).agg(
         F.count("*").alias("n"), F.min(sighting).alias("first"), F.max(sighting).alias("last")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paytide.domain import MAIN_METHODS, PHONE_PATTERN, STATUSES, XOF
 from paytide.functions.fields import all_reasons, any_of
-from paytide.functions.numbers import or_zero
 from paytide.functions.times import day_of
 from paytide.ingest.decode import decode_payments
 from paytide.operators.joins import join_lookup
@@ -17,7 +16,11 @@ from paytide.sources.warehouse import Warehouse
 
 QUALITY_FAILURES = Table(
     "quality_failures",
-    (*MESSAGE_LOG.fields, Field("transaction_id", "string"), Field("failed_checks", "array<string>")),
+    (
+        *MESSAGE_LOG.fields,
+        Field("transaction_id", "string"),
+        Field("failed_checks", "array<string>"),
+    ),
 )
 QUALITY_SUMMARY = Table.of(
     "quality_summary", day="date", check_name="string", n_checked="bigint", n_failed="bigint"
@@ -35,7 +38,8 @@ def run_quality_checks(messages: DataFrame, warehouse: Warehouse) -> None:
         failing = _mark_repeats(checked).where(any_of(map(F.col, names)))
         failed_checks = all_reasons(**{name: F.col(name) for name in names})
         warehouse.replace(QUALITY_FAILURES, failing.withColumn("failed_checks", failed_checks))
-        warehouse.replace(QUALITY_SUMMARY, _summary(checked, warehouse.read(QUALITY_FAILURES), names))
+        summary = _summary(checked, warehouse.read(QUALITY_FAILURES), names)
+        warehouse.replace(QUALITY_SUMMARY, summary)
 
 
 def _single_message_checks() -> dict[str, Column]:
@@ -56,7 +60,9 @@ def _single_message_checks() -> dict[str, Column]:
 def _mark_repeats(messages: DataFrame) -> DataFrame:
     """Flag all but the first message of an id. Only ids that repeat are joined back."""
     arrival = F.struct(*ARRIVAL_ORDER)
-    ids = messages.groupBy("transaction_id").agg(F.min(arrival).alias("first"), F.count("*").alias("n"))
+    ids = messages.groupBy("transaction_id").agg(
+        F.min(arrival).alias("first"), F.count("*").alias("n")
+    )
     repeated = materialize(ids.where(F.col("n") > 1).drop("n"))
     marked = join_lookup(messages, repeated, ["transaction_id"])
     return marked.withColumn(_UNIQUENESS_CHECK, arrival > F.col("first"))
@@ -71,4 +77,4 @@ def _summary(checked: DataFrame, failures: DataFrame, names: list[str]) -> DataF
         .agg(F.count("*").alias("n_failed"))
     )
     grid = totals.withColumn("check_name", F.explode(F.lit(names)))
-    return grid.join(failed, ["day", "check_name"], "left").withColumn("n_failed", or_zero("n_failed"))
+    return grid.join(failed, ["day", "check_name"], "left").fillna(0, ["n_failed"])

@@ -21,7 +21,9 @@ def daily_volume_forecast(payments: DataFrame, weeks: int = 2) -> DataFrame:
     With under two weeks of history there are no rows.
     """
     is_sale = F.col("status") == SUCCESS
-    sales = (F.count_if(is_sale & (F.col("method") == method)).alias(method) for method in MAIN_METHODS)
+    sales = (
+        F.count_if(is_sale & (F.col("method") == method)).alias(method) for method in MAIN_METHODS
+    )
     daily = fill_calendar(payments.groupBy(day_of("txn_ts").alias("day")).agg(*sales)).fillna(0)
     points = daily.unpivot("day", None, "method", "y").withColumn("x", F.unix_date("day"))
     weekdays = points.groupBy("method", F.weekday("day")).agg(
@@ -42,4 +44,5 @@ def daily_volume_forecast(payments: DataFrame, weeks: int = 2) -> DataFrame:
 
     coming = F.array(*(F.date_add("last_day", _WEEK * week) for week in range(1, weeks + 1)))
     forecast = F.col("mean_y") + F.col("slope") * (F.unix_date("day") - F.col("mean_x"))
-    return fitted.withColumn("day", F.explode(coming)).select("method", "day", forecast.alias("forecast"))
+    future = fitted.withColumn("day", F.explode(coming))
+    return future.select("method", "day", forecast.alias("forecast"))

@@ -52,7 +52,8 @@ def fit(described: DataFrame) -> DataFrame:
 
     trait = Window.partitionBy("trait")
     at_least = F.sum(n).over(trait.orderBy(F.col("value").try_cast("int").desc()))
-    frequency = F.when(is_level, at_least / F.sum(n).over(trait)).otherwise(n / F.max(n).over(trait))
+    upper_tail, relative_to_mode = at_least / F.sum(n).over(trait), n / F.max(n).over(trait)
+    frequency = F.when(is_level, upper_tail).otherwise(relative_to_mode)
     rarity = -F.log(F.greatest(frequency, F.lit(_MIN_SHARE)))
     return common.select("trait", "value", rarity.alias("rarity"))
 
@@ -82,7 +83,9 @@ def _level_rarity(level: Column, known: dict[str, float]) -> Column:
 def _kinds() -> dict[str, Column]:
     """Traits whose values have no order."""
     kinds = {"hour": F.hour("txn_ts"), "status": F.col("status"), "country": F.col("country")}
-    return {name: F.coalesce(value.cast("string"), F.lit("(none)")) for name, value in kinds.items()}
+    return {
+        name: F.coalesce(value.cast("string"), F.lit("(none)")) for name, value in kinds.items()
+    }
 
 
 def _levels() -> dict[str, Column]:

@@ -26,12 +26,12 @@ _SEEDS = (1, 2, 3)
 
 def client_features(payments: DataFrame) -> DataFrame:
     """Each client's ``n_payments`` and its four ``FEATURES``, over payments of any status."""
-    n = F.col("n_payments")
+    n, mean_amount = F.col("n_payments"), F.col("mean_amount").cast("double")
     return totals(of_known_clients(payments), "client_id").select(
         "client_id",
         n,
         F.log1p(n).alias("log_count"),
-        F.log1p(F.greatest(F.col("mean_amount").cast("double"), F.lit(0.0))).alias("log_mean_amount"),
+        F.log1p(F.greatest(mean_amount, F.lit(0.0))).alias("log_mean_amount"),
         (F.col("n_failed") / n).alias("failed_share"),
         (F.col("n_wave") / n).alias("wave_share"),
     )
@@ -46,7 +46,9 @@ def segment_clients(payments: DataFrame, model_folder: str, n_segments: int = 5)
     if n_clients == 0:
         segmented = clients.withColumn("segment", F.lit(0))
     else:
-        scaled = (_standardised(name, *moment) for name, moment in zip(FEATURES, moments, strict=True))
+        scaled = (
+            _standardised(name, *moment) for name, moment in zip(FEATURES, moments, strict=True)
+        )
         points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
         fits = run_together(
             payments.sparkSession,

@@ -51,6 +51,7 @@ def score_sequences(
     chains = VersionFolder(payments.sparkSession, model_folder, CHAINS)
     chains.replace(learn_chains(steps))
     probability = F.col("probability")
+    is_departure = (probability < max_probability) & (F.col("n_others") >= min_history)
     return join_lookup(steps, chains.read(), _STEP).select(
         "transaction_id",
         "client_id",
@@ -59,7 +60,7 @@ def score_sequences(
         "state",
         probability,
         (-F.log2(probability)).alias("surprise"),
-        ((probability < max_probability) & (F.col("n_others") >= min_history)).alias("is_departure"),
+        is_departure.alias("is_departure"),
     )
 
 
@@ -69,7 +70,8 @@ def payment_steps(payments: DataFrame) -> DataFrame:
         "transaction_id", "client_id", "txn_ts", _state().alias("state")
     )
     linked = with_previous(states, ["client_id"], ["txn_ts", "transaction_id"], ["state"])
-    return linked.withColumn("previous_state", F.coalesce("previous.state", F.lit(START))).drop("previous")
+    previous_state = F.coalesce("previous.state", F.lit(START))
+    return linked.withColumn("previous_state", previous_state).drop("previous")
 
 
 def learn_chains(steps: DataFrame) -> DataFrame:

@@ -55,13 +55,13 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows, with their position as ``row_no``. Each task keeps only its own best."""
+    """The first ``n`` rows, with their position as ``row_no``. Each task keeps only its best."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias("row_no"), "*")
 
 
 def newest_rows(rows: DataFrame, n: int, time: str) -> DataFrame:
-    """``top_rows`` by falling time, unknown times first. Ties go by the other columns, nulls last."""
+    """``top_rows`` by falling time, unknown times first. Ties go by the other columns."""
     ties = [F.asc_nulls_last(column) for column in rows.columns if column != time]
     return top_rows(rows, n, [F.desc_nulls_first(time), *ties])
 

@@ -27,7 +27,7 @@ def run_daily_export(warehouse: Warehouse, lake: Lake, day: date) -> None:
 
 
 def export_manifest(lake: Lake, days: Collection[date]) -> DataFrame:
-    """The folder, record count and total amount of each dataset that the lake has for these days."""
+    """The folder, record count and total amount of each dataset exported for these days."""
     stats_rows = stats.read_stats(lake, stats.MANUAL_STATS)
     records = {
         payments.SNAPSHOTS: lake.read(payments.SNAPSHOTS),

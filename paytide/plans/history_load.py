@@ -86,7 +86,9 @@ def _with_conflicts(imports: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.withColumn("conflict", conflict).drop("claim")
 
 
-def _failed_loads(warehouse: Warehouse, checked: DataFrame, target: _Target, batch: str) -> DataFrame:
+def _failed_loads(
+    warehouse: Warehouse, checked: DataFrame, target: _Target, batch: str
+) -> DataFrame:
     """Write the offending rows with their reasons, and count them for each load that has any."""
     fault = first_reason(
         missing_field=lacks_required(target.table.fields),

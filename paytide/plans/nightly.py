@@ -77,11 +77,12 @@ def _apply_file(
     products = warehouse.read(PRODUCTS)
     with cached(feed.parse_lines(lines)) as parsed:
         priced = pricing.with_usd_price(feed.valid_records(parsed), rate)
+        merged = merge.merge_records(products, priced, timestamp(now))
         counts, *_ = run_together(
             warehouse.spark,
             lambda: merge.merge_counts(products, parsed).first(),
             lambda: feed.write_quarantine(parsed, quarantine_folder(warehouse), day),
-            lambda: warehouse.replace(PRODUCTS, merge.merge_records(products, priced, timestamp(now))),
+            lambda: warehouse.replace(PRODUCTS, merged),
             lambda: export_feed(lake, priced, day),
         )
     if counts is None:

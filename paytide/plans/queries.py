@@ -30,7 +30,9 @@ def daily_batch_job(
     warehouse, inbox = trial.working_copy(spark, data_dir), scratch_folder(spark, "inbox")
     lines = read_table(spark, data_dir, CATALOG_LINES)
     feed.deliver_files(lines.where(F.col("feed_date") == day), inbox)
-    nightly.run_daily_batch(warehouse, trial.empty_lake(spark), feed.day_location(inbox, day), day, now)
+    nightly.run_daily_batch(
+        warehouse, trial.empty_lake(spark), feed.day_location(inbox, day), day, now
+    )
     return warehouse.read(PRODUCTS)
 
 
@@ -46,11 +48,15 @@ def daily_export_job(
 ) -> DataFrame:
     """Run the daily export for some days; returns what each written folder holds."""
     warehouse, lake = trial.working_copy(spark, data_dir), trial.empty_lake(spark)
-    run_together(spark, *(partial(daily_export.run_daily_export, warehouse, lake, day) for day in days))
+    run_together(
+        spark, *(partial(daily_export.run_daily_export, warehouse, lake, day) for day in days)
+    )
     return daily_export.export_manifest(lake, days)
 
 
-def history_load_job(spark: SparkSession, data_dir: str, now: datetime = trial.RUN_TIME) -> DataFrame:
+def history_load_job(
+    spark: SparkSession, data_dir: str, now: datetime = trial.RUN_TIME
+) -> DataFrame:
     """Bulk-load the waiting payments and rates; returns the outcome of each load."""
     imports = read_tables(spark, data_dir, PAYMENT_IMPORTS, RATE_IMPORTS)
     return history_load.load_history(trial.working_copy(spark, data_dir), *imports, "imports", now)
@@ -97,7 +103,13 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing = F.lit(None)
     return _digest(
         reporting.refresh_analysis(warehouse, output),
-        {"section": "string", "label": "string", "detail": "string", "n": "bigint", "figure": _FIGURE},
+        {
+            "section": "string",
+            "label": "string",
+            "detail": "string",
+            "n": "bigint",
+            "figure": _FIGURE,
+        },
         totals=(F.lit("all"), nothing, "n_payments", "total_amount"),
         methods=("method", nothing, "n_payments", "total_amount"),
         trend=("day", nothing, "n_payments", "total_amount"),

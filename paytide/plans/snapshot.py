@@ -38,7 +38,8 @@ def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows in each day folder of each table. The day is null for rows that have none."""
 
     def days(table: Table) -> DataFrame:
-        rows = spark.read.schema(f"{table.ddl}, {DAY_PARTITION} date").parquet(table_path(folder, table))
+        reader = spark.read.schema(f"{table.ddl}, {DAY_PARTITION} date")
+        rows = reader.parquet(table_path(folder, table))
         return rows.select(F.lit(table.name).alias("table_name"), DAY_PARTITION)
 
     by_folder = stack(map(days, STORED_TABLES)).groupBy("table_name", DAY_PARTITION)
@@ -51,7 +52,8 @@ def _copy(source: Database | Warehouse, table: Table, output: str) -> None:
         partitions = [DAY_PARTITION]
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         dated = rows.withColumn(DAY_PARTITION, day_of(table.time_column))
-        rows = dated.hint("rebalance", *partitions).sortWithinPartitions(*partitions, table.time_column)
+        gathered = dated.hint("rebalance", *partitions)
+        rows = gathered.sortWithinPartitions(*partitions, table.time_column)
     # Whatever the session prefers, a day that has lost all its rows must not survive the copy.
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(table_path(output, table), mode="overwrite", partitionBy=partitions)

@@ -11,7 +11,7 @@ _TOKEN_COLUMNS = {"phone": "phone_token", "client_id": "client_token"}
 
 
 def pseudonymize(payments: DataFrame, secret: str) -> DataFrame:
-    """Replace client ids and phones by stable tokens, which analysts can still group and join on."""
+    """Replace client ids and phones by stable tokens, which analysts can group and join on."""
     tokens = {
         column: hmac_sha256(payments.sparkSession, derive_key(secret, token), F.col(column))
         for column, token in _TOKEN_COLUMNS.items()

@@ -28,7 +28,7 @@ def pseudonymize_payments(
 def encrypt_phone_numbers(
     spark: SparkSession, data_dir: str, secret: str = trial.PUBLIC_SECRET
 ) -> DataFrame:
-    """Write a copy of the payments with encrypted phones; returns each cipher and its decryption."""
+    """Write the payments with encrypted phones; returns each cipher and its decryption."""
     encrypted = _written(masking.encrypt_phones(read_spread(spark, data_dir, PAYMENTS), secret))
     restored = masking.decrypt_phones(encrypted, secret)
     return restored.select("transaction_id", "phone_cipher", F.col("phone").alias("phone_restored"))

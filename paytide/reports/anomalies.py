@@ -25,7 +25,7 @@ def detected_on(anomalies: DataFrame, day: date) -> DataFrame:
 
 
 def with_anomaly_counts(payments: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Add each payment's ``n_anomalies`` and ``n_open``. Both sides of the join are unique by id."""
+    """Add each payment's ``n_anomalies`` and ``n_open``. The join is one to one."""
     counts = anomalies.groupBy("transaction_id").agg(
         F.count("*").alias("n_anomalies"), F.count_if(is_open()).alias("n_open")
     )
@@ -42,7 +42,9 @@ def active_anomalies(anomalies: DataFrame, payments: DataFrame) -> DataFrame:
 def active_anomalies_preview(anomalies: DataFrame, payments: DataFrame, n: int = 20) -> DataFrame:
     """The newest open anomalies with the phone to call. Only these few are looked up."""
     newest = newest_rows(anomalies.where(is_open()), n, "detected_at")
-    phones = likely_matches(payments.select("transaction_id", "phone"), newest, ["transaction_id"], n)
+    phones = likely_matches(
+        payments.select("transaction_id", "phone"), newest, ["transaction_id"], n
+    )
     preview = newest.join(phones, "transaction_id", "left")
     return preview.select(*newest.columns, "phone").orderBy("row_no")
 

@@ -38,7 +38,9 @@ def active_clients(payments: DataFrame) -> DataFrame:
 def amount_quantiles(payments: DataFrame) -> DataFrame:
     """Estimated median, 95th and 99th percentile amounts by country and method."""
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    cents = F.percentile_approx(to_cents(F.col("amount")), list(shares.values()), _QUANTILE_ACCURACY)
+    cents = F.percentile_approx(
+        to_cents(F.col("amount")), list(shares.values()), _QUANTILE_ACCURACY
+    )
     groups = payments.groupBy("country", "method").agg(
         F.count("*").alias("n_payments"), cents.alias("cents")
     )

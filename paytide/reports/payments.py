@@ -90,7 +90,8 @@ def daily_by_method(payments: DataFrame) -> DataFrame:
 def daily_trend(payments: DataFrame) -> DataFrame:
     """Successful payments by day, with totals in whole francs, oldest day first."""
     daily = totals(successful(payments), day_of("txn_ts").alias("day"))
-    return daily.select("day", "n_payments", F.col("total_amount").cast("decimal(25,0)")).orderBy("day")
+    whole_francs = F.col("total_amount").cast("decimal(25,0)")
+    return daily.select("day", "n_payments", whole_francs).orderBy("day")
 
 
 def method_breakdown(payments: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def catalog_listing(products: DataFrame) -> DataFrame:
 
 def priced_products_preview(products: DataFrame, n: int = 5) -> DataFrame:
     """The first few products with both prices, as a check after the nightly batch."""
-    return products.select("product_id", "name", "price_xof", "price_usd").orderBy("product_id").limit(n)
+    prices = products.select("product_id", "name", "price_xof", "price_usd")
+    return prices.orderBy("product_id").limit(n)
 
 
 def category_daily_revenue(payments: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def top_products_by_category(payments: DataFrame, products: DataFrame, n: int =
 
 
 def stock_cover(products: DataFrame, payments: DataFrame, day: date, period: int = 30) -> DataFrame:
-    """How many days each product's stock lasts at its pace over the ``period`` days up to ``day``."""
+    """How many days each product's stock lasts at its pace in the ``period`` up to ``day``."""
     is_recent = day_of("txn_ts").between(day - timedelta(days=period - 1), day)
     sales = (
         successful(payments)

@@ -144,12 +144,13 @@ def rate_feed_gaps(rates: DataFrame, payments: DataFrame, tolerance: int = HOUR)
 
 
 def _silences(quotes: DataFrame, tolerance: int) -> DataFrame:
-    """No silence fits inside a slot as long as the tolerance, so only the slots' ends are compared."""
+    """No silence fits inside a slot as long as the tolerance, so only slots are compared."""
     slots = quotes.groupBy(time_slot(F.col("collected_at"), tolerance).alias("slot")).agg(
         F.min("collected_at").alias("first"), F.max("collected_at").alias("last")
     )
     pauses = slots.select(
-        F.lag("last").over(Window.orderBy("slot")).alias("gap_start"), F.col("first").alias("gap_end")
+        F.lag("last").over(Window.orderBy("slot")).alias("gap_start"),
+        F.col("first").alias("gap_end"),
     )
     length = micros_between(F.col("gap_start"), F.col("gap_end"))
     return pauses.withColumn("gap_micros", length).where(F.col("gap_micros") > tolerance)

@@ -65,7 +65,9 @@ def stats_history(stats: DataFrame, n: int = 30) -> DataFrame:
 def stale_stats_audit(stats: DataFrame, payments: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Stored figures beside the actual ones, and whether each day is missing, current or stale."""
     measures = {"payments": "n_payments", "amount": "total_amount", "anomalies": "n_anomalies"}
-    stored = stats.select(F.col("stat_date").alias("day"), F.struct(*measures.values()).alias("stored"))
+    stored = stats.select(
+        F.col("stat_date").alias("day"), F.struct(*measures.values()).alias("stored")
+    )
     actual = _payment_totals(payments).join(_anomaly_totals(anomalies), "day", "full")
 
     figures, agree = [], F.lit(True)

@@ -88,7 +88,7 @@ def client_risk_spread(payments: DataFrame, anomalies: DataFrame, steps: int = 1
 
 
 def _phone_usage(payments: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """One row per client and phone, null if it cannot link, with its payments that have anomalies."""
+    """One row per client and phone, null if it cannot link, with its flagged payments."""
     phone = F.when(F.col("phone").rlike(PHONE_PATTERN), F.col("phone")).alias("phone")
     by_link = with_anomaly_counts(of_known_clients(payments), anomalies).groupBy("client_id", phone)
     return materialize(by_link.agg(F.count_if(F.col("n_anomalies") > 0).alias("n_flagged")))

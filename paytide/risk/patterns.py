@@ -47,7 +47,7 @@ def client_velocity(payments: DataFrame) -> DataFrame:
 def double_charges(payments: DataFrame, within: int = 2 * MINUTE) -> DataFrame:
     """Successful payments that repeat the same purchase at most ``within`` microseconds later."""
     purchase = ["client_id", "product_id", "amount"]
-    charges = successful(payments).dropna(subset=purchase).select("transaction_id", *purchase, "txn_ts")
+    charges = successful(payments).select("transaction_id", *purchase, "txn_ts").dropna()
     return (
         with_previous(charges, purchase, ["txn_ts", "transaction_id"])
         .select(
@@ -65,10 +65,10 @@ def failed_payment_recovery(payments: DataFrame, within: int = 30 * MINUTE) -> D
     """Each failed payment, with the client's next success for that product if it came soon."""
     shown = ["transaction_id", "method", "amount", "txn_ts"]
     purchase = ["client_id", "product_id"]
-    attempts = payments.where(F.col("status").isin(FAILED, SUCCESS)).select(*shown, *purchase, "status")
-    can_recover = (
-        (F.col("status") == SUCCESS) & F.col("client_id").isNotNull() & F.col("product_id").isNotNull()
-    )
+    decided = payments.where(F.col("status").isin(FAILED, SUCCESS))
+    attempts = decided.select(*shown, *purchase, "status")
+    is_known = F.col("client_id").isNotNull() & F.col("product_id").isNotNull()
+    can_recover = is_known & (F.col("status") == SUCCESS)
     success = F.when(can_recover, F.struct("txn_ts", "transaction_id", "method"))
     # With time running backwards, the next success is the smallest one seen so far.
     backwards = Timeline(purchase, -epoch_micros(F.col("txn_ts")), "transaction_id")
@@ -127,7 +127,8 @@ def _spread_by_sorting(amounts: DataFrame) -> DataFrame:
         median = F.shiftright(F.min(middle).over(client) + F.max(middle).over(client), 1)
         return ranked.withColumn(name, median).drop("rank")
 
-    centred = with_median(amounts.withColumn("n", F.count("*").over(client)), "centre", F.col("units"))
+    counted = amounts.withColumn("n", F.count("*").over(client))
+    centred = with_median(counted, "centre", F.col("units"))
     return with_median(centred, "spread", _deviation())
 
 

@@ -28,7 +28,8 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """The rows that the table holds now, under the library's column names and types."""
-        span = f"SELECT MIN({_SERIAL_COLUMN}) lo, MAX({_SERIAL_COLUMN}) hi FROM {table.external_name}"
+        bounds = f"MIN({_SERIAL_COLUMN}) lo, MAX({_SERIAL_COLUMN}) hi"
+        span = f"SELECT {bounds} FROM {table.external_name}"
         lowest, highest = (bound or 0 for bound in self._reader().load(query=span).first())
         rows = self._reader().load(
             dbtable=table.external_name,

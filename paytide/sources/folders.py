@@ -48,7 +48,9 @@ class _TableFolder:
     def _write_once(self, rows: DataFrame, part: str, layout: Table) -> None:
         if files.exists(self.spark, f"{self.path}/{part}/{_COMPLETE}"):
             return
-        typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in layout.fields))
+        typed = rows.selectExpr(
+            *(f"CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in layout.fields)
+        )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{part}", mode="overwrite")
 

@@ -39,7 +39,8 @@ class Topic(Protocol):
 
 
 def _as_utc(instant: Column) -> Column:
-    return timestamp(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    elapsed = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return timestamp(datetime(1970, 1, 1)) + elapsed
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Warehouse:
         return BatchFolder(self.spark, self.root, table)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add a named batch, wholly and at most once. Files are sorted so that days can be skipped."""
+        """Add a named batch, wholly and at most once. Files are sorted so scans can skip days."""
         if table.time_column:
             rows = rows.sortWithinPartitions(table.time_column)
         self.additions(table).append(rows, batch)

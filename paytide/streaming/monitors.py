@@ -6,7 +6,7 @@ watermark, so no message is ever too late to count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,7 +73,7 @@ def start_anomaly_rates(
     """Keep each hour's share of readable messages that meet a rule, and alert when it is high."""
     readable = consumer.payments(topic).where("readable")
     n_messages, n_flagged = F.count("*"), F.count_if(hits_in_message(rule_set) > 0)
-    hourly = readable.groupBy(hour_start(F.col("received_at")).alias("hour_start")).agg(
+    hourly = readable.groupBy(_arrival_hour()).agg(
         n_messages.alias("n_messages"),
         n_flagged.alias("n_flagged"),
         (n_flagged / n_messages).alias("anomaly_rate"),
@@ -87,7 +87,7 @@ def start_latencies(consumer: Consumer, topic: Topic, slow_micros: int = SECOND)
     latency = micros_between(F.col("txn_ts"), F.col("received_at"))
     timed = valid_payments(consumer.payments(topic)).withColumn("latency", latency)
     n_messages, n_slow = F.count("*"), F.count_if(F.col("latency") > slow_micros)
-    hourly = timed.groupBy("msg_partition", hour_start(F.col("received_at")).alias("hour_start")).agg(
+    hourly = timed.groupBy("msg_partition", _arrival_hour()).agg(
         n_messages.alias("n_messages"),
         n_slow.alias("n_slow"),
         F.min("latency").alias("min_micros"),
@@ -139,6 +139,10 @@ def read_counters(consumer: Consumer) -> DataFrame:
     return streams.join(consumer.keyed_table(COUNTERS).read(), "stream_name", "left").fillna(0)
 
 
+def _arrival_hour() -> Column:
+    return hour_start(F.col("received_at")).alias("hour_start")
+
+
 def _maintain(consumer: Consumer, aggregate: DataFrame, table: Table) -> StreamingQuery:
     stored = consumer.keyed_table(table)
     return consumer.launch(

@@ -25,7 +25,9 @@ def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, alerts = trial.payment_log(spark, data_dir), trial.empty_topic(spark)
     consumer = trial.new_consumer(spark)
     ingestion.start_payment_ingestion(consumer, topic, warehouse, alerts).awaitTermination()
-    hits = warehouse.read(ANOMALIES).groupBy("transaction_id").agg(F.count("*").alias("n_anomalies"))
+    hits = warehouse.read(ANOMALIES).groupBy("transaction_id").agg(
+        F.count("*").alias("n_anomalies")
+    )
     return warehouse.read(PAYMENTS).join(hits, "transaction_id", "full").fillna(0, ["n_anomalies"])
 
 

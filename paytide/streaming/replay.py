@@ -45,4 +45,5 @@ def start_replay(consumer: Consumer, topic: Topic, payments: DataFrame) -> Strea
         audited = batch.rows.join(stored, list(PAYMENTS.key), "left").withColumn("outcome", outcome)
         consumer.append_table(REPLAY_AUDIT).append(audited, batch.name)
 
-    return consumer.launch(first_payments(consumer.payments(topic), values), handle, large_state=True)
+    replayed = first_payments(consumer.payments(topic), values)
+    return consumer.launch(replayed, handle, large_state=True)

@@ -60,7 +60,8 @@ def session_changes(stored: DataFrame, payments: DataFrame, max_gap: int) -> Dat
     in_order = Window.partitionBy("client_id").orderBy("first_txn_ts", "is_new")
     reach = F.max("last_txn_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(micros_between(reach, F.col("first_txn_ts")) > max_gap, F.lit(True))
-    numbered = spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    marked = spans.withColumn("opens", opens)
+    numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
 
     session = Window.partitionBy("client_id", "session")
     merged = numbered.withColumns(

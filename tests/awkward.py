@@ -67,7 +67,13 @@ def _payments() -> list[dict]:
     ]
     amounts = ["0.01", "0.02", "0.02", "0.03", "0.04", "0.05", "0.06", "0.07", "0.08", 9, 9, -4]
     spread = [
-        payment(f"odd-{index}", client_id="odd", amount=amount, txn_ts=at(days=-3), created_at=at(days=-3, seconds=index - 2))
+        payment(
+            f"odd-{index}",
+            client_id="odd",
+            amount=amount,
+            txn_ts=at(days=-3),
+            created_at=at(days=-3, seconds=index - 2),
+        )
         for index, amount in enumerate(amounts)
     ]
     chain = [
@@ -75,12 +81,17 @@ def _payments() -> list[dict]:
         for link in range(12)
         for end in (0, 1)
     ]
+    limits = [100_000, "100000.01", 500_000, "500000.01", 1_000_000, "1000000.01"]
     thresholds = [
-        payment(f"edge-{index}", amount=amount, status="FAILED", method="ORANGE_MONEY", phone="unknown")
-        for index, amount in enumerate([100_000, "100000.01", 500_000, "500000.01", 1_000_000, "1000000.01"])
+        payment(
+            f"edge-{index}", amount=amount, status="FAILED", method="ORANGE_MONEY", phone="unknown"
+        )
+        for index, amount in enumerate(limits)
     ]
     texts = [
-        payment(text + str(index), client_id=text, product_id=text, method=text, phone=text, status=text)
+        payment(
+            text + str(index), client_id=text, product_id=text, method=text, phone=text, status=text
+        )
         for index, text in enumerate(TRICKY_TEXTS)
     ]
     nullable = ["currency", "phone", "country", "status", "client_id", "product_id", "created_at"]
@@ -91,7 +102,10 @@ def _payments() -> list[dict]:
         *thresholds,
         *texts,
         *(payment(f"null-{column}", **{column: None}) for column in nullable),
-        *(payment(f"nobody-{n}", client_id=None, status=statuses[n % 2], txn_ts=at(seconds=n)) for n in range(6)),
+        *(
+            payment(f"nobody-{n}", client_id=None, status=statuses[n % 2], txn_ts=at(seconds=n))
+            for n in range(6)
+        ),
         payment("largest", amount=LARGEST_AMOUNT, client_id="odd", product_id="dear"),
         payment("smallest", amount="-" + LARGEST_AMOUNT, country="sn", currency="xof"),
         payment("half", amount="-0.50", txn_ts=at(days=-5), product_id="P1"),
@@ -109,7 +123,10 @@ def _anomalies() -> list[dict]:
     return [
         *(anomaly("edge-3") for _ in range(9)),
         *(anomaly("orphan", **{column: None}) for column in nullable),
-        *(anomaly("busy-00", description=text, anomaly_type=text, resolved=True) for text in TRICKY_TEXTS),
+        *(
+            anomaly("busy-00", description=text, anomaly_type=text, resolved=True)
+            for text in TRICKY_TEXTS
+        ),
         anomaly("edge-3", anomaly_type="PAYS_BLOQUE", amount=1, severity="LOW"),
         anomaly("edge-5", severity="HIGH", resolved=True, detected_at=at(days=3)),
         anomaly("chain-0-0", severity="CRITICAL", detected_at=at(microseconds=120)),
@@ -174,9 +191,13 @@ def _catalog_lines() -> list[dict]:
     )
     return [
         *first,
-        *lines(date(2024, 1, 16), "p1,Kettle,Kitchen,8000,5,Depot,", "fresh,Pot,Kitchen,5500,1,Depot,"),
+        *lines(
+            date(2024, 1, 16), "p1,Kettle,Kitchen,8000,5,Depot,", "fresh,Pot,Kitchen,5500,1,Depot,"
+        ),
         *lines(date(2024, 1, 17), HEADER, ""),
-        *lines(date(2024, 1, 19), "p1,Kettle,Kitchen,7500,5,Depot,", "fresh,Pot,Kitchen,5500,1,Depot,"),
+        *lines(
+            date(2024, 1, 19), "p1,Kettle,Kitchen,7500,5,Depot,", "fresh,Pot,Kitchen,5500,1,Depot,"
+        ),
     ]
 
 
@@ -223,13 +244,22 @@ def _payment_messages() -> list[dict]:
         message
         for index, minute in enumerate(minutes)
         for message in log(
-            payment_json(f"late-{index}", at(minutes=minute), client_id="busy", statut=["SUCCESS", "FAILED"][index % 2]),
+            payment_json(
+                f"late-{index}",
+                at(minutes=minute),
+                client_id="busy",
+                statut=["SUCCESS", "FAILED"][index % 2],
+            ),
             payment_json("flood" if index % 5 < 2 else "late-0", at(days=-2)),
             start=datetime(2024, 1, 17, 3, 30) + timedelta(minutes=40 * index),
             first_offset=300 + 2 * index,
         )
     ]
-    spring = log(payment_json("spring", SKIPPED_HOUR - timedelta(hours=1)), start=SKIPPED_HOUR, first_offset=900)
+    spring = log(
+        payment_json("spring", SKIPPED_HOUR - timedelta(hours=1)),
+        start=SKIPPED_HOUR,
+        first_offset=900,
+    )
     return [*early, *faulty, *sound, *late, *spring]
 
 
@@ -275,7 +305,12 @@ def _payment_imports() -> list[dict]:
 
 
 def _rate_imports() -> list[dict]:
-    loads = [[quote(0.0016645)] * 5, [quote(1.0), quote(10_000.0)], [quote(None)], [quote(1.0, None)]]
+    loads = [
+        [quote(0.0016645)] * 5,
+        [quote(1.0), quote(10_000.0)],
+        [quote(None)],
+        [quote(1.0, None)],
+    ]
     return [row | {"load_id": load} for load, rows in enumerate(loads) for row in rows]
 
 

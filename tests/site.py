@@ -36,7 +36,8 @@ class Site:
 
     def __init__(self, spark, folder: Path, seed: str | None = None):
         self.payments, self.rates, self.alerts = (
-            FolderTopic(spark, str(folder / name)).create() for name in ("payments", "rates", "alerts")
+            FolderTopic(spark, str(folder / name)).create()
+            for name in ("payments", "rates", "alerts")
         )
         self.warehouse = Warehouse(spark, str(folder / "warehouse"), seed)
         self.consumer = Consumer(spark, str(folder / "consumer"))
@@ -53,7 +54,9 @@ class Site:
         tables, since = awkward_tables(), datetime.min
         for until in CUTS:
             for topic, name in ((self.payments, "payment_messages"), (self.rates, "rate_messages")):
-                self.deliver(topic, [row for row in tables[name] if since <= row["received_at"] < until])
+                self.deliver(
+                    topic, [row for row in tables[name] if since <= row["received_at"] < until]
+                )
             since = until
             yield
 

@@ -22,11 +22,22 @@ from tests.compare import assert_same_rows, expected_rows, rows_of, values_of
 
 REASONS = {
     None: ["a,b,,1,,,", '"a","b","","-1.5","-0","",""', "a,b,c,007,-2147483648,d,2024-02-29"],
-    "bad_shape": [" ", "a,b,c,1,1,d", "a,b,c,1,1,d,,", 'a,"b,c,1,1,d,', 'a,b"c,c,1,1,d,', 'a,"b" ,c,1,1,d,'],
+    "bad_shape": [
+        " ",
+        "a,b,c,1,1,d",
+        "a,b,c,1,1,d,,",
+        'a,"b,c,1,1,d,',
+        'a,b"c,c,1,1,d,',
+        'a,"b" ,c,1,1,d,',
+    ],
     "missing_field": [",b,c,x,1,d,", 'a,"",c,1,1,d,', "a,b,c,,1,d,", ",,,,,,"],
-    "bad_price": [f"a,b,c,{price},x,d," for price in ("1e3", "+1", " 1", '"1,5"', "-", "10000000000000")],
+    "bad_price": [
+        f"a,b,c,{price},x,d," for price in ("1e3", "+1", " 1", '"1,5"', "-", "10000000000000")
+    ],
     "bad_stock": [f"a,b,c,1,{stock},d,x" for stock in ("1.0", "1 ", "2147483648", "none")],
-    "bad_date": [f"a,b,c,1,1,d,{day}" for day in ("2023-02-29", "2024-1-5", "05/01/2024", "2024-01-05 ")],
+    "bad_date": [
+        f"a,b,c,1,1,d,{day}" for day in ("2023-02-29", "2024-1-5", "05/01/2024", "2024-01-05 ")
+    ],
     "too_long": [f"{'a' * 101},b,c,1,1,d,", 'a,"' + '""' * 50_000 + '",c,1,1,d,'],
 }
 
@@ -39,7 +50,8 @@ def parsed(spark, *texts: str):
 
 def test_every_record_gets_its_first_fault(spark):
     expected = [(text, reason) for reason, texts in REASONS.items() for text in texts]
-    assert values_of(parsed(spark, *(text for text, _ in expected)), "line_text", "reason") == expected
+    result = parsed(spark, *(text for text, _ in expected))
+    assert values_of(result, "line_text", "reason") == expected
 
 
 def test_headers_and_empty_lines_are_not_records(spark):
@@ -52,7 +64,9 @@ def test_any_text_that_a_csv_writer_quotes_is_read_back(spark, records):
     def line(text: str, optional: str, quote_all: bool) -> str:
         output = io.StringIO()
         quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
-        csv.writer(output, quoting=quoting, lineterminator="").writerow([text, text, optional, 1, 1, optional, ""])
+        csv.writer(output, quoting=quoting, lineterminator="").writerow(
+            [text, text, optional, 1, 1, optional, ""]
+        )
         return output.getvalue()
 
     result = feed.valid_records(parsed(spark, *(line(*record) for record in records)))
@@ -74,7 +88,9 @@ def test_a_usd_price_that_does_not_fit_is_null(spark):
 
 
 def test_line_order_holds_when_a_windows_file_is_read_in_many_splits(spark, tmp_path):
-    records = [f"p,Version {n},Toys,{n},1,Depot,{date.fromordinal(730_000 + n)}" for n in range(500)]
+    records = [
+        f"p,Version {n},Toys,{n},1,Depot,{date.fromordinal(730_000 + n)}" for n in range(500)
+    ]
     path = tmp_path / "catalogue.csv"
     path.write_bytes("\r\n".join([feed.HEADER, *records]).encode("utf-8-sig"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
@@ -100,7 +116,9 @@ def test_catching_up_equals_applying_the_files_one_by_one(spark, awkward):
     products = read_table(spark, awkward, PRODUCTS)
     at_once = merge.merge_records(products, priced, merge.nightly_run_time())
     for day in sorted(set(values_of(priced, "feed_date"))):
-        products = merge.merge_records(products, priced.where(F.col("feed_date") == day), merge.nightly_run_time())
+        products = merge.merge_records(
+            products, priced.where(F.col("feed_date") == day), merge.nightly_run_time()
+        )
     assert_same_rows(rows_of(at_once), rows_of(products))
 
 

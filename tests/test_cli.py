@@ -58,7 +58,8 @@ def test_a_marketplace_from_messages_to_exports(spark, awkward, tmp_path, capsys
 
     run(f"publish-payments {origin} {payments}")
     run(f"publish-rates {origin} {rates}")
-    run(f"ingest {target} {payments} {rates} --alerts {tmp_path}/alerts --progress {tmp_path}/progress")
+    alerts, progress = f"--alerts {tmp_path}/alerts", f"--progress {tmp_path}/progress"
+    run(f"ingest {target} {payments} {rates} {alerts} {progress}")
     run(f"daily-batch {target} {lake} --day 2024-01-15 --catalog {tmp_path}/catalogue.csv")
     run(f"daily-export {target} {lake} --day 2024-01-15")
     run(f"sql 'SELECT max(amount) FROM payments' {target}")
@@ -68,7 +69,10 @@ def test_a_marketplace_from_messages_to_exports(spark, awkward, tmp_path, capsys
         copy, original = warehouse.read(table), read_table(spark, awkward, table)
         assert_same_rows(rows_of(copy.drop("created_at")), rows_of(original.drop("created_at")))
     assert [str(price) for price in values_of(warehouse.read(PRODUCTS), "price_usd")] == ["12.52"]
-    assert all(data_files(tmp_path / "lake" / name) for name in ("batch", "paiements", "anomalies", "stats"))
+    assert all(
+        data_files(tmp_path / "lake" / name)
+        for name in ("batch", "paiements", "anomalies", "stats")
+    )
     assert "9999999999999.99" in capsys.readouterr().out
 
 
@@ -115,7 +119,8 @@ def test_rule_thresholds_can_come_from_a_file(spark, tmp_path):
     payments = PAYMENT_LOG.format(data=write_tables(tmp_path / "data", payment_messages=messages))
     (tmp_path / "rules").write_text('{"large_amount": 999, "allowed_countries": ["SN"]}')
     alerts = FolderTopic(spark, f"{tmp_path}/alerts")
-    run(f"alert-stream {payments} --alerts {alerts.path} --progress {tmp_path}/p --rules {tmp_path}/rules")
+    options = f"--progress {tmp_path}/progress --rules {tmp_path}/rules"
+    run(f"alert-stream {payments} --alerts {alerts.path} {options}")
     assert values_of(alerts.read(), "msg_key") == ["large"]
 
 

@@ -22,7 +22,8 @@ from tests.compare import data_files, values_of
 
 DAY_FOLDER = "year=2024/month=01/day=15"
 SNAPSHOT_HEADER = (
-    "transaction_id,montant,devise,methode_paiement,pays,timestamp_transaction,statut,client_id,produit_id"
+    "transaction_id,montant,devise,methode_paiement,pays,"
+    "timestamp_transaction,statut,client_id,produit_id"
 )
 
 
@@ -40,33 +41,52 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def documents(folder: Path) -> list:
-    return [json.loads(line) for path in data_files(folder) for line in path.read_bytes().splitlines()]
+    return [
+        json.loads(line) for path in data_files(folder) for line in path.read_bytes().splitlines()
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("export", [lambda *args: payments.export_day(*args, DAY), payments.export_all_days])
-def test_a_snapshot_runs_oldest_first_through_its_files_without_phones(spark, lake, tmp_path, export):
+@pytest.mark.parametrize(
+    "export", [lambda *args: payments.export_day(*args, DAY), payments.export_all_days]
+)
+def test_a_snapshot_runs_oldest_first_through_its_files_without_phones(
+    spark, lake, tmp_path, export
+):
     rows = [payment(f"t{n:03d}", txn_ts=at(minutes=n // 3)) for n in range(200)]
     export(lake, frame(spark, PAYMENTS, rows[::-1]))
     folder = tmp_path / "paiements" / DAY_FOLDER
     assert len(data_files(folder)) > 1
-    assert [row["transaction_id"] for row in csv_rows(folder)] == [row["transaction_id"] for row in rows]
+    assert [row["transaction_id"] for row in csv_rows(folder)] == [
+        row["transaction_id"] for row in rows
+    ]
     for text in map(Path.read_text, data_files(folder)):
         assert text.startswith(SNAPSHOT_HEADER + "\n") and "+221" not in text
 
 
 @settings(max_examples=3, deadline=None, database=None)
-@given(st.lists(st.text(alphabet=' ,"\\#\r\n\taé😀', min_size=1, max_size=5), min_size=60, max_size=100, unique=True))
+@given(
+    st.lists(
+        st.text(alphabet=' ,"\\#\r\n\taé😀', min_size=1, max_size=5),
+        min_size=60,
+        max_size=100,
+        unique=True,
+    )
+)
 def test_any_text_survives_a_snapshot(spark, texts):
     lake = empty_lake(spark)
-    payments.export_day(lake, frame(spark, PAYMENTS, [payment(t, product_id=t) for t in texts]), DAY)
+    payments.export_day(
+        lake, frame(spark, PAYMENTS, [payment(t, product_id=t) for t in texts]), DAY
+    )
     expected = {(text, text) for text in texts}
     assert {(row["transaction_id"], row["produit_id"]) for row in csv_rows(lake.root)} == expected
     assert set(values_of(lake.read(payments.SNAPSHOTS), "transaction_id", "product_id")) == expected
 
 
 def test_a_day_that_became_empty_is_left_with_a_header_only(spark, lake, tmp_path):
-    payments.export_all_days(lake, frame(spark, PAYMENTS, [payment("a"), payment("b", txn_ts=at(days=1))]))
+    payments.export_all_days(
+        lake, frame(spark, PAYMENTS, [payment("a"), payment("b", txn_ts=at(days=1))])
+    )
     payments.export_day(lake, frame(spark, PAYMENTS, []), DAY)
     written = [path.read_text() for path in data_files(tmp_path / "paiements" / DAY_FOLDER)]
     assert written == [SNAPSHOT_HEADER + "\n"]
@@ -79,7 +99,8 @@ def test_late_payments_rewrite_only_their_days(spark, lake, tmp_path):
     untouched = data_files(tmp_path / "paiements" / DAY_FOLDER)
     late = payment("c", txn_ts=at(days=-1), created_at=at())
 
-    assert payments.export_late_days(lake, frame(spark, PAYMENTS, [*on_time, late])) == [date(2024, 1, 14)]
+    rewritten = payments.export_late_days(lake, frame(spark, PAYMENTS, [*on_time, late]))
+    assert rewritten == [date(2024, 1, 14)]
     assert data_files(tmp_path / "paiements" / DAY_FOLDER) == untouched
     assert sorted(values_of(lake.read(payments.SNAPSHOTS), "transaction_id")) == ["a", "b", "c"]
 
@@ -106,7 +127,10 @@ def test_an_audit_finds_every_kind_of_drift_and_a_repair_mends_only_those_days(s
 
 
 def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp_path):
-    rows = [anomaly("old"), anomaly("new", severity=None, country=None, detected_at=at(microseconds=120))]
+    rows = [
+        anomaly("old"),
+        anomaly("new", severity=None, country=None, detected_at=at(microseconds=120)),
+    ]
     anomalies.export_report(lake, frame(spark, ANOMALIES, rows), DAY)
     (report,) = documents(tmp_path / "anomalies" / DAY_FOLDER)
     assert (report["date"], report["total_anomalies"]) == ("2024-01-15", 2)
@@ -124,16 +148,25 @@ def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp
 
     anomalies.export_report(lake, frame(spark, ANOMALIES, []), DAY)
     assert documents(tmp_path) == [
-        {"date": "2024-01-15", "total_anomalies": 0, "par_type": {}, "par_severite": {}, "anomalies": []}
+        {
+            "date": "2024-01-15",
+            "total_anomalies": 0,
+            "par_type": {},
+            "par_severite": {},
+            "anomalies": [],
+        }
     ]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_report_continues_on_further_pages(spark, lake, tmp_path):
-    rows = [anomaly("flood")] * 25 + [anomaly(f"t{n}", detected_at=at(seconds=-n)) for n in range(1, 20)]
+    rows = [anomaly("flood")] * 25 + [
+        anomaly(f"t{n}", detected_at=at(seconds=-n)) for n in range(1, 20)
+    ]
     anomalies.export_report(lake, frame(spark, ANOMALIES, rows[::-1]), DAY, page_size=10)
     pages = sorted(documents(tmp_path), key=lambda page: page.get("page", 1))
-    assert [(page["total_anomalies"], len(page["anomalies"])) for page in pages] == [(44, 10)] * 4 + [(44, 4)]
+    sizes = [(page["total_anomalies"], len(page["anomalies"])) for page in pages]
+    assert sizes == [(44, 10)] * 4 + [(44, 4)]
     details = anomalies.page_details(anomalies.read_pages(lake), page_size=10)
     expected = list(enumerate((row["transaction_id"] for row in rows), 1))
     assert sorted(values_of(details, "position", "transaction_id")) == expected
@@ -159,7 +192,9 @@ def test_a_day_without_statistics_is_an_empty_array_only_in_the_nightly_form(spa
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_priced_feed_keeps_file_order_and_shares_its_day_with_the_statistics(spark, lake, tmp_path):
+def test_the_priced_feed_keeps_file_order_and_shares_its_day_with_the_statistics(
+    spark, lake, tmp_path
+):
     stats.export_nightly_form(lake, frame(spark, DAILY_STATS, []), [DAY])
     ids = [f"p{n * 37 % 100}" for n in range(100)]
     given_lines = lines(DAY, *(f"{name},Pot,,7500,,," for name in ids))
@@ -169,5 +204,7 @@ def test_the_priced_feed_keeps_file_order_and_shares_its_day_with_the_statistics
 
     rows = csv_rows(tmp_path / catalog.PRICED_FEEDS.folder(DAY))
     assert ",".join(rows[0]) == feed.HEADER + ",prix_usd"
-    assert [(row["produit_id"], row["prix_usd"]) for row in rows] == [(name, "12.52") for name in ids]
+    assert [(row["produit_id"], row["prix_usd"]) for row in rows] == [
+        (name, "12.52") for name in ids
+    ]
     assert documents(tmp_path / stats.NIGHTLY_STATS.folder(DAY)) == [[]]

@@ -62,7 +62,9 @@ def test_exact_mean_is_rounded_only_once(spark):
 
 def test_hmac_matches_the_standard_and_keeps_its_key_out_of_the_plan(spark):
     key = crypto.derive_key("made up for the test", "tokens")
-    texts = frame(spark, Table.of("texts", text="string"), [{"text": t} for t in [*TRICKY_TEXTS, None]])
+    texts = frame(
+        spark, Table.of("texts", text="string"), [{"text": t} for t in [*TRICKY_TEXTS, None]]
+    )
     result = texts.select(crypto.hmac_sha256(spark, key, F.col("text")).alias("token"))
     expected = [hmac.new(key, text.encode(), hashlib.sha256).hexdigest() for text in TRICKY_TEXTS]
     assert values_of(result, "token") == [*expected, None]

@@ -55,7 +55,9 @@ def test_the_nightly_batch_can_be_rerun_after_a_failed_export(spark, warehouse,
             raise OSError("made-up outage")
 
     file = tmp_path / "catalogue.csv"
-    file.write_text("\n".join([HEADER, "p1,Pot,,7500,,,", "new,Pan,,1,,,", "new,Pan,,2,,,", "broken"]))
+    file.write_text(
+        "\n".join([HEADER, "p1,Pot,,7500,,,", "new,Pan,,1,,,", "new,Pan,,2,,,", "broken"])
+    )
 
     def outputs() -> list[list[dict]]:
         tables = [
@@ -77,7 +79,9 @@ def test_the_nightly_batch_can_be_rerun_after_a_failed_export(spark, warehouse,
     assert rejects == [{"reason": "bad_shape", "line_text": "broken"}]
 
     with pytest.raises(OSError, match="made-up outage"):
-        nightly.run_daily_batch(warehouse, UnreachableLake(spark, lake.root), str(file), DAY, RUN_TIME)
+        nightly.run_daily_batch(
+            warehouse, UnreachableLake(spark, lake.root), str(file), DAY, RUN_TIME
+        )
     nightly.run_daily_batch(warehouse, lake, str(file), DAY, RUN_TIME)
     assert outputs() == first
 
@@ -90,7 +94,9 @@ def test_a_mended_file_clears_the_quarantine_of_its_day(spark, warehouse, lake,
     assert spark.read.parquet(nightly.quarantine_folder(warehouse)).isEmpty()
 
 
-def test_a_missing_file_stops_the_nightly_batch_before_it_writes(spark, warehouse, lake, tmp_path, empty):
+def test_a_missing_file_stops_the_nightly_batch_before_it_writes(
+    spark, warehouse, lake, tmp_path, empty
+):
     with pytest.raises(FileNotFoundError):
         nightly.run_daily_batch(warehouse, lake, str(tmp_path / "absent.csv"), DAY, RUN_TIME)
     assert data_files(tmp_path) == []
@@ -106,7 +112,9 @@ def test_exporting_a_day_again_leaves_other_days_alone(warehouse, lake):
 
     daily_export.run_daily_export(warehouse, lake, DAY)
     assert_same_rows(rows_of(daily_export.export_manifest(lake, days)), manifest)
-    assert before & set(data_files(lake.root)) == {path for path in before if "day=14" in path.parts}
+    assert before & set(data_files(lake.root)) == {
+        path for path in before if "day=14" in path.parts
+    }
 
 
 def test_bulk_loads_are_stored_wholly_or_not_at_all_and_only_once(spark, warehouse, awkward):
@@ -135,7 +143,9 @@ def test_bulk_loads_are_stored_wholly_or_not_at_all_and_only_once(spark, warehou
     }
 
 
-def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(spark, awkward, tmp_path, monkeypatch):
+def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(
+    spark, awkward, tmp_path, monkeypatch
+):
     site = Site(spark, tmp_path, awkward)
 
     def run() -> None:
@@ -164,13 +174,21 @@ def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(spark, a
 def test_refreshes_replace_their_tables(spark, warehouse, tmp_path):
     output, nothing = str(tmp_path / "output"), Warehouse(spark, str(tmp_path / "nothing"))
     panels = reporting.refresh_dashboard(warehouse, output, DAY)
-    assert_same_rows(rows_of(panels["kpis"].drop("day", "row_no")), expected_rows(warehouse.seed, "day_kpis"))
-    assert {"anomaly_type", "severity", "country", "detected_at"} <= set(panels["anomalies"].columns)
+    assert_same_rows(
+        rows_of(panels["kpis"].drop("day", "row_no")), expected_rows(warehouse.seed, "day_kpis")
+    )
+    assert {"anomaly_type", "severity", "country", "detected_at"} <= set(
+        panels["anomalies"].columns
+    )
     emptied = reporting.refresh_dashboard(nothing, output, DAY)
     assert [panel.count() for panel in emptied.values()] == [1, 0, 0, 0, 0]
 
     sections = reporting.refresh_analysis(warehouse, str(tmp_path / "analysis"))
-    reports = {"totals": "global_stats", "anomaly_matrix": "anomaly_pivot", "categories": "category_summary"}
+    reports = {
+        "totals": "global_stats",
+        "anomaly_matrix": "anomaly_pivot",
+        "categories": "category_summary",
+    }
     for section, report in reports.items():
         assert_same_rows(rows_of(sections[section]), expected_rows(warehouse.seed, report))
 

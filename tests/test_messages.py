@@ -31,7 +31,9 @@ PAYMENT_REASONS = {
         SOUND.replace('"montant"', '"m\\u006fntant"'),
         SOUND.replace("1000.0", "1.275e5"),
         payment_json("t", devise=None, statut=None),
-        payment_json("t", pays=ABSENT, numero_telephone=ABSENT, client_id=ABSENT, produit_id=ABSENT),
+        payment_json(
+            "t", pays=ABSENT, numero_telephone=ABSENT, client_id=ABSENT, produit_id=ABSENT
+        ),
         payment_json("😀" * 100, montant=9999999999999.99),
         payment_json("t", damage="x", items=[1], _seal=2, MONTANT="x"),
     ],
@@ -88,14 +90,26 @@ PAYMENT_REASONS = {
             20240115,
         ]
     ],
-    "too_long": [payment_json("😀" * 101), payment_json("t", devise="FCFA"), payment_json("t", pays=1234)],
+    "too_long": [
+        payment_json("😀" * 101),
+        payment_json("t", devise="FCFA"),
+        payment_json("t", pays=1234),
+    ],
 }
 
 RATE_REASONS = {
-    None: [rate_json(0), rate_json(-1), rate_json("1.5e-3"), rate_json(1, taux_inverse="x"), '{"taux":1}'],
+    None: [
+        rate_json(0),
+        rate_json(-1),
+        rate_json("1.5e-3"),
+        rate_json(1, taux_inverse="x"),
+        '{"taux":1}',
+    ],
     "bad_json": [None, "{'taux': 1}", '[{"taux": 1}]'],
     "missing_field": ["{}", rate_json(None), rate_json("x", timestamp=None)],
-    "bad_rate": [rate_json(rate) for rate in ("n/a", " 1", "NaN", "1e99999999999", True, 9999.9999995)],
+    "bad_rate": [
+        rate_json(rate) for rate in ("n/a", " 1", "NaN", "1e99999999999", True, 9999.9999995)
+    ],
     "bad_time": [rate_json(1, timestamp="noon"), rate_json(1, timestamp=5)],
     "too_long": [rate_json(1, devise_cible="EURO"), rate_json(1, source="x" * 51)],
 }
@@ -138,8 +152,13 @@ def test_every_message_gets_its_first_fault(spark, decode, cases):
 
 
 def test_amounts_are_rounded_as_written_and_other_values_become_text(spark):
-    texts = [SOUND.replace("1000.0", number) for number in ("1.005", "-2.675", "1.0049999999999999999", "5E-3")]
-    assert values_of(decoded(spark, *texts), "amount") == [Decimal(n) for n in ("1.01", "-2.68", "1", "0.01")]
+    texts = [
+        SOUND.replace("1000.0", number)
+        for number in ("1.005", "-2.675", "1.0049999999999999999", "5E-3")
+    ]
+    assert values_of(decoded(spark, *texts), "amount") == [
+        Decimal(n) for n in ("1.01", "-2.68", "1", "0.01")
+    ]
     odd = decoded(spark, payment_json(42, statut=False, client_id=[1]))
     assert values_of(odd, "transaction_id", "status", "client_id") == [("42", "false", "[1]")]
 
@@ -153,14 +172,19 @@ def test_only_absent_rate_keys_take_defaults(spark):
 
 
 def test_rules_at_their_boundaries(spark):
-    texts = [payment_json("t", montant=amount, pays=country, statut=status) for amount, country, status, _ in RULE_CASES]
+    texts = [
+        payment_json("t", montant=amount, pays=country, statut=status)
+        for amount, country, status, _ in RULE_CASES
+    ]
     hits = screen_messages(decoded(spark, *texts))
     expected = [(offset, *hit) for offset, case in enumerate(RULE_CASES) for hit in case[3]]
     assert values_of(hits, "msg_offset", "anomaly_type", "severity") == expected
 
 
 def test_descriptions_round_half_to_even_and_name_a_missing_country(spark):
-    texts = payment_json("a", montant=500_000.5), payment_json("b", montant=100_001.5, pays=None, statut="FAILED")
+    texts = payment_json("a", montant=500_000.5), payment_json(
+        "b", montant=100_001.5, pays=None, statut="FAILED"
+    )
     assert values_of(screen_messages(decoded(spark, *texts)), "description") == [
         "Montant 500,000 XOF dépasse le seuil de 500,000 XOF",
         "Transaction depuis pays non autorisé : None",
@@ -175,7 +199,9 @@ def test_rules_can_be_tuned_and_added(spark):
             return [*super().rules(amount), by_card]
 
     rule_set = WithCardRule(large_amount=999, allowed_countries=("FR",))
-    hits = screen_messages(decoded(spark, payment_json("t", pays="FR", methode_paiement="CARD")), rule_set)
+    hits = screen_messages(
+        decoded(spark, payment_json("t", pays="FR", methode_paiement="CARD")), rule_set
+    )
     assert values_of(hits, "anomaly_type") == [LARGE, "CARD"]
 
 
@@ -188,10 +214,12 @@ def test_typed_and_quarantined_messages_make_up_the_log(spark, awkward, tmp_path
 
 
 def test_failing_messages_are_written_with_their_checks(spark, tmp_path):
-    texts = SOUND, "ping", payment_json("t", montant=0, statut=None), payment_json("u", numero_telephone="77")
+    failing = payment_json("t", montant=0, statut=None), payment_json("u", numero_telephone="77")
+    texts = SOUND, "ping", *failing
     warehouse = Warehouse(spark, str(tmp_path))
     quality.run_quality_checks(frame(spark, MESSAGE_LOG, log(*texts)), warehouse)
-    assert dict(values_of(warehouse.read(quality.QUALITY_FAILURES), "msg_value", "failed_checks")) == {
+    failures = warehouse.read(quality.QUALITY_FAILURES)
+    assert dict(values_of(failures, "msg_value", "failed_checks")) == {
         texts[2]: ["amount_positive", "status_known", "id_unique"],
         texts[3]: ["phone_format"],
     }
@@ -219,7 +247,8 @@ class TestPublishedText:
             folder,
             """SELECT client_id AS key, transaction_id, amount AS montant, currency AS devise,
                 method AS methode_paiement, phone AS numero_telephone, country AS pays,
-                txn_ts AS timestamp_transaction, status AS statut, client_id, product_id AS produit_id
+                txn_ts AS timestamp_transaction, status AS statut, client_id,
+                product_id AS produit_id
             FROM payments""",
         )
         assert_same_rows(self.sent(spark, folder, "publish_payments"), with_iso_times(expected))
@@ -239,9 +268,9 @@ class TestPublishedText:
         folder = request.getfixturevalue(tables)
         expected = duckdb_rows(
             folder,
-            f"""SELECT transaction_id AS key, anomaly_type AS type, description, severity AS severite,
-                transaction_id, sent_amount AS montant, method AS methode_paiement, country AS pays,
-                received_at AS timestamp_detection
+            f"""SELECT transaction_id AS key, anomaly_type AS type, description,
+                severity AS severite, transaction_id, sent_amount AS montant,
+                method AS methode_paiement, country AS pays, received_at AS timestamp_detection
             FROM ({load_sql("ingest/rule_hits")})""",
         )
         alerts = self.sent(spark, folder, "stream_publish_alerts")
@@ -251,6 +280,9 @@ class TestPublishedText:
 
 def with_iso_times(rows: list[dict]) -> list[dict]:
     return [
-        {name: value.isoformat() if isinstance(value, datetime) else value for name, value in row.items()}
+        {
+            name: value.isoformat() if isinstance(value, datetime) else value
+            for name, value in row.items()
+        }
         for row in rows
     ]

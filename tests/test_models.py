@@ -34,7 +34,9 @@ def test_behaviour_compares_a_burst_with_the_past_before_it(spark):
         for n in range(4)
     ]
     strangers = [payment(f"stranger-{n}", client_id=None, txn_ts=at(days=n)) for n in range(2)]
-    rows = by_key(with_behaviour(frame(spark, PAYMENTS, usual + burst + strangers)), "transaction_id")
+    rows = by_key(
+        with_behaviour(frame(spark, PAYMENTS, usual + burst + strangers)), "transaction_id"
+    )
 
     counts = {"n_past": 3, "n_recent": 2, "recent_failures": 3}
     assert rows["burst-2"].items() >= (counts | {"new_phone": True, "new_country": False}).items()
@@ -57,7 +59,9 @@ def test_recent_payments_are_described_as_within_the_whole_history(spark, genera
 
 def test_the_classifier_ranks_held_out_fraud_without_seeing_it(spark, generated, tmp_path):
     payments, reviews = read_tables(spark, generated, PAYMENTS, PAYMENT_REVIEWS)
-    scored, quality = fraud.train_and_score(payments, reviews, TRAINING_END, str(tmp_path / "model"))
+    scored, quality = fraud.train_and_score(
+        payments, reviews, TRAINING_END, str(tmp_path / "model")
+    )
     scores = dict(values_of(scored, "transaction_id", "fraud_score"))
     labels = dict(values_of(verdicts(reviews), "transaction_id", "is_fraud"))
 
@@ -70,7 +74,9 @@ def test_the_classifier_ranks_held_out_fraud_without_seeing_it(spark, generated,
     assert dict(values_of(reloaded, "transaction_id", "fraud_score")) == scores
 
     earlier_reviews = reviews.join(scored, "transaction_id", "left_anti")
-    blind, unknown = fraud.train_and_score(payments.repartition(5), earlier_reviews, TRAINING_END, str(tmp_path / "blind"))
+    blind, unknown = fraud.train_and_score(
+        payments.repartition(5), earlier_reviews, TRAINING_END, str(tmp_path / "blind")
+    )
     assert dict(values_of(blind, "transaction_id", "fraud_score")) == scores
     assert unknown == (0, 0, None)
 
@@ -82,10 +88,17 @@ def test_outlier_scores_find_fraud_without_labels(spark, generated, tmp_path):
         for rows in (payments, payments.repartition(5))
     )
     assert first == again and len(first) == payments.count()
-    assert area_under_roc(first, dict(values_of(verdicts(reviews), "transaction_id", "is_fraud"))) >= 0.8
+    assert area_under_roc(
+        first, dict(values_of(verdicts(reviews), "transaction_id", "is_fraud"))
+    ) >= 0.8
 
-    new = [payment("plain"), payment("strange", client_id="c2", country="ZZ", amount=10**9, txn_ts=at(hours=-9))]
-    rescored = outliers.score_with_saved_model(frame(spark, PAYMENTS, new), str(tmp_path), at(days=-1))
+    new = [
+        payment("plain"),
+        payment("strange", client_id="c2", country="ZZ", amount=10**9, txn_ts=at(hours=-9)),
+    ]
+    rescored = outliers.score_with_saved_model(
+        frame(spark, PAYMENTS, new), str(tmp_path), at(days=-1)
+    )
     scores = dict(values_of(rescored, "transaction_id", "score"))
     assert scores["plain"] < 0.2 and scores["strange"] > 0.7
 
@@ -103,7 +116,9 @@ def test_outlier_scores_find_fraud_without_labels(spark, generated, tmp_path):
 def test_models_answer_for_every_odd_row(request, spark, tables, name, column, highest, subjects):
     folder = request.getfixturevalue(tables)
     answers = values_of(QUERIES[name](spark, folder), column)
-    assert [{"n": len(answers)}] == duckdb_rows(folder, f"SELECT count({subjects}) AS n FROM payments")
+    assert [{"n": len(answers)}] == duckdb_rows(
+        folder, f"SELECT count({subjects}) AS n FROM payments"
+    )
     assert all(0 <= answer <= highest for answer in answers)
 
 
@@ -113,7 +128,8 @@ def test_segments_are_tight_and_their_centres_are_written(spark, generated, tmp_
         generated,
         """SELECT client_id, ln(1 + count(*)) AS log_count,
             ln(1 + greatest(avg(amount), 0)) AS log_mean_amount,
-            avg(if(status = 'FAILED', 1, 0)) AS failed_share, avg(if(method = 'WAVE', 1, 0)) AS wave_share
+            avg(if(status = 'FAILED', 1, 0)) AS failed_share,
+            avg(if(method = 'WAVE', 1, 0)) AS wave_share
         FROM payments WHERE client_id IS NOT NULL GROUP BY client_id""",
     )
     raw = pandas.DataFrame(features).set_index("client_id")
@@ -132,11 +148,20 @@ def test_segments_are_tight_and_their_centres_are_written(spark, generated, tmp_
 
 def test_a_break_in_a_habit_is_a_departure_only_for_that_client(spark, tmp_path):
     def history(client: str, amounts: list[int]) -> list[dict]:
-        return [payment(f"{client}-{n}", client_id=client, amount=a, txn_ts=at(days=n)) for n, a in enumerate(amounts)]
+        return [
+            payment(f"{client}-{n}", client_id=client, amount=a, txn_ts=at(days=n))
+            for n, a in enumerate(amounts)
+        ]
 
     small, huge = 1_000, 900_000
-    rows = history("steady", [small] * 200 + [huge]) + history("swinging", [small, huge] * 100) + history("new", [20_000])
-    scored = by_key(sequences.score_sequences(frame(spark, PAYMENTS, rows), str(tmp_path)), "transaction_id")
+    rows = [
+        *history("steady", [small] * 200 + [huge]),
+        *history("swinging", [small, huge] * 100),
+        *history("new", [20_000]),
+    ]
+    scored = by_key(
+        sequences.score_sequences(frame(spark, PAYMENTS, rows), str(tmp_path)), "transaction_id"
+    )
     assert [name for name, row in scored.items() if row["is_departure"]] == ["steady-200"]
     assert scored["swinging-51"]["probability"] > 0.9
     assert scored["new-0"]["previous_state"] == sequences.START
@@ -145,16 +170,23 @@ def test_a_break_in_a_habit_is_a_departure_only_for_that_client(spark, tmp_path)
 @pytest.mark.parametrize("tables", ["generated", "awkward"])
 def test_the_forecast_is_the_least_squares_fit(request, spark, tables):
     payments = read_table(spark, request.getfixturevalue(tables), PAYMENTS)
-    rows = [(time.date(), *rest) for time, *rest in values_of(payments, "txn_ts", "method", "status")]
+    rows = [
+        (time.date(), *rest) for time, *rest in values_of(payments, "txn_ts", "method", "status")
+    ]
     first, last = min(day for day, *_ in rows), max(day for day, *_ in rows)
     days = [first + timedelta(n) for n in range((last - first).days + 15)]
-    design = numpy.array([[n, *(day.weekday() == w for w in range(7))] for n, day in enumerate(days)], float)
+    design = numpy.array(
+        [[n, *(day.weekday() == w for w in range(7))] for n, day in enumerate(days)], float
+    )
 
     expected = []
     for method in ("WAVE", "ORANGE_MONEY"):
         counts = [rows.count((day, method, "SUCCESS")) for day in days[:-14]]
         fitted = design[-14:] @ numpy.linalg.lstsq(design[:-14], counts)[0]
-        expected += [{"method": method, "day": day, "forecast": value} for day, value in zip(days[-14:], fitted, strict=True)]
+        expected += [
+            {"method": method, "day": day, "forecast": value}
+            for day, value in zip(days[-14:], fitted, strict=True)
+        ]
     assert_same_rows(rows_of(forecast.daily_volume_forecast(payments)), expected)
 
 

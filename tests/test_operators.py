@@ -36,7 +36,9 @@ def events() -> list[dict]:
             "id": number,
             "who": draw.choice(["hot", "hot", None, *(f"k{draw.randrange(60)}" for _ in range(3))]),
             "at": draw.choice([7, draw.randrange(-20, 20)]),
-            "value": draw.choice([None, 4, 2 * draw.randrange(-50, 50), 2 * draw.randrange(10**15)]),
+            "value": draw.choice(
+                [None, 4, 2 * draw.randrange(-50, 50), 2 * draw.randrange(10**15)]
+            ),
         }
         for number in range(300)
     ]
@@ -54,7 +56,11 @@ def weights(request, monkeypatch):
 @pytest.mark.usefixtures("weights")
 def test_running_aggregates(spark, events):
     value = F.col("value")
-    measures = {"now": Running(F.sum, value), "old": Running(F.sum, value, 5), "top": Running(F.max, value, 1)}
+    measures = {
+        "now": Running(F.sum, value),
+        "old": Running(F.sum, value, 5),
+        "top": Running(F.max, value, 1),
+    }
     timeline = Timeline(["who"], F.col("at"), "id")
     result = by_key(timeline.accumulate(frame(spark, EVENTS, events), measures), "id")
 
@@ -64,7 +70,11 @@ def test_running_aggregates(spark, events):
         return combine(values) if values else None
 
     assert result == {
-        row["id"]: row | {"now": brute(row, sum, 0), "old": brute(row, sum, 5), "top": brute(row, max, 1)}
+        row["id"]: row | {
+            "now": brute(row, sum, 0),
+            "old": brute(row, sum, 5),
+            "top": brute(row, max, 1),
+        }
         for row in events
     }
 
@@ -84,7 +94,9 @@ def test_previous_row(spark, events):
 def test_lookup_equals_a_plain_join(spark, events, how):
     rows = frame(spark, EVENTS, events)
     names = frame(spark, NAMES, [{"who": who, "name": "x"} for who in ("hot", "k1", "k2", None)])
-    assert by_key(join_lookup(rows, names, ["who"], how), "id") == by_key(rows.join(names, "who", how), "id")
+    assert by_key(join_lookup(rows, names, ["who"], how), "id") == by_key(
+        rows.join(names, "who", how), "id"
+    )
 
 
 @pytest.mark.usefixtures("weights")
@@ -152,10 +164,14 @@ def test_order_statistics_are_exact(spark, events):
 def test_as_of_join(spark):
     draw = random.Random(2)
     paid = [at(minutes=draw.choice([5, draw.randrange(-30, 300)])) for _ in range(150)]
-    quotes = [(at(minutes=draw.choice([5, 6, draw.randrange(200)])), draw.randrange(5)) for _ in range(30)]
+    quotes = [
+        (at(minutes=draw.choice([5, 6, draw.randrange(200)])), draw.randrange(5)) for _ in range(30)
+    ]
     payments = frame(spark, PAYMENTS, [payment(str(n), txn_ts=time) for n, time in enumerate(paid)])
     series = frame(spark, FX_RATES, [quote(rate, time) for time, rate in quotes])
-    joined = join_as_of(payments, "txn_ts", "transaction_id", series.select("collected_at", "rate"), "collected_at")
+    joined = join_as_of(
+        payments, "txn_ts", "transaction_id", series.select("collected_at", "rate"), "collected_at"
+    )
 
     rows = by_key(joined, "transaction_id")
     assert len(rows) == len(paid)
@@ -200,6 +216,12 @@ def test_first_row_per_key(spark, events):
 
 def test_filling_the_calendar_across_clock_changes(spark):
     first, last = date(2024, 3, 8), date(2024, 11, 5)
-    daily = frame(spark, Table.of("daily", day="date", n="int"), [{"day": first, "n": 1}, {"day": last, "n": 2}])
-    between = [(date.fromordinal(day), None) for day in range(first.toordinal() + 1, last.toordinal())]
+    daily = frame(
+        spark,
+        Table.of("daily", day="date", n="int"),
+        [{"day": first, "n": 1}, {"day": last, "n": 2}],
+    )
+    between = [
+        (date.fromordinal(day), None) for day in range(first.toordinal() + 1, last.toordinal())
+    ]
     assert sorted(values_of(fill_calendar(daily), "day", "n")) == [(first, 1), *between, (last, 2)]

@@ -31,13 +31,19 @@ def test_erasure_can_be_rerun_after_a_stop_and_keeps_all_other_rows(spark, gener
 
     output = tmp_path / "erased"
     with pytest.raises(OSError, match="made-up outage"):
-        erasure.erase_clients(PartlyUnreachable(spark, str(tmp_path), generated), generated, str(output))
+        erasure.erase_clients(
+            PartlyUnreachable(spark, str(tmp_path), generated), generated, str(output)
+        )
     assert (output / "payments.parquet").exists() and not list(output.glob("*receipts*"))
 
-    receipts = erasure.erase_clients(Warehouse(spark, str(tmp_path), generated), generated, str(output))
+    receipts = erasure.erase_clients(
+        Warehouse(spark, str(tmp_path), generated), generated, str(output)
+    )
     assert_same_rows(rows_of(receipts), expected_rows(generated, "client_erasure_job"))
     for table, statement in REMAINING.items():
-        assert_same_rows(rows_of(read_table(spark, str(output), table)), duckdb_rows(generated, statement))
+        assert_same_rows(
+            rows_of(read_table(spark, str(output), table)), duckdb_rows(generated, statement)
+        )
 
 
 def test_erasure_refuses_to_write_over_its_sources(spark, tmp_path, empty):
@@ -64,7 +70,9 @@ def test_tokens_stand_one_to_one_for_the_originals(request, spark, tables):
     copy = by_key(queries.pseudonymize_payments(spark, folder, "one"), "transaction_id")
     for column, token in (("client_id", "client_token"), ("phone", "phone_token")):
         pairs = {(row.pop(column), copy[name].pop(token)) for name, row in originals.items()}
-        assert len(pairs) == len({clear for clear, _ in pairs}) == len({hidden for _, hidden in pairs})
+        assert len(pairs) == len({clear for clear, _ in pairs}) == len(
+            {hidden for _, hidden in pairs}
+        )
         for clear, hidden in pairs:
             assert hidden is None if clear is None else re.fullmatch("[0-9a-f]{64}", hidden)
     assert copy == originals

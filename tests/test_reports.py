@@ -60,8 +60,10 @@ def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(any_payments
         for percent in (50, 95, 99):
             estimate = row[f"p{percent}"]
             assert estimate in amounts
-            assert sum(amount < estimate for amount in amounts) / len(amounts) <= percent / 100 + 0.002
-            assert sum(amount <= estimate for amount in amounts) / len(amounts) >= percent / 100 - 0.002
+            below = sum(amount < estimate for amount in amounts) / len(amounts)
+            assert below <= percent / 100 + 0.002
+            through = sum(amount <= estimate for amount in amounts) / len(amounts)
+            assert through >= percent / 100 - 0.002
 
 
 def test_a_payment_and_its_anomaly_can_count_on_different_days(spark):
@@ -128,7 +130,9 @@ def test_standing_reports_are_views_in_their_own_order(spark, awkward):
 def test_sql_written_for_the_operational_database_runs_on_the_views(spark, awkward, tmp_path):
     assert len(views.register_views(Warehouse(spark, str(tmp_path), awkward), external=True)) == 7
     from_table = spark.sql("SELECT COUNT(*), SUM(montant) FROM paiements WHERE statut = 'SUCCESS'")
-    from_view = spark.sql("SELECT SUM(nb_transactions), SUM(montant_total) FROM v_transactions_jour")
+    from_view = spark.sql(
+        "SELECT SUM(nb_transactions), SUM(montant_total) FROM v_transactions_jour"
+    )
     assert from_table.first() == from_view.first()
     to_call = spark.sql("SELECT type_anomalie, numero_telephone FROM v_anomalies_actives")
     assert to_call.count() == len(expected_rows(awkward, "active_anomalies"))

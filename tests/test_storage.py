@@ -38,9 +38,12 @@ def test_a_batch_is_added_once(spark, tmp_path):
 
 
 def test_unfinished_writes_are_invisible_and_get_replaced(spark, tmp_path):
-    batches, versions = BatchFolder(spark, str(tmp_path), COUNTS), VersionFolder(spark, str(tmp_path), COUNTS)
+    batches = BatchFolder(spark, str(tmp_path), COUNTS)
+    versions = VersionFolder(spark, str(tmp_path), COUNTS)
     versions.replace(counts(spark, a=1))
-    unmarked = counts(spark, half=0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = counts(spark, half=0).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     for part in ("batch-x", "version-0000000002"):
         unmarked.parquet(f"{batches.path}/{part}")
     assert (contents(batches.read()), contents(versions.read())) == ([], [("a", 1)])
@@ -106,7 +109,13 @@ def test_kafka_records_become_messages_with_utc_arrival_times(spark):
         "TIMESTAMP '2024-03-10 02:30:00Z' timestamp"
     )
     assert rows_of(from_kafka_records(records)) == [
-        {"msg_offset": 7, "msg_partition": 2, "msg_key": "k", "msg_value": "é", "received_at": SKIPPED_HOUR}
+        {
+            "msg_offset": 7,
+            "msg_partition": 2,
+            "msg_key": "k",
+            "msg_value": "é",
+            "received_at": SKIPPED_HOUR,
+        }
     ]
 
 
@@ -116,7 +125,10 @@ def test_kafka_options(spark):
     from_time = topic.reader_options(datetime(1970, 1, 2))
     assert from_time["startingTimestamp"] == "86400000" and "startingOffsets" not in from_time
     assert from_time["maxOffsetsPerTrigger"] == "500"
-    assert topic.writer_options().items() >= {"kafka.acks": "all", "kafka.compression.type": "zstd"}.items()
+    assert topic.writer_options().items() >= {
+        "kafka.acks": "all",
+        "kafka.compression.type": "zstd",
+    }.items()
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -22,14 +22,22 @@ from tests.compare import assert_same_rows, expected_rows, rows_of, values_of
 from tests.site import Site
 
 MONITORS = {
-    "stream_anomaly_rate_alerts": (monitors.start_anomaly_rates, ["payments"], monitors.ANOMALY_RATES),
+    "stream_anomaly_rate_alerts": (
+        monitors.start_anomaly_rates,
+        ["payments"],
+        monitors.ANOMALY_RATES,
+    ),
     "stream_latency_alerts": (monitors.start_latencies, ["payments"], monitors.LATENCIES),
     "stream_latest_rates": (monitors.start_current_rates, ["rates"], monitors.CURRENT_RATES),
     "stream_counters": (monitors.start_counters, ["payments", "rates"], monitors.COUNTERS),
     "stream_daily_by_method": (totals.start_daily_totals, ["payments"], totals.DAILY_TOTALS),
     "stream_client_bursts": (totals.start_burst_detection, ["payments"], totals.BURSTS),
     "stream_client_sessions": (sessions.start_sessions, ["payments"], sessions.SESSIONS),
-    "stream_usd_conversion": (conversion.start_usd_conversion, ["payments", "rates"], conversion.CONVERSIONS),
+    "stream_usd_conversion": (
+        conversion.start_usd_conversion,
+        ["payments", "rates"],
+        conversion.CONVERSIONS,
+    ),
 }
 
 
@@ -43,7 +51,9 @@ def monitored(spark, tmp_path_factory) -> dict[str, Future]:
     """Each monitor's final table. They run side by side, as they would in one application."""
 
     def run(site: Site, start, topics, table) -> list[dict]:
-        site.consume_with_stops(lambda consumer: start(consumer, *(getattr(site, t) for t in topics)))
+        site.consume_with_stops(
+            lambda consumer: start(consumer, *(getattr(site, t) for t in topics))
+        )
         return rows_of(site.consumer.keyed_table(table).read())
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -74,10 +84,14 @@ def test_payment_ingestion_survives_stops_and_retries(site, awkward):
     hits = [row | {"resolved": False} for row in expected_rows(awkward, "detect_anomalies")]
     logged = [{name: row[name] for name in ANOMALIES.columns} for row in hits]
     assert_same_rows(rows_of(warehouse.additions(ANOMALIES).read()), logged)
-    assert sorted(values_of(site.alerts.read(), "msg_key")) == sorted(row["transaction_id"] for row in hits)
+    assert sorted(values_of(site.alerts.read(), "msg_key")) == sorted(
+        row["transaction_id"] for row in hits
+    )
 
     rejects = expected_rows(awkward, "payment_message_quarantine")
-    assert_same_rows(rows_of(warehouse.additions(PAYMENT_QUARANTINE).read().select(*rejects[0])), rejects)
+    assert_same_rows(
+        rows_of(warehouse.additions(PAYMENT_QUARANTINE).read().select(*rejects[0])), rejects
+    )
 
     first, crashed, retried, last = reports
     reported = [sum(figures) for figures in zip(first[1:], retried[1:], last[1:], strict=True)]
@@ -91,7 +105,9 @@ def test_ingestion_completes_a_batch_of_which_only_some_outputs_were_written(sit
             raise OSError("made-up outage")
 
     def run(alerts):
-        ingestion.start_payment_ingestion(site.consumer, site.payments, site.warehouse, alerts).awaitTermination()
+        ingestion.start_payment_ingestion(
+            site.consumer, site.payments, site.warehouse, alerts
+        ).awaitTermination()
 
     site.deliver(site.payments, log(payment_json("new", montant=600_000)))
     with pytest.raises(StreamingQueryException, match="made-up outage"):
@@ -102,10 +118,16 @@ def test_ingestion_completes_a_batch_of_which_only_some_outputs_were_written(sit
 
 
 def test_rate_ingestion_survives_stops_and_retries(site, awkward):
-    site.consume_with_stops(lambda consumer: ingestion.start_rate_ingestion(consumer, site.rates, site.warehouse))
-    assert_same_rows(rows_of(site.warehouse.read(FX_RATES)), expected_rows(awkward, "rate_stream_job"))
+    site.consume_with_stops(
+        lambda consumer: ingestion.start_rate_ingestion(consumer, site.rates, site.warehouse)
+    )
+    assert_same_rows(
+        rows_of(site.warehouse.read(FX_RATES)), expected_rows(awkward, "rate_stream_job")
+    )
     rejects = expected_rows(awkward, "rate_message_quarantine")
-    assert_same_rows(rows_of(site.warehouse.additions(RATE_QUARANTINE).read().select(*rejects[0])), rejects)
+    assert_same_rows(
+        rows_of(site.warehouse.additions(RATE_QUARANTINE).read().select(*rejects[0])), rejects
+    )
 
 
 def test_replay_survives_stops_and_retries_and_leaves_the_warehouse_alone(site, awkward):
@@ -132,7 +154,9 @@ def test_bounded_dedup_survives_stops_and_retries_and_forgets_old_ids(site, awkw
     assert_same_rows(report, expected_rows(awkward, "stream_bounded_dedup"))
     assert all(1 <= row["n_passed"] <= 1 + row["n_beyond"] for row in report)
 
-    first_of_flood = passed.where(F.col("transaction_id") == "flood").orderBy(*ARRIVAL_ORDER).first()
+    first_of_flood = (
+        passed.where(F.col("transaction_id") == "flood").orderBy(*ARRIVAL_ORDER).first()
+    )
     assert first_of_flood.msg_offset == 209
     # Only the last message, which came weeks after the others, is still remembered, in two windows.
     assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
@@ -155,7 +179,9 @@ def test_a_fresh_consumer_does_not_mistake_older_batches_for_its_own(site, tmp_p
 
 
 def test_a_running_consumer_alerts_as_messages_arrive(site):
-    query = ingestion.start_alerting(replace(site.consumer, interval="100 milliseconds"), site.payments, site.alerts)
+    query = ingestion.start_alerting(
+        replace(site.consumer, interval="100 milliseconds"), site.payments, site.alerts
+    )
     try:
         for number in (1, 2):
             arrival = ARRIVAL + timedelta(hours=number)
