@@ -26,7 +26,8 @@ def extend_history(history: DataFrame, records: DataFrame) -> DataFrame:
     """Add the versions that valid records bring. Records that were applied before add none.
 
     ``history`` is an earlier result, or the products table, whose rows have no ``valid_from``.
-    A product's last record of a day counts, so its window holds at most one row per day.
+    New days must be added in date order. A product's last record of a day counts, so its window
+    holds at most one row per day.
     """
     state = F.struct(*TRACKED)
     sightings = stack([history, records.withColumnRenamed("feed_date", "valid_from")])

@@ -11,7 +11,8 @@ WITH split AS (
         CASE WHEN regexp_full_match(fields[4], '-?(\d+\.?\d*|\.\d+)')
             THEN TRY_CAST(round(TRY_CAST(fields[4] AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2))
         END AS price_xof,
-        CASE WHEN regexp_full_match(fields[5], '-?\d+') THEN TRY_CAST(fields[5] AS INT) END AS stock,
+        CASE WHEN regexp_full_match(fields[5], '-?\d+')
+            THEN TRY_CAST(fields[5] AS INT) END AS stock,
         fields[6] AS supplier,
         CASE WHEN regexp_full_match(fields[7], '\d{4}-\d\d-\d\d') AND fields[7] NOT LIKE '0000%'
             THEN TRY_CAST(fields[7] AS DATE) END AS added_on

@@ -29,12 +29,14 @@ STREAM_TABLES = {
 }
 
 
-@command("--payments", "--alerts", *WAREHOUSE, *CONSUMER, "--rules")
+@command("--payments", "--alerts", *WAREHOUSE, *CONSUMER, "--rules", "--stateful")
 def payment_stream(job: Invocation) -> None:
     """Store each streamed payment once, and log and announce its anomalies."""
-    ingestion.start_payment_ingestion(
-        job.consumer, job.topic("payments"), job.warehouse, job.topic("alerts"), job.args.rules
-    ).awaitTermination()
+    start = ingestion.start_payment_ingestion
+    if job.args.stateful:
+        start = ingestion.start_stateful_payment_ingestion
+    payments, alerts = job.topic("payments"), job.topic("alerts")
+    start(job.consumer, payments, job.warehouse, alerts, job.args.rules).awaitTermination()
 
 
 @command("--rates", *WAREHOUSE, *CONSUMER)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.times import MINUTE, time_slot
+from paytide.operators.rows import stack
+from paytide.operators.sequences import scan_split_keys, scan_whole_keys
 from paytide.operators.skew import HeavyKeys
 
+# A row of the series is a struct that starts with its time, so the greatest is the newest.
+_NEWEST = {"as_of": F.max}
+
 
 def join_as_of(
     rows: DataFrame,
@@ -15,51 +20,34 @@ def join_as_of(
     row_id: str,
     series: DataFrame,
     series_time: str,
-    slot_width: int = 5 * MINUTE,
+    slot_width: int = 30 * MINUTE,
 ) -> DataFrame:
     """Add ``as_of``: the newest row of ``series`` at or before each row's time, or null.
 
     Of several series rows at one time, the greatest wins, comparing columns from left to right.
 
-    Both sides are sorted together within short slots of time, so ``rows`` is shuffled once and
-    no pairs are formed. Each slot opens with the last value of the slots before it, found in a
-    pass over one row per slot. A crowded slot is dealt out by ``row_id`` into lanes, each with
-    its own copy of that slot's series.
+    Both sides are sorted together within short slots of time, so no pairs are formed and neither
+    side is copied. Each slot opens with the last value of the slots before it, found in a pass
+    over one row per slot. Crowded slots are split further, by time and then by ``row_id``.
     """
     others = [column for column in series.columns if column != series_time]
-    points = (
-        series.groupBy(F.col(series_time).alias("_time"))
-        .agg(F.max(F.struct(series_time, *others)).alias("as_of"))
-        .withColumn("_slot", time_slot(F.col("_time"), slot_width))
-    )
-    probes = rows.withColumns(
-        {"_time": F.col(row_time), "_slot": time_slot(F.col(row_time), slot_width)}
-    )
-    points = points.unionByName(_slot_openings(points, probes), allowMissingColumns=True)
-
-    n_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(HeavyKeys.of(probes, ["_slot"]).matches, n_lanes).otherwise(1)
-    probes = probes.withColumns({"_lane": F.pmod(F.hash(row_id), lanes), "_reads": F.lit(True)})
-    points = points.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-
-    so_far = (
-        Window.partitionBy("_slot", "_lane")
-        .orderBy(F.asc_nulls_first("_time"), F.asc_nulls_first("_reads"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        probes.unionByName(points, allowMissingColumns=True)
-        .withColumn("as_of", F.last("as_of", ignorenulls=True).over(so_far))
-        .where("_reads")
-        .select(*rows.columns, "as_of")
+    values = series.select(
+        F.col(series_time).alias("_time"), F.struct(series_time, *others).alias("as_of")
     )
-
-
-def _slot_openings(points: DataFrame, probes: DataFrame) -> DataFrame:
-    """The value in force when each occupied slot begins. The calendar bounds the row count."""
-    slots = points.select("_slot", "as_of").unionByName(
-        probes.select("_slot").distinct(), allowMissingColumns=True
+    probes = rows.withColumns({"_time": F.col(row_time), "_probe": F.hash(row_id)})
+    slot = time_slot(F.col("_time"), slot_width).alias("_slot")
+
+    outline = stack([values, probes]).select(slot, "as_of")
+    closings = outline.groupBy("_slot").agg(F.max("as_of").alias("as_of"))
+    openings = scan_whole_keys(closings, [], ["_slot"], _NEWEST)
+
+    points = values.groupBy("_time").agg(F.max("as_of").alias("as_of"))
+    events = stack([stack([probes, points]).select("*", slot), openings])
+    # Nulls sort first: a slot's opening leads, and a point precedes the probes of its own time.
+    order = ["_time", "_probe"]
+    joined = HeavyKeys.of(outline, ["_slot"]).route(
+        events,
+        light=lambda part: scan_whole_keys(part, ["_slot"], order, _NEWEST),
+        heavy=lambda part: scan_split_keys(part, ["_slot"], order, _NEWEST),
     )
-    closings = slots.groupBy("_slot").agg(F.max("as_of").alias("as_of"))
-    earlier = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    return closings.withColumn("as_of", F.last("as_of", ignorenulls=True).over(earlier))
+    return joined.where(F.col("_probe").isNotNull()).select(*rows.columns, "as_of")

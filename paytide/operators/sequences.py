@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.fields import any_of
 from paytide.functions.numbers import or_zero
+from paytide.operators.rows import stack
 from paytide.operators.skew import HeavyKeys
 from paytide.runtime import materialize
 
@@ -22,35 +23,48 @@ from paytide.runtime import materialize
 Combine = Callable[[Column | str], Column]
 
 
-def _scan(
+def scan_whole_keys(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     combiners: Mapping[str, Combine],
 ) -> DataFrame:
-    """Replace each named column by its aggregate over the earlier rows of the same key."""
+    """Replace each named column by its aggregate over the earlier rows of the same key.
+
+    Each key is sorted in one task, and must be known to fit there.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: combine(name).over(earlier) for name, combine in combiners.items()}
+    )
+
+
+def scan_split_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    combiners: Mapping[str, Combine],
+) -> DataFrame:
+    """``scan_whole_keys`` for keys of any size."""
     # Range bounds are drawn at random, so the cut is stored: both readers must see the same one.
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges)
 
-    def over_earlier(frame: DataFrame, within: list[str], by: list[Column | str]) -> DataFrame:
-        window = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: fn(name).over(window) for name, fn in combiners.items()})
-
     totals = [combine(name).alias(name) for name, combine in combiners.items()]
-    openings = over_earlier(ranges.groupBy(*keys, "_range").agg(*totals), list(keys), ["_range"])
-    opened = ranges.withColumn("_is_row", F.lit(True)).unionByName(
-        openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
+    summaries = ranges.groupBy(*keys, "_range").agg(*totals)
+    openings = scan_whole_keys(summaries, keys, ["_range"], combiners)
+    opened = stack(
+        [ranges.withColumn("_is_row", F.lit(True)), openings.withColumn("_is_row", F.lit(False))]
     )
     # Each range keeps a task of its own. Hashing or coalescing would bring some together again.
     opened = opened.repartitionById(max(len(ranges.inputFiles()), 1), "_range")
-    scanned = over_earlier(opened, [*keys, "_range"], ["_is_row", *order])
+    scanned = scan_whole_keys(opened, [*keys, "_range"], ["_is_row", *order], combiners)
     return scanned.where("_is_row").drop("_range", "_is_row")
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, each row's position from 1 in a frame of any size."""
-    counted = _scan(rows.withColumn("row_no", F.lit(1)), [], order, {"row_no": F.sum})
+    counted = scan_split_keys(rows.withColumn("row_no", F.lit(1)), [], order, {"row_no": F.sum})
     return counted.withColumn("row_no", or_zero("row_no") + 1)
 
 
@@ -78,7 +92,7 @@ def with_previous(
     return HeavyKeys.of(rows, keys).route(
         rows,
         light=lambda part: part.withColumn("previous", F.lag(current).over(window)),
-        heavy=lambda part: _scan(
+        heavy=lambda part: scan_split_keys(
             part.withColumn("previous", current), keys, order, {"previous": F.max}
         ),
     )
@@ -148,7 +162,7 @@ class Timeline:
             .where(F.col("_reads") | any_of(F.col(name).isNotNull() for name in measures))
             .withColumns({column: F.when(F.col("_reads"), F.col(column)) for column in others})
         )
-        scanned = _scan(
+        scanned = scan_split_keys(
             events.drop("_position"),
             self.keys,
             ["_event_position", "_reads", "_tie"],

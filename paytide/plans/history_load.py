@@ -18,7 +18,7 @@ from paytide.operators.joins import join_lookup, likely_matches
 from paytide.operators.rows import stack
 from paytide.runtime import materialize, run_together
 from paytide.schemas import FX_RATES, PAYMENT_IMPORTS, PAYMENTS, RATE_IMPORTS, Field, Table
-from paytide.sources.warehouse import Warehouse
+from paytide.sources.warehouse import BULK_LOAD_PREFIX, Warehouse
 
 _REASONS = (Field("fault", "string"), Field("conflict", "string"))
 PAYMENT_OFFENDERS = Table("payment_import_offenders", PAYMENT_IMPORTS.fields + _REASONS)
@@ -47,7 +47,7 @@ def load_history(
     ``delivery`` names this set of loads. Running it again under the same name adds nothing and
     gives the same report.
     """
-    batch = f"load-{delivery}"
+    batch = BULK_LOAD_PREFIX + delivery
 
     def load_payments() -> DataFrame:
         checked = _with_conflicts(payments, warehouse.read(PAYMENTS, without=batch))

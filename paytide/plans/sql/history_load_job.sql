@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT 'payments' AS target, load_id,
-        TRY_CAST(round(TRY_CAST(amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2)) AS number,
+        TRY_CAST(round(TRY_CAST(amount::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(15, 2))
+            AS number,
         number IS NULL OR transaction_id IS NULL OR method IS NULL OR txn_ts IS NULL
             OR length(transaction_id) > 100 OR length(currency) > 3 OR length(method) > 50
             OR length(phone) > 20 OR length(country) > 3 OR length(status) > 20

@@ -6,6 +6,7 @@ marked complete. A half-finished write is invisible and is replaced by the next
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from paytide.schemas import Field, Table
 from paytide.sources import files
 
 _COMPLETE = "_SUCCESS"
+_BATCH_NAME = re.compile(r"[\w.-]+")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -60,12 +62,19 @@ class BatchFolder(_TableFolder):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of that name is already complete."""
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(
+                f"Batch name {batch!r} may hold only letters, digits, '_', '.' and '-'"
+            )
         self._write_once(rows, f"batch-{batch}", self.table)
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows. A batch that is being retried leaves out its own, by naming itself."""
-        parts = [part for part in self._complete("batch-*") if part != f"batch-{without}"]
-        return self._read(parts, self.table)
+        return self._read([f"batch-{name}" for name in self.names() if name != without], self.table)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The names of the complete batches, or of those that start with ``prefix``."""
+        return [part.removeprefix("batch-") for part in self._complete(f"batch-{prefix}*")]
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one complete batch."""
@@ -105,51 +114,62 @@ class VersionFolder(_TableFolder):
 class KeyedFolder(_TableFolder):
     """A table that a stream upserts by key, writing only the rows that each batch changes.
 
-    Batches are grouped into generations. A generation starts with a copy of the table as it then
-    stands, so readers merge a bounded number of batches and earlier generations may be deleted.
+    Batches are grouped into generations. When one is over, its changes are merged into a single
+    folder and its batch folders are not read again. The table as a whole is never rewritten.
     """
 
-    batches_per_generation: int = 50
+    batches_per_generation: int = 100
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one row per key. Where an optional ``deleted`` column is true, the key goes."""
-        first = batch - batch % self.batches_per_generation
-        generation = f"generation-{first:010d}"
-        if first > 0:
-            self._write_changes(self.read(), first - 1, f"{generation}/base")
-        self._write_changes(rows, batch, f"{generation}/batch-{batch}")
+        current = f"generation-{batch // self.batches_per_generation:010d}"
+        for generation in self._open_generations() - {current}:
+            changes = self._read(self._complete(f"{generation}/batch-*"), self._layout)
+            self._write_once(self._newest(changes), f"{generation}/merged", self._layout)
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        numbered = rows.withColumn("batch", F.lit(batch))
+        self._write_once(numbered, f"{current}/batch-{batch}", self._layout)
 
     def read(self, without: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a last batch that is being retried."""
         parts = self._parts(without)
-        changes = self._read(parts, self._change_table)
+        changes = self._read(parts, self._layout)
         return self.in_force(changes) if len(parts) > 1 else self._undeleted(changes)
 
     def changes(self, without: int | None = None) -> DataFrame:
         """The unmerged changes. To read part of a large table, narrow these before ``in_force``."""
-        return self._read(self._parts(without), self._change_table)
+        return self._read(self._parts(without), self._layout)
 
     def in_force(self, changes: DataFrame) -> DataFrame:
         """The rows that the given changes leave."""
-        values = [field.name for field in self.table.without(*self.table.key)]
-        newest = F.max_by(F.struct("deleted", *values), "batch").alias("newest")
-        rows = changes.groupBy(*self.table.key).agg(newest).select(*self.table.key, "newest.*")
-        return self._undeleted(rows)
-
-    def _undeleted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted")).select(*self.table.columns)
-
-    def _parts(self, without: int | None) -> list[str]:
-        bases = self._complete("generation-*/base") or [f"generation-{0:010d}/base"]
-        parts = self._complete(bases[-1].replace("/base", "/*"))
-        return [part for part in parts if not part.endswith(f"/batch-{without}")]
+        return self._undeleted(self._newest(changes))
 
     @property
-    def _change_table(self) -> Table:
+    def _layout(self) -> Table:
         bookkeeping = (Field("batch", "bigint"), Field("deleted", "boolean"))
         return replace(self.table, fields=self.table.fields + bookkeeping)
 
-    def _write_changes(self, rows: DataFrame, batch: int, part: str) -> None:
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        self._write_once(rows.withColumn("batch", F.lit(batch)), part, self._change_table)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        key = self.table.key
+        values = F.struct(*(field.name for field in self._layout.without(*key)))
+        newest = changes.groupBy(*key).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*key, "newest.*")
+
+    def _undeleted(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("deleted")).select(*self.table.columns)
+
+    def _open_generations(self) -> set[str]:
+        return {part.split("/")[0] for part in self._parts() if not part.endswith("/merged")}
+
+    def _parts(self, without: int | None = None) -> list[str]:
+        merged = set(self._complete("generation-*/merged"))
+        folders = files.matching(self.spark, f"{self.path}/generation-*")
+        generations = (folder.rpartition("/")[2] for folder in folders)
+        batches = [
+            part
+            for generation in generations
+            if f"{generation}/merged" not in merged
+            for part in self._complete(f"{generation}/batch-*")
+        ]
+        return sorted(merged) + [part for part in batches if not part.endswith(f"/batch-{without}")]

@@ -15,6 +15,8 @@ from paytide.sources import files
 from paytide.sources.folders import BatchFolder, VersionFolder, empty_table
 
 DAY_PARTITION = "day"
+# Starts the names of the batches that bulk loads append.
+BULK_LOAD_PREFIX = "load-"
 
 
 def table_path(folder: str, table: Table) -> str:

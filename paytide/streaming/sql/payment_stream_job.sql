@@ -10,4 +10,5 @@ WITH paid AS (
     FROM (SELECT transaction_id FROM anomalies UNION ALL SELECT transaction_id FROM rule_hits)
     GROUP BY transaction_id
 )
-SELECT * EXCLUDE (n), coalesce(n, 0) AS n_anomalies FROM paid FULL JOIN flagged USING (transaction_id)
+SELECT * EXCLUDE (n), coalesce(n, 0) AS n_anomalies
+FROM paid FULL JOIN flagged USING (transaction_id)

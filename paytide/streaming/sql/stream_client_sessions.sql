@@ -1,7 +1,8 @@
 -- uses: ingest/first_payments
 WITH marked AS (
     SELECT *,
-        txn_ts - INTERVAL 30 MINUTE > lag(txn_ts) OVER (PARTITION BY client_id ORDER BY txn_ts) AS opens
+        txn_ts - INTERVAL 30 MINUTE > lag(txn_ts) OVER (PARTITION BY client_id ORDER BY txn_ts)
+            AS opens
     FROM first_payments WHERE client_id IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY client_id ORDER BY txn_ts) AS session_no

@@ -37,6 +37,11 @@ def test_a_batch_is_added_once(spark, tmp_path):
     assert contents(table.read(without="second")) == [("a", 1)]
 
 
+def test_a_batch_name_that_readers_would_not_find_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="Batch name"):
+        BatchFolder(spark, str(tmp_path), COUNTS).append(counts(spark, a=1), "2024/01")
+
+
 def test_unfinished_writes_are_invisible_and_get_replaced(spark, tmp_path):
     batches = BatchFolder(spark, str(tmp_path), COUNTS)
     versions = VersionFolder(spark, str(tmp_path), COUNTS)
@@ -63,7 +68,7 @@ def test_earlier_versions_stay_readable(spark, tmp_path):
     assert (contents(table.read(1)), contents(table.read())) == ([("a", 10)], [("a", 20)])
 
 
-def test_a_keyed_table_survives_retries_and_reads_only_its_last_generation(spark, tmp_path):
+def test_a_keyed_table_survives_retries_and_merges_past_generations(spark, tmp_path):
     table = KeyedFolder(spark, str(tmp_path), COUNTS, batches_per_generation=2)
     steps = [
         (0, counts(spark, a=1, b=1), [("a", 1), ("b", 1)]),
@@ -78,7 +83,7 @@ def test_a_keyed_table_survives_retries_and_reads_only_its_last_generation(spark
         table.upsert(rows, batch)
         assert contents(table.read()) == after
         before = after
-    assert all("generation-0000000006" in path for path in table.read().inputFiles())
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged", "batch-7"}
 
 
 def test_a_warehouse_never_changes_its_seed(spark, tmp_path):

@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from paytide.ingest.decode import decode_payments
 from paytide.ingest.quarantine import PAYMENT_QUARANTINE, RATE_QUARANTINE
-from paytide.schemas import ANOMALIES, ARRIVAL_ORDER, FX_RATES, PAYMENTS
+from paytide.plans.history_load import load_history
+from paytide.schemas import (
+    ANOMALIES,
+    ARRIVAL_ORDER,
+    FX_RATES,
+    PAYMENT_IMPORTS,
+    PAYMENTS,
+    RATE_IMPORTS,
+)
 from paytide.sources.topics import LATEST, FolderTopic
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
 from paytide.trial import REPLAY_START
-from tests.builders import ARRIVAL, log, payment_json, rate_json
+from tests.builders import ARRIVAL, frame, log, payment, payment_json, rate_json
 from tests.compare import assert_same_rows, expected_rows, rows_of, values_of
 from tests.site import Site
 
@@ -70,10 +78,13 @@ def test_monitor_survives_stops_and_retries(monitored, awkward, name):
     assert_same_rows(monitored[name].result(), expected)
 
 
-def test_payment_ingestion_survives_stops_and_retries(site, awkward):
+@pytest.mark.parametrize(
+    "start", [ingestion.start_payment_ingestion, ingestion.start_stateful_payment_ingestion]
+)
+def test_payment_ingestion_survives_stops_and_retries(site, awkward, start):
     warehouse, reports = site.warehouse, []
     site.consume_with_stops(
-        lambda consumer: ingestion.start_payment_ingestion(
+        lambda consumer: start(
             consumer, site.payments, warehouse, site.alerts, report=reports.append
         )
     )
@@ -99,6 +110,21 @@ def test_payment_ingestion_survives_stops_and_retries(site, awkward):
     assert reported == [site.payments.read().count(), len(rejects), len(hits)]
 
 
+def test_stateful_ingestion_learns_the_ids_of_a_bulk_load_at_its_next_start(spark, site):
+    def ingest(*ids: str, first_offset: int) -> None:
+        site.deliver(site.payments, log(*map(payment_json, ids), first_offset=first_offset))
+        places = site.consumer, site.payments, site.warehouse, site.alerts
+        ingestion.start_stateful_payment_ingestion(*places).awaitTermination()
+
+    ingest("before", first_offset=0)
+    imports = frame(spark, PAYMENT_IMPORTS, [payment("loaded", load_id=1, amount=5.0)])
+    load_history(site.warehouse, imports, frame(spark, RATE_IMPORTS, []), "spring", ARRIVAL)
+    ingest("before", "loaded", "after", first_offset=1)
+
+    added = values_of(site.warehouse.additions(PAYMENTS).read(), "transaction_id", "amount")
+    assert sorted(added) == [("after", 1000), ("before", 1000), ("loaded", 5)]
+
+
 def test_ingestion_completes_a_batch_of_which_only_some_outputs_were_written(site):
     class UnreachableTopic(FolderTopic):
         def publish(self, messages, batch):
