@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytide.functions.times import MINUTE, time_slot
+from paytide.functions.times import DAY, HOUR, MINUTE, time_slot
 from paytide.operators.rows import stack
 from paytide.operators.sequences import scan_split_keys, scan_whole_keys
 from paytide.operators.skew import HeavyKeys
+from paytide.runtime import shuffle_partitions
 
 # A row of the series is a struct that starts with its time, so the greatest is the newest.
 _NEWEST = {"as_of": F.max}
 
 
 def join_as_of(
-    rows: DataFrame,
-    row_time: str,
-    row_id: str,
-    series: DataFrame,
-    series_time: str,
-    slot_width: int = 30 * MINUTE,
+    rows: DataFrame, row_time: str, row_id: str, series: DataFrame, series_time: str
 ) -> DataFrame:
     """Add ``as_of``: the newest row of ``series`` at or before each row's time, or null.
 
@@ -30,22 +26,25 @@ def join_as_of(
     side is copied. Each slot opens with the last value of the slots before it, found in a pass
     over one row per slot. Crowded slots are split further, by time and then by ``row_id``.
     """
+    # More partitions get finer slots, down to where a year of them still fits in one task.
+    slot_width = min(max(DAY // shuffle_partitions(rows.sparkSession), MINUTE), HOUR)
+
+    def placed(frame: DataFrame, time: str) -> DataFrame:
+        moment = F.col(time)
+        return frame.withColumns({"_slot": time_slot(moment, slot_width), "_time": moment})
+
     others = [column for column in series.columns if column != series_time]
-    values = series.select(
-        F.col(series_time).alias("_time"), F.struct(series_time, *others).alias("as_of")
-    )
-    probes = rows.withColumns({"_time": F.col(row_time), "_probe": F.hash(row_id)})
-    slot = time_slot(F.col("_time"), slot_width).alias("_slot")
+    newest = F.max(F.struct(series_time, *others)).alias("as_of")
+    values = placed(series, series_time)
+    probes = placed(rows, row_time).withColumn("_probe", F.hash(row_id))
 
-    outline = stack([values, probes]).select(slot, "as_of")
-    closings = outline.groupBy("_slot").agg(F.max("as_of").alias("as_of"))
+    closings = stack([values, probes.select("_slot").distinct()]).groupBy("_slot").agg(newest)
     openings = scan_whole_keys(closings, [], ["_slot"], _NEWEST)
-
-    points = values.groupBy("_time").agg(F.max("as_of").alias("as_of"))
-    events = stack([stack([probes, points]).select("*", slot), openings])
+    events = stack([probes, values.groupBy("_slot", "_time").agg(newest), openings])
     # Nulls sort first: a slot's opening leads, and a point precedes the probes of its own time.
     order = ["_time", "_probe"]
-    joined = HeavyKeys.of(outline, ["_slot"]).route(
+    slots = probes.select("_slot").union(values.select("_slot"))
+    joined = HeavyKeys.of(slots, ["_slot"]).route(
         events,
         light=lambda part: scan_whole_keys(part, ["_slot"], order, _NEWEST),
         heavy=lambda part: scan_split_keys(part, ["_slot"], order, _NEWEST),

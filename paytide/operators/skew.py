@@ -1,7 +1,8 @@
 """Finding heavy keys, and handling their rows without sending them to a single task.
 
-A key is heavy if it has more than ``spark.paytide.heavyKeyRows`` rows. That session setting only
-steers the choice of plan; results never depend on it.
+A key is heavy if it has more than 20,000 rows and would fill half of an average shuffle partition.
+The session setting ``spark.paytide.heavyKeyRows`` replaces that rule by a plain number of rows. It
+only steers the choice of plan; results never depend on it.
 """
 
 from __future__ import annotations
@@ -9,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytide.runtime import shuffle_partitions
+
 HEAVY_KEY_SETTING = "spark.paytide.heavyKeyRows"
 
-_DEFAULT_HEAVY_KEY_ROWS = 20_000
+_MIN_HEAVY_KEY_ROWS = 20_000
 _MAX_LISTED_KEYS = 1_000
 # How many times the heavy-key limit a key may reach and still be left to one task.
 _UNLISTED_ALLOWANCE = 250
@@ -22,11 +25,6 @@ _UNLISTED_ALLOWANCE = 250
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is heavy."""
-    return int(spark.conf.get(HEAVY_KEY_SETTING, str(_DEFAULT_HEAVY_KEY_ROWS)))
-
-
 @dataclass(frozen=True)
 class HeavyKeys:
     """The heaviest keys of a frame, at most a thousand, known by their hashes.
@@ -42,9 +40,14 @@ class HeavyKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Count the keys, which shuffles only a hash and a partial count for each."""
-        limit = heavy_key_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        chosen = spark.conf.get(HEAVY_KEY_SETTING, None)
+        limit = int(chosen or _MIN_HEAVY_KEY_ROWS)
         counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
         top = counts.where(F.col("n") > limit).orderBy(F.desc("n")).take(_MAX_LISTED_KEYS)
+        if top and not chosen:
+            half_partition = rows.count() / shuffle_partitions(spark) / 2
+            top = [row for row in top if row.n > half_partition]
         covers_all = len(top) < _MAX_LISTED_KEYS or top[-1].n <= limit * _UNLISTED_ALLOWANCE
         return cls(tuple(keys), tuple(row.hash for row in top), covers_all)
 

@@ -7,7 +7,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,7 @@ _SESSION_DEFAULTS = {
     **PLAIN_CACHE,
 }
 _folder_lock = threading.Lock()
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def build_session(name: str = "paytide", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +45,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -66,18 +74,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, kept until the application ends.
+    """Compute ``rows`` once into a table in the shared folder.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    The table lasts until the enclosing ``short_lived_tables`` block ends, or else the application.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
     file_system, path = files.resolve(spark, folder)
-    file_system.deleteOnExit(path)
+    if clean_up := _clean_up.get():
+        clean_up.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove on leaving what ``materialize`` wrote meanwhile, as an endless stream must."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""
@@ -110,5 +130,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

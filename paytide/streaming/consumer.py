@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.ingest.decode import decode_payments, decode_rates
-from paytide.runtime import PLAIN_CACHE, cached, is_local, session_settings
+from paytide.runtime import PLAIN_CACHE, cached, is_local, session_settings, short_lived_tables
 from paytide.schemas import Table
 from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.sources.topics import EARLIEST, Start, Topic
@@ -91,7 +91,7 @@ class Consumer:
             with cached(rows):
                 size = rows.count()
                 if size:
-                    with session_settings(rows.sparkSession, adaptive):
+                    with session_settings(rows.sparkSession, adaptive), short_lived_tables():
                         handle(MicroBatch(rows, size, number, f"{query_id}-{number:010d}"))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)

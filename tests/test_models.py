@@ -167,6 +167,24 @@ def test_a_break_in_a_habit_is_a_departure_only_for_that_client(spark, tmp_path)
     assert scored["new-0"]["previous_state"] == sequences.START
 
 
+def test_a_step_is_judged_by_counting_all_other_steps(spark, awkward, tmp_path):
+    steps = rows_of(sequences.score_sequences(read_table(spark, awkward, PAYMENTS), str(tmp_path)))
+    last_state = {}
+    for step in sorted(steps, key=lambda row: (row["txn_ts"], row["transaction_id"])):
+        assert step["previous_state"] == last_state.get(step["client_id"], sequences.START)
+        last_state[step["client_id"]] = step["state"]
+
+        estimate = 1 / 48
+        for context in (["previous_state"], ["client_id"], ["client_id", "previous_state"]):
+            alike = [
+                other["state"]
+                for other in steps
+                if other is not step and all(other[name] == step[name] for name in context)
+            ]
+            estimate = (alike.count(step["state"]) + 10 * estimate) / (len(alike) + 10)
+        assert step["probability"] == pytest.approx(estimate)
+
+
 @pytest.mark.parametrize("tables", ["generated", "awkward"])
 def test_the_forecast_is_the_least_squares_fit(request, spark, tables):
     payments = read_table(spark, request.getfixturevalue(tables), PAYMENTS)

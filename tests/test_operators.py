@@ -117,6 +117,13 @@ def test_a_heavy_key_is_spread_over_tasks_even_if_all_its_rows_are_tied(spark):
     assert sum(sizes) == 3_999 and len(sizes) > 1
 
 
+def test_a_key_is_heavy_only_if_it_would_unbalance_the_partitions(spark):
+    number = F.col("id")
+    rows = spark.range(900_000).select(F.when(number % 3 > 0, number % 20).alias("who"))
+    heavy = HeavyKeys.of(rows, ["who"])
+    assert values_of(rows.where(heavy.matches).distinct(), "who") == [None]
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     rows, table = spark.range(100), spark.range(10**9)
     assert "Broadcast" in physical_plan(join_lookup(rows, table, ["id"], table_rows=10))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paytide import runtime
 from paytide.schemas import PAYMENTS, PRODUCTS, Table
+from paytide.sources import files
 from paytide.sources.folders import BatchFolder, KeyedFolder, VersionFolder
 from paytide.sources.topics import LATEST, FolderTopic, KafkaTopic, from_kafka_records
 from paytide.sources.warehouse import Warehouse
@@ -142,6 +143,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert contents(stored) == [("a", 1)]
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    lasting = runtime.materialize(counts(spark, a=1))
+    with runtime.short_lived_tables():
+        (brief,) = runtime.run_together(spark, lambda: runtime.materialize(lasting))
+        assert contents(brief) == [("a", 1)]
+    assert not any(files.exists(spark, path) for path in brief.inputFiles())
+    assert contents(lasting) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
