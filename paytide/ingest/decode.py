@@ -113,7 +113,7 @@ class _Body:
     """The JSON object of one kind of message, addressed by the library's column names.
 
     Its keys are read as text, except for ``number``. That one is a variant, which keeps its JSON
-    type and every digit as written.
+    type and every digit as written. A fraction sent for a text key keeps only its value.
     """
 
     def __init__(self, fields: tuple[Field, ...], number: str) -> None:
