@@ -37,4 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("paytide").setLevel(logging.INFO)
-    arguments.run(Invocation(arguments))
+    try:
+        arguments.run(Invocation(arguments))
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"paytide: {error}") from error

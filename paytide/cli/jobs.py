@@ -1,9 +1,9 @@
-"""Commands that a scheduler runs to keep the warehouse and the lake up to date."""
+"""Commands that set up the warehouse and keep it and the lake up to date."""
 
 from __future__ import annotations
 
 from paytide.catalog import feed, history
-from paytide.cli.options import WAREHOUSE, Invocation, command
+from paytide.cli.options import Invocation, command
 from paytide.exports.payments import audit_days, export_all_days, repair_days
 from paytide.plans import nightly
 from paytide.plans.daily_export import run_daily_export
@@ -12,59 +12,66 @@ from paytide.plans.snapshot import take_snapshot
 from paytide.reports.stats import refresh_daily_stats
 from paytide.schemas import PAYMENT_IMPORTS, PAYMENTS, RATE_IMPORTS
 from paytide.sources.database import Database
+from paytide.sources.warehouse import Warehouse
 
 
-@command("--day", "--catalog", *WAREHOUSE, "--lake", "--now")
+@command("--warehouse", "--seed")
+def create_warehouse(job: Invocation) -> None:
+    """Start a warehouse, either empty or with the tables of a seed."""
+    Warehouse.create(job.spark, job.args.warehouse, job.args.seed)
+
+
+@command("--day", "--catalog", "--warehouse", "--lake", "--now")
 def daily_batch(job: Invocation) -> None:
     """Price and merge a day's catalogue, recompute its statistics, and export both."""
     nightly.run_daily_batch(job.warehouse, job.lake, job.args.catalog, job.args.day, job.now)
 
 
-@command("--inbox", *WAREHOUSE)
+@command("--inbox", "--warehouse")
 def catalog_catch_up(job: Invocation) -> None:
     """Apply all catalogue files in an inbox, in date order."""
     nightly.catch_up_catalog(job.warehouse, feed.read_inbox(job.spark, job.args.inbox))
 
 
-@command("--inbox", *WAREHOUSE)
+@command("--inbox", "--warehouse")
 def catalog_history(job: Invocation) -> None:
     """Record the product versions that the files in an inbox bring."""
     parsed = feed.parse_lines(feed.read_inbox(job.spark, job.args.inbox))
     history.record_versions(job.warehouse, feed.valid_records(parsed))
 
 
-@command("--days", *WAREHOUSE, "--now")
+@command("--days", "--warehouse", "--now")
 def daily_stats(job: Invocation) -> None:
     """Recompute the statistics of some days, or of the whole history."""
     refresh_daily_stats(job.warehouse, job.now, job.args.days)
 
 
-@command("--day", *WAREHOUSE, "--lake")
+@command("--day", "--warehouse", "--lake")
 def daily_export(job: Invocation) -> None:
     """Export a day's payments, anomaly report and statistics."""
     run_daily_export(job.warehouse, job.lake, job.args.day)
 
 
-@command("--days", *WAREHOUSE, "--lake")
+@command("--days", "--warehouse", "--lake")
 def lake_backfill(job: Invocation) -> None:
     """Export the payments of some days, or of every day."""
     export_all_days(job.lake, job.warehouse.read(PAYMENTS, job.args.days))
 
 
-@command(*WAREHOUSE, "--lake", "--save")
+@command("--warehouse", "--lake", "--save")
 def lake_audit(job: Invocation) -> None:
     """Tell for each day whether its exported payments still equal the stored ones."""
     job.present(audit_days(job.lake, job.warehouse.read(PAYMENTS)).orderBy("is_current", "day"))
 
 
-@command(*WAREHOUSE, "--lake")
+@command("--warehouse", "--lake")
 def lake_repair(job: Invocation) -> None:
     """Export again the days whose payments have changed, and list them."""
     for day in repair_days(job.lake, job.warehouse.read(PAYMENTS)):
         print(day)
 
 
-@command("--data", "--delivery", *WAREHOUSE, "--now", "--save")
+@command("--data", "--delivery", "--warehouse", "--now", "--save")
 def history_load(job: Invocation) -> None:
     """Bulk-load the payment_imports and rate_imports tables, each load wholly or not at all."""
     imports = job.input(PAYMENT_IMPORTS), job.input(RATE_IMPORTS)
@@ -78,7 +85,7 @@ def database_snapshot(job: Invocation) -> None:
     take_snapshot(database, job.args.output)
 
 
-@command(*WAREHOUSE, "--output")
+@command("--warehouse", "--output")
 def compact(job: Invocation) -> None:
     """Merge a warehouse and its seed into day-partitioned tables, to seed the next warehouse."""
     take_snapshot(job.warehouse, job.args.output)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from paytide.cli.options import WAREHOUSE, Invocation, command
+from paytide.cli.options import Invocation, command
 from paytide.models import fraud, outliers, segments, sequences
 from paytide.schemas import PAYMENT_REVIEWS, PAYMENTS
 
 
-@command("--data", *WAREHOUSE, "--since", "--model", "--save")
+@command("--data", "--warehouse", "--since", "--model", "--save")
 def train_fraud(job: Invocation) -> None:
     """Train the fraud model on the payment_reviews of earlier payments, and score the rest."""
     tables = job.warehouse.read(PAYMENTS), job.input(PAYMENT_REVIEWS)
@@ -15,33 +15,33 @@ def train_fraud(job: Invocation) -> None:
     job.present(scores)
 
 
-@command(*WAREHOUSE, "--since", "--model", "--save")
+@command("--warehouse", "--since", "--model", "--save")
 def score_fraud(job: Invocation) -> None:
     """Score recent payments with a saved fraud model."""
     payments = job.warehouse.read(PAYMENTS)
     job.present(fraud.score_with_saved_model(payments, job.args.model, job.args.since))
 
 
-@command(*WAREHOUSE, "--model", "--save")
+@command("--warehouse", "--model", "--save")
 def train_outliers(job: Invocation) -> None:
     """Learn what normal payments look like, and score all of them."""
     job.present(outliers.fit_and_score(job.warehouse.read(PAYMENTS), job.args.model))
 
 
-@command(*WAREHOUSE, "--since", "--model", "--save")
+@command("--warehouse", "--since", "--model", "--save")
 def score_outliers(job: Invocation) -> None:
     """Score recent payments with a saved outlier model."""
     payments = job.warehouse.read(PAYMENTS)
     job.present(outliers.score_with_saved_model(payments, job.args.model, job.args.since))
 
 
-@command(*WAREHOUSE, "--model", "--save")
+@command("--warehouse", "--model", "--save")
 def segment_clients(job: Invocation) -> None:
     """Learn groups of similar clients, and save their centres."""
     job.present(segments.segment_clients(job.warehouse.read(PAYMENTS), job.args.model))
 
 
-@command(*WAREHOUSE, "--model", "--save")
+@command("--warehouse", "--model", "--save")
 def score_sequences(job: Invocation) -> None:
     """Learn each client's usual sequence of payments, and flag departures from it."""
     job.present(sequences.score_sequences(job.warehouse.read(PAYMENTS), job.args.model))

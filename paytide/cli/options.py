@@ -11,6 +11,7 @@ from functools import cached_property
 from pathlib import Path
 from typing import Any, TypeVar
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 from paytide.exports.lake import Lake
@@ -64,7 +65,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "name": _option("as shown by the list command"),
     "statement": _option("a Spark SQL statement"),
     # Places
-    "--data": _required("a folder of input tables, each named TABLE.parquet"),
+    "--data": _required("a folder of tables, each named TABLE.parquet, or a warehouse"),
     "--warehouse": _required("the folder in which the stored tables keep their changes"),
     "--seed": _option("a read-only folder of tables that the warehouse starts from"),
     "--lake": _required("the root folder of the exports"),
@@ -99,7 +100,6 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--database-names": _option("use the operational database's names", action="store_true"),
 }
 
-WAREHOUSE = ("--warehouse", "--seed")
 TOPICS = ("--kafka-options", "--max-batch")
 CONSUMER = ("--progress", "--start", "--interval", *TOPICS)
 
@@ -112,7 +112,10 @@ class Invocation:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        try:
+            return SparkSession.active()
+        except PySparkRuntimeError:
+            return build_session()
 
     @property
     def now(self) -> datetime:
@@ -120,7 +123,7 @@ class Invocation:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.seed)
+        return Warehouse.open(self.spark, self.args.warehouse)
 
     @property
     def lake(self) -> Lake:

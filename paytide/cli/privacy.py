@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from paytide.cli.options import WAREHOUSE, Invocation, command
+from paytide.cli.options import Invocation, command
 from paytide.plans.snapshot import copy_tables
 from paytide.privacy import erasure, masking
 from paytide.schemas import DAILY_STATS, FX_RATES, PAYMENTS, PRODUCTS
 
 
-@command("--data", *WAREHOUSE, "--output")
+@command("--data", "--warehouse", "--output")
 def erase(job: Invocation) -> None:
     """Write a seed for the next warehouse, without the clients in the erasure_requests table."""
     erasure.erase_clients(job.warehouse, job.args.data, job.args.output)
     copy_tables(job.warehouse, (FX_RATES, PRODUCTS, DAILY_STATS), job.args.output)
 
 
-@command(*WAREHOUSE, "--secret-file", "--output")
+@command("--warehouse", "--secret-file", "--output")
 def pseudonymize(job: Invocation) -> None:
     """Write a copy of the payments with tokens in place of client ids and phones."""
     copy = masking.pseudonymize(job.warehouse.read(PAYMENTS), job.args.secret)
     copy.write.parquet(job.args.output)
 
 
-@command(*WAREHOUSE, "--secret-file", "--output")
+@command("--warehouse", "--secret-file", "--output")
 def encrypt_phones(job: Invocation) -> None:
     """Write a copy of the payments with encrypted phones."""
     copy = masking.encrypt_phones(job.warehouse.read(PAYMENTS), job.args.secret)

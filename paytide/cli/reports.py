@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from paytide.cli.options import WAREHOUSE, Invocation, command
+from paytide.cli.options import Invocation, command
 from paytide.cli.streams import STREAM_TABLES
 from paytide.plans import reporting
 from paytide.queries import ready_made_queries
@@ -24,7 +24,7 @@ def list_(job: Invocation) -> None:
 
 @command("name", "--data", "--save", optional=("--day", "--now"))
 def query(job: Invocation) -> None:
-    """Run a ready-made query on a folder of tables, which is left unchanged."""
+    """Run a ready-made query on a warehouse or a folder of tables, which is left unchanged."""
     function = job.named(ready_made_queries())
     given = {name: value for name in ("day", "now") if (value := getattr(job.args, name))}
     for name in given:
@@ -33,20 +33,20 @@ def query(job: Invocation) -> None:
     job.present(function(job.spark, job.args.data, **given))
 
 
-@command("statement", *WAREHOUSE, "--database-names", "--save")
+@command("statement", "--warehouse", "--database-names", "--save")
 def sql(job: Invocation) -> None:
     """Run SQL on the stored tables and the standing reports."""
     views.register_views(job.warehouse, external=job.args.database_names)
     job.present(job.spark.sql(job.args.statement))
 
 
-@command("--day", *WAREHOUSE, "--output")
+@command("--day", "--warehouse", "--output")
 def dashboard(job: Invocation) -> None:
     """Refresh the tables behind the dashboard."""
     reporting.refresh_dashboard(job.warehouse, job.args.output, job.args.day)
 
 
-@command(*WAREHOUSE, "--output")
+@command("--warehouse", "--output")
 def analysis(job: Invocation) -> None:
     """Refresh the all-history analysis tables."""
     reporting.refresh_analysis(job.warehouse, job.args.output)

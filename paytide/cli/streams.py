@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from paytide.cli.options import CONSUMER, TOPICS, WAREHOUSE, Invocation, command
+from paytide.cli.options import CONSUMER, TOPICS, Invocation, command
 from paytide.ingest import encode, quality
 from paytide.plans.ingest_to_stats import run_ingest_to_stats
 from paytide.schemas import FX_RATES, PAYMENTS
@@ -29,7 +29,7 @@ STREAM_TABLES = {
 }
 
 
-@command("--payments", "--alerts", *WAREHOUSE, *CONSUMER, "--rules", "--stateful")
+@command("--payments", "--alerts", "--warehouse", *CONSUMER, "--rules", "--stateful")
 def payment_stream(job: Invocation) -> None:
     """Store each streamed payment once, and log and announce its anomalies."""
     start = ingestion.start_payment_ingestion
@@ -39,14 +39,16 @@ def payment_stream(job: Invocation) -> None:
     start(job.consumer, payments, job.warehouse, alerts, job.args.rules).awaitTermination()
 
 
-@command("--rates", *WAREHOUSE, *CONSUMER)
+@command("--rates", "--warehouse", *CONSUMER)
 def rate_stream(job: Invocation) -> None:
     """Append streamed quotes to the rate history."""
     rates = job.topic("rates")
     ingestion.start_rate_ingestion(job.consumer, rates, job.warehouse).awaitTermination()
 
 
-@command("--payments", "--rates", "--alerts", *WAREHOUSE, "--progress", *TOPICS, "--now", "--rules")
+@command(
+    "--payments", "--rates", "--alerts", "--warehouse", "--progress", *TOPICS, "--now", "--rules"
+)
 def ingest(job: Invocation) -> None:
     """Ingest what waits in both topics and refresh the statistics of the days it touches."""
     topics = map(job.topic, ("payments", "rates", "alerts"))
@@ -117,7 +119,7 @@ def drop_resends(job: Invocation) -> None:
     dedup.start_bounded_dedup(job.consumer, job.topic("payments")).awaitTermination()
 
 
-@command("--payments", *WAREHOUSE, *CONSUMER)
+@command("--payments", "--warehouse", *CONSUMER)
 def replay_log(job: Invocation) -> None:
     """Fill the replay_audit table by checking the stored payments against the log."""
     stored = job.warehouse.read(PAYMENTS)
@@ -131,21 +133,21 @@ def stream_table(job: Invocation) -> None:
     job.present(layout(job.spark, job.args.progress, table).read())
 
 
-@command("--payments", *WAREHOUSE, *TOPICS, "--save")
+@command("--payments", "--warehouse", *TOPICS, "--save")
 def check_quality(job: Invocation) -> None:
     """Run the data-quality checks on the payment log."""
     quality.run_quality_checks(job.topic("payments").read(), job.warehouse)
     job.present(job.warehouse.read(quality.QUALITY_SUMMARY))
 
 
-@command("--payments", *WAREHOUSE, *TOPICS)
+@command("--payments", "--warehouse", *TOPICS)
 def publish_payments(job: Invocation) -> None:
     """Publish the stored payments as messages."""
     messages = encode.payment_messages(job.warehouse.read(PAYMENTS))
     job.topic("payments").publish(messages, uuid.uuid4().hex)
 
 
-@command("--rates", *WAREHOUSE, *TOPICS)
+@command("--rates", "--warehouse", *TOPICS)
 def publish_rates(job: Invocation) -> None:
     """Publish the stored quotes as messages."""
     messages = encode.rate_messages(job.warehouse.read(FX_RATES))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +23,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_same(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two locations are spellings of the same path."""
-    resolved = (resolve(spark, location) for location in (one, other))
-    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+def qualified(spark: SparkSession, location: str) -> str:
+    """The one full spelling of a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text to a new file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a short file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -46,7 +62,7 @@ def claim_folder(spark: SparkSession, folder: str, job: str, *inputs: str | None
     The folder must be new, empty or that job's own, and none of the ``inputs`` that the job is
     reading. A mistaken path thus stops the job instead of costing somebody their data.
     """
-    if any(is_same(spark, folder, location) for location in inputs if location is not None):
+    if qualified(spark, folder) in (qualified(spark, location) for location in inputs if location):
         raise ValueError(f"{folder} is the seed or another input of the {job}; name another folder")
     marker = f"{folder}/_written_by_{job}"
     if not exists(spark, marker):

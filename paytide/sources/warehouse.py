@@ -18,6 +18,8 @@ DAY_PARTITION = "day"
 # Starts the names of the batches that bulk loads append.
 BULK_LOAD_PREFIX = "load-"
 
+_SEED_FILE = "_seed"
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of tables keeps one of them, as a single file or a folder of files."""
@@ -27,7 +29,12 @@ def table_path(folder: str, table: Table) -> str:
 def read_table(
     spark: SparkSession, folder: str, table: Table, days: Collection[date] | None = None
 ) -> DataFrame:
-    """Scan a table, or only some days of it. Day partitions are pruned where it has them."""
+    """Scan a table in a folder of tables or in a saved warehouse, or only some days of it.
+
+    Day partitions are pruned where the table has them.
+    """
+    if Warehouse.is_saved_at(spark, folder):
+        return Warehouse.open(spark, folder).read(table, days)
     rows = spark.read.schema(table.ddl).parquet(table_path(folder, table))
     if days is not None:
         rows = rows.where(on_days(table.time_column, days))
@@ -46,6 +53,8 @@ def read_tables(
 def read_spread(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """``read_table`` of a keyed table, for work that should use all cores even if it is small."""
     rows = read_table(spark, folder, table)
+    if Warehouse.is_saved_at(spark, folder):
+        return rows
     return files.spread_if_small(rows, table_path(folder, table), *table.key)
 
 
@@ -61,6 +70,29 @@ class Warehouse:
     root: str
     seed: str | None = None
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, seed: str | None = None) -> Warehouse:
+        """Start a warehouse in a new or empty folder, and save which seed it has."""
+        if files.matching(spark, f"{root}/*"):
+            raise FileExistsError(f"{root} is not empty")
+        if seed is not None and not files.matching(spark, f"{seed}/*"):
+            raise FileNotFoundError(f"There are no tables at {seed}")
+        full_path = files.qualified(spark, seed) if seed else ""
+        files.write_text(spark, f"{root}/{_SEED_FILE}", full_path)
+        return cls.open(spark, root)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse that ``create`` started. A wrong path is an error, not an empty history."""
+        if not cls.is_saved_at(spark, root):
+            raise FileNotFoundError(f"No warehouse has been created at {root}")
+        return cls(spark, root, files.read_text(spark, f"{root}/{_SEED_FILE}") or None)
+
+    @staticmethod
+    def is_saved_at(spark: SparkSession, folder: str) -> bool:
+        """Whether ``create`` started a warehouse in a folder."""
+        return files.exists(spark, f"{folder}/{_SEED_FILE}")
+
     def read(
         self, table: Table, days: Collection[date] | None = None, without: str | None = None
     ) -> DataFrame:

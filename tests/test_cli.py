@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,11 +21,29 @@ from tests.compare import QUERIES, assert_same_rows, data_files, expected_rows,
 PAYMENT_LOG = "--payments {data}/payment_messages.parquet"
 RATE_LOG = "--rates {data}/rate_messages.parquet"
 
+# Each stream table, the query that it equals, and the topics that it is made from.
+WATCHED = {
+    "anomaly_rates": ("stream_anomaly_rate_alerts", [PAYMENT_LOG]),
+    "bursts": ("stream_client_bursts", [PAYMENT_LOG]),
+    "conversions": ("stream_usd_conversion", [PAYMENT_LOG, RATE_LOG]),
+    "counters": ("stream_counters", [PAYMENT_LOG, RATE_LOG]),
+    "current_rates": ("stream_latest_rates", [RATE_LOG]),
+    "daily_totals": ("stream_daily_by_method", [PAYMENT_LOG]),
+    "latencies": ("stream_latency_alerts", [PAYMENT_LOG]),
+    "sessions": ("stream_client_sessions", [PAYMENT_LOG]),
+}
+
 
 def run(command: str) -> None:
     main(shlex.split(command))
 
 
+def new_warehouse(folder, seed=None) -> str:
+    """Create a warehouse; returns the option that names it."""
+    run(f"create-warehouse --warehouse {folder}" + (f" --seed {seed}" if seed else ""))
+    return f"--warehouse {folder}"
+
+
 @pytest.fixture
 def saved(spark, tmp_path_factory):
     """Runs a command and returns the rows of its result."""
@@ -51,8 +70,8 @@ def test_a_query_result_can_be_saved(awkward, saved):
 
 
 def test_a_marketplace_from_messages_to_exports(spark, awkward, tmp_path, capsys):
-    origin = f"--warehouse {tmp_path}/origin --seed {awkward}"
-    target, lake = f"--warehouse {tmp_path}/target", f"--lake {tmp_path}/lake"
+    origin = new_warehouse(tmp_path / "origin", awkward)
+    target, lake = new_warehouse(tmp_path / "target"), f"--lake {tmp_path}/lake"
     payments, rates = f"--payments {tmp_path}/payments", f"--rates {tmp_path}/rates"
     (tmp_path / "catalogue.csv").write_text(f"{HEADER}\np,Pot,Kitchen,7500,1,Depot,2024-01-01\n")
 
@@ -88,6 +107,24 @@ def test_kafka_topics_and_start_times_are_understood(spark, tmp_path):
     assert job.consumer.start == NOON
 
 
+def test_a_query_sees_the_seed_of_a_warehouse_and_its_changes(awkward, tmp_path, saved):
+    warehouse = new_warehouse(tmp_path, awkward)
+    loads = saved(f"history-load {warehouse} --data {awkward} --delivery spring")
+    n_loaded = sum(load["n_rows"] for load in loads if load["loaded"])
+    before, after = (saved(f"query table_counts --data {data}") for data in (awkward, tmp_path))
+    n_gained = sum(row["n_rows"] for row in after) - sum(row["n_rows"] for row in before)
+    assert n_gained == n_loaded > 0
+
+
+def test_a_wrong_path_is_not_taken_for_an_empty_warehouse(spark, awkward, tmp_path):
+    with pytest.raises(SystemExit, match="No warehouse"):
+        run(f"daily-stats --warehouse {tmp_path}/mistyped")
+    with pytest.raises(SystemExit, match="no tables"):
+        new_warehouse(tmp_path / "new", tmp_path / "mistyped")
+    with pytest.raises(SystemExit, match="not empty"):
+        new_warehouse(awkward)
+
+
 def test_a_query_can_be_run_for_another_day(awkward, saved):
     (kpis,) = saved(f"query day_kpis --data {awkward} --day 2024-01-02")
     assert kpis["n_payments"] == 1
@@ -95,23 +132,16 @@ def test_a_query_can_be_run_for_another_day(awkward, saved):
         run(f"query global_stats --data {awkward} --day 2024-01-02")
 
 
-@pytest.mark.parametrize(
-    ("table", "topics", "query"),
-    [
-        ("anomaly_rates", [PAYMENT_LOG], "stream_anomaly_rate_alerts"),
-        ("bursts", [PAYMENT_LOG], "stream_client_bursts"),
-        ("conversions", [PAYMENT_LOG, RATE_LOG], "stream_usd_conversion"),
-        ("counters", [PAYMENT_LOG, RATE_LOG], "stream_counters"),
-        ("current_rates", [RATE_LOG], "stream_latest_rates"),
-        ("daily_totals", [PAYMENT_LOG], "stream_daily_by_method"),
-        ("latencies", [PAYMENT_LOG], "stream_latency_alerts"),
-        ("sessions", [PAYMENT_LOG], "stream_client_sessions"),
-    ],
-)
-def test_a_watched_table_can_be_read_back(awkward, tmp_path, saved, table, topics, query):
-    progress = f"--progress {tmp_path}/progress"
-    run(f"watch-{table.replace('_', '-')} {progress} {' '.join(topics).format(data=awkward)}")
-    assert_same_rows(saved(f"stream-table {table} {progress}"), expected_rows(awkward, query))
+def test_every_watched_table_can_be_read_back(awkward, tmp_path, saved):
+    def watch(table: str) -> None:
+        topics = " ".join(WATCHED[table][1]).format(data=awkward)
+        run(f"watch-{table.replace('_', '-')} --progress {tmp_path}/{table} {topics}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(watch, WATCHED))
+    for table, (query, _) in WATCHED.items():
+        found = saved(f"stream-table {table} --progress {tmp_path}/{table}")
+        assert_same_rows(found, expected_rows(awkward, query))
 
 
 def test_rule_thresholds_can_come_from_a_file(spark, tmp_path):
@@ -125,10 +155,10 @@ def test_rule_thresholds_can_come_from_a_file(spark, tmp_path):
 
 
 def test_an_erasure_seeds_the_next_warehouse_and_reaches_the_lake(spark, awkward, tmp_path, saved):
-    old, lake = f"--warehouse {tmp_path}/old --seed {awkward}", f"--lake {tmp_path}/lake"
-    new = f"--warehouse {tmp_path}/new --seed {tmp_path}/erased"
+    old, lake = new_warehouse(tmp_path / "old", awkward), f"--lake {tmp_path}/lake"
     run(f"lake-backfill {old} {lake} --days {DAY}")
     run(f"erase {old} --data {awkward} --output {tmp_path}/erased")
+    new = new_warehouse(tmp_path / "new", tmp_path / "erased")
     run(f"lake-repair {new} {lake}")
 
     assert all(day["is_current"] for day in saved(f"lake-audit {new} {lake}"))
@@ -141,7 +171,8 @@ def test_an_erasure_seeds_the_next_warehouse_and_reaches_the_lake(spark, awkward
 def test_phones_are_encrypted_and_restored_with_a_secret_file(spark, awkward, tmp_path, saved):
     (tmp_path / "secret").write_text("made up for the test\n")
     secret, copy = f"--secret-file {tmp_path}/secret", f"{tmp_path}/copy"
-    run(f"encrypt-phones --warehouse {tmp_path}/w --seed {awkward} {secret} --output {copy}")
+    warehouse = new_warehouse(tmp_path / "warehouse", awkward)
+    run(f"encrypt-phones {warehouse} {secret} --output {copy}")
     restored = saved(f"decrypt-phones --encrypted {copy} {secret}")
     phones = dict(values_of(read_table(spark, awkward, PAYMENTS), "transaction_id", "phone"))
     assert {row["transaction_id"]: row["phone"] for row in restored} == phones

@@ -171,6 +171,21 @@ def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(
     assert by_key(site.warehouse.read(DAILY_STATS), "stat_date") == before | touched
 
 
+def test_ingestion_resumes_on_a_compacted_warehouse(spark, awkward, tmp_path):
+    site = Site(spark, tmp_path, awkward)
+    warehouse, topics = site.warehouse, (site.payments, site.rates, site.alerts)
+    for number, _ in enumerate(site.deliveries()):
+        if number == 1:
+            snapshot.take_snapshot(warehouse, f"{tmp_path}/compacted")
+            warehouse = Warehouse.create(spark, f"{tmp_path}/next", f"{tmp_path}/compacted")
+        else:
+            ingest_to_stats.run_ingest_to_stats(warehouse, *topics, site.consumer.folder, RUN_TIME)
+
+    stored = by_key(warehouse.read(DAILY_STATS).drop("created_at"), "stat_date")
+    expected = expected_rows(awkward, "ingest_to_daily_stats_job")
+    assert [stored[row["stat_date"]] for row in expected] == expected
+
+
 def test_refreshes_replace_their_tables(spark, warehouse, tmp_path):
     output, nothing = str(tmp_path / "output"), Warehouse(spark, str(tmp_path / "nothing"))
     panels = reporting.refresh_dashboard(warehouse, output, DAY)
