@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The usual size of the pieces of a Parquet file, each of which a single task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less input than this is handled sooner than another task is started.
+_MIN_TASK_BYTES = 256 * 1024
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -72,15 +74,16 @@ def claim_folder(spark: SparkSession, folder: str, job: str, *inputs: str | None
 
 
 def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
-    """Deal the rows read from a location to all cores if its files are too few and small to split.
+    """Deal the rows read from a location to more cores if its files cannot be split among them.
 
-    Worth it before costly work on every row. A large input is left as it is.
+    Worth it before costly work on every row. A large input, or a tiny one, is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     file_system, path = resolve(rows.sparkSession, location)
     summary = file_system.getContentSummary(path)
-    is_small = 0 < summary.getFileCount() < cores and summary.getLength() < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, *keys) if is_small else rows
+    n_files, n_bytes = summary.getFileCount(), summary.getLength()
+    n_pieces = max(n_files, n_bytes // _ROW_GROUP_BYTES)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(n_tasks, *keys) if n_pieces < n_tasks else rows
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:

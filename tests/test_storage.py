@@ -16,7 +16,7 @@ from paytide.sources.topics import LATEST, FolderTopic, KafkaTopic, from_kafka_r
 from paytide.sources.warehouse import Warehouse
 from tests.awkward import SKIPPED_HOUR
 from tests.builders import DAY, at, frame, payment, product, write_tables
-from tests.compare import rows_of, values_of
+from tests.compare import physical_plan, rows_of, values_of
 
 COUNTS = Table.of("counts", key=("name",), name="string", n="int")
 
@@ -109,6 +109,15 @@ def test_a_folder_topic_publishes_a_batch_once(spark, tmp_path):
     assert len(set(values_of(topic.read(), "msg_partition", "msg_offset"))) == 2
 
 
+@pytest.mark.parametrize(("kilobytes", "is_spread"), [(1, False), (4_000, True)])
+def test_a_single_file_is_spread_over_the_cores_unless_it_is_tiny(
+    spark, tmp_path, kilobytes, is_spread
+):
+    (tmp_path / "input").write_bytes(bytes(1024 * kilobytes))
+    rows = files.spread_if_small(spark.range(9, numPartitions=1), str(tmp_path), "id")
+    assert ("Exchange" in physical_plan(rows)) == is_spread
+
+
 def test_kafka_records_become_messages_with_utc_arrival_times(spark):
     records = spark.sql(
         "SELECT binary('k') key, binary('é') value, 2 partition, 7L offset, "
