@@ -18,6 +18,7 @@ from paytide.sources.folders import empty_table
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -73,7 +74,8 @@ class Lake:
     ) -> None:
         """Write each day that has rows, in one pass. A large day is split by ``order``."""
         partitions = dataset.partitions(day)
-        in_order = rows.withColumns(partitions).orderBy(*partitions, *order)
+        ranges = rows.repartitionByRange(day, *order)
+        in_order = ranges.withColumns(partitions).sortWithinPartitions(*partitions, *order)
         writer = in_order.select(*to_external(dataset.fields), *partitions).write
         writer = writer.options(partitionOverwriteMode="dynamic", **_OPTIONS[dataset.format])
         writer.save(f"{self.root}/{dataset.prefix}", dataset.format, "overwrite", list(partitions))

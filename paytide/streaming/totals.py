@@ -52,7 +52,8 @@ def start_daily_totals(consumer: Consumer, topic: Topic) -> StreamingQuery:
             F.count("*").alias("n_payments"), F.sum("amount").alias("total_amount")
         )
         summed = _add_stored(added, table, "day", batch)
-        mean = F.col("total_amount") / F.col("n_payments")
+        # Summing twice has widened the total so much that a quotient would keep only six decimals.
+        mean = F.col("total_amount").cast(TOTAL) / F.col("n_payments")
         table.upsert(summed.withColumn("mean_amount", mean), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["txn_ts", "method", "status", "amount"])

@@ -11,6 +11,7 @@ from paytide.operators.skew import HEAVY_KEY_SETTING
 from paytide.runtime import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.crowded import crowded_tables
 
 # On a local disk the default manager starts several processes for each file that it renames.
 _LOCAL_CHECKPOINTS = (
@@ -57,6 +58,12 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def crowded(tmp_path_factory) -> str:
+    """Random rows with ties, repeats and nulls in every column that allows them."""
+    return write_tables(tmp_path_factory.mktemp("crowded"), **crowded_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """Every table, without rows."""

@@ -8,7 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from paytide.catalog import feed, pricing
@@ -73,6 +73,7 @@ def test_a_snapshot_runs_oldest_first_through_its_files_without_phones(
         unique=True,
     )
 )
+@example(['"\x00', '\x00a"', "\ufeff", "null", "transaction_id"])
 def test_any_text_survives_a_snapshot(spark, texts):
     lake = empty_lake(spark)
     payments.export_day(

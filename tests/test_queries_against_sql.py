@@ -55,7 +55,7 @@ SIZE_AWARE = [
 # Without catalogue lines the nightly batch has no file, which is an error and has its own test.
 CASES = [
     (tables, name)
-    for tables in ("generated", "awkward", "empty")
+    for tables in ("generated", "awkward", "crowded", "empty")
     for name in RESTATED
     if (tables, name) != ("empty", "daily_batch_job")
 ]

@@ -188,6 +188,14 @@ def test_bounded_dedup_survives_stops_and_retries_and_forgets_old_ids(site, awkw
     assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_streamed_mean_is_not_rounded(site):
+    texts = [payment_json(f"t{n}", montant=amount) for n, amount in enumerate([0, 0, 1])]
+    site.deliver(site.payments, log(*texts))
+    totals.start_daily_totals(site.consumer, site.payments).awaitTermination()
+    means = values_of(site.consumer.keyed_table(totals.DAILY_TOTALS).read(), "mean_amount")
+    assert means == [pytest.approx(1 / 3, rel=1e-12)]
+
+
 def test_starting_at_the_end_skips_only_what_was_there_at_first(site):
     consumer = replace(site.consumer, start=LATEST)
     for rate in (1, 2, 3):
