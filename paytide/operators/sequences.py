@@ -119,12 +119,17 @@ class Timeline:
     position: Column
     row_id: str
 
-    def accumulate(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
-        """Add one column per measure; it is null where no row lies far enough back."""
+    def accumulate(
+        self, rows: DataFrame, measures: Mapping[str, Running], wanted: Column | bool = True
+    ) -> DataFrame:
+        """Add one column per measure; it is null where no row lies far enough back.
+
+        All rows count towards the measures, but only the ``wanted`` ones are returned.
+        """
         return HeavyKeys.of(rows, self.keys).route(
             rows,
-            light=lambda part: self.accumulate_whole_keys(part, measures),
-            heavy=lambda part: self.accumulate_split_keys(part, measures),
+            light=lambda part: self.accumulate_whole_keys(part, measures).where(F.lit(wanted)),
+            heavy=lambda part: self.accumulate_split_keys(part, measures, wanted),
         )
 
     def accumulate_whole_keys(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
@@ -138,7 +143,9 @@ class Timeline:
         }
         return rows.withColumn("_position", self.position).withColumns(totals).drop("_position")
 
-    def accumulate_split_keys(self, rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+    def accumulate_split_keys(
+        self, rows: DataFrame, measures: Mapping[str, Running], wanted: Column | bool = True
+    ) -> DataFrame:
         """``accumulate`` for keys of any size.
 
         A row deposits its values where they start to count, and reads the totals at its own
@@ -156,10 +163,11 @@ class Timeline:
             return F.struct(position, F.lit(lag is None).alias("_reads"), *values)
 
         lags = [None, *sorted({measure.lag for measure in measures.values()})]
+        has_value = any_of(F.col(name).isNotNull() for name in measures)
         events = (
             rows.withColumns({"_position": self.position, "_tie": F.hash(self.row_id)})
             .select("*", F.inline(F.array(*map(event, lags))))
-            .where(F.col("_reads") | any_of(F.col(name).isNotNull() for name in measures))
+            .where((F.col("_reads") & wanted) | has_value)
             .withColumns({column: F.when(F.col("_reads"), F.col(column)) for column in others})
         )
         scanned = scan_split_keys(

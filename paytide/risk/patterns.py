@@ -72,7 +72,9 @@ def failed_payment_recovery(payments: DataFrame, within: int = 30 * MINUTE) -> D
     success = F.when(can_recover, F.struct("txn_ts", "transaction_id", "method"))
     # With time running backwards, the next success is the smallest one seen so far.
     backwards = Timeline(purchase, -epoch_micros(F.col("txn_ts")), "transaction_id")
-    followed = backwards.accumulate(attempts, {"next": Running(F.min, success, lag=1)})
+    failures = backwards.accumulate(
+        attempts, {"next": Running(F.min, success, lag=1)}, wanted=F.col("status") == FAILED
+    )
 
     wait = micros_between(F.col("txn_ts"), F.col("next.txn_ts"))
     recovery = {
@@ -81,7 +83,7 @@ def failed_payment_recovery(payments: DataFrame, within: int = 30 * MINUTE) -> D
         "wait_micros": wait,
     }
     if_soon = (F.when(wait <= within, value).alias(name) for name, value in recovery.items())
-    return followed.where(F.col("status") == FAILED).select(*shown, *if_soon)
+    return failures.select(*shown, *if_soon)
 
 
 def client_amount_outliers(
@@ -139,4 +141,6 @@ def _spread_by_counting(amounts: DataFrame) -> DataFrame:
         medians = exact_medians(rows, ["client_id"], value).withColumnRenamed("median", name)
         return join_lookup(rows.drop("n"), materialize(medians), ["client_id"])
 
-    return with_median(with_median(amounts, "centre", F.col("units")), "spread", _deviation())
+    # These rows are read five times, and would each time be picked from all payments.
+    centred = with_median(materialize(amounts), "centre", F.col("units"))
+    return with_median(centred, "spread", _deviation())

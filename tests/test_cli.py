@@ -176,3 +176,16 @@ def test_phones_are_encrypted_and_restored_with_a_secret_file(spark, awkward, tm
     restored = saved(f"decrypt-phones --encrypted {copy} {secret}")
     phones = dict(values_of(read_table(spark, awkward, PAYMENTS), "transaction_id", "phone"))
     assert {row["transaction_id"]: row["phone"] for row in restored} == phones
+
+
+@pytest.mark.parametrize(
+    ("model", "training"), [("fraud", "--data {data} {since}"), ("outliers", "")]
+)
+def test_a_saved_model_gives_the_scores_of_its_training_run(
+    awkward, tmp_path, saved, model, training
+):
+    places = f"{new_warehouse(tmp_path / 'warehouse', awkward)} --model {tmp_path}/model"
+    since = f"--since {DAY}"
+    trained = saved(f"train-{model} {places} {training.format(data=awkward, since=since)}")
+    scored = saved(f"score-{model} {places} {since}")
+    assert scored and all(row in trained for row in scored)

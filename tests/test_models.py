@@ -13,6 +13,7 @@ from paytide.models import forecast, fraud, outliers, segments, sequences
 from paytide.models.behaviour import recent_behaviour, with_behaviour
 from paytide.risk.casework import verdicts
 from paytide.schemas import PAYMENT_REVIEWS, PAYMENTS
+from paytide.sources.folders import VersionFolder
 from paytide.sources.warehouse import read_table, read_tables
 from paytide.trial import TRAINING_END
 from tests.builders import at, frame, payment, phone
@@ -70,6 +71,8 @@ def test_the_classifier_ranks_held_out_fraud_without_seeing_it(spark, generated,
     assert area_under_roc(scores, labels) >= 0.8
     assert quality.auc == pytest.approx(area_under_roc(scores, labels), abs=0.001)
 
+    saved = VersionFolder(spark, str(tmp_path / "model"), fraud.MODEL).read()
+    assert values_of(saved, "training_end", *quality._fields) == [(TRAINING_END, *quality)]
     reloaded = fraud.score_with_saved_model(payments, str(tmp_path / "model"), TRAINING_END)
     assert dict(values_of(reloaded, "transaction_id", "fraud_score")) == scores
 

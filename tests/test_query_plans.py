@@ -23,17 +23,22 @@ SHUFFLE_BUDGETS = {
     "approx_active_clients": 2,
     "catalog_merge_counts": 4,
     "client_amount_outliers": 1,
+    "client_retention": 4,
     "client_risk_profile": 3,
     "client_velocity": 1,
     "country_method_rollup": 3,
+    "day_anomaly_counts": 1,
     "day_kpis": 2,
     "double_charges": 1,
     "failed_payment_recovery": 1,
     "global_stats": 1,
     "last_ingested": 0,
     "method_breakdown": 3,
+    "method_outages": 2,
     "recent_anomalies": 0,
     "recent_payments": 0,
+    "rule_precision": 2,
+    "supplier_settlement": 4,
     "threshold_backtest": 3,
     "top_products_by_category": 2,
 }
