@@ -74,7 +74,7 @@ def claim_folder(spark: SparkSession, folder: str, job: str, *inputs: str | None
 
 
 def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
-    """Deal the rows read from a location to more cores if its files cannot be split among them.
+    """Deal the rows read from a location to all cores if its files cannot be split among them.
 
     Worth it before costly work on every row. A large input, or a tiny one, is left as it is.
     """
@@ -82,8 +82,10 @@ def spread_if_small(rows: DataFrame, location: str, *keys: str) -> DataFrame:
     summary = file_system.getContentSummary(path)
     n_files, n_bytes = summary.getFileCount(), summary.getLength()
     n_pieces = max(n_files, n_bytes // _ROW_GROUP_BYTES)
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(n_tasks, *keys) if n_pieces < n_tasks else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # All cores or none: a stream keeps this plan while its input grows.
+    is_worthwhile = n_pieces < min(cores, n_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(cores, *keys) if is_worthwhile else rows
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:

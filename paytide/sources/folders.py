@@ -50,9 +50,8 @@ class _TableFolder:
     def _write_once(self, rows: DataFrame, part: str, layout: Table) -> None:
         if files.exists(self.spark, f"{self.path}/{part}/{_COMPLETE}"):
             return
-        typed = rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.type}) `{f.name}`" for f in layout.fields)
-        )
+        casts = (f"CAST(`{field.name}` AS {field.type}) `{field.name}`" for field in layout.fields)
+        typed = rows.selectExpr(*casts)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{part}", mode="overwrite")
 
@@ -63,9 +62,7 @@ class BatchFolder(_TableFolder):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of that name is already complete."""
         if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(
-                f"Batch name {batch!r} may hold only letters, digits, '_', '.' and '-'"
-            )
+            raise ValueError(f"Batch name {batch!r} must match {_BATCH_NAME.pattern}")
         self._write_once(rows, f"batch-{batch}", self.table)
 
     def read(self, without: str | None = None) -> DataFrame:
