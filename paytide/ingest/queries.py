@@ -36,7 +36,7 @@ def typed_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that ingesting the log would add to the stored ones."""
     valid = materialize(typed_payment_messages(spark, data_dir))
-    return dedup.new_payments(valid, read_table(spark, data_dir, PAYMENTS), valid.count())
+    return dedup.new_payments(valid, read_table(spark, data_dir, PAYMENTS))
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

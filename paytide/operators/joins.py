@@ -1,34 +1,52 @@
 """Joins that spare a large table its shuffle where they can, and never pile a key on one task.
 
-Nothing is broadcast unless it is known to have at most ``spark.paytide.broadcastRows`` rows. That
-session setting only steers the choice of plan; results never depend on it.
+Nothing is broadcast unless it is known to have at most ``spark.paytide.broadcastRows`` rows and
+``spark.paytide.broadcastBytes`` bytes. These session settings only steer the choice of plan;
+results never depend on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from paytide.operators.skew import HeavyKeys
 
 BROADCAST_SETTING = "spark.paytide.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.paytide.broadcastBytes"
 
 _DEFAULT_BROADCAST_ROWS = 500_000
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# What a value takes in a row, apart from any content of varying length.
+_SLOT_BYTES = 8
 
-# A key sets three bits in one 64-bit word of a Bloom filter, chosen by these parts of its hash.
-_BIT_OFFSETS = (40, 46, 52)
-# At this load the filter still stops three in four of the other rows; at 4 keys, 99 in 100.
-_MAX_KEYS_PER_WORD = 20
 
+def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a table is small enough, in rows and in bytes, to be sent to every executor.
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most rows of a narrow table that may be broadcast; -1 if broadcasts are switched off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    It is measured in one scan, unless it holds only fixed-width values and the caller knows an
+    upper bound, ``max_rows``.
+    """
+    settings = table.sparkSession.conf
+    row_limit = int(settings.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    byte_limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    is_switched_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if is_switched_off or (max_rows or 0) > row_limit:
+        return False
+    contents = [size for size in map(_content_bytes, table.schema) if size is not None]
+    n_rows, n_bytes = max_rows, 0
+    if contents or max_rows is None:
+        n_rows, n_bytes = table.agg(F.count("*"), F.sum(sum(contents, F.lit(0)))).first()
+    n_bytes = (n_bytes or 0) + n_rows * len(table.columns) * _SLOT_BYTES
+    return n_rows <= row_limit and n_bytes <= byte_limit
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The table, marked for broadcast if it proves small. Otherwise Spark plans its join."""
+    return F.broadcast(table) if fits_broadcast(table, max_rows) else table
 
 
 def join_skewed(
@@ -47,39 +65,23 @@ def join_lookup(
 ) -> DataFrame:
     """Like ``join_skewed``, but ``rows`` is not shuffled at all if the table proves to be small.
 
-    The table is counted unless the caller knows an upper bound, ``table_rows``.
+    ``table_rows`` is an upper bound on the table's rows, if the caller knows one.
     """
-    if table_rows is None:
-        table_rows = table.count()
-    if table_rows <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(table, table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return join_skewed(rows, table, keys, how)
 
 
-def likely_matches(
-    table: DataFrame, rows: DataFrame, keys: Sequence[str], max_rows: int
-) -> DataFrame:
-    """Thin out a large table, without shuffling it, before it meets at most ``max_rows`` rows.
+def matching_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a large table whose keys occur in ``rows``. A few keys spare it the shuffle."""
+    return table.join(broadcast_if_small(rows.select(*keys)), list(keys), "left_semi")
 
-    Every key that occurs in ``rows`` stays, and some others may; a key stays or goes with all its
-    rows. A few keys are broadcast as they are, more as a Bloom filter of no more rows than that,
-    and beyond the reach of such a filter the table is left whole. Key types must agree.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if max_rows <= limit:
-        return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
-    if max_rows <= limit * _MAX_KEYS_PER_WORD:
-        return _bloom_filtered(table, rows, F.xxhash64(*keys), n_words=limit)
-    return table
-
-
-def _bloom_filtered(table: DataFrame, rows: DataFrame, key_hash: Column, n_words: int) -> DataFrame:
-    def bit(offset: int) -> Column:
-        position = F.shiftright(key_hash, offset).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-
-    word = F.pmod(key_hash, F.lit(n_words))
-    bits = reduce(lambda left, right: left.bitwiseOR(right), map(bit, _BIT_OFFSETS))
-    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), has_bits, "left_semi")
+
+def _content_bytes(field: StructField) -> Column | None:
+    """The length of a column's values, if it varies. Nested values are measured as JSON."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value))
+    if isinstance(field.dataType, AtomicType):
+        return None
+    return F.zeroifnull(F.octet_length(F.to_json(value)))

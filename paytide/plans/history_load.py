@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paytide.functions.fields import first_reason, has_long_text, lacks_required
 from paytide.functions.times import timestamp
-from paytide.operators.joins import join_lookup, likely_matches
+from paytide.operators.joins import join_lookup, matching_rows
 from paytide.operators.rows import stack
 from paytide.runtime import materialize, run_together
 from paytide.schemas import FX_RATES, PAYMENT_IMPORTS, PAYMENTS, RATE_IMPORTS, Field, Table
@@ -68,7 +68,7 @@ def _with_conflicts(imports: DataFrame, stored: DataFrame) -> DataFrame:
     key = list(PAYMENTS.key)
     imported = imports.select(*key, "load_id").dropna(subset=key)
     # A stored payment is a claim with a null load, which sorts before all others.
-    claims = stack([imported, likely_matches(stored.select(*key), imported, key, imports.count())])
+    claims = stack([imported, matching_rows(stored.select(*key), imported, key)])
     contested = (
         claims.groupBy(*key, "load_id")
         .agg(F.count("*").alias("n"))

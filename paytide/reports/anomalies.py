@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paytide.domain import SEVERITIES
 from paytide.functions.times import on_days
-from paytide.operators.joins import join_skewed, likely_matches
+from paytide.operators.joins import join_skewed, matching_rows
 from paytide.operators.rows import mark_copies
 from paytide.operators.sequences import newest_rows
 
@@ -42,9 +42,7 @@ def active_anomalies(anomalies: DataFrame, payments: DataFrame) -> DataFrame:
 def active_anomalies_preview(anomalies: DataFrame, payments: DataFrame, n: int = 20) -> DataFrame:
     """The newest open anomalies with the phone to call. Only these few are looked up."""
     newest = newest_rows(anomalies.where(is_open()), n, "detected_at")
-    phones = likely_matches(
-        payments.select("transaction_id", "phone"), newest, ["transaction_id"], n
-    )
+    phones = matching_rows(payments.select("transaction_id", "phone"), newest, ["transaction_id"])
     preview = newest.join(phones, "transaction_id", "left")
     return preview.select(*newest.columns, "phone").orderBy("row_no")
 

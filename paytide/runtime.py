@@ -90,6 +90,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished writes now, instead of up to half an hour later.
+
+    Its cleaner notices that a shuffle is out of use only after a garbage collection.
+    """
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
     """Remove on leaving what ``materialize`` wrote meanwhile, as an endless stream must."""

@@ -33,16 +33,26 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a short text to a new file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The text of a short file."""
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.ingest.decode import PAYMENT_COLUMNS
-from paytide.operators.joins import likely_matches
+from paytide.operators.joins import matching_rows
 from paytide.schemas import MONEY, PAYMENTS, TIMESTAMP, Table
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
@@ -40,7 +40,7 @@ def start_replay(consumer: Consumer, topic: Topic, payments: DataFrame) -> Strea
     )
 
     def handle(batch: MicroBatch) -> None:
-        matches = likely_matches(payments, batch.rows, PAYMENTS.key, batch.size)
+        matches = matching_rows(payments, batch.rows, PAYMENTS.key)
         stored = matches.select(*PAYMENTS.key, content.alias("stored"))
         audited = batch.rows.join(stored, list(PAYMENTS.key), "left").withColumn("outcome", outcome)
         consumer.append_table(REPLAY_AUDIT).append(audited, batch.name)

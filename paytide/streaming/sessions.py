@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paytide.domain import FAILED, SUCCESS
 from paytide.functions.numbers import sum_where
 from paytide.functions.times import MINUTE, micros_between, time_slot
-from paytide.operators.joins import likely_matches
+from paytide.operators.joins import matching_rows
 from paytide.operators.rows import stack
 from paytide.schemas import TIMESTAMP, TOTAL, Table
 from paytide.sources.topics import Topic
@@ -42,7 +42,7 @@ def start_sessions(consumer: Consumer, topic: Topic, max_gap: int = 30 * MINUTE)
         # A session's end only ever moves later, so this never hides the newest change to one.
         reach = batch.rows.agg(F.min("txn_ts") - timedelta(microseconds=max_gap)).scalar()
         recent = table.changes(batch.number).where(F.col("last_txn_ts") >= reach)
-        stored = table.in_force(likely_matches(recent, batch.rows, ["client_id"], batch.size))
+        stored = table.in_force(matching_rows(recent, batch.rows, ["client_id"]))
         table.upsert(session_changes(stored, batch.rows, max_gap), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["client_id", "txn_ts", "status", "amount"])

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import FAILED
 from paytide.functions.times import day_of
-from paytide.operators.joins import likely_matches
+from paytide.operators.joins import matching_rows
 from paytide.operators.rows import stack
 from paytide.reports.payments import successful
 from paytide.runtime import cached, run_together
@@ -77,7 +77,7 @@ def start_burst_detection(
             F.count_if(F.col("status") == FAILED).alias("n_failed"),
             F.sum("amount").alias("total_amount"),
         )
-        summed = _add_stored(added, windows, "window_start", batch, keys_per_payment=2)
+        summed = _add_stored(added, windows, "window_start", batch)
         found = summed.where(F.col("n_payments") >= min_payments)
         with cached(summed):
             run_together(
@@ -90,9 +90,7 @@ def start_burst_detection(
     return consumer.launch(payments.dropna(subset=["client_id"]), handle, large_state=True)
 
 
-def _add_stored(
-    added: DataFrame, table: KeyedFolder, period: str, batch: MicroBatch, keys_per_payment: int = 1
-) -> DataFrame:
+def _add_stored(added: DataFrame, table: KeyedFolder, period: str, batch: MicroBatch) -> DataFrame:
     """A batch's sums plus those that earlier batches stored for the same keys.
 
     Files that end before the batch's earliest ``period`` are skipped, so the scan reaches back
@@ -100,7 +98,7 @@ def _add_stored(
     """
     key = table.table.key
     recent = table.changes(batch.number).where(F.col(period) >= added.agg(F.min(period)).scalar())
-    stored = table.in_force(likely_matches(recent, added, key, keys_per_payment * batch.size))
+    stored = table.in_force(matching_rows(recent, added, key))
     sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
     both = stack([added.withColumn("is_added", F.lit(True)), stored])
     return both.groupBy(*key).agg(*sums, F.max("is_added").alias("is_added")).where("is_added")

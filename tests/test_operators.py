@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from paytide.operators import skew
 from paytide.operators.asof import join_as_of
 from paytide.operators.components import connected_components
-from paytide.operators.joins import BROADCAST_SETTING, join_lookup, likely_matches
+from paytide.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    BROADCAST_SETTING,
+    fits_broadcast,
+    join_lookup,
+    matching_rows,
+)
 from paytide.operators.quantiles import exact_medians, percentile_position, values_at_positions
 from paytide.operators.rows import fill_calendar, first_per_key, upsert
 from paytide.operators.sequences import Running, Timeline, with_previous, with_row_numbers
@@ -130,17 +136,25 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     assert "Broadcast" not in physical_plan(join_lookup(rows, table, ["id"], table_rows=10**9))
 
 
-@pytest.mark.parametrize(("limit", "most_kept"), [(2_000, 2_000), (499, 4_000), (10, 100_000)])
-def test_thinning_out_keeps_every_match_and_never_shuffles_the_table(spark, limit, most_kept):
+@pytest.mark.parametrize("value", ["repeat('x', 500)", "array(repeat('x', 500))"])
+def test_a_few_long_values_are_not_broadcast(spark, value):
+    table = spark.range(10).withColumn("value", F.expr(value))
+    assert fits_broadcast(table, max_rows=10)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "4000"}):
+        assert fits_broadcast(table.select("id"))
+        assert not fits_broadcast(table, max_rows=10)
+
+
+@pytest.mark.parametrize("limit", [2_000, 10])
+def test_matching_rows_are_the_same_with_and_without_a_broadcast(spark, limit):
     def ids(step: int):
         return spark.range(0, 100_000, step).select(F.col("id").cast("string"))
 
-    with session_settings(spark, {BROADCAST_SETTING: str(limit)}):
-        thinned = likely_matches(ids(1), ids(50), ["id"], max_rows=2_000)
-    kept = values_of(thinned, "id")
-    assert set(values_of(ids(50), "id")) <= set(kept)
-    assert len(set(kept)) == len(kept) <= most_kept
-    assert "hashpartitioning(id" not in physical_plan(thinned)
+    settings = {BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "1"}
+    with session_settings(spark, settings):
+        matches = matching_rows(ids(1), ids(50), ["id"])
+        assert sorted(values_of(matches, "id")) == sorted(values_of(ids(50), "id"))
+        assert ("hashpartitioning(id" in physical_plan(matches)) == (limit == 10)
 
 
 @pytest.mark.usefixtures("as_if_large")
