@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
 
 def _shingle_sets(texts: pa.Array, n: int, levels: np.ndarray | None = None) -> list[np.ndarray]:
     """Each text's distinct tokens in ascending order."""
-    words = Words.of(texts)
+    words = Words.of(pc.ascii_lower(texts))
     hashes, lengths, starts = words.hashes(), words.lengths, words.offsets[:-1]
     shingles = ngram_hashes(np.pad(hashes, (0, n - 1)), n)
     for short in np.flatnonzero((lengths > 0) & (lengths < n)):
