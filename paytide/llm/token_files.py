@@ -34,7 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paytide.llm import rans
-from paytide.llm.batches import Batches, as_lists, map_batches, offsets_of, text_batches
+from paytide.llm.batches import (
+    Batches,
+    as_lists,
+    map_batches,
+    offsets_of,
+    split_lists,
+    text_batches,
+)
 from paytide.llm.corpus import whole_text
 from paytide.llm.tokenizing import library_encoder, share_tokenizer
 from paytide.operators.rows import mark_copies
@@ -161,7 +168,13 @@ def _spool_rows(**columns) -> pa.RecordBatch:
 
 
 def _frequencies(summaries: DataFrame) -> bytes:
-    counts = summaries.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    def add_up(batches: Batches) -> Batches:
+        totals = np.zeros(rans.MAX_ID + 1, np.int64)
+        for counts in (row for batch in batches for row in split_lists(batch["counts"])):
+            totals[: len(counts)] += counts
+        yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
+
+    counts = map_batches(summaries.select("counts"), add_up, "id bigint, n bigint")
     totals = counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     table = rans.FrequencyTable.from_counts(np.bincount(totals["id"], totals["n"]))
     return table.frequencies.astype("<u4").tobytes()
