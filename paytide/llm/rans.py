@@ -19,12 +19,13 @@ from functools import cached_property
 import numpy as np
 
 STEPS_PER_SECTION = 512
-MAX_LANES = 1024
+MAX_LANES = 2048
 MAX_ID = (1 << 20) - 1
 
-# Frequencies add up to 2^22, which leaves the rarest of a million ids a slot of its own.
-_PRECISION = 22
-_TOTAL = 1 << _PRECISION
+# Frequencies add up to a power of two with at least 16 slots for each id that occurs. More would
+# gain little, and the decoder's table of slots would outgrow the processor's cache.
+_SPARE_BITS = 4
+_MIN_PRECISION = 16
 _WORD_BITS = 32
 # Between steps a state lies in [2^31, 2^63).
 _LOWEST_STATE = 1 << 31
@@ -46,15 +47,18 @@ class FrequencyTable:
     def __init__(self, frequencies: np.ndarray) -> None:
         self.frequencies = frequencies.astype(np.uint64)
         self.first_slots = np.cumsum(self.frequencies) - self.frequencies
+        self.total = int(self.frequencies.sum())
+        self.precision = self.total.bit_length() - 1
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> FrequencyTable:
         """Scale the ids' counts so that each id that occurs keeps a frequency of at least 1."""
         occurs = counts > 0
+        total = 1 << max(int(occurs.sum()).bit_length() + _SPARE_BITS, _MIN_PRECISION)
         if not occurs.any():
-            return cls(np.array([_TOTAL]))
-        frequencies = (counts / counts.sum() * (_TOTAL - occurs.sum())).astype(np.int64) + occurs
-        frequencies[frequencies.argmax()] += _TOTAL - frequencies.sum()
+            return cls(np.array([total]))
+        frequencies = (counts / counts.sum() * (total - occurs.sum())).astype(np.int64) + occurs
+        frequencies[frequencies.argmax()] += total - frequencies.sum()
         return cls(frequencies)
 
     @cached_property
@@ -76,11 +80,11 @@ def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
         frequencies, active = table.frequencies[step], states[: len(step)]
         if not frequencies.all():
             raise ValueError("The frequency table lacks one of the ids")
-        full = np.flatnonzero(active >> (63 - _PRECISION) >= frequencies)
+        full = np.flatnonzero(active >> (63 - table.precision) >= frequencies)
         emitted.append(active[full].astype("<u4"))
         n_words += len(full)
         active[full] >>= _WORD_BITS
-        active += active // frequencies * (_TOTAL - frequencies) + table.first_slots[step]
+        active += active // frequencies * (table.total - frequencies) + table.first_slots[step]
         if start % section_ids == 0:
             section = ids[start : start + section_ids]
             checkpoints[start // section_ids] = n_words, checksum(section), states
@@ -114,10 +118,10 @@ def _decode_section(
     ids = np.empty(n_ids, np.int32)
     for start in range(0, n_ids, len(states)):
         active = states[: n_ids - start]
-        slots = active & (_TOTAL - 1)
+        slots = active & (table.total - 1)
         step = table.id_of_slot[slots.view(np.int64)].astype(np.intp)
         ids[start : start + len(step)] = step
-        active >>= _PRECISION
+        active >>= table.precision
         active *= table.frequencies[step]
         active += slots - table.first_slots[step]
         low = np.flatnonzero(active < _LOWEST_STATE)

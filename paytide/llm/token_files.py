@@ -98,8 +98,9 @@ def write_token_files(
     if files.matching(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
 
-    copies = mark_copies(docs.select(F.col("doc_id").cast("bigint"), whole_text()))
+    copies = mark_copies(docs.select(F.col("doc_id").cast("bigint"), "text"))
     ordered = copies.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "copy")
+    ordered = ordered.select("doc_id", whole_text())
     tokenize = partial(_tokenize_shard, share_tokenizer(spark, tokenizer_path), end_id)
     with short_lived_tables():
         # The table must be known before the first id is coded, and tokenizing is the dear part.
@@ -148,7 +149,7 @@ def _tokenize_shard(definition: Broadcast[str], end_id: int, batches: Batches) -
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
-        counts += np.bincount(ids, minlength=len(counts))
+        counts[: ids.max() + 1] += np.bincount(ids)
         ids = ids.astype(f"<u{np.min_scalar_type(ids.max()).itemsize}")
         yield _spool_rows(
             shard=np.full(len(batch), shard),

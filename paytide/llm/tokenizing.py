@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Protocol
@@ -18,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from paytide.llm.batches import as_lists, offsets_of
-from paytide.llm.words import Words
+from paytide.llm.batches import as_lists, offsets_of, portions, ranges
+from paytide.llm.word_memory import KEY_BYTES, WordMemory
 from paytide.sources import files
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -45,9 +45,9 @@ _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = np.arange(0x100, dtype="<u2")
 _BYTE_SPELLINGS[_UNPRINTABLE_BYTES] = 0x100 + np.arange(len(_UNPRINTABLE_BYTES))
 
-# So many words take some 100 MB of a worker's memory.
-_MAX_REMEMBERED_WORDS = 600_000
-_ID_BYTES = 4
+# After an ASCII letter, each of these starts a new piece.
+_SENTENCE_MARKS = ".,!?;:"
+_BATCH_BYTES = 1 << 20
 
 
 class Encoded(NamedTuple):
@@ -86,7 +86,7 @@ def column_encoder(encoder: Encoder, settings: dict) -> Callable[[pa.Array], pa.
         and not any(token["normalized"] for token in settings["added_tokens"])
     )
     if is_wordwise:
-        return _WordMemory(encoder, added).encode
+        return _WordwiseEncoder(encoder, added).encode
     return lambda texts: as_lists(*encoder.encode_texts(texts.to_pylist()))
 
 
@@ -115,38 +115,55 @@ class _Library:
         return Encoded(np.array(ids, np.int32), np.diff(ends))
 
 
-class _WordMemory:
-    """Keeps the ids of the words that a worker has met, as packed bytes."""
+class _WordwiseEncoder:
+    """Cuts texts into words in bulk, and has the encoder do only those that are not remembered."""
 
     def __init__(self, encoder: Encoder, added_tokens: Sequence[str]) -> None:
-        self._encoder, self._added_tokens = encoder, added_tokens
-        self._known: dict[str, bytes] = {}
+        self._encoder, self._memory = encoder, WordMemory()
+        self._added_token = "|".join(map(regex.escape, added_tokens)) or r"\z."
+        self._marks = [ord(mark) for mark in _SENTENCE_MARKS if mark not in "".join(added_tokens)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts)
-        in_order = self._packed_ids(words.vocabulary).take(words.codes)
-        word_offsets = offsets_of(pc.binary_length(in_order).to_numpy()) // _ID_BYTES
-        ids = np.frombuffer(in_order.buffers()[2] or b"", np.int32, word_offsets[-1])
-        return as_lists(ids, np.diff(word_offsets[words.offsets]))
-
-    def _packed_ids(self, vocabulary: pa.Array) -> pa.Array:
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._known.get, spellings)), pa.binary())
-        new = np.flatnonzero(packed.is_null())
-        is_plain = np.array(pc.match_substring_regex(vocabulary.take(new), _PLAIN_WORD))
-        for token in self._added_tokens:
-            is_plain &= ~np.asarray(pc.match_substring(vocabulary.take(new), token))
-
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so it is the latest ones that make room.
-            for _ in range(len(self._known) - _MAX_REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        parts, sources = [packed], np.arange(len(packed))
-        ways = ((new[is_plain], self._encode_plain), (new[~is_plain], self._encoder.encode_texts))
-        for chosen, encode in (way for way in ways if len(way[0])):
-            sources[chosen] = sum(map(len, parts)) + np.arange(len(chosen))
-            parts.append(self._remember(spellings[chosen], encode(spellings[chosen])))
-        return pa.concat_arrays(parts).take(sources)
+        parts = portions(pc.binary_length(texts).to_numpy(), _BATCH_BYTES)
+        return pa.concat_arrays([self._encode_portion(texts[part]) for part in parts])
+
+    def _encode_portion(self, texts: pa.Array) -> pa.ListArray:
+        # Added tokens are found before a text is normalized, so their case matters.
+        is_cased = pc.match_substring_regex(texts, self._added_token, ignore_case=True)
+        contents = pc.if_else(is_cased, texts, pc.ascii_lower(texts)).cast(pa.large_binary())
+        content = np.frombuffer(b" ".join([b"", *contents.to_pylist(), b" " * KEY_BYTES]), np.uint8)
+        starts, lengths = self._words(content)
+
+        def encode_some(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            buffers = offsets_of(lengths[chosen]), content[ranges(starts[chosen], lengths[chosen])]
+            words = pa.LargeStringArray.from_buffers(len(chosen), *map(pa.py_buffer, buffers))
+            distinct = words.dictionary_encode()
+            ids, firsts, counts = self._encode_words(distinct.dictionary)
+            return ids, firsts[distinct.indices], counts[distinct.indices]
+
+        ids, counts = self._memory.look_up(content, starts, lengths, encode_some)
+        text_starts = offsets_of(pc.binary_length(contents).to_numpy() + 1)
+        return as_lists(ids, np.diff(offsets_of(counts)[np.searchsorted(starts, text_starts)]))
+
+    def _words(self, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each stretch between white space and before sentence marks."""
+        is_space = (content == ord(" ")) | (content - ord("\t") <= ord("\r") - ord("\t"))
+        is_mark = reduce(np.logical_or, (content[1:] == mark for mark in self._marks), False)
+        is_cut = is_mark & (content[:-1] - ord("a") <= ord("z") - ord("a"))
+        starts = np.flatnonzero((is_space[:-1] > is_space[1:]) | is_cut)
+        ends = np.flatnonzero((is_space[:-1] < is_space[1:]) | is_cut)
+        return starts + 1, ends - starts
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each word where its own start among them and how many they are."""
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD))
+        is_plain &= ~np.asarray(pc.match_substring_regex(words, self._added_token))
+        spellings = words.to_numpy(zero_copy_only=False)
+        ways = ((is_plain, self._encode_plain), (~is_plain, self._encoder.encode_texts))
+        parts = [encode(spellings[chosen]) for chosen, encode in ways if chosen.any()]
+        ids, counts = map(np.concatenate, zip(*parts, strict=True))
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        return ids, offsets_of(counts)[places], counts[places]
 
     def _encode_plain(self, spellings: Sequence[str]) -> Encoded:
         """Cut many plain words into pieces at once, which word by word would cost the most."""
@@ -157,12 +174,3 @@ class _WordMemory:
         ids, lengths = self._encoder.encode_pieces(spelled.split(line_end))
         last_pieces = np.cumsum(content == ord("\n"))[is_word_end]
         return Encoded(ids, np.diff(np.cumsum(lengths)[last_pieces], prepend=0))
-
-    def _remember(self, spellings: np.ndarray, encoded: Encoded, max_ids: int = 32) -> pa.Array:
-        offsets = (offsets_of(encoded.lengths) * _ID_BYTES).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(encoded.ids)]
-        packed = pa.Array.from_buffers(pa.binary(), len(spellings), buffers)
-        is_short = encoded.lengths <= max_ids
-        contents = packed.to_numpy(zero_copy_only=False)
-        self._known.update(zip(spellings[is_short], contents[is_short], strict=True))
-        return packed

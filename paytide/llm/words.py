@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from paytide.llm.batches import as_lists, list_lengths, offsets_of, ranges
 
 # An odd 64-bit multiplier, 2^64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -63,5 +63,5 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     combined = np.zeros(count, np.uint64)
     for shift in range(n):
         combined += hashes[shift : shift + count]
-        combined *= _MULTIPLIER
+        combined *= HASH_MULTIPLIER
     return combined

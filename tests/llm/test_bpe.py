@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from paytide.llm import tokenizing
+from paytide.llm import word_memory
 from paytide.llm.bpe import BytePairCodec, MergeTable, decode_documents, encode_documents
 from paytide.llm.queries import byte_pair_round_trip
 from paytide.llm.tokenizing import WORD_TOKENIZER, library_encoder, tokenizer_file
@@ -23,7 +23,7 @@ from tests.compare import by_key, values_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_folder, sample_rows
 
 PIECES = st.text(max_size=8) | st.sampled_from(
-    [" ", "\n", " ", "́", "'s", "aaa", "the", "İ", "Σ", "1", "<|endoftext|>", "<|"]
+    [" ", "\n", " ", "́", "'s", "aaa", "the", "İ", "Σ", "1", "<|endoftext|>", "<|", ".", "A,"]
 )
 TEXTS = st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=1, max_size=5)
 
@@ -52,9 +52,12 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_WORDS", 50)
-    for text in (prose(seed, 99) for seed in (1, 2, 1, 3, 2)):
-        assert loaded()[2].encode(pa.array([text]))[0].as_py() == expected(text)[0]
+    monkeypatch.setattr(word_memory, "_SLOT_BITS", 3)
+    monkeypatch.setattr(word_memory, "_ROOM_FOR_IDS", 600)
+    codec = BytePairCodec(Path(tokenizer_file(WORD_TOKENIZER)).read_text("utf-8"))
+    alike = [" ".join("a" * n + end for n in range(30)) for end in ("b", "c", "\0", "\x17", "")]
+    for text in [*(prose(seed, 99) for seed in (1, 2, 1, 3, 2)), *alike]:
+        assert codec.encode(pa.array([text]))[0].as_py() == expected(text)[0]
 
 
 def test_every_latin_character_is_treated_as_by_the_library():
