@@ -86,10 +86,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--rates": _required(f"the rate topic: {_TOPIC_FORMS}"),
     "--alerts": _required(f"the alert topic: {_TOPIC_FORMS}"),
     "--progress": _required("the folder for this job's progress and tables; reuse it to resume"),
-    "--start": _option("earliest, latest or a time of arrival", type=_start, default=EARLIEST),
+    "--start": _option(
+        "earliest, latest or a time of arrival; default: latest where alerts are raised",
+        type=_start,
+    ),
     "--interval": _option("run until stopped, with a batch this often; default: drain and end"),
     "--max-batch": _option("the most Kafka messages, or files of a folder, in a batch", type=int),
-    "--stateful": _option("keep stored ids in state, for frequent batches", action="store_true"),
     # Local files
     "--rules": _option("a JSON file of rule thresholds", type=_rule_set, default=DEFAULT_RULES),
     "--kafka-options": _option("a file of KEY=VALUE options", type=_properties, default={}),

@@ -10,6 +10,7 @@ from paytide.plans.ingest_to_stats import run_ingest_to_stats
 from paytide.schemas import FX_RATES, PAYMENTS
 from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
+from paytide.streaming.consumer import Consumer
 
 # The tables that streams keep in their progress folders, and the layout of each.
 STREAM_TABLES = {
@@ -24,19 +25,16 @@ STREAM_TABLES = {
         (sessions.SESSIONS, KeyedFolder),
         (conversion.CONVERSIONS, KeyedFolder),
         (dedup.PASSED_MESSAGES, BatchFolder),
-        (replay.REPLAY_AUDIT, BatchFolder),
+        (replay.REPLAYED, BatchFolder),
     ]
 }
 
 
-@command("--payments", "--alerts", "--warehouse", *CONSUMER, "--rules", "--stateful")
+@command("--payments", "--alerts", "--warehouse", *CONSUMER, "--rules")
 def payment_stream(job: Invocation) -> None:
     """Store each streamed payment once, and log and announce its anomalies."""
-    start = ingestion.start_payment_ingestion
-    if job.args.stateful:
-        start = ingestion.start_stateful_payment_ingestion
-    payments, alerts = job.topic("payments"), job.topic("alerts")
-    start(job.consumer, payments, job.warehouse, alerts, job.args.rules).awaitTermination()
+    places = job.consumer, job.topic("payments"), job.warehouse, job.topic("alerts")
+    ingestion.start_payment_ingestion(*places, job.args.rules).awaitTermination()
 
 
 @command("--rates", "--warehouse", *CONSUMER)
@@ -47,12 +45,13 @@ def rate_stream(job: Invocation) -> None:
 
 
 @command(
-    "--payments", "--rates", "--alerts", "--warehouse", "--progress", *TOPICS, "--now", "--rules"
+    *("--payments", "--rates", "--alerts", "--warehouse", "--progress", "--start", *TOPICS),
+    *("--now", "--rules"),
 )
 def ingest(job: Invocation) -> None:
     """Ingest what waits in both topics and refresh the statistics of the days it touches."""
-    topics = map(job.topic, ("payments", "rates", "alerts"))
-    run_ingest_to_stats(job.warehouse, *topics, job.args.progress, job.now, job.args.rules)
+    topics, args = map(job.topic, ("payments", "rates", "alerts")), job.args
+    run_ingest_to_stats(job.warehouse, *topics, args.progress, job.now, args.rules, args.start)
 
 
 @command("--payments", "--alerts", *CONSUMER, "--rules")
@@ -119,18 +118,21 @@ def drop_resends(job: Invocation) -> None:
     dedup.start_bounded_dedup(job.consumer, job.topic("payments")).awaitTermination()
 
 
-@command("--payments", "--warehouse", *CONSUMER)
+@command("--payments", "--warehouse", *CONSUMER, "--save")
 def replay_log(job: Invocation) -> None:
-    """Fill the replay_audit table by checking the stored payments against the log."""
-    stored = job.warehouse.read(PAYMENTS)
-    replay.start_replay(job.consumer, job.topic("payments"), stored).awaitTermination()
+    """Replay the log, and tell for each of its transactions whether it is stored alike."""
+    replay.start_replay(job.consumer, job.topic("payments")).awaitTermination()
+    job.present(replay.audit_replay(job.consumer, job.warehouse.read(PAYMENTS)))
 
 
 @command("name", "--progress", "--save")
 def stream_table(job: Invocation) -> None:
     """Read a table that a stream keeps, as it stands."""
     table, layout = job.named(STREAM_TABLES)
-    job.present(layout(job.spark, job.args.progress, table).read())
+    if table is sessions.SESSIONS:
+        job.present(sessions.read_sessions(Consumer(job.spark, job.args.progress)))
+    else:
+        job.present(layout(job.spark, job.args.progress, table).read())
 
 
 @command("--payments", "--warehouse", *TOPICS, "--save")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paytide.exports.lake import DOCUMENT, Dataset, Lake
 from paytide.functions import json
 from paytide.functions.fields import external_ddl, from_external, to_external
+from paytide.functions.times import is_among
 from paytide.operators.rows import fill_calendar, listed_days
 from paytide.schemas import DAILY_STATS
 
@@ -32,7 +33,7 @@ def export_nightly_form(lake: Lake, stats: DataFrame, days: Collection[date] | N
 
 def export_manual_form(lake: Lake, stats: DataFrame, days: Collection[date] | None = None) -> None:
     """Export the stored days, or those of them that are among ``days``."""
-    chosen = stats if days is None else stats.where(F.col("stat_date").isin(list(days)))
+    chosen = stats if days is None else stats.where(is_among("stat_date", days))
     lake.replace_days(MANUAL_STATS, _arrays(chosen), F.col("day"))
 
 

@@ -31,6 +31,11 @@ def timestamp(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIMESTAMP)
 
 
+def date_literal(day: date) -> Column:
+    """A date literal. ``lit`` goes by a calendar that moves or rejects some days before 1583."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_of(column: str) -> Column:
     """The calendar day of a timestamp column."""
     return F.col(column).cast("date")
@@ -46,7 +51,13 @@ def on_days(column: str, days: Collection[date]) -> Column:
     if not days:
         return F.lit(False)
     start, end = timestamp(min(days)), timestamp(max(days)) + timedelta(days=1)
-    return (F.col(column) >= start) & (F.col(column) < end) & day_of(column).isin(list(days))
+    return (F.col(column) >= start) & (F.col(column) < end) & is_among(column, days)
+
+
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Whether a date or timestamp falls on one of ``days``, as a single look-up in a set."""
+    numbers = ", ".join(str((day - _EPOCH.date()).days) for day in days)
+    return F.expr(f"unix_date(CAST(`{column}` AS date)) IN ({numbers})") if days else F.lit(False)
 
 
 def hour_start(moment: Column) -> Column:

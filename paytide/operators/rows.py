@@ -61,7 +61,8 @@ def compute_once(rows: DataFrame, keep: Sequence[str], **columns: Column) -> Dat
 
 def listed_days(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """One row, ``day``, for each of the given days."""
-    listed = F.lit(sorted(set(days))).cast("array<date>")
+    texts = F.split(F.lit(",".join(map(str, sorted(set(days))))), ",")
+    listed = F.array_remove(texts, "").cast("array<date>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("day"))
 
 

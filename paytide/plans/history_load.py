@@ -50,7 +50,8 @@ def load_history(
     batch = BULK_LOAD_PREFIX + delivery
 
     def load_payments() -> DataFrame:
-        checked = _with_conflicts(payments, warehouse.read(PAYMENTS, without=batch))
+        # A rerun finds its own rows stored, but goes by the offenders that it wrote before them.
+        checked = _with_conflicts(payments, warehouse.read(PAYMENTS))
         failed = _failed_loads(warehouse, checked, _PAYMENT_TARGET, batch)
         stamped = payments.withColumn("created_at", timestamp(now))
         return _store_others(warehouse, stamped, failed, _PAYMENT_TARGET, batch)

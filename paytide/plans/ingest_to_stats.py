@@ -15,7 +15,7 @@ from paytide.reports.stats import refresh_daily_stats
 from paytide.runtime import run_together
 from paytide.schemas import ANOMALIES, FX_RATES, PAYMENTS
 from paytide.sources.folders import BatchFolder
-from paytide.sources.topics import Topic
+from paytide.sources.topics import Start, Topic
 from paytide.sources.warehouse import Warehouse
 from paytide.streaming.consumer import Consumer, MicroBatch
 from paytide.streaming.ingestion import start_payment_ingestion, start_rate_ingestion
@@ -29,16 +29,19 @@ def run_ingest_to_stats(
     progress: str,
     now: datetime,
     rule_set: RuleSet = DEFAULT_RULES,
+    start: Start | None = None,
 ) -> None:
     """Ingest what is waiting and upsert the statistics of each day that gained a row.
 
     The last step is a consumer too, of the files that ingestion appends. Its saved progress tells
     which of them the statistics already cover, so a run that stops between the steps loses no day
     and the next run recomputes no more than it must.
+
+    Without progress or a ``start``, payments are read from the end and quotes from the beginning.
     """
     spark = warehouse.spark
     payments, rates, stats = (
-        Consumer(spark, f"{progress}/{step}") for step in ("payments", "rates", "stats")
+        Consumer(spark, f"{progress}/{step}", start) for step in ("payments", "rates", "stats")
     )
 
     def ingest_payments() -> None:

@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytide.functions.times import day_of
 from paytide.operators.rows import stack
-from paytide.operators.skew import HeavyKeys
 from paytide.runtime import run_together
 from paytide.schemas import STORED_TABLES, Table
 from paytide.sources import files
 from paytide.sources.database import Database
-from paytide.sources.warehouse import DAY_PARTITION, Warehouse, table_path
+from paytide.sources.folders import DAY_PARTITION, table_writer
+from paytide.sources.warehouse import Warehouse, table_path
 
 
 def take_snapshot(source: Database | Warehouse, output: str) -> None:
@@ -48,19 +47,4 @@ def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _copy(source: Database | Warehouse, table: Table, output: str) -> None:
-    rows = source.read(table)
-    if table.time_column:
-        writer = _by_day(rows, table.time_column).write.partitionBy(DAY_PARTITION)
-    else:
-        writer = rows.write
-    # Whatever the session prefers, a day that has lost all its rows must not survive the copy.
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(table_path(output, table), mode="overwrite")
-
-
-def _by_day(rows: DataFrame, time: str) -> DataFrame:
-    """Gather each quiet day, and each hour of a busy one. Spark splits what is still large."""
-    dated = rows.withColumn(DAY_PARTITION, day_of(time))
-    busy_hour = F.when(HeavyKeys.of(dated, [DAY_PARTITION]).matches, F.hour(time))
-    gathered = dated.withColumn("_hour", busy_hour).hint("rebalance", DAY_PARTITION, "_hour")
-    return gathered.drop("_hour").sortWithinPartitions(DAY_PARTITION, time)
+    table_writer(source.read(table), table).parquet(table_path(output, table), mode="overwrite")

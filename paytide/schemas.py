@@ -36,9 +36,12 @@ class Table:
     key: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, name: str, /, *, key: tuple[str, ...] = (), **types: str) -> Table:
+    def of(
+        cls, name: str, /, *, key: tuple[str, ...] = (), time: str | None = None, **types: str
+    ) -> Table:
         """Define a table without constraints from ``column=type`` pairs."""
-        return cls(name, tuple(Field(column, kind) for column, kind in types.items()), key=key)
+        fields = tuple(Field(column, kind) for column, kind in types.items())
+        return cls(name, fields, time_column=time, key=key)
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +55,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select the columns with their declared types."""
+        return [f"CAST(`{field.name}` AS {field.type}) `{field.name}`" for field in self.fields]
+
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, in the order asked for."""
         by_name = {field.name: field for field in self.fields}
@@ -163,6 +171,13 @@ RATE_MESSAGES = Table("rate_messages", MESSAGE_LOG.fields)
 ARRIVAL_ORDER = ("received_at", "msg_partition", "msg_offset")
 
 CATALOG_LINES = Table.of("catalog_lines", line_id="bigint", feed_date="date", line_text="string")
+PAYMENT_EXPORT_LINES = Table.of(
+    "payment_export_lines",
+    key=("line_id",),
+    line_id="bigint",
+    export_date="date",
+    line_text="string",
+)
 
 # Rows handed in for bulk loading are unconstrained and carry their numbers as doubles.
 PAYMENT_IMPORTS = Table.of(

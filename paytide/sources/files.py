@@ -5,7 +5,8 @@ from __future__ import annotations
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The usual size of the pieces of a Parquet file, each of which a single task must read.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -68,6 +69,29 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def n_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, path = resolve(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new place on its file system, where nothing is yet."""
+    file_system, path = resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def line_order() -> Column:
+    """Taken at a scan, sorts lines by file name and place, however the files are split."""
+    return F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("ordinal"),
+    )
+
+
 def claim_folder(spark: SparkSession, folder: str, job: str, *inputs: str | None) -> None:
     """Reserve a folder for a job that replaces its tables there on every run.
 

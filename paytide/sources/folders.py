@@ -1,22 +1,29 @@
-"""Three ways to change a plain Parquet table that stay right when a job is stopped and rerun.
+"""Ways to change a plain Parquet table that stay right when a job is stopped and rerun.
 
-Every write goes to a subfolder of its own, and readers see only the subfolders that Spark has
-marked complete. A half-finished write is invisible and is replaced by the next attempt.
+Rows are first written aside, where readers do not look, and enter the table once that write is
+complete. A table's folder is ordinary Parquet, which any tool can read and which Spark lists.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from paytide.schemas import Field, Table
+from paytide.functions.times import day_of
+from paytide.operators.rows import distinct_days, stack
+from paytide.schemas import Table
 from paytide.sources import files
 
+DAY_PARTITION = "day"
+
 _COMPLETE = "_SUCCESS"
 _BATCH_NAME = re.compile(r"[\w.-]+")
+# Spark's name for the folder of rows whose day is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -25,6 +32,21 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def table_writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    """Writes a table's columns; if it has a time, sorted by that in a folder for each day.
+
+    Each day is gathered in one task, unless it is so large that Spark splits it.
+    """
+    typed, time = rows.selectExpr(*table.casts), table.time_column
+    if time is None:
+        writer = typed.write
+    else:
+        gathered = typed.withColumn(DAY_PARTITION, day_of(time)).hint("rebalance", DAY_PARTITION)
+        writer = gathered.sortWithinPartitions(DAY_PARTITION, time).write.partitionBy(DAY_PARTITION)
+    marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marking.option("partitionOverwriteMode", "static")
+
+
 @dataclass(frozen=True)
 class _TableFolder:
     spark: SparkSession
@@ -35,138 +57,126 @@ class _TableFolder:
     def path(self) -> str:
         return f"{self.parent}/{self.table.name}"
 
-    def _complete(self, pattern: str) -> list[str]:
-        """The complete subfolders that match a pattern, as relative paths in name order."""
-        markers = files.matching(self.spark, f"{self.path}/{pattern}/{_COMPLETE}")
-        depth = len(pattern.split("/"))
-        return ["/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers]
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some ``days``, in which case no other day is even listed."""
+        if days is None:
+            return self._scan(self.path)
+        return self._scan(f"{self.path}/{DAY_PARTITION}={{{','.join(map(str, set(days)))}}}")
 
-    def _read(self, parts: list[str], layout: Table) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, layout)
-        paths = [f"{self.path}/{part}" for part in parts]
-        return self.spark.read.schema(layout.ddl).parquet(*paths)
+    def _scan(self, pattern: str, **options: str) -> DataFrame:
+        if not files.n_matching(self.spark, pattern):
+            return empty_table(self.spark, self.table)
+        reader = self.spark.read.schema(self.table.ddl).options(**options)
+        if DAY_PARTITION in self.table.columns and self.table.time_column:
+            # Such a column is kept only in the names of the folders.
+            return reader.option("basePath", self.path).parquet(pattern).select(self.table.columns)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
-    def _write_once(self, rows: DataFrame, part: str, layout: Table) -> None:
-        if files.exists(self.spark, f"{self.path}/{part}/{_COMPLETE}"):
-            return
-        casts = (f"CAST(`{field.name}` AS {field.type}) `{field.name}`" for field in layout.fields)
-        typed = rows.selectExpr(*casts)
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{part}", mode="overwrite")
+    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        if not files.exists(self.spark, f"{folder}/{_COMPLETE}"):
+            table_writer(rows, self.table).parquet(folder, mode="overwrite")
 
 
 class BatchFolder(_TableFolder):
-    """An append-only table. Each batch has a name and is added at most once."""
+    """An append-only table. Each batch has a name and is added at most once.
+
+    A table with a time has a folder for each day, into which a batch's files are moved one by one.
+    Any other table gains a whole folder for each batch.
+    """
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add the rows, unless a batch of that name is already complete."""
+        """Add the rows. If a batch of that name was written before, just finish adding that."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"Batch name {batch!r} must match {_BATCH_NAME.pattern}")
-        self._write_once(rows, f"batch-{batch}", self.table)
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """All rows. A batch that is being retried leaves out its own, by naming itself."""
-        return self._read([f"batch-{name}" for name in self.names() if name != without], self.table)
-
-    def names(self, prefix: str = "") -> list[str]:
-        """The names of the complete batches, or of those that start with ``prefix``."""
-        return [part.removeprefix("batch-") for part in self._complete(f"batch-{prefix}*")]
+        if self.has(batch):
+            return
+        staged = f"{self.path}/_staged/batch-{batch}"
+        self._write_once(rows, staged)
+        if self.table.time_column:
+            for file in files.matching(self.spark, f"{staged}/{DAY_PARTITION}=*/part-*"):
+                *_, day, name = file.split("/")
+                files.move(self.spark, file, f"{self.path}/{day}/batch-{batch}+{name}")
+        files.move(self.spark, staged, self._home(batch))
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch has been added in full."""
+        return files.exists(self.spark, self._home(batch))
+
+    def names(self, prefix: str) -> list[str]:
+        """The names of the added batches that start with ``prefix``."""
+        homes = files.matching(self.spark, self._home(f"{prefix}*"))
+        return [home.rpartition("/batch-")[2] for home in homes]
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one complete batch."""
-        return self._read([f"batch-{batch}"], self.table)
+        """The rows of one batch."""
+        if self.table.time_column:
+            return self._scan(self.path, pathGlobFilter=f"batch-{batch}+*")
+        return self._scan(self._home(batch))
 
     def stream(self) -> DataFrame:
-        """The rows as a stream that delivers each written file once."""
+        """The rows as a stream that delivers each added file once."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(self.table.ddl)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def declare_schema(self) -> None:
+        """Give a table of days a file without rows, for readers that take its schema from one."""
+        folder = f"{self.path}/{DAY_PARTITION}={_NO_DAY}"
+        if not files.n_matching(self.spark, f"{folder}/*.parquet"):
+            empty_table(self.spark, self.table).write.parquet(folder, mode="append")
+
+    def _home(self, batch: str) -> str:
+        """Where a batch's folder ends up. That of a table of days is left without files."""
+        return f"{self.path}/{'_added/' if self.table.time_column else ''}batch-{batch}"
+
 
 class VersionFolder(_TableFolder):
     """A table that is replaced as a whole. A new version may be computed from the current one."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the newest version. Earlier versions stay where they are."""
-        self._write_once(rows, self._part(max(self.versions(), default=0) + 1), self.table)
+        self._write_once(rows, self._folder(max(self.versions(), default=0) + 1))
 
     def versions(self) -> list[int]:
         """The numbers of the complete versions, oldest first."""
-        return [int(part.removeprefix("version-")) for part in self._complete("version-*")]
+        markers = files.matching(self.spark, f"{self.path}/version-*/{_COMPLETE}")
+        return [int(marker.split("/")[-2].removeprefix("version-")) for marker in markers]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or the table as it was in an earlier one."""
         wanted = [number for number in self.versions() if version in (None, number)]
         if not wanted:
             raise FileNotFoundError(f"No such version of the table at {self.path}")
-        return self._read([self._part(wanted[-1])], self.table)
+        return self._scan(self._folder(wanted[-1]))
 
-    @staticmethod
-    def _part(version: int) -> str:
-        return f"version-{version:010d}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version-{version:010d}"
 
 
-@dataclass(frozen=True)
 class KeyedFolder(_TableFolder):
-    """A table that a stream upserts by key, writing only the rows that each batch changes.
+    """A table with one row per key, of which each batch of a stream replaces the days it touches.
 
-    Batches are grouped into generations. When one is over, its changes are merged into a single
-    folder and its batch folders are not read again. The table as a whole is never rewritten.
+    A reader that overlaps the replacement of a day fails on a missing file, and can try again.
     """
 
-    batches_per_generation: int = 100
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Store one row per key. Where an optional ``deleted`` column is true, the key goes."""
-        current = f"generation-{batch // self.batches_per_generation:010d}"
-        for generation in self._open_generations() - {current}:
-            changes = self._read(self._complete(f"{generation}/batch-*"), self._layout)
-            self._write_once(self._newest(changes), f"{generation}/merged", self._layout)
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        numbered = rows.withColumn("batch", F.lit(batch))
-        self._write_once(numbered, f"{current}/batch-{batch}", self._layout)
-
-    def read(self, without: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a last batch that is being retried."""
-        parts = self._parts(without)
-        changes = self._read(parts, self._layout)
-        return self.in_force(changes) if len(parts) > 1 else self._undeleted(changes)
-
-    def changes(self, without: int | None = None) -> DataFrame:
-        """The unmerged changes. To read part of a large table, narrow these before ``in_force``."""
-        return self._read(self._parts(without), self._layout)
-
-    def in_force(self, changes: DataFrame) -> DataFrame:
-        """The rows that the given changes leave."""
-        return self._undeleted(self._newest(changes))
-
-    @property
-    def _layout(self) -> Table:
-        bookkeeping = (Field("batch", "bigint"), Field("deleted", "boolean"))
-        return replace(self.table, fields=self.table.fields + bookkeeping)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        key = self.table.key
-        values = F.struct(*(field.name for field in self._layout.without(*key)))
-        newest = changes.groupBy(*key).agg(F.max_by(values, "batch").alias("newest"))
-        return newest.select(*key, "newest.*")
-
-    def _undeleted(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("deleted")).select(*self.table.columns)
-
-    def _open_generations(self) -> set[str]:
-        return {part.split("/")[0] for part in self._parts() if not part.endswith("/merged")}
-
-    def _parts(self, without: int | None = None) -> list[str]:
-        merged = set(self._complete("generation-*/merged"))
-        folders = files.matching(self.spark, f"{self.path}/generation-*")
-        generations = (folder.rpartition("/")[2] for folder in folders)
-        batches = [
-            part
-            for generation in generations
-            if f"{generation}/merged" not in merged
-            for part in self._complete(f"{generation}/batch-*")
-        ]
-        return sorted(merged) + [part for part in batches if not part.endswith(f"/batch-{without}")]
+        """Store rows that are cheap to scan, keeping those of other keys."""
+        days = distinct_days(rows, day_of(self.table.time_column))
+        others = self.read(days).join(rows, list(self.table.key), "left_anti")
+        self.replace(stack([rows, others]), batch)
+
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Make the rows the whole content of their days, or of a table that has no time.
+
+        They may be computed from the table: a retried batch reuses what it computed at first.
+        Returns them as stored, to be read before the next batch.
+        """
+        pending = f"{self.parent}/pending/{self.table.name}"
+        marker = f"{pending}/_batch-{batch}"
+        if not files.exists(self.spark, marker):
+            rows.selectExpr(*self.table.casts).write.parquet(pending, mode="overwrite")
+            files.make_folder(self.spark, marker)
+        stored = self.spark.read.schema(self.table.ddl).parquet(pending)
+        writer = table_writer(stored, self.table)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        return stored

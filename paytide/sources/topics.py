@@ -24,6 +24,9 @@ LATEST = "latest"
 # Where a consumer without saved progress begins: at either end, or at a time of arrival (UTC).
 Start = Literal["earliest", "latest"] | datetime
 
+# Spark numbers the rows of a partition in this many values.
+_OFFSETS_PER_BATCH = 1 << 33
+
 
 class Topic(Protocol):
     """A named log of keyed messages."""
@@ -104,12 +107,14 @@ class FolderTopic:
     """A broker log kept as one Parquet file or a folder of them. A batch is published once.
 
     By default a micro-batch takes every file that is waiting, so rows and files may be in any
-    order. Set ``max_files_per_batch`` only where newer files hold newer messages.
+    order. Set ``max_files_per_batch`` only where newer files hold newer messages. A stream leaves
+    out the messages that arrived from ``until`` on.
     """
 
     spark: SparkSession
     path: str
     max_files_per_batch: int | None = None
+    until: datetime | None = None
 
     def create(self) -> FolderTopic:
         """Make sure that the topic exists, so that it can be read before anything is published."""
@@ -127,6 +132,8 @@ class FolderTopic:
         # A file stream accepts a single file only if it is named by a glob pattern.
         parent, name = self._parent_and_name()
         messages = reader.parquet(f"{parent}/{{{name}}}")
+        if self.until:
+            messages = messages.where(F.col("received_at") < timestamp(self.until))
         if isinstance(start, datetime):
             messages = messages.where(F.col("received_at") >= timestamp(start))
         elif start == LATEST:
@@ -135,9 +142,13 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         parent, name = self._parent_and_name()
+        # Each attempt claims a range of offsets above all earlier ones.
+        claim = files.n_matching(self.spark, f"{self.path}/_offsets/*") + 1
+        files.write_text(self.spark, f"{self.path}/_offsets/{claim}", batch)
+        in_partition = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
         positions = {
             "msg_partition": F.spark_partition_id(),
-            "msg_offset": F.monotonically_increasing_id(),
+            "msg_offset": claim * _OFFSETS_PER_BATCH + in_partition,
             "received_at": _as_utc(F.current_timestamp()),
         }
         log = BatchFolder(self.spark, parent, Table(name, MESSAGE_LOG.fields))

@@ -7,14 +7,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paytide.functions.times import on_days
+from paytide.functions.times import is_among, on_days
 from paytide.schemas import Table
 from paytide.sources import files
-from paytide.sources.folders import BatchFolder, VersionFolder, empty_table
+from paytide.sources.folders import DAY_PARTITION, BatchFolder, VersionFolder, empty_table
 
-DAY_PARTITION = "day"
 # Starts the names of the batches that bulk loads append.
 BULK_LOAD_PREFIX = "load-"
 
@@ -39,7 +37,7 @@ def read_table(
     if days is not None:
         rows = rows.where(on_days(table.time_column, days))
         if DAY_PARTITION in rows.columns:
-            rows = rows.where(F.col(DAY_PARTITION).isin(list(days)))
+            rows = rows.where(is_among(DAY_PARTITION, days))
     return rows.select(*table.columns)
 
 
@@ -93,31 +91,37 @@ class Warehouse:
         """Whether ``create`` started a warehouse in a folder."""
         return files.exists(spark, f"{folder}/{_SEED_FILE}")
 
-    def read(
-        self, table: Table, days: Collection[date] | None = None, without: str | None = None
-    ) -> DataFrame:
-        """The table as it stands, optionally only on ``days`` or ``without`` one named batch."""
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table as it stands, or only some ``days`` of it."""
         if self.history(table).versions():
             base = self.history(table).read()
         elif self.seed is not None:
             base = read_table(self.spark, self.seed, table, days)
         else:
             base = empty_table(self.spark, table)
-        rows = base.unionByName(self.additions(table).read(without))
+        rows = base.unionByName(self.additions(table).read(days))
         return rows if days is None else rows.where(on_days(table.time_column, days))
 
+    def locations(self, table: Table) -> list[str]:
+        """The Parquet folders or files that together hold a fact table, now and as it grows."""
+        self.additions(table).declare_schema()
+        own = [files.qualified(self.spark, self.additions(table).path)]
+        if self.seed is None:
+            return own
+        if self.is_saved_at(self.spark, self.seed):
+            return self.open(self.spark, self.seed).locations(table) + own
+        return [files.qualified(self.spark, table_path(self.seed, table)), *own]
+
     def history(self, table: Table) -> VersionFolder:
         """The versions that a keyed table has had since the seed."""
-        return VersionFolder(self.spark, self.root, table)
+        return VersionFolder(self.spark, f"{self.root}/versions", table)
 
     def additions(self, table: Table) -> BatchFolder:
         """The batches appended to a table since the seed."""
         return BatchFolder(self.spark, self.root, table)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add a named batch, wholly and at most once. Files are sorted so scans can skip days."""
-        if table.time_column:
-            rows = rows.sortWithinPartitions(table.time_column)
+        """Add a named batch at most once. Each row goes to its own day, however late it is."""
         self.additions(table).append(rows, batch)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

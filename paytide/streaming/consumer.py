@@ -35,7 +35,6 @@ class MicroBatch:
     """
 
     rows: DataFrame
-    size: int
     number: int
     name: str
 
@@ -45,27 +44,28 @@ class Consumer:
     """One streaming job's place in the world.
 
     ``folder`` holds its progress and its own tables: launching it again with the same folder
-    resumes it. ``start`` is where it begins without progress, and must not change afterwards.
+    resumes it. ``start`` is where it begins without progress, and must not change afterwards. By
+    default, jobs that raise alerts begin at the end of the log and all others at its beginning.
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without one it handles what
     is waiting and ends.
     """
 
     spark: SparkSession
     folder: str
-    start: Start = EARLIEST
+    start: Start | None = None
     interval: str | None = None
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
-    def payments(self, topic: Topic) -> DataFrame:
+    def payments(self, topic: Topic, default_start: Start = EARLIEST) -> DataFrame:
         """The stream of decoded payment messages."""
-        return decode_payments(topic.stream(self.checkpoint, self.start))
+        return decode_payments(topic.stream(self.checkpoint, self.start or default_start))
 
     def rates(self, topic: Topic) -> DataFrame:
         """The stream of decoded rate messages."""
-        return decode_rates(topic.stream(self.checkpoint, self.start))
+        return decode_rates(topic.stream(self.checkpoint, self.start or EARLIEST))
 
     def keyed_table(self, table: Table) -> KeyedFolder:
         """One of the job's own tables, which it upserts."""
@@ -89,10 +89,9 @@ class Consumer:
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(rows):
-                size = rows.count()
-                if size:
+                if rows.count():
                     with session_settings(rows.sparkSession, adaptive), short_lived_tables():
-                        handle(MicroBatch(rows, size, number, f"{query_id}-{number:010d}"))
+                        handle(MicroBatch(rows, number, f"{query_id}-{number:010d}"))
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
         if self.interval:

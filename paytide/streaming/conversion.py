@@ -7,25 +7,28 @@ turns up.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import XOF
+from paytide.functions.times import day_of
 from paytide.ingest.decode import valid_rates
-from paytide.operators.rows import stack
+from paytide.operators.rows import distinct_days, stack
 from paytide.reports.rates import for_pair, usd_amount, with_rate_in_force
 from paytide.schemas import FX_RATES, MONEY, RATE, TIMESTAMP, Table
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
 from paytide.streaming.dedup import first_payments
 
-# The id alone is unique. With the time in the key, filters on it reach the files.
 CONVERSIONS = Table.of(
     "conversions",
-    key=("transaction_id", "txn_ts"),
+    key=("transaction_id",),
+    time="txn_ts",
     transaction_id="string",
     txn_ts=TIMESTAMP,
     amount=MONEY,
@@ -33,7 +36,7 @@ CONVERSIONS = Table.of(
     rate_at=TIMESTAMP,
     amount_usd="decimal(20,2)",
 )
-_QUOTES = Table("quotes", FX_RATES.pick("collected_at", "rate"))
+_QUOTES = Table("quotes", FX_RATES.pick("collected_at", "rate"), time_column="collected_at")
 
 
 def start_usd_conversion(
@@ -42,7 +45,10 @@ def start_usd_conversion(
     rate_topic: Topic,
     max_age: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Keep a table of the XOF payments, each valued at the newest quote of at most ``max_age``."""
+    """Keep a table of the XOF payments, each valued at the newest quote of at most ``max_age``.
+
+    A batch revalues the days of its payments and those within reach of its quotes, and no others.
+    """
     conversions, quotes = consumer.keyed_table(CONVERSIONS), consumer.append_table(_QUOTES)
 
     def handle(batch: MicroBatch) -> None:
@@ -51,12 +57,11 @@ def start_usd_conversion(
         new_quotes = batch.rows.where(~is_payment)
         quotes.append(new_quotes, batch.name)
 
-        earliest = new_quotes.agg(F.min("collected_at")).scalar()
-        latest = new_quotes.agg(F.max("collected_at") + max_age).scalar()
-        affected = conversions.read(batch.number).where(F.col("txn_ts").between(earliest, latest))
-        reach = batch.rows.agg(F.min(F.coalesce("txn_ts", "collected_at")) - max_age).scalar()
-        usable = quotes.read().where(F.col("collected_at") >= reach)
-        conversions.upsert(_revalue(new_payments, affected, usable, max_age), batch.number)
+        quoted = distinct_days(new_quotes, day_of("collected_at"))
+        days = {*distinct_days(new_payments, day_of("txn_ts")), *_within(quoted, max_age)}
+        usable = quotes.read(_within(days, -max_age))
+        touched = stack([new_payments, conversions.read(days).select(new_payments.columns)])
+        conversions.replace(_valued(touched, usable, max_age), batch.number)
 
     payments = first_payments(consumer.payments(payment_topic), ["txn_ts", "amount", "currency"])
     both = [
@@ -66,12 +71,17 @@ def start_usd_conversion(
     return consumer.launch(stack(both), handle, large_state=True)
 
 
-def _revalue(new: DataFrame, stored: DataFrame, quotes: DataFrame, max_age: timedelta) -> DataFrame:
-    """The conversions of new payments, and of those stored ones whose quote has changed."""
-    applied = F.struct("rate_at", "rate")
-    candidates = stack([new, stored.select(*new.columns, applied.alias("was"))])
+def _within(days: Iterable[date], span: timedelta) -> set[date]:
+    """The days, and those that a moment of theirs reaches in a ``span`` forwards or backwards."""
+    steps = span / timedelta(days=1)
+    offsets = range(min(math.floor(steps), 0), max(math.ceil(steps), 0) + 1)
+    numbers = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
+
+
+def _valued(payments: DataFrame, quotes: DataFrame, max_age: timedelta) -> DataFrame:
     is_fresh = F.col("rate_at") >= F.col("txn_ts") - max_age
-    valued = with_rate_in_force(candidates, quotes).withColumns(
+    valued = with_rate_in_force(payments, quotes).withColumns(
         {name: F.when(is_fresh, F.col(name)) for name in ("rate", "rate_at")}
     )
-    return valued.where(~applied.eqNullSafe(F.col("was"))).withColumn("amount_usd", usd_amount())
+    return valued.withColumn("amount_usd", usd_amount())

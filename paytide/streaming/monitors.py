@@ -16,7 +16,6 @@ from paytide.ingest.rules import DEFAULT_RULES, RuleSet, hits_in_message
 from paytide.operators.rows import stack
 from paytide.reports.rates import quote_order
 from paytide.schemas import RATE, TIMESTAMP, Table
-from paytide.sources.files import in_few_files
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
 from paytide.streaming.ingestion import (
@@ -31,6 +30,7 @@ from paytide.streaming.ingestion import (
 ANOMALY_RATES = Table.of(
     "anomaly_rates",
     key=("hour_start",),
+    time="hour_start",
     hour_start=TIMESTAMP,
     n_messages="bigint",
     n_flagged="bigint",
@@ -40,6 +40,7 @@ ANOMALY_RATES = Table.of(
 LATENCIES = Table.of(
     "latencies",
     key=("msg_partition", "hour_start"),
+    time="hour_start",
     msg_partition="int",
     hour_start=TIMESTAMP,
     n_messages="bigint",
@@ -125,7 +126,7 @@ def start_counters(
     totals = messages.groupBy("stream_name").agg(*counting_aggregates(F.col("n_hits")))
 
     def handle(batch: MicroBatch) -> None:
-        consumer.keyed_table(COUNTERS).upsert(batch.rows, batch.number)
+        consumer.keyed_table(COUNTERS).replace(batch.rows, batch.number)
         for row in batch.rows.take(len(sources)):
             report(Counts(*row))
 
@@ -144,7 +145,7 @@ def _arrival_hour() -> Column:
 
 
 def _maintain(consumer: Consumer, aggregate: DataFrame, table: Table) -> StreamingQuery:
+    """Store the changed hours of an hourly table, or the whole of one that has no time."""
     stored = consumer.keyed_table(table)
-    return consumer.launch(
-        aggregate, lambda batch: stored.upsert(in_few_files(batch.rows), batch.number)
-    )
+    write, mode = (stored.upsert, "update") if table.time_column else (stored.replace, "complete")
+    return consumer.launch(aggregate, lambda batch: write(batch.rows, batch.number), mode)

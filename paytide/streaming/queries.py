@@ -54,8 +54,8 @@ def payment_stream_replay(
 ) -> DataFrame:
     """Replay the payment log from ``start`` and audit it against the stored payments."""
     consumer, topic = trial.new_consumer(spark, start), trial.payment_log(spark, data_dir)
-    replay.start_replay(consumer, topic, read_table(spark, data_dir, PAYMENTS)).awaitTermination()
-    return consumer.append_table(replay.REPLAY_AUDIT).read()
+    replay.start_replay(consumer, topic).awaitTermination()
+    return replay.audit_replay(consumer, read_table(spark, data_dir, PAYMENTS))
 
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's sessions of activity, which a pause of over 30 minutes ends."""
     consumer = trial.new_consumer(spark)
     sessions.start_sessions(consumer, trial.payment_log(spark, data_dir)).awaitTermination()
-    return consumer.keyed_table(sessions.SESSIONS).read()
+    return sessions.read_sessions(consumer)
 
 
 def stream_usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

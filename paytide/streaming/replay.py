@@ -6,44 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paytide.ingest.decode import PAYMENT_COLUMNS
-from paytide.operators.joins import matching_rows
-from paytide.schemas import MONEY, PAYMENTS, TIMESTAMP, Table
+from paytide.ingest.decode import PAYMENT_COLUMNS, PAYMENT_FIELDS
+from paytide.schemas import MESSAGE_LOG, PAYMENTS, Table
 from paytide.sources.topics import Topic
-from paytide.streaming.consumer import Consumer, MicroBatch
+from paytide.streaming.consumer import Consumer
 from paytide.streaming.dedup import first_payments
 
-REPLAY_AUDIT = Table.of(
-    "replay_audit",
-    transaction_id="string",
-    msg_partition="int",
-    msg_offset="bigint",
-    amount=MONEY,
-    txn_ts=TIMESTAMP,
-    outcome="string",
-)
+REPLAYED = Table("replayed", MESSAGE_LOG.pick("msg_partition", "msg_offset") + PAYMENT_FIELDS)
 
+_VALUES = [column for column in PAYMENT_COLUMNS if column not in PAYMENTS.key]
 
-def start_replay(consumer: Consumer, topic: Topic, payments: DataFrame) -> StreamingQuery:
-    """Tell for each transaction in the log whether it is stored, and with the same content.
 
-    Give the replay a consumer of its own, whose ``start`` is the position to replay from. The
-    outcome, for a transaction's first valid message from there on, is ``same``, ``different`` or
-    ``missing``. Nothing outside the consumer's folder is written.
+def start_replay(consumer: Consumer, topic: Topic) -> StreamingQuery:
+    """Collect each transaction's first valid message. No stored payment is read.
+
+    Give the replay a consumer of its own, whose ``start`` is the position to replay from. Nothing
+    outside the consumer's folder is written.
     """
-    values = [column for column in PAYMENT_COLUMNS if column not in PAYMENTS.key]
-    content = F.struct(*values)
+    replayed = consumer.append_table(REPLAYED)
+    return consumer.launch(
+        first_payments(consumer.payments(topic), _VALUES),
+        lambda batch: replayed.append(batch.rows, batch.name),
+        large_state=True,
+    )
+
+
+def audit_replay(consumer: Consumer, payments: DataFrame) -> DataFrame:
+    """Whether each replayed transaction is stored the ``same``, ``different`` or is ``missing``."""
+    content = F.struct(*_VALUES)
     outcome = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("stored") == content, "same")
         .otherwise("different")
     )
-
-    def handle(batch: MicroBatch) -> None:
-        matches = matching_rows(payments, batch.rows, PAYMENTS.key)
-        stored = matches.select(*PAYMENTS.key, content.alias("stored"))
-        audited = batch.rows.join(stored, list(PAYMENTS.key), "left").withColumn("outcome", outcome)
-        consumer.append_table(REPLAY_AUDIT).append(audited, batch.name)
-
-    replayed = first_payments(consumer.payments(topic), values)
-    return consumer.launch(replayed, handle, large_state=True)
+    stored = payments.select(*PAYMENTS.key, content.alias("stored"))
+    audited = consumer.append_table(REPLAYED).read().join(stored, list(PAYMENTS.key), "left")
+    shown = ("transaction_id", "msg_partition", "msg_offset", "amount", "txn_ts")
+    return audited.select(*shown, outcome.alias("outcome"))

@@ -1,22 +1,20 @@
 """Grouping each client's streamed payments into sessions of activity.
 
-Spark's session windows need a watermark, which would drop late payments. Here the sessions table
-is the state, so a payment of any age can extend a session or join two.
+Spark's session windows need a watermark, which would drop late payments. Here the table is the
+state, so a payment of any age can extend a session or join two. Sessions are stored cut at
+midnight: a payment then changes only its own day, however long its session has been going on.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import FAILED, SUCCESS
 from paytide.functions.numbers import sum_where
-from paytide.functions.times import MINUTE, micros_between, time_slot
-from paytide.operators.joins import matching_rows
-from paytide.operators.rows import stack
+from paytide.functions.times import MINUTE, day_of, micros_between, time_slot
+from paytide.operators.rows import distinct_days, stack
 from paytide.schemas import TIMESTAMP, TOTAL, Table
 from paytide.sources.topics import Topic
 from paytide.streaming.consumer import Consumer, MicroBatch
@@ -25,6 +23,7 @@ from paytide.streaming.dedup import first_payments
 SESSIONS = Table.of(
     "sessions",
     key=("client_id", "first_txn_ts"),
+    time="first_txn_ts",
     client_id="string",
     first_txn_ts=TIMESTAMP,
     last_txn_ts=TIMESTAMP,
@@ -32,57 +31,52 @@ SESSIONS = Table.of(
     n_failed="bigint",
     spent=TOTAL,
 )
+MAX_GAP = 30 * MINUTE
 
 
-def start_sessions(consumer: Consumer, topic: Topic, max_gap: int = 30 * MINUTE) -> StreamingQuery:
+def start_sessions(consumer: Consumer, topic: Topic, max_gap: int = MAX_GAP) -> StreamingQuery:
     """Keep the sessions table. A pause of more than ``max_gap`` microseconds ends a session."""
     table = consumer.keyed_table(SESSIONS)
 
     def handle(batch: MicroBatch) -> None:
-        # A session's end only ever moves later, so this never hides the newest change to one.
-        reach = batch.rows.agg(F.min("txn_ts") - timedelta(microseconds=max_gap)).scalar()
-        recent = table.changes(batch.number).where(F.col("last_txn_ts") >= reach)
-        stored = table.in_force(matching_rows(recent, batch.rows, ["client_id"]))
-        table.upsert(session_changes(stored, batch.rows, max_gap), batch.number)
+        stored = table.read(distinct_days(batch.rows, day_of("txn_ts")))
+        spans = stack([_spans(batch.rows, max_gap), stored])
+        dated = spans.withColumn("day", day_of("first_txn_ts"))
+        table.replace(_joined(dated, max_gap, "client_id", "day"), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["client_id", "txn_ts", "status", "amount"])
     return consumer.launch(payments.dropna(subset=["client_id"]), handle, large_state=True)
 
 
-def session_changes(stored: DataFrame, payments: DataFrame, max_gap: int) -> DataFrame:
-    """The sessions that new payments start or alter, and the absorbed ones, marked ``deleted``.
+def read_sessions(consumer: Consumer, max_gap: int = MAX_GAP) -> DataFrame:
+    """The sessions so far, with those that run past midnight made whole."""
+    return _joined(consumer.keyed_table(SESSIONS).read(), max_gap, "client_id")
 
-    Payments in the same slot of ``max_gap`` cannot be split, so they are merged first. A client's
-    window then holds a bounded number of spans per day, however many payments it makes.
-    """
-    spans = stack([_spans(payments, max_gap), stored.withColumn("is_new", F.lit(False))])
-    # Of spans that start together the stored one leads, so that it keeps its key.
-    in_order = Window.partitionBy("client_id").orderBy("first_txn_ts", "is_new")
+
+def _joined(spans: DataFrame, max_gap: int, *keys: str) -> DataFrame:
+    """Merge each key's spans of activity that overlap or lie at most ``max_gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_txn_ts")
     reach = F.max("last_txn_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(micros_between(reach, F.col("first_txn_ts")) > max_gap, F.lit(True))
-    marked = spans.withColumn("opens", opens)
+    marked = spans.withColumn("opens", micros_between(reach, F.col("first_txn_ts")) > max_gap)
     numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
-
-    session = Window.partitionBy("client_id", "session")
-    merged = numbered.withColumns(
-        {
-            "last_txn_ts": F.max("last_txn_ts").over(session),
-            **{name: F.sum(name).over(session) for name in ("n_payments", "n_failed", "spent")},
-            "is_altered": F.max("is_new").over(session),
-            "deleted": ~F.col("opens"),
-        }
+    merged = numbered.groupBy(*keys, "session").agg(
+        F.min("first_txn_ts").alias("first_txn_ts"),
+        F.max("last_txn_ts").alias("last_txn_ts"),
+        *(F.sum(name).alias(name) for name in ("n_payments", "n_failed", "spent")),
     )
-    changes = merged.where(F.col("is_altered") & (F.col("opens") | ~F.col("is_new")))
-    return changes.select(*SESSIONS.columns, "deleted")
+    return merged.selectExpr(*SESSIONS.casts)
 
 
 def _spans(payments: DataFrame, max_gap: int) -> DataFrame:
-    status = F.col("status")
-    return payments.groupBy("client_id", time_slot(F.col("txn_ts"), max_gap).alias("slot")).agg(
+    """Merge the payments of each slot of ``max_gap``, which no session's end can part.
+
+    A client then has a bounded number of spans per day, however many payments it makes.
+    """
+    status, slot = F.col("status"), time_slot(F.col("txn_ts"), max_gap).alias("slot")
+    return payments.groupBy("client_id", day_of("txn_ts").alias("day"), slot).agg(
         F.min("txn_ts").alias("first_txn_ts"),
         F.max("txn_ts").alias("last_txn_ts"),
         F.count("*").alias("n_payments"),
         F.count_if(status == FAILED).alias("n_failed"),
         sum_where(status == SUCCESS, F.col("amount")).alias("spent"),
-        F.lit(True).alias("is_new"),
     )

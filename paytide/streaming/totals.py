@@ -1,21 +1,21 @@
 """Running totals of streamed payments by the time they were made: daily sales and client bursts.
 
-Resends are dropped first. Each batch then adds its own sums to the stored rows of just the keys
+Resends are dropped first. Each batch then adds its own sums to the stored rows of just the days
 that it touches, so a payment counts however late it arrives.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import FAILED
 from paytide.functions.times import day_of
-from paytide.operators.joins import matching_rows
-from paytide.operators.rows import stack
+from paytide.operators.rows import distinct_days, stack
 from paytide.reports.payments import successful
-from paytide.runtime import cached, run_together
 from paytide.schemas import TIMESTAMP, TOTAL, Table
 from paytide.sources.folders import KeyedFolder
 from paytide.sources.topics import Topic
@@ -25,6 +25,7 @@ from paytide.streaming.dedup import first_payments
 DAILY_TOTALS = Table.of(
     "daily_totals",
     key=("day", "method"),
+    time="day",
     day="date",
     method="string",
     n_payments="bigint",
@@ -34,13 +35,14 @@ DAILY_TOTALS = Table.of(
 BURSTS = Table.of(
     "bursts",
     key=("client_id", "window_start"),
+    time="window_start",
     client_id="string",
     window_start=TIMESTAMP,
     n_payments="bigint",
     n_failed="bigint",
     total_amount=TOTAL,
 )
-_WINDOW_TOTALS = Table("window_totals", BURSTS.fields, key=BURSTS.key)
+_WINDOW_TOTALS = replace(BURSTS, name="window_totals")
 
 
 def start_daily_totals(consumer: Consumer, topic: Topic) -> StreamingQuery:
@@ -51,10 +53,10 @@ def start_daily_totals(consumer: Consumer, topic: Topic) -> StreamingQuery:
         added = batch.rows.groupBy(day_of("txn_ts").alias("day"), "method").agg(
             F.count("*").alias("n_payments"), F.sum("amount").alias("total_amount")
         )
-        summed = _add_stored(added, table, "day", batch)
+        summed = _add_stored(added, table)
         # Summing twice has widened the total so much that a quotient would keep only six decimals.
         mean = F.col("total_amount").cast(TOTAL) / F.col("n_payments")
-        table.upsert(summed.withColumn("mean_amount", mean), batch.number)
+        table.replace(summed.withColumn("mean_amount", mean), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["txn_ts", "method", "status", "amount"])
     return consumer.launch(successful(payments), handle, large_state=True)
@@ -77,28 +79,16 @@ def start_burst_detection(
             F.count_if(F.col("status") == FAILED).alias("n_failed"),
             F.sum("amount").alias("total_amount"),
         )
-        summed = _add_stored(added, windows, "window_start", batch)
-        found = summed.where(F.col("n_payments") >= min_payments)
-        with cached(summed):
-            run_together(
-                consumer.spark,
-                lambda: windows.upsert(summed, batch.number),
-                lambda: bursts.upsert(found, batch.number),
-            )
+        summed = windows.replace(_add_stored(added, windows), batch.number)
+        bursts.replace(summed.where(F.col("n_payments") >= min_payments), batch.number)
 
     payments = first_payments(consumer.payments(topic), ["client_id", "txn_ts", "status", "amount"])
     return consumer.launch(payments.dropna(subset=["client_id"]), handle, large_state=True)
 
 
-def _add_stored(added: DataFrame, table: KeyedFolder, period: str, batch: MicroBatch) -> DataFrame:
-    """A batch's sums plus those that earlier batches stored for the same keys.
-
-    Files that end before the batch's earliest ``period`` are skipped, so the scan reaches back
-    only as far as the batch's oldest payment.
-    """
-    key = table.table.key
-    recent = table.changes(batch.number).where(F.col(period) >= added.agg(F.min(period)).scalar())
-    stored = table.in_force(matching_rows(recent, added, key))
+def _add_stored(added: DataFrame, folder: KeyedFolder) -> DataFrame:
+    """The days that a batch's sums fall on, with these added to what is stored for them."""
+    key = folder.table.key
+    stored = folder.read(distinct_days(added, day_of(folder.table.time_column)))
     sums = (F.sum(name).alias(name) for name in added.columns if name not in key)
-    both = stack([added.withColumn("is_added", F.lit(True)), stored])
-    return both.groupBy(*key).agg(*sums, F.max("is_added").alias("is_added")).where("is_added")
+    return stack([added, stored]).groupBy(*key).agg(*sums)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paytide.schemas import MESSAGE_LOG
-from paytide.sources.topics import FolderTopic
+from paytide.sources.topics import EARLIEST, FolderTopic
 from paytide.sources.warehouse import Warehouse
 from paytide.streaming.consumer import Consumer
 from tests.awkward import awkward_tables
@@ -40,7 +40,7 @@ class Site:
             for name in ("payments", "rates", "alerts")
         )
         self.warehouse = Warehouse(spark, str(folder / "warehouse"), seed)
-        self.consumer = Consumer(spark, str(folder / "consumer"))
+        self.consumer = Consumer(spark, str(folder / "consumer"), EARLIEST)
 
     def deliver(self, topic: FolderTopic, messages: list[dict]) -> None:
         """Add one file of messages. It is hidden until it is whole."""

@@ -35,7 +35,7 @@ def test_a_batch_is_added_once(spark, tmp_path):
     for batch, n in [("first", 1), ("second", 2), ("first", 3)]:
         table.append(counts(spark, a=n), batch)
     assert contents(table.read()) == [("a", 1), ("a", 2)]
-    assert contents(table.read(without="second")) == [("a", 1)]
+    assert contents(table.read_batch("second")) == [("a", 2)]
 
 
 def test_a_batch_name_that_readers_would_not_find_is_refused(spark, tmp_path):
@@ -45,13 +45,14 @@ def test_a_batch_name_that_readers_would_not_find_is_refused(spark, tmp_path):
 
 def test_unfinished_writes_are_invisible_and_get_replaced(spark, tmp_path):
     batches = BatchFolder(spark, str(tmp_path), COUNTS)
-    versions = VersionFolder(spark, str(tmp_path), COUNTS)
+    versions = VersionFolder(spark, str(tmp_path / "other"), COUNTS)
     versions.replace(counts(spark, a=1))
     unmarked = counts(spark, half=0).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
     )
-    for part in ("batch-x", "version-0000000002"):
-        unmarked.parquet(f"{batches.path}/{part}")
+    unmarked.parquet(f"{batches.path}/_staged/batch-x")
+    unmarked.parquet(f"{versions.path}/version-0000000002")
+    assert FolderTopic(spark, batches.path).read().isEmpty()
     assert (contents(batches.read()), contents(versions.read())) == ([], [("a", 1)])
 
     batches.append(counts(spark, whole=1), "x")
@@ -69,22 +70,41 @@ def test_earlier_versions_stay_readable(spark, tmp_path):
     assert (contents(table.read(1)), contents(table.read())) == ([("a", 10)], [("a", 20)])
 
 
-def test_a_keyed_table_survives_retries_and_merges_past_generations(spark, tmp_path):
-    table = KeyedFolder(spark, str(tmp_path), COUNTS, batches_per_generation=2)
-    steps = [
-        (0, counts(spark, a=1, b=1), [("a", 1), ("b", 1)]),
-        (1, counts(spark, b=0).withColumn("deleted", F.lit(True)), [("a", 1)]),
-        (2, counts(spark, a=2, c=1), [("a", 2), ("c", 1)]),
-        (7, counts(spark, b=7), [("a", 2), ("b", 7), ("c", 1)]),
-    ]
-    before = []
-    for batch, rows, after in steps:
-        table.upsert(rows, batch)
-        assert contents(table.read(without=batch)) == before
-        table.upsert(rows, batch)
-        assert contents(table.read()) == after
-        before = after
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged", "batch-7"}
+def daily_payments(spark, name: str, *days: int):
+    return frame(spark, PAYMENTS, [payment(f"{name}{n}", txn_ts=at(days=n)) for n in days])
+
+
+def test_a_keyed_table_replaces_only_touched_days_and_adds_nothing_twice(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), PAYMENTS)
+    table.upsert(daily_payments(spark, "a", 0, 1), 0)
+    untouched = table.read([at(days=1).date()]).inputFiles()
+    table.upsert(daily_payments(spark, "b", 0), 1)
+    for _ in range(2):
+        table.replace(table.read([DAY]).withColumn("amount", F.col("amount") + 1), 2)
+    amounts = sorted(values_of(table.read(), "transaction_id", "amount"))
+    assert amounts == [("a0", 1001), ("a1", 1000), ("b0", 1001)]
+    assert len(untouched) == 1 and untouched[0] in table.read().inputFiles()
+
+
+def test_appended_rows_go_to_their_days_even_if_the_job_stops_halfway(spark, tmp_path, monkeypatch):
+    warehouse, move = Warehouse(spark, str(tmp_path)), files.move
+
+    def move_one_and_stop(*places) -> None:
+        move(*places)
+        raise OSError("made-up crash")
+
+    warehouse.append(PAYMENTS, daily_payments(spark, "a", -80, 0, 1), "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(files, "move", move_one_and_stop)
+        warehouse.append(PAYMENTS, daily_payments(spark, "b", 0, 1), "second")
+    for _ in range(2):
+        warehouse.append(PAYMENTS, daily_payments(spark, "b", 0, 1), "second")
+
+    one_day = warehouse.read(PAYMENTS, [DAY])
+    assert sorted(values_of(one_day, "transaction_id")) == ["a0", "b0"]
+    assert [path.split("/")[-2] for path in one_day.inputFiles()] == [f"day={DAY}"] * 2
+    plain = spark.read.parquet(f"{tmp_path}/payments")
+    assert warehouse.read(PAYMENTS).count() == plain.count() == 5
 
 
 def test_a_warehouse_never_changes_its_seed(spark, tmp_path):
@@ -106,7 +126,8 @@ def test_a_folder_topic_publishes_a_batch_once(spark, tmp_path):
     for _ in range(2):
         topic.publish(counts(spark, a=1, b=2).toDF("msg_key", "msg_value"), "only")
     assert sorted(values_of(topic.read(), "msg_key", "msg_value")) == [("a", "1"), ("b", "2")]
-    assert len(set(values_of(topic.read(), "msg_partition", "msg_offset"))) == 2
+    topic.publish(counts(spark, c=3, d=4).toDF("msg_key", "msg_value"), "next")
+    assert len(set(values_of(topic.read(), "msg_partition", "msg_offset"))) == 4
 
 
 @pytest.mark.parametrize(("kilobytes", "is_spread"), [(1, False), (4_000, True)])

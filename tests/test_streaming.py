@@ -22,10 +22,12 @@ from paytide.schemas import (
     PAYMENTS,
     RATE_IMPORTS,
 )
+from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.sources.topics import LATEST, FolderTopic
+from paytide.sources.warehouse import Warehouse
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
 from paytide.trial import REPLAY_START
-from tests.builders import ARRIVAL, frame, log, payment, payment_json, rate_json
+from tests.builders import ARRIVAL, at, frame, log, payment, payment_json, rate_json
 from tests.compare import assert_same_rows, expected_rows, rows_of, values_of
 from tests.site import Site
 
@@ -62,6 +64,8 @@ def monitored(spark, tmp_path_factory) -> dict[str, Future]:
         site.consume_with_stops(
             lambda consumer: start(consumer, *(getattr(site, t) for t in topics))
         )
+        if table is sessions.SESSIONS:
+            return rows_of(sessions.read_sessions(site.consumer))
         return rows_of(site.consumer.keyed_table(table).read())
 
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -78,13 +82,10 @@ def test_monitor_survives_stops_and_retries(monitored, awkward, name):
     assert_same_rows(monitored[name].result(), expected)
 
 
-@pytest.mark.parametrize(
-    "start", [ingestion.start_payment_ingestion, ingestion.start_stateful_payment_ingestion]
-)
-def test_payment_ingestion_survives_stops_and_retries(site, awkward, start):
+def test_payment_ingestion_survives_stops_and_retries(site, awkward):
     warehouse, reports = site.warehouse, []
     site.consume_with_stops(
-        lambda consumer: start(
+        lambda consumer: ingestion.start_payment_ingestion(
             consumer, site.payments, warehouse, site.alerts, report=reports.append
         )
     )
@@ -110,15 +111,16 @@ def test_payment_ingestion_survives_stops_and_retries(site, awkward, start):
     assert reported == [site.payments.read().count(), len(rejects), len(hits)]
 
 
-def test_stateful_ingestion_learns_the_ids_of_a_bulk_load_at_its_next_start(spark, site):
+def test_ingestion_reads_the_stored_ids_once_and_then_only_bulk_loads(spark, site, monkeypatch):
     def ingest(*ids: str, first_offset: int) -> None:
         site.deliver(site.payments, log(*map(payment_json, ids), first_offset=first_offset))
         places = site.consumer, site.payments, site.warehouse, site.alerts
-        ingestion.start_stateful_payment_ingestion(*places).awaitTermination()
+        ingestion.start_payment_ingestion(*places).awaitTermination()
 
     ingest("before", first_offset=0)
     imports = frame(spark, PAYMENT_IMPORTS, [payment("loaded", load_id=1, amount=5.0)])
     load_history(site.warehouse, imports, frame(spark, RATE_IMPORTS, []), "spring", ARRIVAL)
+    monkeypatch.delattr(Warehouse, "read")
     ingest("before", "loaded", "after", first_offset=1)
 
     added = values_of(site.warehouse.additions(PAYMENTS).read(), "transaction_id", "amount")
@@ -159,22 +161,16 @@ def test_rate_ingestion_survives_stops_and_retries(site, awkward):
 def test_replay_survives_stops_and_retries_and_leaves_the_warehouse_alone(site, awkward):
     stored = site.warehouse.read(PAYMENTS)
     site.consume_with_stops(
-        lambda consumer: replay.start_replay(consumer, site.payments, stored),
+        lambda consumer: replay.start_replay(consumer, site.payments),
         replace(site.consumer, start=REPLAY_START),
     )
-    audit = site.consumer.append_table(replay.REPLAY_AUDIT).read()
+    audit = replay.audit_replay(site.consumer, stored)
     assert_same_rows(rows_of(audit), expected_rows(awkward, "payment_stream_replay"))
     assert not Path(site.warehouse.root).exists()
 
 
-def test_bounded_dedup_survives_stops_and_retries_and_forgets_old_ids(site, awkward):
-    queries = []
-
-    def start(consumer):
-        queries.append(dedup.start_bounded_dedup(consumer, site.payments))
-        return queries[-1]
-
-    site.consume_with_stops(start)
+def test_bounded_dedup_survives_stops_and_retries(site, awkward):
+    site.consume_with_stops(lambda consumer: dedup.start_bounded_dedup(consumer, site.payments))
     passed = site.consumer.append_table(dedup.PASSED_MESSAGES).read()
     report = rows_of(dedup.dedup_report(decode_payments(site.payments.read()), passed))
     assert_same_rows(report, expected_rows(awkward, "stream_bounded_dedup"))
@@ -184,8 +180,61 @@ def test_bounded_dedup_survives_stops_and_retries_and_forgets_old_ids(site, awkw
         passed.where(F.col("transaction_id") == "flood").orderBy(*ARRIVAL_ORDER).first()
     )
     assert first_of_flood.msg_offset == 209
-    # Only the last message, which came weeks after the others, is still remembered, in two windows.
-    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+@pytest.fixture
+def days_read(monkeypatch) -> set[str]:
+    """The day folders of the files that streams read from their own tables."""
+    days = set()
+    for kind in (BatchFolder, KeyedFolder):
+
+        def read(folder, *args, plain_read=kind.read):
+            rows = plain_read(folder, *args)
+            days.update(path.split("/")[-2].removeprefix("day=") for path in rows.inputFiles())
+            return rows
+
+        monkeypatch.setattr(kind, "read", read)
+    return days
+
+
+def test_bounded_dedup_passes_a_lagging_partition_and_forgets_old_ids(site, days_read):
+    for hours, ids in [(0, ["old"]), (-4, ["lagging"] * 2), (-3.5, ["lagging"]), (72, ["old"])]:
+        days_read.clear()
+        arrival = ARRIVAL + timedelta(hours=hours)
+        site.deliver(site.payments, log(*map(payment_json, ids), start=arrival))
+        dedup.start_bounded_dedup(site.consumer, site.payments).awaitTermination()
+    assert not days_read
+    passed = site.consumer.append_table(dedup.PASSED_MESSAGES).read()
+    assert sorted(values_of(passed, "transaction_id")) == ["lagging", "old", "old"]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_client_bursts", "stream_client_sessions", "stream_usd_conversion"]
+)
+def test_a_payment_twelve_weeks_late_makes_a_stream_read_only_its_day(site, days_read, name):
+    start, topics, _ = MONITORS[name]
+    for number, weeks in enumerate([(12, 6, 0), (12,)]):
+        texts = (payment_json(f"{number}-{n}", at(weeks=-n)) for n in weeks)
+        site.deliver(site.payments, log(*texts, first_offset=10 * number))
+        start(site.consumer, *(getattr(site, topic) for topic in topics)).awaitTermination()
+    assert days_read == {str(at(weeks=-12).date())}
+
+
+def test_a_session_runs_on_past_midnight(site):
+    times = [at(hours=12, minutes=minutes) for minutes in (-20, 10, 41)]
+    site.deliver(site.payments, log(*(payment_json(str(time), time) for time in times)))
+    sessions.start_sessions(site.consumer, site.payments).awaitTermination()
+    found = values_of(sessions.read_sessions(site.consumer), "first_txn_ts", "n_payments")
+    assert sorted(found) == [(times[0], 2), (times[2], 1)]
+
+
+def test_a_new_payment_consumer_skips_the_retained_log_and_misses_nothing_later(site):
+    places = replace(site.consumer, start=None), site.payments, site.warehouse, site.alerts
+    for offset, name in enumerate(["retained", "sent while stopped"]):
+        site.deliver(site.payments, log(payment_json(name, pays="FR"), first_offset=offset))
+        ingestion.start_payment_ingestion(*places).awaitTermination()
+    added = values_of(site.warehouse.additions(PAYMENTS).read(), "transaction_id")
+    assert added == values_of(site.alerts.read(), "msg_key") == ["sent while stopped"]
 
 
 def test_a_streamed_mean_is_not_rounded(site):
