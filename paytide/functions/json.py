@@ -1,8 +1,8 @@
-"""Strict JSON decoding that tells absent keys from nulls, and numbers from quoted digits."""
+"""Strict JSON decoding that tells absent keys from nulls, and keeps numbers as they are written."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,24 +12,49 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+# All up to the next number outside a string, and that number, unless it stands where a key should.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
 
 
-def parse_object(text: Column, types: Mapping[str, str]) -> Column:
-    """A struct of the given keys, or null unless ``text`` is exactly one strict JSON object.
+def parse_object(text: Column, keys: Sequence[str], number_key: str) -> Column:
+    """A struct of the given keys as text, or null unless ``text`` is one strict JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
-    first element of a list, which must go on with a seal that the text cannot itself contain.
+    A value that is not a string is given as its JSON text, with every number as it was written.
+    The field ``is_number`` tells whether ``number_key`` holds a bare number.
+
+    ``from_json`` respells numbers and ignores whatever follows the first value. Both are met with
+    a seal, the text's own digest, which it cannot contain. Numbers are quoted behind the seal, and
+    the text is parsed as the middle one of three list elements, of which the others are sealed.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    keys = ", ".join(f"`{key}` {kind}" for key, kind in types.items())
-    schema = f"items array<struct<{keys}, _seal string>>, damage string"
+    members = ", ".join(f"`{key}` string" for key in [*keys, "_seal"])
+    schema = f"items array<struct<{members}>>, damage string"
+
+    def parse(seal: Column) -> Column:
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), seal, F.lit('$2"')))
+        guard = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", guard, quoted, guard), F.lit("]}"))
+        return _with(F.from_json(wrapped, schema, _STRICT), lambda parsed: unwrap(parsed, seal))
+
+    def unwrap(parsed: Column, seal: Column) -> Column:
+        body, seals = F.get(parsed["items"], 1), parsed["items"]["_seal"]
+        is_sealed = (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+        inner_number = F.concat(F.lit('"'), seal, F.lit('([^"]*)"'))
 
-    def unwrap(parsed: Column) -> Column:
-        is_sealed = F.get(parsed["items"], 1)["_seal"] == seal.cast("string")
-        return F.when(parsed["damage"].isNull() & is_sealed, F.get(parsed["items"], 0))
+        def unsealed(value: Column) -> Column:
+            return (
+                F.when(~value.contains(seal), value)
+                .when(value.startswith(seal), F.replace(value, seal))
+                .otherwise(F.regexp_replace(value, inner_number, "$1"))
+            )
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
+        is_number = body[number_key].startswith(seal).alias("is_number")
+        values = F.struct(*(unsealed(body[key]).alias(key) for key in keys), is_number)
+        return F.when(parsed["damage"].isNull() & is_sealed, values)
+
+    return _with(F.md5(text), parse)
 
 
 def is_absent(text: Column, parsed: Column, key: str) -> Column:
@@ -38,16 +63,11 @@ def is_absent(text: Column, parsed: Column, key: str) -> Column:
     return F.when(parsed[key].isNotNull(), False).otherwise(~is_listed)
 
 
-def is_missing(value: Column) -> Column:
-    """Whether a key declared as ``variant`` is absent or an explicit null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def is_number(value: Column) -> Column:
-    """Whether a key declared as ``variant`` holds a bare JSON number."""
-    return F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)")
-
-
 def to_object(*members: Column) -> Column:
     """A JSON object with one key per named column, in order. Nulls are written, not left out."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -29,6 +29,16 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def parse_decimal(digits: Column, decimal_type: str) -> Column:
+    """A number's text, rounded half up; null if it does not fit.
+
+    What is as good as zero is not cast: a huge exponent would be refused, or take forever.
+    """
+    has_exponent = digits.contains("e") | digits.contains("E")
+    is_nothing = has_exponent & (F.abs(digits.try_cast("double")) < 1e-40)
+    return F.when(is_nothing, "0").otherwise(digits).try_cast(decimal_type)
+
+
 def to_cents(amount: Column) -> Column:
     """An amount as a whole number of hundredths."""
     return (amount * 100).cast("bigint")

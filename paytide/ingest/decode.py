@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paytide.domain import USD, XOF
 from paytide.functions import json
 from paytide.functions.fields import any_of, external_names, first_reason, has_long_text
+from paytide.functions.numbers import parse_decimal
 from paytide.functions.times import parse_iso
 from paytide.operators.rows import compute_once
 from paytide.schemas import ARRIVAL_ORDER, FX_RATES, MESSAGE_LOG, MONEY, PAYMENTS, RATE, Field
@@ -40,18 +41,14 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     """
     body = _Body(PAYMENT_FIELDS, number="amount")
     parsed = body.parse(messages)
-    # As JSON text a quoted amount keeps its quotes, so that only a bare number can be cast.
-    typed = compute_once(parsed, parsed.columns, digits=F.to_json(body["amount"]))
-    digits = F.col("digits")
-    beyond_double = F.when(json.is_number(body["amount"]), body["amount"].cast("double"))
+    digits = F.when(F.col("body.is_number"), body["amount"])
     values = {name: body[name] for name in PAYMENT_COLUMNS} | {
-        "amount": digits.try_cast(MONEY),
+        "amount": parse_decimal(digits, MONEY),
         "txn_ts": parse_iso(body["txn_ts"]),
-        "sent_amount": F.coalesce(digits.try_cast("double"), beyond_double),
+        "sent_amount": digits.try_cast("double"),
     }
     missing = [
-        json.is_missing(body["amount"]),
-        *(body[name].isNull() for name in ("transaction_id", "method", "txn_ts")),
+        *(body[name].isNull() for name in ("transaction_id", "amount", "method", "txn_ts")),
         *(body.lacks(name) for name in ("currency", "status")),
     ]
     reason = first_reason(
@@ -62,7 +59,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
         too_long=has_long_text(PAYMENT_FIELDS),
     )
     readable = F.col("transaction_id").isNotNull() & F.col("sent_amount").isNotNull()
-    decoded = compute_once(typed, parsed.columns, **values)
+    decoded = compute_once(parsed, parsed.columns, **values)
     return decoded.withColumns({"readable": readable, "reason": reason}).drop("body")
 
 
@@ -70,10 +67,9 @@ def decode_rates(messages: DataFrame) -> DataFrame:
     """Add the five quote columns and ``reason``. A quote without a time is dated by its arrival."""
     body = _Body(RATE_FIELDS, number="rate")
     parsed = body.parse(messages)
-    typed = compute_once(parsed, parsed.columns, digits=body["rate"].cast("string"))
-    digits = F.col("digits")
+    digits = body["rate"]
     values = {name: body[name] for name in FX_RATES.columns} | {
-        "rate": F.when(digits.rlike(_NUMBER_PATTERN), digits.try_cast(RATE)),
+        "rate": F.when(digits.rlike(_NUMBER_PATTERN), parse_decimal(digits, RATE)),
         "collected_at": parse_iso(body["collected_at"]),
     }
     for name, default in (_RATE_DEFAULTS | {"collected_at": F.col("received_at")}).items():
@@ -81,12 +77,12 @@ def decode_rates(messages: DataFrame) -> DataFrame:
     has_null_time = F.col("collected_at").isNull() & body["collected_at"].isNull()
     reason = first_reason(
         bad_json=F.col("body").isNull(),
-        missing_field=json.is_missing(body["rate"]) | has_null_time,
+        missing_field=digits.isNull() | has_null_time,
         bad_rate=F.col("rate").isNull(),
         bad_time=F.col("collected_at").isNull(),
         too_long=has_long_text(RATE_FIELDS),
     )
-    return compute_once(typed, parsed.columns, **values).withColumn("reason", reason).drop("body")
+    return compute_once(parsed, parsed.columns, **values).withColumn("reason", reason).drop("body")
 
 
 def is_valid() -> Column:
@@ -112,17 +108,16 @@ def valid_rates(decoded: DataFrame) -> DataFrame:
 class _Body:
     """The JSON object of one kind of message, addressed by the library's column names.
 
-    Its keys are read as text, except for ``number``. That one is a variant, which keeps its JSON
-    type and every digit as written. A fraction sent for a text key keeps only its value.
+    Its keys are read as text. ``body.is_number`` tells whether ``number`` was sent without quotes.
     """
 
     def __init__(self, fields: tuple[Field, ...], number: str) -> None:
         self._keys = external_names(fields)
-        self._types = dict.fromkeys(self._keys.values(), "string") | {self._keys[number]: "variant"}
+        self._number_key = self._keys[number]
 
     def parse(self, messages: DataFrame) -> DataFrame:
         """Add ``body``, which the other methods read. It is null unless the text is an object."""
-        body = json.parse_object(F.col("msg_value"), self._types)
+        body = json.parse_object(F.col("msg_value"), list(self._keys.values()), self._number_key)
         return compute_once(messages, MESSAGE_LOG.columns, body=body)
 
     def lacks(self, name: str) -> Column:

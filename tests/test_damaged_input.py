@@ -22,6 +22,8 @@ ODD_VALUES = [
     '"7"',
     "[]",
     "{}",
+    '{"a": 1, "a": 2}',
+    "{1: 2}",
     '[{"b": [1]}]',
     "-Infinity",
     "1.005",
@@ -30,6 +32,7 @@ ODD_VALUES = [
 ODD_NUMBERS = [
     "-0",
     "0e0",
+    "0e99",
     "1E+2",
     "-0.0000005",
     "1e-400",
@@ -58,6 +61,12 @@ def with_odd_values(sound: str, number_key: str) -> list[str]:
     ]
 
 
+def breakouts(sound: str) -> list[str]:
+    """Texts that would be JSON inside a list."""
+    openings = ['],"items":[', '{}],"items":[', '{}],"items":[{},', "{},"]
+    return [opening + sound for opening in openings] + [sound + ",{}", sound + '],"x":[0']
+
+
 class Number(str):
     """A JSON number as it was written."""
 
@@ -145,24 +154,24 @@ def split_line(line: str) -> list[str] | None:
 
 def test_payment_messages(spark):
     sound = payment_json("t", montant=1234.565)
-    texts = damaged(sound, 5_000) + with_odd_values(sound, "montant")
+    texts = damaged(sound, 5_000) + with_odd_values(sound, "montant") + breakouts(sound)
     decoded = decode_payments(frame(spark, MESSAGE_LOG, log(*texts)))
     found = values_of(decoded, "msg_value", "reason", "amount", "readable")
     assert len(found) == len(texts)
     assert [row for row in found if row[1:] != judge_payment(row[0])] == []
 
 
-def test_two_oddities_that_spark_reads_otherwise_than_python(spark):
-    number_as_text = payment_json("t").replace('"c1"', "1.10E+2")
-    repeated_key_in_amount = payment_json("t").replace("1000.0", '{"a": 1, "a": 2}')
-    messages = frame(spark, MESSAGE_LOG, log(number_as_text, repeated_key_in_amount))
-    found = values_of(decode_payments(messages), "reason", "client_id")
-    assert found == [(None, "110.0"), ("bad_json", None)]
+def test_a_value_that_is_no_string_counts_as_its_text_as_written(spark):
+    ids = ["1.10", "1.1", "1.10E+2", "-0", "1e400", "true", '[1.50,{"a 1":-2e0,"b":"3.0"}]']
+    texts = [payment_json("?").replace('"?"', sent).replace('"SN"', "1e2") for sent in ids]
+    decoded = decode_payments(frame(spark, MESSAGE_LOG, log(*texts)))
+    found = values_of(decoded, "transaction_id", "country", "reason")
+    assert found == [(sent, "1e2", None) for sent in ids]
 
 
 def test_rate_messages(spark):
     sound = rate_json(0.0016645)
-    texts = damaged(sound, 5_000) + with_odd_values(sound, "taux")
+    texts = damaged(sound, 5_000) + with_odd_values(sound, "taux") + breakouts(sound)
     decoded = decode_rates(frame(spark, MESSAGE_LOG, log(*texts)))
     found = values_of(decoded, "msg_value", "reason", "rate")
     assert len(found) == len(texts)
