@@ -1,8 +1,7 @@
 """The daily anomaly report: a JSON document with the day's counts and details, newest first.
 
-An ordinary day is one document. A day with more details than fit on a page continues in further
-documents, one per line, each with the whole day's counts and a ``page`` number from 2 on. No task
-and no reader then has to hold more than a page.
+The document is written as lines: a head that opens the list, one detail per line, and a tail. A
+day's part files, joined in name order, are that one document at any size, and no task holds it.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from paytide.functions import json
 from paytide.functions.fields import external_ddl, from_external, to_external
 from paytide.functions.numbers import or_zero, sum_where
 from paytide.operators.rows import compute_once, mark_copies, stack
-from paytide.operators.sequences import with_row_numbers
 from paytide.reports.anomalies import day_anomaly_counts, detected_on
+from paytide.runtime import materialize, short_lived_tables
 from paytide.schemas import ANOMALIES
+from paytide.sources.files import line_order
 
 REPORTS = Dataset("anomalies", "text", DOCUMENT)
-PAGE_SIZE = 20_000
 
 DETAIL_FIELDS = ANOMALIES.pick(
     "transaction_id",
@@ -43,11 +42,12 @@ _TIE_BREAKERS = (
     "country",
     "description",
 )
-_PAGE_SCHEMA = (
+_HEAD_SCHEMA = (
     "date string, total_anomalies bigint, "
-    "par_type map<string,bigint>, par_severite map<string,bigint>, "
-    f"page bigint, anomalies array<struct<{external_ddl(DETAIL_FIELDS)}>>"
+    "par_type map<string,bigint>, par_severite map<string,bigint>"
 )
+_LIST_OPENING = '"anomalies":['
+_TAIL = "]}"
 
 
 def day_summary(anomalies: DataFrame, day: date) -> DataFrame:
@@ -65,34 +65,39 @@ def day_summary(anomalies: DataFrame, day: date) -> DataFrame:
     )
 
 
-def export_report(lake: Lake, anomalies: DataFrame, day: date, page_size: int = PAGE_SIZE) -> None:
+def export_report(lake: Lake, anomalies: DataFrame, day: date) -> None:
     """Write a day's report. An empty day gives a count of 0, empty maps and an empty list."""
     order = [F.desc("detected_at"), *map(F.asc_nulls_last, _TIE_BREAKERS), "copy"]
-    details = with_row_numbers(mark_copies(detected_on(anomalies, day)), order).select(
-        F.ceil(F.col("row_no") / page_size).alias("page"),
-        F.struct("row_no", F.struct(*to_external(DETAIL_FIELDS)).alias("detail")).alias("entry"),
-    )
-    first_page = lake.spark.range(1, 2, numPartitions=1).toDF("page")
-    pages = stack([details, first_page]).groupBy("page")
-    pages = pages.agg(F.sort_array(F.collect_list("entry"))["detail"].alias("anomalies"))
-
-    summary = day_summary(anomalies, day)
-    headed = pages.withColumn("summary", summary.select(F.struct("*")).scalar())
-    head, page = (F.lit(day).alias("date"), F.col("summary.*")), F.col("page")
-    opening = json.to_object(*head, F.col("anomalies"))
-    document = F.when(page == 1, opening).otherwise(json.to_object(*head, page, F.col("anomalies")))
-    lake.replace_day(REPORTS, headed.select(document.alias("document")), day)
-
-
-def read_pages(lake: Lake) -> DataFrame:
-    """One row per page of every report, with its ``day`` and the members of its document."""
-    parsed = compute_once(lake.read(REPORTS), ["day"], report=F.from_json("document", _PAGE_SCHEMA))
-    return parsed.select("day", "report.*").fillna(1, ["page"])
-
-
-def page_details(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The anomalies listed on pages, each with its ``position`` in its day's report, from 1."""
-    listed = pages.select("day", "page", F.posexplode("anomalies").alias("index", "detail"))
-    position = (F.col("page") - 1) * page_size + F.col("index") + 1
-    details = from_external(DETAIL_FIELDS, F.col("detail"))
-    return listed.select("day", position.alias("position"), *details)
+    with short_lived_tables():
+        rows = materialize(mark_copies(detected_on(anomalies, day)))
+        is_last = F.col("copy") == rows.orderBy(*_reversed_order()).limit(1).select("copy").scalar()
+        detail = F.concat_ws("", json.to_object(*to_external(DETAIL_FIELDS)), F.when(~is_last, ","))
+        summary = json.to_object(F.lit(day.isoformat()).alias("date"), F.col("*"))
+        head = F.regexp_replace(summary, r"\}\z", f",{_LIST_OPENING}")
+        sections = [
+            day_summary(rows, day).select(head.alias("document")),
+            rows.withColumn("document", detail),
+            lake.spark.range(1, numPartitions=1).select(F.lit(_TAIL).alias("document")),
+        ]
+        lines = stack(part.withColumn("section", F.lit(n)) for n, part in enumerate(sections))
+        lake.replace_day(REPORTS, lines.orderBy("section", *order), day)
+
+
+def read_heads(lake: Lake) -> DataFrame:
+    """One row per report, with its ``day`` and all members of its document but the list."""
+    heads = lake.read(REPORTS).where(F.col("document").endswith(_LIST_OPENING))
+    report = F.from_json(F.concat("document", F.lit(_TAIL)), _HEAD_SCHEMA)
+    return compute_once(heads, ["day"], report=report).select("day", "report.*")
+
+
+def read_details(lake: Lake) -> DataFrame:
+    """The anomalies that reports list, each with its ``day`` and a ``line`` that sorts as there."""
+    text = F.col("document")
+    lines = lake.read(REPORTS).where(~text.endswith(_LIST_OPENING) & (text != _TAIL))
+    detail = F.from_json(F.rtrim(text, F.lit(",")), external_ddl(DETAIL_FIELDS))
+    parsed = compute_once(lines.withColumn("line", line_order()), ["day", "line"], detail=detail)
+    return parsed.select("day", "line", *from_external(DETAIL_FIELDS, F.col("detail")))
+
+
+def _reversed_order() -> list[Column]:
+    return [F.asc("detected_at"), *map(F.desc_nulls_first, _TIE_BREAKERS), F.desc("copy")]

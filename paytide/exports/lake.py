@@ -27,7 +27,7 @@ _CSV_OPTIONS = {
 }
 _OPTIONS = {"csv": _CSV_OPTIONS, "text": {"lineSep": "\n"}}
 
-# The one column of a text dataset, which holds one JSON document per line.
+# The one column of a text dataset, which holds a line of JSON.
 DOCUMENT = (Field("document", "string", "value"),)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paytide.exports import anomalies, payments, stats
 from paytide.exports.lake import Dataset, Lake
+from paytide.functions.times import is_among
 from paytide.operators.rows import listed_days, stack
 from paytide.runtime import run_together
 from paytide.schemas import ANOMALIES, DAILY_STATS, PAYMENTS, TOTAL
@@ -31,14 +32,14 @@ def export_manifest(lake: Lake, days: Collection[date]) -> DataFrame:
     stats_rows = stats.read_stats(lake, stats.MANUAL_STATS)
     records = {
         payments.SNAPSHOTS: lake.read(payments.SNAPSHOTS),
-        anomalies.REPORTS: anomalies.page_details(anomalies.read_pages(lake)),
+        anomalies.REPORTS: anomalies.read_details(lake),
         stats.MANUAL_STATS: stats_rows.select("stat_date", "total_amount").toDF("day", "amount"),
     }
 
     def entries(dataset: Dataset) -> DataFrame:
         # A folder without records must be listed too, so each contributes a row that counts 0.
         folders = listed_days(lake.spark, (day for day in days if lake.holds(dataset, day)))
-        rows = records[dataset].where(F.col("day").isin(list(days)))
+        rows = records[dataset].where(is_among("day", days))
         return stack([folders, rows.select("day", "amount", F.lit(1).alias("record"))]).withColumns(
             {"dataset": F.lit(dataset.prefix), "folder": dataset.folder_of(F.col("day"))}
         )

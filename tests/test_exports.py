@@ -40,6 +40,10 @@ def csv_rows(folder: Path) -> list[dict]:
     return rows
 
 
+def joined_document(folder: Path) -> dict:
+    return json.loads(b"".join(path.read_bytes() for path in data_files(folder)))
+
+
 def documents(folder: Path) -> list:
     return [
         json.loads(line) for path in data_files(folder) for line in path.read_bytes().splitlines()
@@ -133,7 +137,7 @@ def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp
         anomaly("new", severity=None, country=None, detected_at=at(microseconds=120)),
     ]
     anomalies.export_report(lake, frame(spark, ANOMALIES, rows), DAY)
-    (report,) = documents(tmp_path / "anomalies" / DAY_FOLDER)
+    report = joined_document(tmp_path / "anomalies" / DAY_FOLDER)
     assert (report["date"], report["total_anomalies"]) == ("2024-01-15", 2)
     assert (report["par_type"], report["par_severite"]) == ({"MONTANT_SUSPECT": 2}, {"MEDIUM": 1})
     assert list(report["anomalies"][0].items()) == [
@@ -148,29 +152,26 @@ def test_the_report_is_one_document_with_nulls_and_microseconds(spark, lake, tmp
     ]
 
     anomalies.export_report(lake, frame(spark, ANOMALIES, []), DAY)
-    assert documents(tmp_path) == [
-        {
-            "date": "2024-01-15",
-            "total_anomalies": 0,
-            "par_type": {},
-            "par_severite": {},
-            "anomalies": [],
-        }
-    ]
+    assert joined_document(tmp_path) == {
+        "date": "2024-01-15",
+        "total_anomalies": 0,
+        "par_type": {},
+        "par_severite": {},
+        "anomalies": [],
+    }
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_long_report_continues_on_further_pages(spark, lake, tmp_path):
-    rows = [anomaly("flood")] * 25 + [
-        anomaly(f"t{n}", detected_at=at(seconds=-n)) for n in range(1, 20)
-    ]
-    anomalies.export_report(lake, frame(spark, ANOMALIES, rows[::-1]), DAY, page_size=10)
-    pages = sorted(documents(tmp_path), key=lambda page: page.get("page", 1))
-    sizes = [(page["total_anomalies"], len(page["anomalies"])) for page in pages]
-    assert sizes == [(44, 10)] * 4 + [(44, 4)]
-    details = anomalies.page_details(anomalies.read_pages(lake), page_size=10)
-    expected = list(enumerate((row["transaction_id"] for row in rows), 1))
-    assert sorted(values_of(details, "position", "transaction_id")) == expected
+@pytest.mark.parametrize("size", [1, 100_001])
+def test_a_report_of_any_size_is_one_ordered_document(spark, lake, tmp_path, size):
+    # A third of the rows are identical.
+    ages = [max(n - size // 3, 0) for n in range(size)]
+    rows = [anomaly(f"t{age}", detected_at=at(microseconds=-age)) for age in ages]
+    anomalies.export_report(lake, frame(spark, ANOMALIES, rows[::-1]), DAY)
+    report, expected = joined_document(tmp_path), [f"t{age}" for age in ages]
+    assert report["total_anomalies"] == size and len(data_files(tmp_path)) > 1
+    assert [detail["transaction_id"] for detail in report["anomalies"]] == expected
+    assert values_of(anomalies.read_details(lake).orderBy("line"), "transaction_id") == expected
 
 
 def test_a_day_without_statistics_is_an_empty_array_only_in_the_nightly_form(spark, lake, tmp_path):
