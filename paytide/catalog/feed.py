@@ -4,6 +4,8 @@ Files are read as lines, and each line is judged on its own. An open quote there
 record and not the rest of the file, and a large file can be split between tasks.
 
 A frame of *lines* has ``feed_date``, ``line_text`` and a ``line_id`` that ascends within a day.
+All of a line's text counts. A file's opening byte-order mark and its line ends, LF or CRLF, are no
+part of any line.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytide.functions import csv
 from paytide.functions.fields import any_of, first_reason, has_long_text
+from paytide.functions.times import date_literal
 from paytide.operators.rows import compute_once
 from paytide.schemas import PRODUCTS, Field
 from paytide.sources import files
@@ -22,9 +26,7 @@ FEED_FIELDS = PRODUCTS.without("price_usd", "updated_at")
 FEED_COLUMNS = [field.name for field in FEED_FIELDS]
 HEADER = ",".join(field.external_name for field in FEED_FIELDS)
 
-# A field and the comma after it. Doubled quotes make a quoted field a run of quoted pieces.
-_FIELD_PATTERN = r'((?:"[^"]*+")++|[^",]*+),'
-_RECORD_PATTERN = rf"\A(?:{_FIELD_PATTERN}){{{len(FEED_FIELDS)}}}\z"
+_BYTE_ORDER_MARK = "\ufeff"
 _VALUE_PATTERNS = {
     "price_xof": r"\A-?(\d++\.?\d*+|\.\d++)\z",
     "stock": r"\A-?\d+\z",
@@ -39,8 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cannot be stored, and is null on all other lines.
     """
     is_record = ~F.col("line_text").isin("", HEADER)
-    split = compute_once(lines, lines.columns, fields=_split_fields(F.col("line_text")))
-    named = compute_once(split, lines.columns, written=_named_texts(F.col("fields")))
+    named = csv.with_fields(lines, FEED_COLUMNS)
     written = F.col("written")
 
     def typed(field: Field) -> Column:
@@ -94,15 +95,21 @@ def day_location(folder: str, day: date) -> str:
 
 
 def deliver_files(lines: DataFrame, inbox: str) -> None:
-    """Lay lines out unchanged in a new inbox. They run through a day's files in name order."""
-    order = ["feed_date", "line_id"]
+    """Lay lines out unchanged in a new inbox. They run through a day's files in name order.
+
+    Every line reads back as it was, wherever a file begins: one that ends in a carriage return gets
+    CRLF as its line end, and one that starts with a byte-order mark follows an empty line.
+    """
+    order, text = ["feed_date", "line_id"], F.col("line_text")
+    before = F.when(text.startswith(_BYTE_ORDER_MARK), "\n")
+    written = F.concat_ws("", before, text, F.when(text.endswith("\r"), "\r"))
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("feed_date", "line_text").write.partitionBy("feed_date").text(inbox)
+    in_order.select("feed_date", written.alias("value")).write.partitionBy("feed_date").text(inbox)
 
 
 def read_file(spark: SparkSession, location: str, day: date) -> DataFrame:
     """The lines of one day's file, or of a folder of its parts. A missing file is an error."""
-    return _read_lines(spark, location).withColumn("feed_date", F.lit(day))
+    return _read_lines(spark, location).withColumn("feed_date", date_literal(day))
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -115,38 +122,9 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return lines.withColumn("feed_date", F.lit(None).cast("date"))
 
 
-def _split_fields(line: Column) -> Column:
-    """A line's fields as they are written, or null if its quotes do not make a record.
-
-    ``from_csv`` forgives stray quotes, and lets some characters spill into the next row's fields.
-    """
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(_RECORD_PATTERN), F.regexp_extract_all(closed, F.lit(_FIELD_PATTERN))
-    )
-
-
-def _named_texts(fields: Column) -> Column:
-    """The fields under their column names, or null if there are too many or too few."""
-    texts = (_unquoted(F.get(fields, index)).alias(name) for index, name in enumerate(FEED_COLUMNS))
-    return F.when(F.array_size(fields) == len(FEED_COLUMNS), F.struct(*texts))
-
-
-def _unquoted(field: Column) -> Column:
-    """The text of a field; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
-
-
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No catalogue file at {location}")
-    # Taken at the scan, these three give the order of lines however the files are split.
-    line_id = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("ordinal"),
-    )
     text = F.regexp_replace("value", r"\r\z", "")
     lines = spark.read.text(location, lineSep="\n")
-    return lines.withColumns({"line_id": line_id, "line_text": text}).drop("value")
+    return lines.withColumns({"line_id": files.line_order(), "line_text": text}).drop("value")

@@ -7,7 +7,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from paytide.catalog import feed, merge, pricing
 from paytide.exports.catalog import export_feed
@@ -16,9 +17,15 @@ from paytide.exports.stats import export_nightly_form
 from paytide.functions.times import timestamp
 from paytide.reports.stats import refresh_daily_stats
 from paytide.runtime import cached, run_together
-from paytide.schemas import DAILY_STATS, FX_RATES, PRODUCTS
+from paytide.schemas import DAILY_STATS, FX_RATES, PRODUCTS, Table
 from paytide.sources.warehouse import Warehouse
 
+_OUTCOMES = Table.of(
+    "catalog_outcomes",
+    feed_date="date",
+    **dict.fromkeys(("n_inserted", "n_changed", "n_unchanged", "n_rejected"), "bigint"),
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -78,9 +85,9 @@ def _apply_file(
     with cached(feed.parse_lines(lines)) as parsed:
         priced = pricing.with_usd_price(feed.valid_records(parsed), rate)
         merged = merge.merge_records(products, priced, timestamp(now))
-        counts, *_ = run_together(
+        counts = _first_counts(warehouse, products, parsed, day)
+        run_together(
             warehouse.spark,
-            lambda: merge.merge_counts(products, parsed).first(),
             lambda: feed.write_quarantine(parsed, quarantine_folder(warehouse), day),
             lambda: warehouse.replace(PRODUCTS, merged),
             lambda: export_feed(lake, priced, day),
@@ -89,3 +96,13 @@ def _apply_file(
         return CatalogOutcome(rate, 0, 0, 0)
     n_updated = counts.n_changed + counts.n_unchanged
     return CatalogOutcome(rate, counts.n_inserted, n_updated, counts.n_rejected)
+
+
+def _first_counts(
+    warehouse: Warehouse, products: DataFrame, parsed: DataFrame, day: date
+) -> Row | None:
+    """What this very file did when it was first applied. A rerun would find its own products."""
+    (checksum,) = parsed.agg(F.sum(F.xxhash64("line_text").cast("decimal(20,0)"))).first()
+    outcomes, name = warehouse.additions(_OUTCOMES), f"{day}-{checksum}"
+    outcomes.append(merge.merge_counts(products, parsed), name)
+    return outcomes.read_batch(name).first()

@@ -102,6 +102,18 @@ def test_line_order_holds_when_a_windows_file_is_read_in_many_splits(spark, tmp_
         assert values_of(merged, "name", "added_on") == [("Version 499", date.fromordinal(730_000))]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_delivered_lines_are_judged_as_before_wherever_the_files_begin(spark, tmp_path):
+    texts = [f"\ufeffp{n},Pot,,1,,,2024-01-01" + "\r" * (n % 3) for n in range(30)]
+    given = frame(spark, CATALOG_LINES, lines(DAY, *texts))
+    feed.deliver_files(given, f"{tmp_path}/inbox")
+    direct, delivered = (
+        values_of(feed.parse_lines(read).where("is_record").sort("line_id"), "line_text", "reason")
+        for read in (given, feed.read_inbox(spark, f"{tmp_path}/inbox"))
+    )
+    assert delivered == direct == [(text, "bad_date" if "\r" in text else None) for text in texts]
+
+
 def test_missing_and_undated_files_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feed.read_file(spark, str(tmp_path / "absent.csv"), DAY)

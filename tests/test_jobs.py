@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 from decimal import Decimal
 
 import pytest
@@ -23,9 +23,10 @@ from paytide.schemas import (
     STORED_TABLES,
 )
 from paytide.sources.database import Database
+from paytide.sources.topics import EARLIEST
 from paytide.sources.warehouse import Warehouse, read_table, read_tables
 from paytide.trial import RUN_TIME
-from tests.builders import DAY, at, payment, write_tables
+from tests.builders import DAY, at, log, payment, payment_json, write_tables
 from tests.compare import (
     QUERIES,
     assert_same_rows,
@@ -82,7 +83,7 @@ def test_the_nightly_batch_can_be_rerun_after_a_failed_export(spark, warehouse,
         nightly.run_daily_batch(
             warehouse, UnreachableLake(spark, lake.root), str(file), DAY, RUN_TIME
         )
-    nightly.run_daily_batch(warehouse, lake, str(file), DAY, RUN_TIME)
+    assert nightly.run_daily_batch(warehouse, lake, str(file), DAY, RUN_TIME) == outcome
     assert outputs() == first
 
 
@@ -143,15 +144,31 @@ def test_bulk_loads_are_stored_wholly_or_not_at_all_and_only_once(spark, warehou
     }
 
 
+def ingest(site: Site, warehouse: Warehouse) -> None:
+    places = site.payments, site.rates, site.alerts, site.consumer.folder
+    ingest_to_stats.run_ingest_to_stats(warehouse, *places, RUN_TIME, start=EARLIEST)
+
+
+def test_any_real_date_gets_its_statistics_and_its_export(spark, tmp_path):
+    days = [date.min, date(1582, 10, 10), date.max]
+    times = [datetime.combine(day, time.min) for day in days]
+    tables = write_tables(
+        tmp_path,
+        payments=[payment(f"stored {paid}", txn_ts=paid, created_at=at()) for paid in times],
+        payment_messages=log(*(payment_json(f"sent {paid}", paid) for paid in times)),
+    )
+    refreshed = QUERIES["ingest_to_daily_stats_job"](spark, tables)
+    assert sorted(values_of(refreshed, "stat_date", "n_payments")) == [(day, 2) for day in days]
+    exported = QUERIES["lake_backfill_and_rerun"](spark, tables)
+    found = values_of(exported, "day", "n_final", "rewritten")
+    assert sorted(found) == [(day, 1, day < DAY) for day in days]
+
+
 def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(
     spark, awkward, tmp_path, monkeypatch
 ):
     site = Site(spark, tmp_path, awkward)
 
-    def run() -> None:
-        topics = site.payments, site.rates, site.alerts
-        ingest_to_stats.run_ingest_to_stats(site.warehouse, *topics, site.consumer.folder, RUN_TIME)
-
     def crash(*args) -> None:
         raise OSError("made-up crash")
 
@@ -159,9 +176,9 @@ def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(
     next(deliveries)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(ingest_to_stats, "refresh_daily_stats", crash)
-        run()
+        ingest(site, site.warehouse)
     list(deliveries)
-    run()
+    ingest(site, site.warehouse)
 
     before = by_key(read_table(spark, awkward, DAILY_STATS), "stat_date")
     touched = {
@@ -173,13 +190,13 @@ def test_statistics_catch_up_after_a_stop_between_ingestion_and_refresh(
 
 def test_ingestion_resumes_on_a_compacted_warehouse(spark, awkward, tmp_path):
     site = Site(spark, tmp_path, awkward)
-    warehouse, topics = site.warehouse, (site.payments, site.rates, site.alerts)
+    warehouse = site.warehouse
     for number, _ in enumerate(site.deliveries()):
         if number == 1:
             snapshot.take_snapshot(warehouse, f"{tmp_path}/compacted")
             warehouse = Warehouse.create(spark, f"{tmp_path}/next", f"{tmp_path}/compacted")
         else:
-            ingest_to_stats.run_ingest_to_stats(warehouse, *topics, site.consumer.folder, RUN_TIME)
+            ingest(site, warehouse)
 
     stored = by_key(warehouse.read(DAILY_STATS).drop("created_at"), "stat_date")
     expected = expected_rows(awkward, "ingest_to_daily_stats_job")
