@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from paytide.domain import SEVERITIES
 from paytide.functions.times import on_days
 from paytide.operators.joins import join_skewed, matching_rows
-from paytide.operators.rows import mark_copies
 from paytide.operators.sequences import newest_rows
 
 
@@ -35,8 +34,8 @@ def with_anomaly_counts(payments: DataFrame, anomalies: DataFrame) -> DataFrame:
 def active_anomalies(anomalies: DataFrame, payments: DataFrame) -> DataFrame:
     """Open anomalies with the payer's phone, newest first. One without a payment has no phone."""
     phones = payments.select("transaction_id", "phone")
-    active = join_skewed(mark_copies(anomalies.where(is_open())), phones, ["transaction_id"])
-    return active.orderBy(F.desc_nulls_first("detected_at"), "copy").drop("copy")
+    active = join_skewed(anomalies.where(is_open()), phones, ["transaction_id"])
+    return active.orderBy(F.desc_nulls_first("detected_at"), "transaction_id")
 
 
 def active_anomalies_preview(anomalies: DataFrame, payments: DataFrame, n: int = 20) -> DataFrame:

@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
+from paytide.domain import SUCCESS
 from paytide.functions.fields import external_names
-from paytide.reports.anomalies import active_anomalies
-from paytide.reports.payments import daily_by_method
-from paytide.schemas import ANOMALIES, PAYMENTS, STORED_TABLES
+from paytide.schemas import ANOMALIES, PAYMENTS, STORED_TABLES, TOTAL, Table
 from paytide.sources.warehouse import Warehouse
 
 ACTIVE_ANOMALIES = "active_anomalies"
 DAILY_BY_METHOD = "daily_by_method"
 
+# Spark plans a view that is defined by a statement anew at each use, so it sees new files.
+_REPORTS = {
+    ACTIVE_ANOMALIES: """
+        SELECT a.*, p.phone
+        FROM ({anomalies}) a LEFT JOIN ({payments}) p ON p.transaction_id = a.transaction_id
+        WHERE NOT a.resolved ORDER BY a.detected_at DESC NULLS FIRST, a.transaction_id
+    """,
+    DAILY_BY_METHOD: f"""
+        SELECT *, CAST(total_amount / n_payments AS double) AS mean_amount
+        FROM (
+            SELECT CAST(txn_ts AS date) AS day, method, count(*) AS n_payments,
+                CAST(sum(amount) AS {TOTAL}) AS total_amount
+            FROM ({{payments}}) WHERE status = '{SUCCESS}' GROUP BY ALL
+        )
+        ORDER BY day DESC, method
+    """,
+}
+
 # What the two reports and their columns are called in the operational database.
 _EXTERNAL_VIEWS = {
     ACTIVE_ANOMALIES: (
@@ -38,22 +57,36 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def register_views(warehouse: Warehouse, external: bool = False) -> list[str]:
-    """Offer the five stored tables and the two standing reports to SQL; returns their names.
+def register_views(
+    warehouse: Warehouse, external: bool = False, only: Collection[str] | None = None
+) -> list[str]:
+    """Offer SQL the five stored tables and the two reports, or ``only`` some; returns their names.
 
     With ``external``, views and columns are named as in the operational database, so that
     statements written for it carry over. Mind the dialect: to Spark a bare ``numeric`` has ten
-    digits and no fraction. A view shows the files present when it is registered.
+    digits and no fraction.
+
+    The reports and the three fact tables are live: a row shows at the next read, whichever
+    application added it. Products and statistics show the version that was current when offered.
     """
-    views = {table.name: warehouse.read(table) for table in STORED_TABLES}
-    views[ACTIVE_ANOMALIES] = active_anomalies(views[ANOMALIES.name], views[PAYMENTS.name])
-    views[DAILY_BY_METHOD] = daily_by_method(views[PAYMENTS.name])
-    if external:
-        tables = {t.name: (t.external_name, external_names(t.fields)) for t in STORED_TABLES}
-        views = {
-            outside_name: views[name].withColumnsRenamed(columns)
-            for name, (outside_name, columns) in (tables | _EXTERNAL_VIEWS).items()
-        }
-    for name, rows in views.items():
-        as_view(rows, name)
-    return list(views)
+    facts = {t.name: _statement(warehouse, t) for t in STORED_TABLES if t.time_column}
+    statements = facts | {name: text.format(**facts) for name, text in _REPORTS.items()}
+    tables = {table.name: table for table in STORED_TABLES}
+    outside = {t.name: (t.external_name, external_names(t.fields)) for t in STORED_TABLES}
+    outside |= _EXTERNAL_VIEWS
+    offered = []
+    for name in only or outside:
+        outside_name, columns = outside[name]
+        offered.append(outside_name if external else name)
+        shown = [f"`{own}` AS `{other if external else own}`" for own, other in columns.items()]
+        if name in statements:
+            query = f"SELECT {', '.join(shown)} FROM ({statements[name]})"
+            warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {offered[-1]} AS {query}")
+        else:
+            as_view(warehouse.read(tables[name]).selectExpr(*shown), offered[-1])
+    return offered
+
+
+def _statement(warehouse: Warehouse, table: Table) -> str:
+    paths = (location.replace("`", "``") for location in warehouse.locations(table))
+    return " UNION ALL ".join(f"SELECT {', '.join(table.casts)} FROM parquet.`{p}`" for p in paths)

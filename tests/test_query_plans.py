@@ -9,9 +9,10 @@ import pytest
 from paytide.catalog.feed import parse_lines
 from paytide.ingest.decode import decode_payments, decode_rates, valid_payments
 from paytide.ingest.rules import screen_messages
+from paytide.reports.views import register_views
 from paytide.runtime import session_settings
 from paytide.schemas import CATALOG_LINES, PAYMENT_MESSAGES, RATE_MESSAGES
-from paytide.sources.warehouse import read_table
+from paytide.sources.warehouse import Warehouse, read_table
 from tests.compare import QUERIES, physical_plan
 
 # The JVM interprets longer methods, which makes them about ten times slower.
@@ -93,5 +94,14 @@ def test_rescanning_for_missed_anomalies_pushes_the_rules_down(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(amount,500000", plan_of("missed_anomalies"))
 
 
+def test_filters_on_the_active_anomalies_reach_the_scan(spark, generated, tmp_path):
+    wanted = "severity = 'CRITICAL' AND detected_at >= TIMESTAMP_NTZ '2024-01-15'"
+    report = QUERIES["active_anomalies"](spark, generated)
+    register_views(Warehouse(spark, str(tmp_path), generated))
+    for rows in (report, spark.table("active_anomalies")):
+        pushed = " ".join(re.findall("PushedFilters: .*", physical_plan(rows.where(wanted))))
+        assert "EqualTo(severity,CRITICAL)" in pushed and "GreaterThanOrEqual(detected_at" in pushed
+
+
 def test_top_products_are_cut_before_the_shuffle(plan_of):
     assert nodes(plan_of("top_products_by_category"), "WindowGroupLimit") == 2

@@ -14,7 +14,7 @@ from paytide.risk.settlement import supplier_settlement
 from paytide.schemas import ANOMALIES, FX_RATES, MONEY, PAYMENTS, PRODUCTS
 from paytide.sources.warehouse import Warehouse, read_table
 from tests.builders import DAY, NOON, anomaly, at, frame, payment, product, quote
-from tests.compare import QUERIES, by_key, expected_rows, rows_of, values_of
+from tests.compare import QUERIES, assert_same_rows, by_key, expected_rows, rows_of, values_of
 
 
 @pytest.fixture(params=["generated", "awkward", "empty", "many"])
@@ -136,3 +136,14 @@ def test_sql_written_for_the_operational_database_runs_on_the_views(spark, awkwa
     assert from_table.first() == from_view.first()
     to_call = spark.sql("SELECT type_anomalie, numero_telephone FROM v_anomalies_actives")
     assert to_call.count() == len(expected_rows(awkward, "active_anomalies"))
+
+
+def test_the_views_equal_the_reports_and_show_a_late_row_at_once(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), awkward)
+    views.register_views(warehouse)
+    for name in (views.DAILY_BY_METHOD, views.ACTIVE_ANOMALIES):
+        assert_same_rows(rows_of(spark.table(name)), expected_rows(awkward, name))
+    warehouse.append(PAYMENTS, frame(spark, PAYMENTS, [payment("orphan", method="NEW")]), "late")
+    assert spark.table(views.DAILY_BY_METHOD).where("method = 'NEW'").count() == 1
+    orphans = spark.table(views.ACTIVE_ANOMALIES).where("transaction_id = 'orphan'")
+    assert set(values_of(orphans, "phone")) == {payment("orphan")["phone"]}
