@@ -41,5 +41,5 @@ def dominant_keys(messages: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     keyed = messages.where(F.col("msg_key").isNotNull())
     counts = keyed.groupBy("msg_key").agg(F.count("*").alias("n_estimated"))
-    total = counts.agg(F.sum("n_estimated")).scalar()
+    total = keyed.agg(F.count("*")).scalar()
     return counts.where(F.col("n_estimated") * one_in >= total)

@@ -8,24 +8,22 @@ upper-tail frequencies for traits of which only high values are suspect (as in E
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-from collections import defaultdict
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytide.functions.numbers import lookup_map
 from paytide.models.behaviour import recent_behaviour, with_behaviour
+from paytide.operators.joins import join_lookup
+from paytide.operators.rows import stack
 from paytide.runtime import materialize
 from paytide.schemas import Table
 from paytide.sources.folders import VersionFolder
 
 RARITIES = Table.of("outlier_rarities", trait="string", value="string", rarity="double")
 
-# Rarer values are left out of the model, which bounds its size, and all count as this rare.
-_MIN_SHARE = 0.001
+_OPEN_TRAITS = ("status", "country")
 # The total rarity that scores one half.
 _HALF_SCORE = 8.0
 
@@ -43,43 +41,46 @@ def score_with_saved_model(payments: DataFrame, model_folder: str, since: dateti
 
 
 def fit(described: DataFrame) -> DataFrame:
-    """The ``rarity`` of each trait's common values: minus the logarithm of a relative frequency."""
+    """The ``rarity`` of each trait's values: minus the logarithm of a relative frequency.
+
+    A row without a value stands for all that were never seen, which count as one more payment.
+    """
     kinds, levels = _kinds(), _levels()
     traits = described.select(*(value.alias(name) for name, value in (kinds | levels).items()))
     counts = traits.unpivot([], None, "trait", "value").groupBy("trait", "value").count()
-    is_level, n = F.col("trait").isin(list(levels)), F.col("count")
-    common = counts.where(is_level | (n >= described.agg(F.count("*")).scalar() * _MIN_SHARE))
+    is_level, value = F.col("trait").isin(list(levels)), F.col("value")
+    # A payment counts towards its own level and all below, which makes level 0 the commonest.
+    up_to = F.sequence(F.lit(0), value.try_cast("int"))
+    reached = F.when(is_level, up_to.cast("array<string>")).otherwise(F.array(value))
+    tails = counts.withColumn("value", F.explode(reached)).groupBy("trait", "value")
+    tails = materialize(tails.agg(F.sum("count").alias("n")))
 
-    trait = Window.partitionBy("trait")
-    at_least = F.sum(n).over(trait.orderBy(F.col("value").try_cast("int").desc()))
-    upper_tail, relative_to_mode = at_least / F.sum(n).over(trait), n / F.max(n).over(trait)
-    frequency = F.when(is_level, upper_tail).otherwise(relative_to_mode)
-    rarity = -F.log(F.greatest(frequency, F.lit(_MIN_SHARE)))
-    return common.select("trait", "value", rarity.alias("rarity"))
+    commonest = tails.groupBy("trait").agg(F.max("n").alias("most"))
+    seen = tails.join(F.broadcast(commonest), "trait")
+    unseen = commonest.select("trait", F.lit(1).alias("n"), (F.col("most") + 1).alias("most"))
+    rarity = F.log(F.col("most") / F.col("n")).alias("rarity")
+    return stack([seen, unseen]).select("trait", "value", rarity)
 
 
 def score(described: DataFrame, model_folder: str) -> DataFrame:
-    """Score described payments with a saved model, which has at most 1,000 values per trait."""
-    known: dict[str, dict[str, float]] = defaultdict(dict)
-    for row in VersionFolder(described.sparkSession, model_folder, RARITIES).read().collect():
-        known[row.trait][row.value] = row.rarity
-
-    rarities = [
-        *(F.try_element_at(lookup_map(known[trait]), kind) for trait, kind in _kinds().items()),
-        *(_level_rarity(level, known[trait]) for trait, level in _levels().items()),
-    ]
-    total = sum(F.coalesce(rarity, F.lit(-math.log(_MIN_SHARE))) for rarity in rarities)
+    """Score described payments with a saved model, however many values it knows."""
+    model = VersionFolder(described.sparkSession, model_folder, RARITIES).read()
+    # Senders choose the open traits, whose values are joined. The others have a few dozen each.
+    few = model.where(~F.col("trait").isin(*_OPEN_TRAITS) | F.isnull("value")).collect()
+    unseen = {row.trait: row.rarity for row in few if row.value is None}
+    total = F.lit(0.0)
+    for trait, value in (_kinds() | _levels()).items():
+        if trait in _OPEN_TRAITS:
+            rarity = F.col(f"{trait}_rarity")
+            own = model.where(F.col("trait") == trait).drop("trait").toDF(trait, f"{trait}_rarity")
+            described = join_lookup(described.withColumn(trait, value), own, [trait])
+        else:
+            known = {row.value: row.rarity for row in few if row.trait == trait and row.value}
+            rarity = F.try_element_at(lookup_map(known), value)
+        total += F.coalesce(rarity, F.lit(unseen.get(trait, 0.0)))
     return described.select("transaction_id", (1 - F.pow(0.5, total / _HALF_SCORE)).alias("score"))
 
 
-def _level_rarity(level: Column, known: dict[str, float]) -> Column:
-    """A level that training never saw has the same upper tail as the next one above it."""
-    seen = sorted(map(int, known))
-    steps = range(max(seen, default=-1) + 1)
-    rarities = [known[str(seen[bisect_left(seen, step)])] for step in steps]
-    return F.get(F.lit(rarities).cast("array<double>"), level.cast("int"))
-
-
 def _kinds() -> dict[str, Column]:
     """Traits whose values have no order."""
     kinds = {"hour": F.hour("txn_ts"), "status": F.col("status"), "country": F.col("country")}

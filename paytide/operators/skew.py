@@ -20,7 +20,8 @@ HEAVY_KEY_SETTING = "spark.paytide.heavyKeyRows"
 _MIN_HEAVY_KEY_ROWS = 20_000
 _MAX_LISTED_KEYS = 1_000
 # How many times the heavy-key limit a key may reach and still be left to one task.
-_UNLISTED_ALLOWANCE = 250
+_UNLISTED_ALLOWANCE = 50
+_SALTS = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -44,10 +45,12 @@ class HeavyKeys:
         chosen = spark.conf.get(HEAVY_KEY_SETTING, None)
         limit = int(chosen or _MIN_HEAVY_KEY_ROWS)
         counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("n"))
-        top = counts.where(F.col("n") > limit).orderBy(F.desc("n")).take(_MAX_LISTED_KEYS)
-        if top and not chosen:
-            half_partition = rows.count() / shuffle_partitions(spark) / 2
-            top = [row for row in top if row.n > half_partition]
+        # The light keys are summed up in a row without a hash, so one pass also gives the total.
+        candidate = F.when(F.col("n") > limit, F.col("hash")).alias("hash")
+        sums = counts.groupBy(candidate).agg(F.sum("n").alias("n"))
+        found = sums.orderBy(F.isnotnull("hash"), F.desc("n")).take(_MAX_LISTED_KEYS + 1)
+        least = 0 if chosen else sum(row.n for row in found) / shuffle_partitions(spark) / 2
+        top = [row for row in found if row.hash is not None and row.n > least][:_MAX_LISTED_KEYS]
         covers_all = len(top) < _MAX_LISTED_KEYS or top[-1].n <= limit * _UNLISTED_ALLOWANCE
         return cls(tuple(keys), tuple(row.hash for row in top), covers_all)
 
@@ -70,12 +73,19 @@ class HeavyKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join to a table with one row per key, of the same types, leaving heavy rows in place.
 
-        What is broadcast to them is the table's row for each listed key: a thousand at most.
+        What is broadcast to them is the table's row for each listed key: a thousand at most. If
+        there are more heavy keys than that, the other rows are salted.
         """
         keys = list(self.keys)
         if not self:
             return rows.join(table, keys, how)
-        light = rows.where(~self.matches).join(table, keys, how)
+        light = rows.where(~self.matches)
+        if self.covers_all:
+            light = light.join(table, keys, how)
+        else:
+            salted = light.withColumn("_salt", F.spark_partition_id() % _SALTS)
+            copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            light = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
         heavy = rows.where(self.matches).join(F.broadcast(table.where(self.matches)), keys, how)
         return light.unionByName(heavy)
 

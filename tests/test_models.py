@@ -106,6 +106,23 @@ def test_outlier_scores_find_fraud_without_labels(spark, generated, tmp_path):
     assert scores["plain"] < 0.2 and scores["strange"] > 0.7
 
 
+def test_a_value_that_is_a_hundred_times_rarer_scores_higher(spark, tmp_path):
+    usual = with_behaviour(frame(spark, PAYMENTS, [payment("t")]))
+    described = usual.selectExpr(
+        "* EXCEPT (transaction_id)", "explode(sequence(1, 100000)) AS transaction_id"
+    ).selectExpr(
+        "* EXCEPT (country, log_amount)",
+        "CASE WHEN transaction_id = 1 THEN 'ZZ' WHEN transaction_id % 1000 = 2 THEN 'FR' END "
+        "country",
+        "CASE WHEN transaction_id = 3 THEN 9 WHEN transaction_id % 1000 = 4 THEN 8 ELSE 7 END "
+        "log_amount",
+    )
+    VersionFolder(spark, str(tmp_path), outliers.RARITIES).replace(outliers.fit(described))
+    scored = outliers.score(described.where("transaction_id <= 5"), str(tmp_path))
+    scores = dict(values_of(scored, "transaction_id", "score"))
+    assert scores[1] > scores[2] > scores[5] and scores[3] > scores[4] > scores[5]
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize(
     ("name", "column", "highest", "subjects"),
