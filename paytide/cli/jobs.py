@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from paytide.catalog import feed, history
 from paytide.cli.options import Invocation, command
+from paytide.exports import archive
 from paytide.exports.payments import audit_days, export_all_days, repair_days
 from paytide.plans import nightly
 from paytide.plans.daily_export import run_daily_export
 from paytide.plans.history_load import load_history
-from paytide.plans.snapshot import take_snapshot
+from paytide.plans.resolution import run_resolution
+from paytide.plans.snapshot import copy_tables, take_snapshot
 from paytide.reports.stats import refresh_daily_stats
-from paytide.schemas import PAYMENT_IMPORTS, PAYMENTS, RATE_IMPORTS
+from paytide.schemas import (
+    ANOMALIES,
+    PAYMENT_IMPORTS,
+    PAYMENT_REVIEWS,
+    PAYMENTS,
+    RATE_IMPORTS,
+    STORED_TABLES,
+)
 from paytide.sources.database import Database
 from paytide.sources.warehouse import Warehouse
 
@@ -64,6 +73,26 @@ def lake_audit(job: Invocation) -> None:
     job.present(audit_days(job.lake, job.warehouse.read(PAYMENTS)).orderBy("is_current", "day"))
 
 
+@command("--warehouse", "--lake", "--save")
+def lake_reconcile(job: Invocation) -> None:
+    """Count for each day the missing, extra and invalid records of snapshots that others wrote."""
+    lines = archive.read_lines(job.lake)
+    job.present(archive.audit_records(lines, job.warehouse.read(PAYMENTS)).orderBy("day"))
+
+
+@command("--lake", "--output")
+def lake_migrate(job: Invocation) -> None:
+    """Turn a lake's payment snapshots into one typed table by day, with each payment once."""
+    archive.migrate(archive.read_lines(job.lake), job.args.output)
+
+
+@command("--data", "--warehouse", "--output")
+def resolve_anomalies(job: Invocation) -> None:
+    """Write a seed for the next warehouse, with the alerts resolved that payment_reviews clear."""
+    run_resolution(job.warehouse, job.input(PAYMENT_REVIEWS), job.args.output)
+    copy_tables(job.warehouse, set(STORED_TABLES) - {ANOMALIES}, job.args.output)
+
+
 @command("--warehouse", "--lake")
 def lake_repair(job: Invocation) -> None:
     """Export again the days whose payments have changed, and list them."""

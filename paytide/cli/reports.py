@@ -22,14 +22,16 @@ def list_(job: Invocation) -> None:
         print(f"  {name:<28} {', '.join(table.columns)}")
 
 
-@command("name", "--data", "--save", optional=("--day", "--now"))
+@command("name", "--data", "--save", optional=("--day", "--now", "--secret-file"))
 def query(job: Invocation) -> None:
     """Run a ready-made query on a warehouse or a folder of tables, which is left unchanged."""
     function = job.named(ready_made_queries())
-    given = {name: value for name in ("day", "now") if (value := getattr(job.args, name))}
-    for name in given:
-        if name not in inspect.signature(function).parameters:
-            raise SystemExit(f"{job.args.name} does not take --{name}")
+    taken = inspect.signature(function).parameters
+    given = {name: value for name in ("day", "now", "secret") if (value := getattr(job.args, name))}
+    for name in given.keys() - taken.keys():
+        raise SystemExit(f"{job.args.name} does not take --{name}")
+    if "secret" in taken and "secret" not in given:
+        raise SystemExit(f"{job.args.name} needs --secret-file")
     job.present(function(job.spark, job.args.data, **given))
 
 

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from paytide import trial
 from paytide.catalog import feed, pricing
-from paytide.exports import anomalies, catalog, payments, stats
+from paytide.exports import anomalies, archive, catalog, payments, stats
 from paytide.functions.numbers import or_zero
+from paytide.functions.times import is_among
 from paytide.operators.rows import stack
+from paytide.operators.sequences import with_row_numbers
 from paytide.reports.payments import is_stored_late
-from paytide.runtime import cached, materialize, run_together
-from paytide.schemas import ANOMALIES, CATALOG_LINES, DAILY_STATS, FX_RATES, PAYMENTS
-from paytide.sources.warehouse import read_table
+from paytide.runtime import cached, materialize, run_together, scratch_folder
+from paytide.schemas import (
+    ANOMALIES,
+    CATALOG_LINES,
+    DAILY_STATS,
+    FX_RATES,
+    PAYMENT_EXPORT_LINES,
+    PAYMENTS,
+)
+from paytide.sources.warehouse import read_spread, read_table
 
 
 def export_payment_snapshot(
@@ -33,9 +42,9 @@ def export_anomaly_report(
     """One day's JSON anomaly report, flattened to its total, its counts and its details."""
     lake = trial.empty_lake(spark)
     anomalies.export_report(lake, read_table(spark, data_dir, ANOMALIES, [day]), day)
-    pages = anomalies.read_pages(lake)
-    head = pages.where(F.col("page") == 1)
-    details = anomalies.page_details(pages).select("transaction_id", "position", "amount")
+    head = anomalies.read_heads(lake)
+    details = anomalies.read_details(lake).select("line", "transaction_id", "amount")
+    details = with_row_numbers(details, ["line"]).select("transaction_id", "row_no", "amount")
     entries = {
         "total": head.select("date", "total_anomalies").toDF("label", "n"),
         "type": head.select(F.explode("par_type").alias("label", "n")),
@@ -87,5 +96,17 @@ def lake_backfill_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         or_zero("n_first").alias("n_first"),
         "n_final",
         "total_amount",
-        F.col("day").isin(rewritten).alias("rewritten"),
+        is_among("day", rewritten).alias("rewritten"),
     )
+
+
+def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's exported payments against the stored ones, to find missing and stale files."""
+    lines = read_spread(spark, data_dir, PAYMENT_EXPORT_LINES)
+    return archive.audit_records(lines, read_table(spark, data_dir, PAYMENTS))
+
+
+def lake_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the exported payments into one typed table by day, with each payment once."""
+    lines = read_spread(spark, data_dir, PAYMENT_EXPORT_LINES)
+    return archive.migrate(lines, scratch_folder(spark, "migration"))

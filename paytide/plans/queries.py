@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -11,11 +12,27 @@ from pyspark.sql import functions as F
 
 from paytide import trial
 from paytide.catalog import feed
+from paytide.functions.numbers import or_zero
+from paytide.functions.times import date_literal, day_of
 from paytide.operators.rows import stack
 from paytide.plans import daily_export, history_load, ingest_to_stats, nightly, reporting, snapshot
-from paytide.runtime import run_together, scratch_folder
-from paytide.schemas import CATALOG_LINES, DAILY_STATS, PAYMENT_IMPORTS, PRODUCTS, RATE_IMPORTS
-from paytide.sources.warehouse import read_table, read_tables
+from paytide.plans.resolution import run_resolution
+from paytide.reports import views
+from paytide.runtime import materialize, run_together, scratch_folder
+from paytide.schemas import (
+    ANOMALIES,
+    CATALOG_LINES,
+    DAILY_STATS,
+    FX_RATES,
+    PAYMENT_IMPORTS,
+    PAYMENT_REVIEWS,
+    PAYMENTS,
+    PRODUCTS,
+    RATE_IMPORTS,
+)
+from paytide.sources.topics import EARLIEST
+from paytide.sources.warehouse import Warehouse, read_table, read_tables
+from paytide.streaming.ingestion import start_payment_ingestion, start_rate_ingestion
 
 _FIGURE = "decimal(30,6)"
 
@@ -68,12 +85,69 @@ def ingest_to_daily_stats_job(
     """Ingest both message logs and refresh the statistics; returns the days that they touched."""
     warehouse = trial.working_copy(spark, data_dir)
     topics = trial.payment_log(spark, data_dir), trial.rate_log(spark, data_dir)
-    progress = scratch_folder(spark, "consumers")
-    ingest_to_stats.run_ingest_to_stats(warehouse, *topics, trial.empty_topic(spark), progress, now)
+    alerts, progress = trial.empty_topic(spark), scratch_folder(spark, "consumers")
+    ingest_to_stats.run_ingest_to_stats(warehouse, *topics, alerts, progress, now, start=EARLIEST)
     touched = ingest_to_stats.days_of_additions(warehouse).distinct().toDF("stat_date")
     return warehouse.read(DAILY_STATS).join(touched, "stat_date").drop("created_at")
 
 
+def ingested_day_access(
+    spark: SparkSession, data_dir: str, days: Collection[date] = trial.ACCESS_DAYS
+) -> DataFrame:
+    """Store given, bulk-loaded and streamed rows by day; returns what single days then hold."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    numbers = {PAYMENTS: "amount", ANOMALIES: "amount", FX_RATES: "rate"}
+    given = zip(numbers, read_tables(spark, data_dir, *numbers), strict=True)
+    run_together(spark, *(partial(warehouse.append, table, rows, "given") for table, rows in given))
+    imports = read_tables(spark, data_dir, PAYMENT_IMPORTS, RATE_IMPORTS)
+    history_load.load_history(warehouse, *imports, "imports", trial.RUN_TIME)
+    payments, alerts = trial.payment_log(spark, data_dir), trial.empty_topic(spark)
+    for stream in (
+        start_payment_ingestion(trial.new_consumer(spark), payments, warehouse, alerts),
+        start_rate_ingestion(trial.new_consumer(spark), trial.rate_log(spark, data_dir), warehouse),
+    ):
+        stream.awaitTermination()
+    return stack(
+        warehouse.read(table, [day]).agg(
+            F.lit(table.name).alias("table_name"),
+            date_literal(day).alias("day"),
+            F.count("*").alias("n_rows"),
+            or_zero(F.sum(number)).cast(_FIGURE).alias("total"),
+        )
+        for table, number in numbers.items()
+        for day in days
+    )
+
+
+def live_views_job(
+    spark: SparkSession, data_dir: str, pause: datetime = trial.INGESTION_PAUSE
+) -> DataFrame:
+    """Offer the views once; returns what they show before, amid and after ingesting the log."""
+    warehouse, alerts = trial.working_copy(spark, data_dir), trial.empty_topic(spark)
+    views.register_views(warehouse, only=(views.DAILY_BY_METHOD, views.ACTIVE_ANOMALIES))
+
+    def read_views(stage: int) -> DataFrame:
+        daily = spark.table(views.DAILY_BY_METHOD).withColumnRenamed("n_payments", "n")
+        active = spark.table(views.ACTIVE_ANOMALIES).groupBy(day_of("detected_at").alias("day"))
+        active = active.agg(F.count("*").alias("n"), F.count("phone").alias("n_with_phone"))
+        shown = {views.DAILY_BY_METHOD: daily.drop("mean_amount"), views.ACTIVE_ANOMALIES: active}
+        both = stack(shown[name].select(F.lit(name).alias("view_name"), "*") for name in shown)
+        return materialize(both.select(F.lit(stage).alias("stage"), "*"))
+
+    log, readings = trial.payment_log(spark, data_dir), [read_views(0)]
+    for start, topic in ((EARLIEST, replace(log, until=pause)), (pause, log)):
+        consumer = trial.new_consumer(spark, start)
+        start_payment_ingestion(consumer, topic, warehouse, alerts).awaitTermination()
+        readings.append(read_views(len(readings)))
+    return stack(readings)
+
+
+def anomaly_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the alerts on payments that analysts found harmless; returns the anomaly log."""
+    warehouse, output = trial.working_copy(spark, data_dir), scratch_folder(spark, "resolution")
+    return run_resolution(warehouse, read_table(spark, data_dir, PAYMENT_REVIEWS), output)
+
+
 def database_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the five stored tables to day-partitioned ones; returns the rows in each day folder."""
     output = scratch_folder(spark, "snapshot")

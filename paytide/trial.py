@@ -21,6 +21,8 @@ from paytide.streaming.consumer import Consumer
 BUSINESS_DAY = date(2024, 1, 15)
 RUN_TIME = datetime(2024, 1, 16, 2)
 EXPORT_DAYS = (date(2023, 12, 10), date(2024, 1, 15), date(2024, 1, 16))
+ACCESS_DAYS = (date(2023, 11, 16), date(2023, 12, 10), date(2024, 1, 14), date(2024, 1, 24))
+INGESTION_PAUSE = datetime(2024, 1, 28)
 REPLAY_START = datetime(2024, 1, 17)
 TRAINING_END = datetime(2024, 1, 1)
 

@@ -6,11 +6,13 @@ import random
 from datetime import date, datetime, timedelta
 
 from paytide.catalog.feed import HEADER
+from paytide.exports import archive
 from tests.builders import (
     ABSENT,
     DAY,
     anomaly,
     at,
+    export_lines,
     lines,
     log,
     payment,
@@ -43,6 +45,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "payment_messages": _payment_messages(),
         "rate_messages": _rate_messages(),
         "catalog_lines": _catalog_lines(),
+        "payment_export_lines": _export_lines(),
         "payment_imports": _payment_imports(),
         "rate_imports": _rate_imports(),
         "payment_reviews": _reviews(),
@@ -201,6 +204,31 @@ def _catalog_lines() -> list[dict]:
     ]
 
 
+def _export_lines() -> list[dict]:
+    def record(name: str, amount: str = "1000", time: str = "2024-01-15 12:00:00") -> str:
+        return f"{name},{amount},XOF,WAVE,SN,{time},SUCCESS,c1,p1"
+
+    today = export_lines(
+        DAY,
+        archive.HEADER,
+        "",
+        record("stored", "999.995", "2024-01-15T12:00:00.000"),
+        record('"stored"'),
+        record("stored-otherwise") + "\r",
+        record("null-country").replace("SN", '""'),
+        record("oldest", "7", "2024-01-02 12:00:00"),
+        record('"a ""b"", c"', "-0.005"),
+        record("cut")[:-4],
+        record('"open'),
+        record("x" * 101),
+        record(""),
+        *(record("mended", amount) for amount in ("1e3", ".5", "5.", " 5", "9" * 14, "5")),
+        *(record("late", time=time) for time in ("2024-02-30 12:00:00", "2024-01-15")),
+    )
+    oldest = export_lines(date(2024, 1, 2), record("oldest", time="2024-01-02 12:00:00"))
+    return [*today, *oldest, *export_lines(date(2024, 1, 3), archive.HEADER)]
+
+
 def _payment_messages() -> list[dict]:
     early = log(
         payment_json("replayed", montant=1),

@@ -25,6 +25,7 @@ INPUT_TABLES = (
     schemas.PAYMENT_MESSAGES,
     schemas.RATE_MESSAGES,
     schemas.CATALOG_LINES,
+    schemas.PAYMENT_EXPORT_LINES,
     schemas.PAYMENT_IMPORTS,
     schemas.RATE_IMPORTS,
     schemas.PAYMENT_REVIEWS,
@@ -154,6 +155,10 @@ def lines(feed_date: date, *texts: str) -> list[dict]:
     ]
 
 
+def export_lines(export_date: date, *texts: str) -> list[dict]:
+    return [line | {"export_date": export_date} for line in lines(export_date, *texts)]
+
+
 def arrow_table(table: Table, rows: list[dict]) -> pyarrow.Table:
     def column(name: str, kind: str) -> pyarrow.Array:
         values = [row.get(name) for row in rows]

@@ -15,7 +15,7 @@ from paytide.exports.payments import SNAPSHOTS
 from paytide.schemas import FX_RATES, PAYMENTS, PRODUCTS
 from paytide.sources.topics import FolderTopic, KafkaTopic
 from paytide.sources.warehouse import Warehouse, read_table
-from tests.builders import DAY, NOON, log, payment_json, write_tables
+from tests.builders import DAY, NOON, log, payment, payment_json, write_tables
 from tests.compare import QUERIES, assert_same_rows, data_files, expected_rows, rows_of, values_of
 
 PAYMENT_LOG = "--payments {data}/payment_messages.parquet"
@@ -78,7 +78,7 @@ def test_a_marketplace_from_messages_to_exports(spark, awkward, tmp_path, capsys
     run(f"publish-payments {origin} {payments}")
     run(f"publish-rates {origin} {rates}")
     alerts, progress = f"--alerts {tmp_path}/alerts", f"--progress {tmp_path}/progress"
-    run(f"ingest {target} {payments} {rates} {alerts} {progress}")
+    run(f"ingest {target} {payments} {rates} {alerts} {progress} --start earliest")
     run(f"daily-batch {target} {lake} --day 2024-01-15 --catalog {tmp_path}/catalogue.csv")
     run(f"daily-export {target} {lake} --day 2024-01-15")
     run(f"sql 'SELECT max(amount) FROM payments' {target}")
@@ -132,6 +132,30 @@ def test_a_query_can_be_run_for_another_day(awkward, saved):
         run(f"query global_stats --data {awkward} --day 2024-01-02")
 
 
+def test_a_masking_query_demands_a_secret(awkward, tmp_path, saved):
+    command = f"query pseudonymize_payments --data {awkward}"
+    with pytest.raises(SystemExit, match="needs --secret-file"):
+        saved(command)
+    (tmp_path / "secret").write_text("made up for the test")
+    tokens = {row["client_token"] for row in saved(f"{command} --secret-file {tmp_path}/secret")}
+    assert len(tokens) > 1
+
+
+def test_a_lake_is_reconciled_and_migrated_from_its_files(spark, tmp_path, saved):
+    seed = write_tables(tmp_path / "seed", payments=[payment("a"), payment("b")])
+    warehouse, lake = new_warehouse(tmp_path / "warehouse", seed), f"--lake {tmp_path}/lake"
+    run(f"lake-backfill {warehouse} {lake}")
+    # A damaged line, made up for the test.
+    (data_files(tmp_path / "lake")[0].parent / "extra.csv").write_text("cut,off\n")
+    (day,) = saved(f"lake-reconcile {warehouse} {lake}")
+    assert [day[name] for name in ("day", "n_missing", "n_extra", "n_invalid")] == [DAY, 0, 1, 1]
+    for _ in range(2):
+        run(f"lake-migrate {lake} --output {tmp_path}/typed")
+    migrated = read_table(spark, f"{tmp_path}/typed", PAYMENTS, [DAY])
+    assert sorted(values_of(migrated, "transaction_id")) == ["a", "b"]
+    assert values_of(spark.read.parquet(f"{tmp_path}/typed/quarantine"), "line_text") == ["cut,off"]
+
+
 def test_every_watched_table_can_be_read_back(awkward, tmp_path, saved):
     def watch(table: str) -> None:
         topics = " ".join(WATCHED[table][1]).format(data=awkward)
@@ -149,7 +173,7 @@ def test_rule_thresholds_can_come_from_a_file(spark, tmp_path):
     payments = PAYMENT_LOG.format(data=write_tables(tmp_path / "data", payment_messages=messages))
     (tmp_path / "rules").write_text('{"large_amount": 999, "allowed_countries": ["SN"]}')
     alerts = FolderTopic(spark, f"{tmp_path}/alerts")
-    options = f"--progress {tmp_path}/progress --rules {tmp_path}/rules"
+    options = f"--progress {tmp_path}/progress --rules {tmp_path}/rules --start earliest"
     run(f"alert-stream {payments} --alerts {alerts.path} {options}")
     assert values_of(alerts.read(), "msg_key") == ["large"]
 
