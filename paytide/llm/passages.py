@@ -5,8 +5,8 @@ always occur together. No window is missed, wherever it starts:
 
 1. A window's *anchor* is the smallest hash among its shorter n-grams, so equal windows have equal
    anchors, and neighbouring windows mostly share theirs. Only anchors are counted over the corpus.
-2. Stretches of text whose anchor recurs are cut out as *excerpts*. An excerpt's shard is named
-   after one document that has the anchor, so all occurrences of a window reach the same shard.
+2. Stretches of text whose anchor recurs are cut out as *excerpts*. An excerpt's shard follows
+   from one document that has the anchor, so all occurrences of a window reach the same shard.
 3. The excerpts' windows are counted, which confirms the passages.
 4. Each shard's passages are compiled into an automaton, and its excerpts stream through it. That
    locates every occurrence by its words, not by a hash. Crowded shards are cut into blocks.
@@ -17,8 +17,9 @@ Streaming every document through every shard would cost the corpus times the num
 from __future__ import annotations
 
 import re
+from array import array
 from functools import partial
-from itertools import compress, pairwise
+from itertools import chain, compress, pairwise
 
 import ahocorasick
 import numpy as np
@@ -43,12 +44,13 @@ from paytide.runtime import materialize, release_shuffles
 
 # An anchor's n-gram is this share of a window. Shorter ones are fewer, but recur more by chance.
 _ANCHOR_SHARE = 0.4
+_ANCHORS_PER_SHARD = 500
 # The most windows in an excerpt. A window's ``place`` is its excerpt's plus its offset there.
 _EXCERPT_WINDOWS = 1024
 # The most words in one automaton, and in the excerpts that stream through it at one time.
 _AUTOMATON_WORDS = 200_000
 _STREAMED_WORDS = 100_000
-_WORD_WITH_SPACE = re.compile(rb"\S+\s*")
+_SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def find_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -59,34 +61,21 @@ def find_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     id or in this one. Words are separated by ASCII white space and compared exactly. Rows with the
     same id and text are one document, whose occurrences may be listed more than once.
     """
-    texts = docs.select(identity(), whole_text())
-    excerpts = materialize(_excerpts(texts, window))
-    release_shuffles(docs.sparkSession)
-    passages = materialize(_confirmed_passages(excerpts, window))
-    release_shuffles(docs.sparkSession)
-    found = meet_in_blocks(
-        "shard",
-        Side(passages, "passage_id", F.col("n_words") / _AUTOMATON_WORDS),
-        Side(excerpts, "place", F.col("n_words") / _STREAMED_WORDS),
-        _locate,
-        f"passage_id bigint, doc {IDENTITY}, start bigint, end bigint, is_repeat boolean",
-    )
-    found = materialize(found)
-    # Only what came first in its block is still in doubt: one row for each block of excerpts.
-    earliest_first = Window.partitionBy("passage_id").orderBy(document_order(), "start")
-    leaders, others = found.where("NOT is_repeat"), found.where("is_repeat")
-    return leaders.withColumn("is_repeat", F.rank().over(earliest_first) > 1).union(others)
+    return _occurrences(docs, window, fuse=False)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, keep_layout: bool = True
+) -> DataFrame:
     """Remove from ``text`` each word in a window of words that also starts earlier.
 
-    Windows are judged on the input. A word goes with the white space after it; all else stays as it
-    is. Adds ``n_words``, before removal, and ``n_removed``. Every row is returned: a null text
-    stays null, and rows with the same id and text get the same result.
+    Windows are judged on the input. A word goes with the white space after it and all else stays,
+    or without ``keep_layout`` the other words are joined by single spaces. Adds ``n_words``, before
+    removal, and ``n_removed``. Every row is returned: a null text has no words, and rows with the
+    same id and text get the same result.
     """
     key, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
-    repeats = find_repeated_passages(docs, window).where("is_repeat")
+    repeats = _occurrences(docs, window, fuse=True).where("is_repeat")
     by_doc = repeats.groupBy(F.col("doc").alias(key)).agg(
         F.collect_set(F.struct("start", "end")).alias(spans)
     )
@@ -94,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     release_shuffles(docs.sparkSession)
     return with_computed(
         marked,
-        _without_spans,
+        partial(_without_spans, keep_layout),
         F.make_valid_utf8(F.col("text").cast("string")),
         F.col(spans),
         text="string",
@@ -103,17 +92,43 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ).drop(key, spans)
 
 
+def _occurrences(docs: DataFrame, window: int, fuse: bool) -> DataFrame:
+    texts = docs.select(identity(), whole_text())
+    excerpts = materialize(_excerpts(texts, window))
+    release_shuffles(docs.sparkSession)
+    passages = materialize(_confirmed_passages(excerpts, window))
+    release_shuffles(docs.sparkSession)
+    found = meet_in_blocks(
+        "shard",
+        Side(passages, "passage_id", F.col("n_words") / _AUTOMATON_WORDS),
+        Side(excerpts, "place", F.col("n_words") / _STREAMED_WORDS),
+        partial(_locate, fuse),
+        f"passage_id bigint, doc {IDENTITY}, start bigint, end bigint, is_repeat boolean",
+    )
+    found = materialize(found)
+    # Only what came first in its block is still in doubt: one row for each block of excerpts.
+    earliest_first = Window.partitionBy("passage_id").orderBy(document_order(), "start")
+    leaders, others = found.where("NOT is_repeat"), found.where("is_repeat")
+    return leaders.withColumn("is_repeat", F.rank().over(earliest_first) > 1).union(others)
+
+
 def _excerpts(texts: DataFrame, window: int) -> DataFrame:
     """``(shard, doc, start, n_words, text, place)`` for the stretches that may recur."""
-    schema = f"anchor bigint, doc {IDENTITY}, start int, n_windows int, n_seen int"
+    schema = "anchor bigint, doc_id bigint, text_hash bigint, start int, n_windows int, n_seen int"
     anchors = materialize(map_batches(texts, partial(_find_anchors, window), schema))
     totals = anchors.groupBy("anchor").agg(
-        F.sum("n_seen").alias("n_seen"), F.min(F.hash("doc")).alias("shard")
+        F.sum("n_seen").alias("n_seen"), F.min(F.hash("text_hash")).alias("owner")
     )
     recurring = materialize(totals.where("n_seen > 1").drop("n_seen"))
     release_shuffles(texts.sparkSession)
+    n_shards = recurring.count() // _ANCHORS_PER_SHARD + 1
+    shards = recurring.select("anchor", F.pmod("owner", F.lit(n_shards)).cast("int").alias("shard"))
     stretches = F.sort_array(F.collect_set(F.struct("start", "n_windows", "shard")))
-    by_doc = anchors.join(recurring, "anchor").groupBy("doc").agg(stretches.alias("stretches"))
+    by_doc = (
+        anchors.join(shards.hint("shuffle_hash"), "anchor")
+        .groupBy(F.struct("doc_id", "text_hash").alias("doc"))
+        .agg(stretches.alias("stretches"))
+    )
     marked = texts.join(materialize(by_doc), "doc")
     release_shuffles(texts.sparkSession)
 
@@ -138,7 +153,8 @@ def _find_anchors(window: int, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "anchor": anchors[starts],
-                "doc": batch["doc"].take(rows[starts]),
+                "doc_id": batch["doc"].field("doc_id").take(rows[starts]),
+                "text_hash": batch["doc"].field("text_hash").take(rows[starts]),
                 "start": (firsts[starts] - words.offsets[rows[starts]]).astype(np.int32),
                 "n_windows": np.diff(starts, append=len(rows)).astype(np.int32),
                 "n_seen": np.add.reduceat(is_sighting, starts, dtype=np.int32),
@@ -246,36 +262,55 @@ def _cut_passages(batches: Batches) -> Batches:
         )
 
 
-def _locate(passages: pa.Table, excerpts: pa.Table) -> pa.Table:
-    """Compile the passages into an automaton and report all their occurrences in the excerpts."""
-    matches = []
-    if passages.num_rows and excerpts.num_rows:
-        spelled = _spell(pa.concat_arrays(passages["text"].chunks + excerpts["text"].chunks))
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, passage in enumerate(spelled[: passages.num_rows]):
-            automaton.add_word(passage, number)
-        automaton.make_automaton()
-        for row, excerpt in enumerate(spelled[passages.num_rows :]):
-            matches.extend((row, last // 3 + 1, number) for last, number in automaton.iter(excerpt))
-
-    rows, ends, numbers = np.array(matches, np.int64).reshape(-1, 3).T
-    ends = ends + excerpts["start"].to_numpy()[rows]
-    doc_ids, text_hashes = excerpts["doc"].combine_chunks().take(rows).flatten()
-    keys = np.vstack([ends, text_hashes, doc_ids.fill_null(0), doc_ids.is_null(), numbers])
-    order = np.lexsort(keys)
-    order = order[run_starts(*keys[:, order])]
+def _locate(fuse: bool, passages: pa.Table, excerpts: pa.Table) -> pa.Table:
+    """The occurrences of passages in excerpts; all but the first of each passage are repeats.
+
+    With ``fuse``, overlapping repeats are reported as one, under the first one's passage.
+    """
+    rows, ends, numbers = _matches(passages["text"], excerpts["text"])
+    doc_ids, text_hashes = excerpts["doc"].combine_chunks().flatten()
+    doc_keys = np.column_stack([doc_ids.is_null(), doc_ids.fill_null(0), text_hashes])
+    doc_ranks = np.unique(doc_keys, axis=0, return_inverse=True)[1].ravel()
+    # One number orders the words of all documents; the copies of a repeated row coincide.
+    ends = ends + ((doc_ranks << 32) + excerpts["start"].to_numpy())[rows]
+    order = np.lexsort((ends, numbers))
+    order = order[run_starts(ends[order], numbers[order])]
     rows, ends, numbers = rows[order], ends[order], numbers[order]
+    starts = ends - passages["n_words"].to_numpy()[numbers]
+    is_repeat, shown = np.diff(numbers, prepend=-1) == 0, np.arange(len(rows))
+    if fuse and is_repeat.any():
+        repeats = shown[is_repeat][np.argsort(starts[is_repeat])]
+        reach = np.maximum.accumulate(ends[repeats])
+        heads = np.flatnonzero(np.append(True, starts[repeats[1:]] > reach[:-1]))
+        ends[repeats[heads]] = np.maximum.reduceat(reach, heads)
+        shown = np.concatenate([shown[~is_repeat], repeats[heads]])
     return pa.table(
         {
-            "passage_id": passages["passage_id"].to_numpy()[numbers],
-            "doc": excerpts["doc"].take(rows),
-            "start": ends - passages["n_words"].to_numpy()[numbers],
-            "end": ends,
-            "is_repeat": np.diff(numbers, prepend=-1) == 0,
+            "passage_id": passages["passage_id"].to_numpy()[numbers[shown]],
+            "doc": excerpts["doc"].take(rows[shown]),
+            "start": starts[shown] & 0xFFFFFFFF,
+            "end": ends[shown] & 0xFFFFFFFF,
+            "is_repeat": is_repeat[shown],
         }
     )
 
 
+def _matches(passages: pa.ChunkedArray, excerpts: pa.ChunkedArray) -> list[np.ndarray]:
+    """Stream excerpts through an automaton of passages: each match's excerpt, end and passage."""
+    found, bounds = array("q"), [0]
+    if len(passages) and len(excerpts):
+        spelled = _spell(pa.concat_arrays(passages.chunks + excerpts.chunks))
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, passage in enumerate(spelled[: len(passages)]):
+            automaton.add_word(passage, number)
+        automaton.make_automaton()
+        for excerpt in spelled[len(passages) :]:
+            found.extend(chain.from_iterable(automaton.iter(excerpt)))
+            bounds.append(len(found) // 2)
+    last_symbols, numbers = np.array(found, np.int64).reshape(-1, 2).T
+    return [np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), last_symbols // 3 + 1, numbers]
+
+
 def _spell(texts: pa.Array) -> list[str]:
     """Write each word as three symbols, of which only the first is above 64.
 
@@ -289,20 +324,20 @@ def _spell(texts: pa.Array) -> list[str]:
     return [spelled[3 * start : 3 * end] for start, end in pairwise(words.offsets.tolist())]
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+def _without_spans(keep_layout: bool, texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
     contents, n_words, n_removed = texts.cast(pa.large_binary()).to_pylist(), [], []
     _, starts, ends = _unnested(spans)
     for row, (first, last) in enumerate(pairwise(offsets_of(list_lengths(spans)).tolist())):
-        content = contents[row] or b""
-        if first == last:
-            n_words.append(len(content.split()))
-            n_removed.append(0)
-            continue
-        words = _WORD_WITH_SPACE.findall(content)
-        opened = np.bincount(starts[first:last], minlength=len(words) + 1)
-        closed = np.bincount(ends[first:last], minlength=len(words) + 1)
-        kept = list(compress(words, (np.cumsum(opened - closed) == 0).tolist()))
-        contents[row] = content[: len(content) - len(content.lstrip())] + b"".join(kept)
+        content, is_cut = contents[row] or b"", first < last
+        kept = words = _SPACED_WORD.findall(content) if keep_layout and is_cut else content.split()
+        if is_cut:
+            opened = np.bincount(starts[first:last], minlength=len(words) + 1)
+            closed = np.bincount(ends[first:last], minlength=len(words) + 1)
+            kept = list(compress(words, (np.cumsum(opened - closed) == 0).tolist()))
+        if not keep_layout:
+            contents[row] = b" ".join(kept)
+        elif is_cut:
+            contents[row] = content[: len(content) - len(content.lstrip())] + b"".join(kept)
         n_words.append(len(words))
         n_removed.append(len(words) - len(kept))
     return [pa.array(contents, pa.string()), pa.array(n_words), pa.array(n_removed)]

@@ -102,9 +102,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat earlier passages, and a digest of the others."""
-    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
-    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(docs, keep_layout=False).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def byte_pair_round_trip(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
 from paytide.llm import passages
 from paytide.llm.passages import find_repeated_passages, remove_repeated_passages
+from paytide.llm.queries import repeated_passage_removal
 from tests.compare import values_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.llm.test_jaccard import edited_copies
@@ -50,5 +52,11 @@ def test_a_shared_passage_is_reported_whole_in_each_place(spark):
     assert sorted(found) == [(1, 56, False), (58, 113, True)]
 
 
+def test_the_query_digests_null_and_blank_texts_as_empty_ones(spark, tmp_path):
+    documents(spark, ODD_DOCUMENTS[:3]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = values_of(repeated_passage_removal(spark, str(tmp_path)), "n_words", "kept_sha256")
+    assert found == [(0, sha256().hexdigest())] * 3
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
