@@ -1,8 +1,8 @@
 """An exact self-join of documents by the Jaccard similarity of their word n-grams (shingles).
 
 1. Shingles are put in one global order, common ones last, and documents with equal sets collapse.
-2. Two similar sets must share a token among the first fifth or so of each: their prefixes. Only
-   prefixes are shuffled to learn which sets can have a partner at all.
+2. Two similar sets must share several tokens among the first quarter or so of each: their prefixes.
+   Only prefixes are shuffled to learn which sets can have a partner at all.
 3. Each of those is stored in one prefix tree, its *home*, named after the most widely shared token
    of its prefix. It also visits the larger homes that hold a possible partner.
 4. ``prefix_tree`` joins each home with its visitors; crowded homes are cut into blocks. A block
@@ -49,6 +49,9 @@ _HASH_BITS = 58
 # A shingle is counted as common wherever a batch of texts has it this often.
 _MIN_COMMON_COUNT = 3
 _LEVEL_TABLE_BITS = 22
+# A prefix is longer than it must be by this share of its set. Similar sets then have as many tokens
+# of their prefixes in common, which shingles that recur by chance do not amount to.
+_SURPLUS_PERCENT = 3
 # The most sets and tokens on either side of a block.
 _BLOCK_SETS = 256
 _BLOCK_TOKENS = 250_000
@@ -147,11 +150,13 @@ def _commonness_levels(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _sketch(levels: Broadcast, n: int, percent: int, texts: pa.Array) -> list[pa.Array]:
-    """Each set's size, digest and prefix: the tokens that a similar set cannot all lack."""
+    """Each set's size, digest and prefix: as many tokens as a similar set may lack, and more."""
     sets = _shingle_sets(texts, n, levels.value)
-    prefixes = [tokens[: len(tokens) * (100 - percent) // 100 + 1] for tokens in sets]
+    sizes = np.array([len(tokens) for tokens in sets])
+    lengths = sizes * (100 - percent) // 100 + sizes * _SURPLUS_PERCENT // 100 + 1
+    prefixes = [tokens[:length] for tokens, length in zip(sets, lengths, strict=True)]
     digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
-    return [pa.array(map(len, sets), pa.int32()), digests, _as_column(prefixes)]
+    return [pa.array(sizes, pa.int32()), digests, _as_column(prefixes)]
 
 
 def _as_column(sets: list[np.ndarray]) -> pa.ListArray:
@@ -170,25 +175,26 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _routes(sets: DataFrame, percent: int) -> DataFrame:
     """``(set_id, home, is_resident)``: where each set that may have a partner lives and visits."""
-    postings = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
+    postings = sets.select("set_id", "size", F.explode("prefix").alias("token"))
     shared = materialize(postings.groupBy("token").count().where("count > 1"))
     release_shuffles(sets.sparkSession)
-    postings = materialize(postings.join(shared, "token"))
+    postings = materialize(postings.join(shared.hint("shuffle_hash"), "token"))
 
+    size = F.col("size").cast("bigint")
+    # The surplus of the smallest possible partner, whose size is ``percent`` of this one's.
+    shares_enough = F.count("*") * 100 * 100 > size * percent * _SURPLUS_PERCENT
     rank = F.max(F.struct("count", (-F.col("token")).alias("home"))).alias("rank")
-    homes = materialize(postings.groupBy("set_id").agg(rank))
-    # If this is the first token that two sets share, they overlap by what is left of it at most.
-    left = (F.col("size") - F.col("position")).cast("bigint")
-    largest_partner = F.floor((100 + percent) * left / percent) - F.col("size")
-    housed = postings.join(broadcast_if_small(homes), "set_id").withColumn("limit", largest_partner)
+    homes = postings.groupBy("set_id", "size").agg(rank, shares_enough.alias("is_hopeful"))
+    homes = materialize(homes.where("is_hopeful").select("set_id", "rank"))
+    housed = postings.join(broadcast_if_small(homes), "set_id")
     hosts = housed.groupBy("token", F.col("rank").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("limit").alias("host_limit")
-    )
-    visits = housed.join(materialize(hosts), "token").where(
-        "host > rank AND size <= host_limit AND host_size <= `limit`"
+        F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
+    fits = (size * percent <= F.col("largest") * 100) & (F.col("smallest") * percent <= size * 100)
+    calls = housed.join(materialize(hosts), "token").where((F.col("host") > F.col("rank")) & fits)
+    visits = calls.groupBy("set_id", "size", "host").agg(shares_enough.alias("is_hopeful"))
     return homes.select("set_id", "rank.home", F.lit(True).alias("is_resident")).union(
-        visits.select("set_id", "host.home", F.lit(False)).distinct()
+        visits.where("is_hopeful").select("set_id", "host.home", F.lit(False))
     )
 
 
