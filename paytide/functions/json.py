@@ -52,7 +52,7 @@ def parse_object(text: Column, keys: Sequence[str], number_key: str) -> Column:
 
         is_number = body[number_key].startswith(seal).alias("is_number")
         values = F.struct(*(unsealed(body[key]).alias(key) for key in keys), is_number)
-        return F.when(parsed["damage"].isNull() & is_sealed, values)
+        return F.when(parsed["damage"].isNull() & is_sealed & body.isNotNull(), values)
 
     return _with(F.md5(text), parse)
 

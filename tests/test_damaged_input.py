@@ -64,7 +64,7 @@ def with_odd_values(sound: str, number_key: str) -> list[str]:
 def breakouts(sound: str) -> list[str]:
     """Texts that would be JSON inside a list."""
     openings = ['],"items":[', '{}],"items":[', '{}],"items":[{},', "{},"]
-    return [opening + sound for opening in openings] + [sound + ",{}", sound + '],"x":[0']
+    return [opening + sound for opening in openings] + [sound + ",{}", sound + '],"x":[0', "null"]
 
 
 class Number(str):
