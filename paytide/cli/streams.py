@@ -11,6 +11,7 @@ from paytide.schemas import FX_RATES, PAYMENTS
 from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
 from paytide.streaming.consumer import Consumer
+from paytide.streaming.scoring import SCORED_PAYMENTS, start_fraud_scoring
 
 # The tables that streams keep in their progress folders, and the layout of each.
 STREAM_TABLES = {
@@ -26,6 +27,7 @@ STREAM_TABLES = {
         (conversion.CONVERSIONS, KeyedFolder),
         (dedup.PASSED_MESSAGES, BatchFolder),
         (replay.REPLAYED, BatchFolder),
+        (SCORED_PAYMENTS, BatchFolder),
     ]
 }
 
@@ -112,6 +114,13 @@ def watch_conversions(job: Invocation) -> None:
     conversion.start_usd_conversion(job.consumer, *topics).awaitTermination()
 
 
+@command("--warehouse", "--model", "--alerts", *CONSUMER)
+def watch_fraud(job: Invocation) -> None:
+    """Fill the scored_payments table as payments are stored, and alert on likely fraud."""
+    places = job.consumer, job.warehouse, job.args.model, job.topic("alerts")
+    start_fraud_scoring(*places).awaitTermination()
+
+
 @command("--payments", *CONSUMER)
 def drop_resends(job: Invocation) -> None:
     """Fill the passed_messages table with valid messages, remembering ids for an hour."""

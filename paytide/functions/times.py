@@ -6,7 +6,8 @@ time zone, which moves it around daylight-saving changes. Nothing here depends o
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -60,6 +61,14 @@ def is_among(column: str, days: Collection[date]) -> Column:
     return F.expr(f"unix_date(CAST(`{column}` AS date)) IN ({numbers})") if days else F.lit(False)
 
 
+def days_within(days: Iterable[date], span: timedelta) -> set[date]:
+    """The days, and those that a moment of theirs reaches in a ``span`` forwards or backwards."""
+    steps = span / timedelta(days=1)
+    offsets = range(min(math.floor(steps), 0), max(math.ceil(steps), 0) + 1)
+    numbers = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
+
+
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour."""
     return moment.cast("date").cast(TIMESTAMP) + F.make_dt_interval(hours=F.hour(moment))

@@ -90,6 +90,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that ``build`` returns, and remove the tables it wrote for them."""
+    outside = copy_context()
+    with short_lived_tables():
+        return outside.run(materialize, build())
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished writes now, instead of up to half an hour later.
 

@@ -93,15 +93,17 @@ class Warehouse:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table as it stands, or only some ``days`` of it."""
-        if self.history(table).versions():
-            base = self.history(table).read()
-        elif self.seed is not None:
-            base = read_table(self.spark, self.seed, table, days)
-        else:
-            base = empty_table(self.spark, table)
+        history = self.history(table)
+        base = history.read() if history.versions() else self.read_seed(table, days)
         rows = base.unionByName(self.additions(table).read(days))
         return rows if days is None else rows.where(on_days(table.time_column, days))
 
+    def read_seed(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table as it was at the start."""
+        if self.seed is None:
+            return empty_table(self.spark, table)
+        return read_table(self.spark, self.seed, table, days)
+
     def locations(self, table: Table) -> list[str]:
         """The Parquet folders or files that together hold a fact table, now and as it grows."""
         self.additions(table).declare_schema()

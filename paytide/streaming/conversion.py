@@ -7,16 +7,14 @@ turns up.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytide.domain import XOF
-from paytide.functions.times import day_of
+from paytide.functions.times import day_of, days_within
 from paytide.ingest.decode import valid_rates
 from paytide.operators.rows import distinct_days, stack
 from paytide.reports.rates import for_pair, usd_amount, with_rate_in_force
@@ -58,8 +56,8 @@ def start_usd_conversion(
         quotes.append(new_quotes, batch.name)
 
         quoted = distinct_days(new_quotes, day_of("collected_at"))
-        days = {*distinct_days(new_payments, day_of("txn_ts")), *_within(quoted, max_age)}
-        usable = quotes.read(_within(days, -max_age))
+        days = {*distinct_days(new_payments, day_of("txn_ts")), *days_within(quoted, max_age)}
+        usable = quotes.read(days_within(days, -max_age))
         touched = stack([new_payments, conversions.read(days).select(new_payments.columns)])
         conversions.replace(_valued(touched, usable, max_age), batch.number)
 
@@ -71,14 +69,6 @@ def start_usd_conversion(
     return consumer.launch(stack(both), handle, large_state=True)
 
 
-def _within(days: Iterable[date], span: timedelta) -> set[date]:
-    """The days, and those that a moment of theirs reaches in a ``span`` forwards or backwards."""
-    steps = span / timedelta(days=1)
-    offsets = range(min(math.floor(steps), 0), max(math.ceil(steps), 0) + 1)
-    numbers = {day.toordinal() + offset for day in days for offset in offsets}
-    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
-
-
 def _valued(payments: DataFrame, quotes: DataFrame, max_age: timedelta) -> DataFrame:
     is_fresh = F.col("rate_at") >= F.col("txn_ts") - max_age
     valued = with_rate_in_force(payments, quotes).withColumns(

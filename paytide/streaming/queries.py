@@ -14,9 +14,12 @@ from paytide import trial
 from paytide.functions.fields import external_ddl, from_external
 from paytide.ingest.decode import decode_payments
 from paytide.ingest.encode import ALERT_FIELDS
-from paytide.schemas import ANOMALIES, FX_RATES, PAYMENTS
-from paytide.sources.warehouse import read_table
+from paytide.models import fraud
+from paytide.runtime import run_together, scratch_folder
+from paytide.schemas import ANOMALIES, FX_RATES, PAYMENT_REVIEWS, PAYMENTS
+from paytide.sources.warehouse import read_table, read_tables
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
+from paytide.streaming.scoring import SCORED_PAYMENTS, start_fraud_scoring
 
 
 def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +125,24 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     dedup.start_bounded_dedup(consumer, topic).awaitTermination()
     passed = consumer.append_table(dedup.PASSED_MESSAGES).read()
     return dedup.dedup_report(decode_payments(topic.read()), passed)
+
+
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, training_end: datetime = trial.TRAINING_END
+) -> DataFrame:
+    """Score each newly ingested payment with a saved model; returns its score and any alert."""
+    warehouse, model = trial.working_copy(spark, data_dir), scratch_folder(spark, "fraud-model")
+    examples = read_tables(spark, data_dir, PAYMENTS, PAYMENT_REVIEWS)
+    places = trial.payment_log(spark, data_dir), warehouse, trial.empty_topic(spark)
+    run_together(
+        spark,
+        ingestion.start_payment_ingestion(trial.new_consumer(spark), *places).awaitTermination,
+        lambda: fraud.train_and_score(*examples, training_end, model),
+    )
+    consumer, alerts = trial.new_consumer(spark), trial.empty_topic(spark)
+    start_fraud_scoring(consumer, warehouse, model, alerts).awaitTermination()
+    scored = consumer.append_table(SCORED_PAYMENTS).read()
+    return scored.join(alerts.read(), F.col("transaction_id") == F.col("msg_key"), "left").select(
+        *("transaction_id", "client_id", "txn_ts", "amount", "fraud_score"),
+        F.isnotnull("msg_key").alias("is_alerted"),
+    )

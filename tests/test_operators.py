@@ -154,7 +154,7 @@ def test_matching_rows_are_the_same_with_and_without_a_broadcast(spark, limit):
     with session_settings(spark, settings):
         matches = matching_rows(ids(1), ids(50), ["id"])
         assert sorted(values_of(matches, "id")) == sorted(values_of(ids(50), "id"))
-        assert ("hashpartitioning(id" in physical_plan(matches)) == (limit == 10)
+        assert ("Broadcast" in physical_plan(matches)) == (limit == 2_000)
 
 
 @pytest.mark.usefixtures("as_if_large")

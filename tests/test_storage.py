@@ -182,6 +182,17 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert contents(lasting) == [("a", 1)]
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        steps.append(runtime.materialize(counts(spark, a=1)))
+        return steps[0]
+
+    assert contents(runtime.materialize_alone(build)) == [("a", 1)]
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):

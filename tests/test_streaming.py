@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from paytide.ingest.decode import decode_payments
 from paytide.ingest.quarantine import PAYMENT_QUARANTINE, RATE_QUARANTINE
+from paytide.models import fraud
 from paytide.plans.history_load import load_history
 from paytide.schemas import (
     ANOMALIES,
     ARRIVAL_ORDER,
     FX_RATES,
     PAYMENT_IMPORTS,
+    PAYMENT_REVIEWS,
     PAYMENTS,
     RATE_IMPORTS,
 )
@@ -26,10 +28,21 @@ from paytide.sources.folders import BatchFolder, KeyedFolder
 from paytide.sources.topics import LATEST, FolderTopic
 from paytide.sources.warehouse import Warehouse
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
+from paytide.streaming.scoring import SCORED_PAYMENTS, start_fraud_scoring
 from paytide.trial import REPLAY_START
-from tests.builders import ARRIVAL, at, frame, log, payment, payment_json, rate_json
+from tests.builders import (
+    ARRIVAL,
+    at,
+    frame,
+    log,
+    payment,
+    payment_json,
+    phone,
+    rate_json,
+    write_tables,
+)
 from tests.compare import assert_same_rows, expected_rows, rows_of, values_of
-from tests.site import Site
+from tests.site import CrashingConsumer, Site
 
 MONITORS = {
     "stream_anomaly_rate_alerts": (
@@ -237,6 +250,34 @@ def test_a_new_payment_consumer_skips_the_retained_log_and_misses_nothing_later(
     assert added == values_of(site.alerts.read(), "msg_key") == ["sent while stopped"]
 
 
+def test_streamed_fraud_scores_equal_those_from_the_whole_history(spark, tmp_path):
+    rows = [
+        payment(f"t{n}", txn_ts=at(hours=hours), amount=10**n, phone=phone(n % 3))
+        for n, hours in enumerate([-900, -500, 0, 11.9, 12.05, 200])
+    ]
+    rows += [payment("stranger", client_id=None), payment("newcomer", client_id="c2")]
+    site = Site(spark, tmp_path, write_tables(tmp_path / "seed", payments=rows[:2]))
+    history, model = frame(spark, PAYMENTS, rows), f"{tmp_path}/model"
+    reviews = [row | {"is_fraud": row["amount"] > 100, "reviewed_at": at()} for row in rows]
+    fraud.train_and_score(history, frame(spark, PAYMENT_REVIEWS, reviews), at(days=99), model)
+
+    def score(consumer) -> None:
+        start_fraud_scoring(consumer, site.warehouse, model, site.alerts).awaitTermination()
+
+    site.warehouse.append(PAYMENTS, frame(spark, PAYMENTS, rows[2:4]), "first")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        score(CrashingConsumer(**vars(site.consumer)))
+    site.warehouse.append(PAYMENTS, frame(spark, PAYMENTS, rows[4:]), "second")
+    score(site.consumer)
+
+    expected = rows_of(fraud.score_with_saved_model(history, model, at()))
+    scored = site.consumer.append_table(SCORED_PAYMENTS).read()
+    assert_same_rows(rows_of(scored.select(*expected[0])), expected)
+    suspects = sorted(row["transaction_id"] for row in expected if row["fraud_score"] >= 0.5)
+    assert 0 < len(suspects) < len(expected)
+    assert sorted(values_of(site.alerts.read(), "msg_key")) == suspects
+
+
 def test_a_streamed_mean_is_not_rounded(site):
     texts = [payment_json(f"t{n}", montant=amount) for n, amount in enumerate([0, 0, 1])]
     site.deliver(site.payments, log(*texts))
