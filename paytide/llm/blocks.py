@@ -22,7 +22,7 @@ class Side:
     """
 
     rows: DataFrame
-    row_id: str
+    row_id: Column | str
     load: Column
 
 

@@ -51,7 +51,7 @@ def build_index(
     n_bits = max(bits_per_polytope(dimension), round(math.log2(max(n_rows / bucket_rows, 1))))
     hashing = CrossPolytopeHash(dimension, n_bits, n_tables, seed)
     hashed = with_computed(
-        usable.where(F.size("embedding") == dimension),
+        usable.where(F.size("embedding") == dimension).distinct(),
         lambda embeddings: [_as_rows(hashing.buckets(_matrix(embeddings)))],
         F.col("embedding"),
         buckets="array<bigint>",
@@ -121,7 +121,7 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int) -> Da
     )
     load, bucket = F.lit(hashing.dimension / _BLOCK_CELLS), F.explode("buckets").alias("bucket")
     stored, visiting = (
-        Side(rows.select("vec_id", "embedding", bucket), "vec_id", load)
+        Side(rows.select("vec_id", "embedding", bucket), F.struct("vec_id", "embedding"), load)
         for rows in (index.rows, materialize(probing))
     )
     return _best(meet_in_blocks("bucket", stored, visiting, partial(_rerank, k), _PAIRS), k)
