@@ -59,7 +59,7 @@ def with_computed(
     rows: DataFrame,
     function: Callable[..., Iterable[pa.Array | np.ndarray]],
     *inputs: Column,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES // 4,
     **types: str,
 ) -> DataFrame:
     """Add or replace the columns named in ``types`` with the arrays that ``function`` returns.
@@ -74,6 +74,7 @@ def with_computed(
         for batch in batches:
             for part in portions(_sizes(batch.field(0)), batch_bytes):
                 yield pa.StructArray.from_arrays(list(function(*batch[part].flatten())), names)
+        pa.default_memory_pool().release_unused()
 
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     arguments = F.struct(*(value.alias(f"input_{i}") for i, value in enumerate(inputs)))
@@ -86,6 +87,8 @@ def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.Reco
     for batch in batches:
         for part in portions(_sizes(batch["text"]), limit):
             yield batch[part]
+    # A worker outlives its task, and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -8,6 +8,7 @@ a span classifier that also sees a span's shape and neighbours. Applying it shuf
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from paytide.llm.corpus import bounded_sample, identity, unused_name, whole_text
 from paytide.llm.label_model import estimate_reliabilities, posterior
 from paytide.llm.logistic import fit_logistic
 from paytide.llm.pii_labelers import DEFAULT_LABELERS, Labeler
+from paytide.operators.rows import compute_once
 from paytide.runtime import materialize, short_lived_tables
 
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
@@ -117,10 +119,11 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, min_score: float = 0
     """
     row = unused_name(docs, "row")
     found = find_personal_data(docs.select(F.struct("*").alias(row), "text"), model, min_score)
-    touched = F.when(F.size("spans") > 0, whole_text())
-    redacted = with_computed(found, _redact, touched, F.col("spans"), redacted="string")
-    updated = F.col(row).withField("text", F.coalesce("redacted", "text"))
-    return redacted.select(updated.alias(row)).select(f"{row}.*")
+    # With four bytes to a code point, a piece is cut out without counting from the start.
+    wide = F.when(F.size("spans") > 0, F.encode(whole_text(), "UTF-32"))
+    found = compute_once(found, [row, "text", "spans"], wide=wide)
+    updated = F.col(row).withField("text", F.coalesce(_redacted(F.col("wide")), "text"))
+    return found.select(updated.alias(row)).select(f"{row}.*")
 
 
 def _fit_classifier(examples: list[Row], reliabilities: np.ndarray) -> np.ndarray:
@@ -183,13 +186,22 @@ def _span(found: Column, score: Column, is_base: bool) -> Column:
     return F.struct(*place, score.alias("score"), F.lit(is_base).alias("is_base"))
 
 
-def _redact(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
-    def redact(text: str | None, own_spans: list[dict]) -> str | None:
-        pieces, done = [], 0
-        for span in own_spans:
-            if span["start"] >= done:
-                pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return text and "".join([*pieces, text[done:]])
+def _redacted(wide: Column) -> Column:
+    """UTF-32 text with marks in place of its ``spans``; null if it is null."""
 
-    return [pa.array(map(redact, texts.to_pylist(), spans.to_pylist()), pa.string())]
+    def piece(start: Column, end: Column) -> Column:
+        # Decoding drops one leading byte-order mark, which must not be the text's own.
+        content = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), content), "UTF-32")
+
+    def add(state: Column, span: Column) -> Column:
+        done, pieces = state["done"], state["pieces"]
+        marked = F.concat(piece(done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        pieces = F.when(span["start"] >= done, F.concat(pieces, marked)).otherwise(pieces)
+        return F.struct(F.greatest(done, span["end"]).alias("done"), pieces.alias("pieces"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["pieces"], piece(state["done"], F.shiftright(F.length(wide), 2)))
+
+    nothing = F.struct(F.lit(0).alias("done"), F.lit("").alias("pieces"))
+    return F.aggregate("spans", nothing, add, finish)

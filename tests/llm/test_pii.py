@@ -20,6 +20,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_folder, sample_ro
 
 REDACTIONS = {
     "😀 write to a.b@mail.example.org.": "😀 write to [EMAIL].",
+    "\ufeff192.0.2.17@example.org\ufeff!": "\ufeff[EMAIL]\ufeff!",
     "from 192.0.2.17 or +1 (202) 555-0143": "from [IP] or [PHONE]",
     "paid by 4111 1111 1111 1111 today": "paid by [CARD] today",
     "two 4111111111111111 5555555555554444 cards": "two [CARD] [CARD] cards",
