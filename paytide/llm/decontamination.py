@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paytide.llm.corpus import identity, unused_name, whole_text
 from paytide.operators.joins import broadcast_if_small, fits_broadcast
 from paytide.operators.rows import compute_once
-from paytide.runtime import materialize
+from paytide.runtime import materialize, materialize_alone
 
 # A word is a run of digits, lower-case letters and characters outside ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -119,9 +119,13 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, that hold no window of the benchmark. Null and empty texts stay."""
     key = unused_name(docs, "doc")
-    found = find_contamination(docs, benchmark, window).where("contaminated")
-    listed = materialize(found.select(F.col("doc").alias(key)).distinct())
-    return docs.join(broadcast_if_small(listed), identity() == F.col(key), "left_anti")
+
+    def leaks() -> DataFrame:
+        found = find_contamination(docs, benchmark, window).where("contaminated")
+        return found.select(F.col("doc").alias(key)).distinct()
+
+    listed = broadcast_if_small(materialize_alone(leaks))
+    return docs.join(listed, identity() == F.col(key), "left_anti")
 
 
 def _probes_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:

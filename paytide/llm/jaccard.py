@@ -42,7 +42,7 @@ from paytide.llm.prefix_tree import similar_sets
 from paytide.llm.words import Words, ngram_hashes
 from paytide.operators.components import connected_components
 from paytide.operators.joins import broadcast_if_small
-from paytide.runtime import materialize, release_shuffles
+from paytide.runtime import materialize, materialize_alone, release_shuffles
 
 # A token is a shingle's level of commonness, followed by this many bits of its hash.
 _HASH_BITS = 58
@@ -105,8 +105,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     Texts without words link with nothing and stay. Of rows with the same id and text, one stays.
     """
     key = unused_name(docs, "doc")
-    later = similar_documents(docs, n, percent).where("doc != first_doc")
-    listed = broadcast_if_small(materialize(later.select(F.col("doc").alias(key)).distinct()))
+
+    def later_copies() -> DataFrame:
+        later = similar_documents(docs, n, percent).where("doc != first_doc")
+        return later.select(F.col("doc").alias(key)).distinct()
+
+    listed = broadcast_if_small(materialize_alone(later_copies))
     distinct = docs.withColumn(key, identity()).dropDuplicates([key])
     return distinct.join(listed, key, "left_anti").drop(key)
 
