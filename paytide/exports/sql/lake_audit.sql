@@ -17,6 +17,6 @@ SELECT day, coalesce(s.n, 0) AS n_stored, coalesce(s.total, 0)::DECIMAL(25, 2) A
     coalesce(e.n, 0) AS n_exported, coalesce(n_bad, 0) AS n_invalid,
     coalesce(e.total, 0)::DECIMAL(25, 2) AS exported_amount,
     n_stored - coalesce(n_matched, 0) AS n_missing, n_exported - coalesce(n_matched, 0) AS n_extra,
-    CASE WHEN e.n IS NULL THEN 'missing' WHEN n_missing + n_extra = 0 THEN 'current' ELSE 'stale' END
-        AS verdict
+    CASE WHEN e.n IS NULL THEN 'missing' WHEN n_missing + n_extra = 0 THEN 'current'
+        ELSE 'stale' END AS verdict
 FROM stored s FULL JOIN exported e USING (day)

@@ -7,11 +7,11 @@ results never depend on them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from paytide.operators.skew import HeavyKeys
 
@@ -36,7 +36,8 @@ def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
     is_switched_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if is_switched_off or (max_rows or 0) > row_limit:
         return False
-    contents = [size for size in map(_content_bytes, table.schema) if size is not None]
+    columns = ((F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
+    contents = [size for column in columns for size in _content_bytes(*column)]
     n_rows, n_bytes = max_rows, 0
     if contents or max_rows is None:
         n_rows, n_bytes = table.agg(F.count("*"), F.sum(sum(contents, F.lit(0)))).first()
@@ -77,11 +78,12 @@ def matching_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return table.join(broadcast_if_small(rows.select(*keys)), list(keys), "left_semi")
 
 
-def _content_bytes(field: StructField) -> Column | None:
-    """The length of a column's values, if it varies. Nested values are measured as JSON."""
-    value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(value))
-    if isinstance(field.dataType, AtomicType):
-        return None
-    return F.zeroifnull(F.octet_length(F.to_json(value)))
+def _content_bytes(value: Column, kind: DataType) -> Iterator[Column]:
+    """The length of each part of a value that varies in it. Lists and maps are measured as JSON."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _content_bytes(value[field.name], field.dataType)
+    elif isinstance(kind, StringType | BinaryType):
+        yield F.zeroifnull(F.octet_length(value))
+    elif not isinstance(kind, AtomicType):
+        yield F.zeroifnull(F.octet_length(F.to_json(value)))

@@ -100,8 +100,10 @@ def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished writes now, instead of up to half an hour later.
 
-    Its cleaner notices that a shuffle is out of use only after a garbage collection.
+    Its cleaner notices that a shuffle is out of use only after a garbage collection, and the
+    last query stays in use until another one has run.
     """
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
 
 
