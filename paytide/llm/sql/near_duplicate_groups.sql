@@ -8,7 +8,8 @@ WITH RECURSIVE docs AS (
   SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
     PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
   FROM (
-    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS pos FROM docs
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS pos
+    FROM docs
   )
   QUALIFY pos = 0 OR pos + 5 <= n
 ), sizes AS (

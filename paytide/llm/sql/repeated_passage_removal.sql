@@ -5,7 +5,8 @@ WITH docs AS (
   SELECT *, string_agg(word, ' ') OVER (
     PARTITION BY doc_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS phrase
   FROM (
-    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS pos FROM docs
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS pos
+    FROM docs
   )
 ), judged AS (
   SELECT doc_id, pos, word,

@@ -53,7 +53,7 @@ def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda run: 14 <= len(digits(run)) <= 19 and luhn(run)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
     spans = [
