@@ -40,7 +40,7 @@ from paytide.llm.batches import (
 from paytide.llm.blocks import Side, meet_in_blocks
 from paytide.llm.corpus import IDENTITY, document_order, identity, unused_name, whole_text
 from paytide.llm.words import Words, ngram_hashes
-from paytide.runtime import materialize, release_shuffles
+from paytide.runtime import materialize, materialize_alone, release_shuffles
 
 # An anchor's n-gram is this share of a window. Shorter ones are fewer, but recur more by chance.
 _ANCHOR_SHARE = 0.4
@@ -75,11 +75,12 @@ def remove_repeated_passages(
     same id and text get the same result.
     """
     key, spans = unused_name(docs, "doc"), unused_name(docs, "spans")
-    repeats = _occurrences(docs, window, fuse=True).where("is_repeat")
-    by_doc = repeats.groupBy(F.col("doc").alias(key)).agg(
-        F.collect_set(F.struct("start", "end")).alias(spans)
-    )
-    marked = docs.join(materialize(by_doc), identity() == F.col(key), "left")
+
+    def spans_by_doc() -> DataFrame:
+        repeats = _occurrences(docs, window, fuse=True).where("is_repeat").groupBy("doc")
+        return repeats.agg(F.collect_set(F.struct("start", "end"))).toDF(key, spans)
+
+    marked = docs.join(materialize_alone(spans_by_doc), identity() == F.col(key), "left")
     release_shuffles(docs.sparkSession)
     return with_computed(
         marked,
@@ -114,6 +115,18 @@ def _occurrences(docs: DataFrame, window: int, fuse: bool) -> DataFrame:
 
 def _excerpts(texts: DataFrame, window: int) -> DataFrame:
     """``(shard, doc, start, n_words, text, place)`` for the stretches that may recur."""
+    marked = texts.join(materialize_alone(lambda: _stretches(texts, window)), "doc")
+    release_shuffles(texts.sparkSession)
+
+    schema = f"shard int, doc {IDENTITY}, start bigint, n_words bigint, text string"
+    excerpts = map_batches(marked, partial(_cut_excerpts, window), schema)
+    # Copies lie side by side, where they compress well and are counted before any shuffle.
+    gathered = excerpts.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return gathered.withColumn("place", F.monotonically_increasing_id() * _EXCERPT_WINDOWS)
+
+
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """For each ``doc`` with recurring anchors, its runs of windows and the shard of each."""
     schema = "anchor bigint, doc_id bigint, text_hash bigint, start int, n_windows int, n_seen int"
     anchors = materialize(map_batches(texts, partial(_find_anchors, window), schema))
     totals = anchors.groupBy("anchor").agg(
@@ -124,19 +137,11 @@ def _excerpts(texts: DataFrame, window: int) -> DataFrame:
     n_shards = recurring.count() // _ANCHORS_PER_SHARD + 1
     shards = recurring.select("anchor", F.pmod("owner", F.lit(n_shards)).cast("int").alias("shard"))
     stretches = F.sort_array(F.collect_set(F.struct("start", "n_windows", "shard")))
-    by_doc = (
+    return (
         anchors.join(shards.hint("shuffle_hash"), "anchor")
         .groupBy(F.struct("doc_id", "text_hash").alias("doc"))
         .agg(stretches.alias("stretches"))
     )
-    marked = texts.join(materialize(by_doc), "doc")
-    release_shuffles(texts.sparkSession)
-
-    schema = f"shard int, doc {IDENTITY}, start bigint, n_words bigint, text string"
-    excerpts = map_batches(marked, partial(_cut_excerpts, window), schema)
-    # Copies lie side by side, where they compress well and are counted before any shuffle.
-    gathered = excerpts.hint("rebalance", "shard").sortWithinPartitions("shard")
-    return gathered.withColumn("place", F.monotonically_increasing_id() * _EXCERPT_WINDOWS)
 
 
 def _find_anchors(window: int, batches: Batches) -> Batches:
