@@ -1,3 +1,3 @@
 """Paytide: ingestion, reporting and risk analytics for a mobile-money marketplace, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -88,5 +88,6 @@ def register_views(
 
 
 def _statement(warehouse: Warehouse, table: Table) -> str:
+    warehouse.additions(table).declare_schema()
     paths = (location.replace("`", "``") for location in warehouse.locations(table))
     return " UNION ALL ".join(f"SELECT {', '.join(table.casts)} FROM parquet.`{p}`" for p in paths)

@@ -119,10 +119,14 @@ class BatchFolder(_TableFolder):
         reader = self.spark.readStream.schema(self.table.ddl)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def has_days(self) -> bool:
+        """Whether a table of days has any folder yet."""
+        return files.n_matching(self.spark, f"{self.path}/{DAY_PARTITION}=*") > 0
+
     def declare_schema(self) -> None:
-        """Give a table of days a file without rows, for readers that take its schema from one."""
-        folder = f"{self.path}/{DAY_PARTITION}={_NO_DAY}"
-        if not files.n_matching(self.spark, f"{folder}/*.parquet"):
+        """Give an empty table of days a file, for readers that take its schema from one."""
+        if not self.has_days():
+            folder = f"{self.path}/{DAY_PARTITION}={_NO_DAY}"
             empty_table(self.spark, self.table).write.parquet(folder, mode="append")
 
     def _home(self, batch: str) -> str:

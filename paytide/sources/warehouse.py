@@ -105,9 +105,9 @@ class Warehouse:
         return read_table(self.spark, self.seed, table, days)
 
     def locations(self, table: Table) -> list[str]:
-        """The Parquet folders or files that together hold a fact table, now and as it grows."""
-        self.additions(table).declare_schema()
-        own = [files.qualified(self.spark, self.additions(table).path)]
+        """The Parquet folders or files that together hold a fact table."""
+        additions = self.additions(table)
+        own = [files.qualified(self.spark, additions.path)] if additions.has_days() else []
         if self.seed is None:
             return own
         if self.is_saved_at(self.spark, self.seed):
