@@ -2,8 +2,8 @@
 
 The symbols of many words lie in one flat array. Each round finds every word's lowest-ranked pair
 and merges it, for all words at once; ranks come from a binary search over the sorted pair keys.
-The ``tokenizers`` library only normalizes the text and cuts it into words, so that the character
-classes are exactly its own. Neither direction shuffles.
+The ``tokenizers`` library merges nothing. It normalizes and cuts words that are not plain Latin,
+so that its Unicode tables decide. Neither direction shuffles.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,9 @@ def tune_probes(
     homes = pc.list_flatten(truth["buckets"]).to_numpy().reshape(truth.num_rows, -1)
 
     def recall(n_probes: int) -> float:
-        probes = hashing.probes(queries, n_probes)
+        n_parts = min(len(queries), 1 + queries.size * n_probes // _BLOCK_CELLS)
+        parts = np.array_split(queries, n_parts)
+        probes = chain.from_iterable(hashing.probes(part, n_probes) for part in parts)
         found = (np.isin(homes[askers == i], probed).any(axis=1) for i, probed in enumerate(probes))
         return sum(map(np.sum, found)) / truth.num_rows
 

@@ -25,7 +25,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Loose shapes of personal data. Where several fit at one place, the first wins.
 _NUMERIC_SHAPES = {
-    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "card": r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}|(?:[\da-fA-F]{1,4}::?){2,7}[\da-fA-F]{1,4}",
     "national_id": r"\d{3}-\d\d-\d{4}",

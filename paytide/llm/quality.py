@@ -29,6 +29,8 @@ from paytide.runtime import materialize, short_lived_tables
 _BAD, _GOOD = 0, 1
 _LEVEL = 3
 _DICTIONARY_BYTES = 64 * 1024
+_SEGMENT_BYTES = 200
+_MATCH_BYTES = 8
 _EXCERPT_LENGTH = 2_000
 _PENALTY = 1e-4
 
@@ -123,11 +125,14 @@ def _build_dictionaries(examples: DataFrame) -> Dictionaries:
 
 
 def _dictionary(samples: Sequence[bytes]) -> bytes:
+    # Samples shorter than a match teach nothing, and many of them crash the trainer.
+    samples = [sample for sample in samples if len(sample) >= _MATCH_BYTES]
     # The trainer needs plenty to choose from. A little text serves as a dictionary as it is.
     if sum(map(len, samples)) < 2 * _DICTIONARY_BYTES:
         return b"\n".join(samples)[-_DICTIONARY_BYTES:]
-    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=8, level=_LEVEL)
-    return trained.as_bytes()
+    return zstandard.train_dictionary(
+        _DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL
+    ).as_bytes()
 
 
 @lru_cache(maxsize=2)

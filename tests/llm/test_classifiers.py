@@ -101,6 +101,13 @@ def test_odd_labels_and_odd_texts_get_scores(spark):
     assert [round(scores[text]) for _, text in texts[50:]] == [0, 1] * 5
 
 
+def test_a_class_of_mostly_empty_and_identical_texts_can_be_learned(spark):
+    texts = [""] * 900 + [None] * 900 + [sign * 2_000 for sign in "😀😁😂😃😄😅"] * 20
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_quality_model(docs, labels(spark, [(i, 0) for i in range(len(texts))]))
+    assert max(values_of(score_quality(docs, model), "score")) < 0.1
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     model = train_quality_model(docs, labels(spark, []))
