@@ -26,13 +26,20 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays made from a batch of text take some tens of times its size.
 BATCH_BYTES = 4 * 1024 * 1024
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it was submitted as an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, unless it was submitted as an archive.
+
+    Unless the session has chosen a size for Arrow's batches, they are also made small: Spark's
+    default costs some 100 MB for each core, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     with _supply_lock:
         if context in _supplied or not _PACKAGE.is_dir():
@@ -51,7 +58,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -67,7 +74,7 @@ def with_computed(
     It gets one array for each of the ``inputs``. The first must be text or a list, and is handed
     over in portions of about ``batch_bytes``.
     """
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     names = list(types)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

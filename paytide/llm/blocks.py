@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytide.llm.batches import supply_library
+from paytide.llm.batches import prepare_workers
 from paytide.operators.joins import broadcast_if_small
 from paytide.runtime import materialize
 
@@ -57,6 +57,6 @@ def meet_in_blocks(
         # Naming the columns anew keeps two sides apart that come from one frame.
         return placed.toDF(*placed.columns).groupBy(key, "stored_block", "visiting_block")
 
-    supply_library(stored.rows.sparkSession)
+    prepare_workers(stored.rows.sparkSession)
     left, right = in_blocks(stored, "stored", "visiting"), in_blocks(visiting, "visiting", "stored")
     return left.cogroup(right).applyInArrow(lambda one, other: function(one, other), schema)

@@ -12,7 +12,6 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -50,9 +49,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has no ids, and no text is truncated. A tokenizer that is not plain BPE
     is an error.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = share_tokenizer(docs.sparkSession, tokenizer_path, BytePairCodec)
     return with_computed(
-        docs, lambda texts: [_load(definition.value).encode(texts)], whole_text(), ids="array<int>"
+        docs, lambda texts: [shared.value.built.encode(texts)], whole_text(), ids="array<int>"
     )
 
 
@@ -61,9 +60,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list gives an empty text.
     """
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
+    shared = share_tokenizer(encoded.sparkSession, tokenizer_path, BytePairCodec)
     return with_computed(
-        encoded, lambda ids: [_load(definition.value).decode(ids)], F.col("ids"), decoded="string"
+        encoded, lambda ids: [shared.value.built.decode(ids)], F.col("ids"), decoded="string"
     )
 
 
@@ -72,10 +71,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     That is the digest of the ids as little-endian unsigned 32-bit integers.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = share_tokenizer(docs.sparkSession, tokenizer_path, BytePairCodec)
 
     def round_trip(texts: pa.Array) -> list[pa.Array]:
-        codec = _load(definition.value)
+        codec = shared.value.built
         ids = codec.encode(texts)
         digests = [sha256(row.astype("<u4")).hexdigest() for row in split_lists(ids)]
         return [ids, pa.array(digests), codec.decode(ids)]
@@ -230,11 +229,6 @@ class BytePairCodec:
         return ids[characters]
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> BytePairCodec:
-    return BytePairCodec(definition)
-
-
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

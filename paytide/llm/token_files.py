@@ -101,7 +101,8 @@ def write_token_files(
     copies = mark_copies(docs.select(F.col("doc_id").cast("bigint"), "text"))
     ordered = copies.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "copy")
     ordered = ordered.select("doc_id", whole_text())
-    tokenize = partial(_tokenize_shard, share_tokenizer(spark, tokenizer_path), end_id)
+    tokenizer = share_tokenizer(spark, tokenizer_path, library_encoder)
+    tokenize = partial(_tokenize_shard, tokenizer, end_id)
     with short_lived_tables():
         # The table must be known before the first id is coded, and tokenizing is the dear part.
         spool = materialize(map_batches(ordered, tokenize, _SPOOL))
@@ -140,12 +141,12 @@ def read_token_files(
     )
 
 
-def _tokenize_shard(definition: Broadcast[str], end_id: int, batches: Batches) -> Batches:
+def _tokenize_shard(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
     """A row for each document, with its ``start`` in the shard; then one with the shard's sums."""
     shard, n_before = TaskContext.get().partitionId(), 0
     counts = np.zeros(rans.MAX_ID + 1, np.int64)
     for batch in text_batches(batches):
-        encoded = library_encoder(definition.value)(batch["text"])
+        encoded = tokenizer.value.built(batch["text"])
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache, reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
-from typing import NamedTuple, Protocol
+from typing import Generic, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ _BYTE_SPELLINGS[_UNPRINTABLE_BYTES] = 0x100 + np.arange(len(_UNPRINTABLE_BYTES))
 _SENTENCE_MARKS = ".,!?;:"
 _BATCH_BYTES = 1 << 20
 
+_Built = TypeVar("_Built")
+
 
 class Encoded(NamedTuple):
     """The ids of some strings, one string after the other, and how many each has."""
@@ -70,10 +73,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer's definition to the executors. ``path`` is local unless it has a scheme."""
+@dataclass
+class SharedTokenizer(Generic[_Built]):
+    """A tokenizer's definition, and what a worker builds from it once for all its tasks.
+
+    A worker drops a broadcast when a task no longer needs it, and all that was built goes with it.
+    """
+
+    definition: str
+    build: Callable[[str], _Built]
+
+    @cached_property
+    def built(self) -> _Built:
+        return self.build(self.definition)
+
+
+def share_tokenizer(
+    spark: SparkSession, path: str, build: Callable[[str], _Built]
+) -> Broadcast[SharedTokenizer[_Built]]:
+    """Send a tokenizer to the executors. ``path`` is local unless it has a scheme."""
     definition = files.read_text(spark, path) if "://" in path else Path(path).read_text("utf-8")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(SharedTokenizer(definition, build))
 
 
 def column_encoder(encoder: Encoder, settings: dict) -> Callable[[pa.Array], pa.ListArray]:
@@ -90,7 +110,6 @@ def column_encoder(encoder: Encoder, settings: dict) -> Callable[[pa.Array], pa.
     return lambda texts: as_lists(*encoder.encode_texts(texts.to_pylist()))
 
 
-@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """Encode columns of texts with the ``tokenizers`` library; nothing is added or cut off."""
     return column_encoder(_Library(definition), json.loads(definition))

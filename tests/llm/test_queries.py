@@ -21,6 +21,6 @@ from tests.llm.corpora import sample_folder
 )
 def test_a_query_returns_what_its_sql_does(spark, monkeypatch, query, is_native):
     if is_native:
-        monkeypatch.delattr(batches, "supply_library")
+        monkeypatch.delattr(batches, "prepare_workers")
     expected = duckdb_rows(sample_folder(), load_sql(f"llm/{query.__name__}"))
     assert_same_rows(rows_of(query(spark, sample_folder())), expected)
