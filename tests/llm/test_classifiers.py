@@ -81,7 +81,6 @@ def test_quality_of_held_out_documents(spark):
     truth = np.array([row["quality"] for row in held_out])
     scores = np.array([found[row["doc_id"]]["score"] for row in held_out])
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in found.values())
-    print((scores[truth == 1] >= 0.7).mean(), (scores[truth == 0] < 0.7).mean())
     assert (scores[truth == 1] >= 0.7).mean() > 0.95
     assert (scores[truth == 0] < 0.7).mean() > 0.9
     assert scores.mean() == pytest.approx(truth.mean(), abs=0.02)
