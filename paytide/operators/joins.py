@@ -1,49 +1,15 @@
-"""Joins that spare a large table its shuffle where they can, and never pile a key on one task.
-
-Nothing is broadcast unless it is known to have at most ``spark.paytide.broadcastRows`` rows and
-``spark.paytide.broadcastBytes`` bytes. These session settings only steer the choice of plan;
-results never depend on them.
-"""
+"""Joins that spare a large table its shuffle where they can, and never pile a key on one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
+from paytide.operators.sizes import fits_broadcast
 from paytide.operators.skew import HeavyKeys
 
-BROADCAST_SETTING = "spark.paytide.broadcastRows"
-BROADCAST_BYTES_SETTING = "spark.paytide.broadcastBytes"
-
-_DEFAULT_BROADCAST_ROWS = 500_000
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-# What a value takes in a row, apart from any content of varying length.
-_SLOT_BYTES = 8
-
-
-def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether a table is small enough, in rows and in bytes, to be sent to every executor.
-
-    It is measured in one scan, unless it holds only fixed-width values and the caller knows an
-    upper bound, ``max_rows``.
-    """
-    settings = table.sparkSession.conf
-    row_limit = int(settings.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    byte_limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    is_switched_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if is_switched_off or (max_rows or 0) > row_limit:
-        return False
-    columns = ((F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
-    contents = [size for column in columns for size in _content_bytes(*column)]
-    n_rows, n_bytes = max_rows, 0
-    if contents or max_rows is None:
-        n_rows, n_bytes = table.agg(F.count("*"), F.sum(sum(contents, F.lit(0)))).first()
-    n_bytes = (n_bytes or 0) + n_rows * len(table.columns) * _SLOT_BYTES
-    return n_rows <= row_limit and n_bytes <= byte_limit
-
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """The table, marked for broadcast if it proves small. Otherwise Spark plans its join."""
@@ -76,14 +42,3 @@ def join_lookup(
 def matching_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a large table whose keys occur in ``rows``. A few keys spare it the shuffle."""
     return table.join(broadcast_if_small(rows.select(*keys)), list(keys), "left_semi")
-
-
-def _content_bytes(value: Column, kind: DataType) -> Iterator[Column]:
-    """The length of each part of a value that varies in it. Lists and maps are measured as JSON."""
-    if isinstance(kind, StructType):
-        for field in kind:
-            yield from _content_bytes(value[field.name], field.dataType)
-    elif isinstance(kind, StringType | BinaryType):
-        yield F.zeroifnull(F.octet_length(value))
-    elif not isinstance(kind, AtomicType):
-        yield F.zeroifnull(F.octet_length(F.to_json(value)))

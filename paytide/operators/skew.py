@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytide.operators.sizes import fits_broadcast
 from paytide.runtime import shuffle_partitions
 
 HEAVY_KEY_SETTING = "spark.paytide.heavyKeyRows"
@@ -74,7 +75,8 @@ class HeavyKeys:
         """Join to a table with one row per key, of the same types, leaving heavy rows in place.
 
         What is broadcast to them is the table's row for each listed key: a thousand at most. If
-        there are more heavy keys than that, the other rows are salted.
+        these are too wide for a broadcast, the heavy rows are salted; if there are more heavy keys
+        than that, so are the other rows.
         """
         keys = list(self.keys)
         if not self:
@@ -83,10 +85,12 @@ class HeavyKeys:
         if self.covers_all:
             light = light.join(table, keys, how)
         else:
-            salted = light.withColumn("_salt", F.spark_partition_id() % _SALTS)
-            copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-            light = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-        heavy = rows.where(self.matches).join(F.broadcast(table.where(self.matches)), keys, how)
+            light = self._join_salted(light, table, how, _SALTS)
+        heavy, listed = rows.where(self.matches), table.where(self.matches)
+        if fits_broadcast(listed, len(self.hashes)):
+            heavy = heavy.join(F.broadcast(listed), keys, how)
+        else:
+            heavy = self._join_salted(heavy, listed, how, shuffle_partitions(rows.sparkSession))
         return light.unionByName(heavy)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -104,3 +108,8 @@ class HeavyKeys:
             return self.join(others, totals)
 
         return self.route(rows, by_window, by_join)
+
+    def _join_salted(self, rows: DataFrame, table: DataFrame, how: str, n_salts: int) -> DataFrame:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

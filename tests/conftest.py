@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from paytide.operators.joins import BROADCAST_SETTING
+from paytide.operators.sizes import BROADCAST_SETTING
 from paytide.operators.skew import HEAVY_KEY_SETTING
 from paytide.runtime import build_session, session_settings
 from tests.awkward import awkward_tables

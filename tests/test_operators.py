@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 from paytide.operators import skew
 from paytide.operators.asof import join_as_of
 from paytide.operators.components import connected_components
-from paytide.operators.joins import (
-    BROADCAST_BYTES_SETTING,
-    BROADCAST_SETTING,
-    fits_broadcast,
-    join_lookup,
-    matching_rows,
-)
+from paytide.operators.joins import join_lookup, join_skewed, matching_rows
 from paytide.operators.quantiles import exact_medians, percentile_position, values_at_positions
 from paytide.operators.rows import fill_calendar, first_per_key, upsert
 from paytide.operators.sequences import Running, Timeline, with_previous, with_row_numbers
-from paytide.operators.skew import HeavyKeys
+from paytide.operators.sizes import BROADCAST_BYTES_SETTING, BROADCAST_SETTING, fits_broadcast
+from paytide.operators.skew import HEAVY_KEY_SETTING, HeavyKeys
 from paytide.runtime import session_settings
 from paytide.schemas import FX_RATES, PAYMENTS, Table
 from tests.builders import at, frame, payment, quote
@@ -130,6 +125,21 @@ def test_a_key_is_heavy_only_if_it_would_unbalance_the_partitions(spark):
     assert values_of(rows.where(heavy.matches).distinct(), "who") == [None]
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (5_000, False)])
+def test_a_heavy_key_is_salted_if_its_row_is_too_wide_to_broadcast(spark, width, is_broadcast):
+    rows = spark.range(60).select(F.greatest("id", F.lit(50)).alias("id"))
+    table = spark.range(55).withColumn("note", F.repeat(F.lit("x"), width))
+    settings = {
+        HEAVY_KEY_SETTING: "3",
+        BROADCAST_BYTES_SETTING: "4000",
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+    }
+    with session_settings(spark, settings):
+        joined = join_skewed(rows, table, ["id"])
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert Counter(values_of(joined, "note")) == {"x" * width: 55, None: 5}
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     rows, table = spark.range(100), spark.range(10**9)
     assert "Broadcast" in physical_plan(join_lookup(rows, table, ["id"], table_rows=10))
