@@ -2,7 +2,8 @@
 
 Queries and vectors meet bucket by bucket, where the candidates are reranked exactly and only each
 query's best leave the task. Crowded buckets are cut into blocks; none is capped. Nothing that
-grows with the vectors or the queries is broadcast.
+grows with the vectors or the queries is broadcast. Each table shuffles a copy of the vectors, so
+the tables are searched a few at a time, and more of them cost time but no more disk.
 
 A frame of *vectors* has an integer ``vec_id`` and an ``embedding``; other columns are ignored.
 Rows take no part if the id is null, or the embedding is null, zero, of another length than most,
@@ -26,7 +27,8 @@ from paytide.llm.batches import Batches, as_lists, map_batches, with_computed
 from paytide.llm.blocks import Side, meet_in_blocks
 from paytide.llm.corpus import bounded_sample
 from paytide.llm.cross_polytope import CrossPolytopeHash, bits_per_polytope
-from paytide.runtime import materialize
+from paytide.operators.rows import stack
+from paytide.runtime import materialize, materialize_alone, release_shuffles
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 # The most numbers in a block of vectors, or in a matrix of distances.
@@ -93,27 +95,36 @@ def tune_probes(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 10, n_probes: int | None = None
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 10,
+    n_probes: int | None = None,
+    tables_per_pass: int = 4,
 ) -> DataFrame:
     """The ``k`` nearest found for each query vector, as ``(query_id, rank, vec_id, score)``.
 
     ``score`` is the exact distance in double precision, and ties go to the smaller ``vec_id``. A
     query never finds its own id. Rows that share an id count as one, at their smallest distance. A
     query that finds fewer than ``k`` probes further, until it has them or has seen every bucket.
-    Without ``n_probes``, ``tune_probes`` chooses it.
+    Without ``n_probes``, ``tune_probes`` chooses it. ``tables_per_pass`` bounds the copies of the
+    vectors that are shuffled at once; the result does not depend on it.
     """
+    if tables_per_pass < 1:
+        raise ValueError("A pass must search at least one table")
     hashing, n_probes = index.hashing, n_probes or tune_probes(index, k)
     queries = _usable(queries).where(F.size("embedding") == hashing.dimension).distinct()
-    found = materialize(_search(index, queries, k, n_probes))
+    found = materialize_alone(lambda: _search(index, queries, k, n_probes, tables_per_pass))
     satisfied = found.where(F.col("rank") == k).select("query_id")
     wanting = queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
     if n_probes >= hashing.n_buckets or wanting.isEmpty():
         return found
-    further = nearest_neighbours(index, wanting, k, 8 * n_probes)
+    further = nearest_neighbours(index, wanting, k, 8 * n_probes, tables_per_pass)
     return found.join(satisfied, "query_id", "left_semi").unionByName(further)
 
 
-def _search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
+def _search(
+    index: VectorIndex, queries: DataFrame, k: int, n_probes: int, tables_per_pass: int
+) -> DataFrame:
     hashing = index.hashing
     probing = with_computed(
         queries,
@@ -122,12 +133,26 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, n_probes: int) -> Da
         batch_bytes=max(16 * _BLOCK_CELLS // n_probes, 1),
         buckets="array<bigint>",
     )
-    load, bucket = F.lit(hashing.dimension / _BLOCK_CELLS), F.explode("buckets").alias("bucket")
-    stored, visiting = (
-        Side(rows.select("vec_id", "embedding", bucket), F.struct("vec_id", "embedding"), load)
-        for rows in (index.rows, materialize(probing))
-    )
-    return _best(meet_in_blocks("bucket", stored, visiting, partial(_rerank, k), _PAIRS), k)
+    probing, found = materialize(probing), []
+    for first in range(0, hashing.n_tables, tables_per_pass):
+        tables = range(first, first + tables_per_pass)
+        found.append(materialize(_search_tables(index, probing, tables, k)))
+        release_shuffles(queries.sparkSession)
+    return _best(stack(found), k)
+
+
+def _search_tables(index: VectorIndex, probing: DataFrame, tables: range, k: int) -> DataFrame:
+    """Each query's ``k`` nearest in the buckets that it probes in some of the tables."""
+    table = F.shiftright("bucket", index.hashing.n_bits)
+    load = F.lit(index.hashing.dimension / _BLOCK_CELLS)
+
+    def side(rows: DataFrame) -> Side:
+        placed = rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
+        searched = placed.where(table.between(tables[0], tables[-1]))
+        return Side(searched, F.struct("vec_id", "embedding"), load)
+
+    pairs = meet_in_blocks("bucket", side(index.rows), side(probing), partial(_rerank, k), _PAIRS)
+    return _best(pairs, k)
 
 
 def _brute_force(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:

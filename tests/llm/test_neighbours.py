@@ -71,5 +71,18 @@ def test_a_crowded_bucket_is_cut_up_without_losing_the_smallest_ids(spark, monke
     ]
 
 
+def test_searching_in_passes_finds_the_nearest_in_the_probed_buckets_of_all_tables(spark):
+    points = np.random.default_rng(1).normal(size=(400, 8))
+    table = vectors(spark, list(enumerate(points.tolist())))
+    index = build_index(table, n_tables=3)
+    found = nearest_neighbours(index, table.where("vec_id < 40"), 3, n_probes=1, tables_per_pass=2)
+    buckets, expected = index.hashing.buckets(points), []
+    for query in range(40):
+        met = np.flatnonzero((buckets == buckets[query]).any(axis=1))
+        nearest = met[np.argsort(np.linalg.norm(points[met] - points[query], axis=1))]
+        expected += [(query, rank, nearest[rank]) for rank in (1, 2, 3)]
+    assert sorted(values_of(found, "query_id", "rank", "vec_id")) == expected
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     assert nearest_neighbours(build_index(vectors(spark, [])), vectors(spark, [])).collect() == []
