@@ -8,9 +8,11 @@ from datetime import timedelta
 import numpy
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
+from paytide.functions.times import timestamp
 from paytide.models import forecast, fraud, outliers, segments, sequences
-from paytide.models.behaviour import recent_behaviour, with_behaviour
+from paytide.models.behaviour import habit_sightings, habit_totals, recent_behaviour, with_behaviour
 from paytide.risk.casework import verdicts
 from paytide.schemas import PAYMENT_REVIEWS, PAYMENTS
 from paytide.sources.folders import VersionFolder
@@ -58,6 +60,23 @@ def test_recent_payments_are_described_as_within_the_whole_history(spark, genera
     assert_same_rows(rows_of(recent_behaviour(payments, since)), expected)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_habits_stand_in_for_the_payments_of_earlier_days(request, spark, is_large):
+    hours = {"busy": [-900, -500, -400, 0, 0, 0.1, 2, 5], "new": [0], "gone": [-99], None: [-99, 0]}
+    rows = [
+        payment(f"{client}-{n}", client_id=client, txn_ts=at(hours=hour), amount=7**n)
+        | {"phone": [phone(1), None, phone(2), phone(3)][n % 4], "country": ["SN", None][n // 4]}
+        for client, own in hours.items()
+        for n, hour in enumerate(own)
+    ]
+    payments, is_recent = frame(spark, PAYMENTS, rows), F.col("txn_ts") >= timestamp(at())
+    expected = rows_of(with_behaviour(payments).where(is_recent))
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    habits = habit_totals(habit_sightings(payments))
+    assert_same_rows(rows_of(with_behaviour(payments.where(is_recent), habits)), expected)
+
+
 def test_the_classifier_ranks_held_out_fraud_without_seeing_it(spark, generated, tmp_path):
     payments, reviews = read_tables(spark, generated, PAYMENTS, PAYMENT_REVIEWS)
     scored, quality = fraud.train_and_score(

@@ -9,9 +9,10 @@ import pytest
 from paytide.catalog.feed import parse_lines
 from paytide.ingest.decode import decode_payments, decode_rates, valid_payments
 from paytide.ingest.rules import screen_messages
+from paytide.models.behaviour import habit_sightings, habit_totals, with_behaviour
 from paytide.reports.views import register_views
-from paytide.runtime import session_settings
-from paytide.schemas import CATALOG_LINES, PAYMENT_MESSAGES, RATE_MESSAGES
+from paytide.runtime import materialize, session_settings
+from paytide.schemas import CATALOG_LINES, PAYMENT_MESSAGES, PAYMENTS, RATE_MESSAGES
 from paytide.sources.warehouse import Warehouse, read_table
 from tests.compare import QUERIES, physical_plan
 
@@ -61,6 +62,15 @@ def test_few_shuffles_and_no_python_or_pairing(plan_of, name, budget):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_habits_too_many_to_broadcast_add_no_shuffle_of_the_payments(spark, awkward):
+    payments = read_table(spark, awkward, PAYMENTS)
+    habits = materialize(habit_totals(habit_sightings(payments)))
+    alone, with_habits = (physical_plan(with_behaviour(payments, past)) for past in (None, habits))
+    assert nodes(with_habits, "Exchange") == nodes(alone, "Exchange")
+    assert "Join" not in with_habits
+
+
 @pytest.mark.parametrize("step", [screen_messages, valid_payments])
 def test_a_message_is_parsed_once_and_not_shuffled(spark, generated, step):
     plan = physical_plan(step(decode_payments(read_table(spark, generated, PAYMENT_MESSAGES))))
