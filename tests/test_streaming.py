@@ -25,7 +25,7 @@ from paytide.schemas import (
     RATE_IMPORTS,
 )
 from paytide.sources.folders import BatchFolder, KeyedFolder
-from paytide.sources.topics import LATEST, FolderTopic
+from paytide.sources.topics import EARLIEST, LATEST, FolderTopic
 from paytide.sources.warehouse import Warehouse
 from paytide.streaming import conversion, dedup, ingestion, monitors, replay, sessions, totals
 from paytide.streaming.scoring import SCORED_PAYMENTS, start_fraud_scoring
@@ -140,6 +140,40 @@ def test_ingestion_reads_the_stored_ids_once_and_then_only_bulk_loads(spark, sit
     assert sorted(added) == [("after", 1000), ("before", 1000), ("loaded", 5)]
 
 
+@pytest.mark.parametrize("start", [EARLIEST, LATEST, ARRIVAL])
+def test_ingestion_scans_each_message_once(site, start):
+    places = replace(site.consumer, start=start), site.payments, site.warehouse, site.alerts
+    site.deliver(site.payments, log(payment_json("earlier"), start=at()))
+    ingestion.start_payment_ingestion(*places).awaitTermination()
+
+    site.deliver(site.payments, log(*map(payment_json, ["a", "b", "a"])))
+    query = ingestion.start_payment_ingestion(*places)
+    query.awaitTermination()
+    sources = [source for batch in query.recentProgress for source in batch.sources]
+    assert sum(s.numInputRows for s in sources if "{payments}" in s.description) == 3
+
+
+def test_ingestion_keeps_track_of_resends_copies_and_nulls_across_partitions(spark, tmp_path):
+    site = Site(spark, tmp_path, write_tables(tmp_path / "seed", payments=[payment("stored")]))
+    # The damaged messages are made up for the test.
+    rejects = [None, "", payment_json(None), payment_json("mended", pays="FR", devise="EURO")]
+    flood = [payment_json("flood", montant=amount) for amount in range(1, 40)]
+    others = [payment_json("stored", pays=None), payment_json("mended"), payment_json("copied")]
+    messages = [row | {"msg_key": None} for row in log(*rejects, *flood, *others)]
+    site.deliver(site.payments, [messages[-1], *reversed(messages)])
+    places, reports = (site.consumer, site.payments, site.warehouse, site.alerts), []
+    ingestion.start_payment_ingestion(*places, report=reports.append).awaitTermination()
+
+    added = values_of(site.warehouse.additions(PAYMENTS).read(), "transaction_id", "amount")
+    # Two rows at one place in the log are both the first to arrive.
+    assert sorted(added) == [("copied", 1000), ("copied", 1000), ("flood", 1), ("mended", 1000)]
+    assert sorted(values_of(site.alerts.read(), "msg_key")) == ["mended", "stored"]
+    assert len(site.alerts.read().inputFiles()) == 1
+    quarantined = values_of(site.warehouse.additions(PAYMENT_QUARANTINE).read(), "msg_value")
+    assert sorted(quarantined, key=str) == sorted(rejects, key=str)
+    assert reports == [(ingestion.PAYMENT_STREAM, len(messages) + 1, len(rejects), 2)]
+
+
 def test_ingestion_completes_a_batch_of_which_only_some_outputs_were_written(site):
     class UnreachableTopic(FolderTopic):
         def publish(self, messages, batch):
