ingested_day_access: take in bulk-loaded ids once at a first start

Symptom: A payment consumer that first started after bulk loads listed, read, copied and streamed the ids of those loads twice.
Evidence: It copied all 1,085,856 stored ids, then listed the whole table again and copied the 85,856 bulk-loaded ones among them a second time.
Fix: The loads that a fresh copy of the table holds are counted as taken in. Later loads, and those made after an interrupted copy, are still copied one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 1108 s, shuffle 3.11 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 8.77 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4367 -> 4250 s, shuffle 20.97 -> 21.50 GB, spill 0.00 -> 0.00 GB, read 74.21 -> 49.76 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1138 -> 982 s, shuffle 3.08 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 8.80 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -98,10 +98,18 @@ class BatchFolder(_TableFolder):
                 files.move(self.spark, file, f"{self.path}/{day}/batch-{batch}+{name}")
         files.move(self.spark, staged, self._home(batch))
 
+    def skip(self, batch: str) -> None:
+        """Count a batch as added without writing it, because another one brings its rows."""
+        files.make_folder(self.spark, self._home(batch))
+
     def has(self, batch: str) -> bool:
         """Whether a batch has been added in full."""
         return files.exists(self.spark, self._home(batch))
 
+    def has_unfinished(self) -> bool:
+        """Whether any batch was begun and has not been added in full."""
+        return files.n_matching(self.spark, f"{self.path}/_staged/*") > 0
+
     def names(self, prefix: str) -> list[str]:
         """The names of the added batches that start with ``prefix``."""
         homes = files.matching(self.spark, self._home(f"{prefix}*"))

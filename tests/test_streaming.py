@@ -140,6 +140,44 @@ def test_ingestion_reads_the_stored_ids_once_and_then_only_bulk_loads(spark, sit
     assert sorted(added) == [("after", 1000), ("before", 1000), ("loaded", 5)]
 
 
+def bulk_load(spark, site: Site, delivery: str, *ids: str | None) -> None:
+    """Deliver each id in a load of its own."""
+    rows = [payment(name, load_id=number, amount=5.0) for number, name in enumerate(ids)]
+    imports = frame(spark, PAYMENT_IMPORTS, rows), frame(spark, RATE_IMPORTS, [])
+    load_history(site.warehouse, *imports, delivery, ARRIVAL)
+
+
+def test_a_first_start_takes_in_earlier_bulk_loads_once(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    bulk_load(spark, site, "spring", "loaded", "loaded", None)
+    bulk_load(spark, site, "empty")
+    places, sources = (site.consumer, site.payments, site.warehouse, site.alerts), []
+    for offset in (0, 2):
+        site.deliver(site.payments, log(*map(payment_json, ["loaded", "new"]), first_offset=offset))
+        query = ingestion.start_payment_ingestion(*places)
+        query.awaitTermination()
+        sources += [source for batch in query.recentProgress for source in batch.sources]
+
+    stored = values_of(site.warehouse.read(PAYMENTS), "transaction_id", "amount")
+    assert sorted(stored) == [("loaded", 5), ("new", 1000)]
+    assert sum(s.numInputRows for s in sources if "taken_ids" in s.description) == 1
+
+
+def test_a_bulk_load_after_an_interrupted_first_start_is_taken_in(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    site = Site(spark, tmp_path)
+    places = site.consumer, site.payments, site.warehouse, site.alerts
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr("paytide.sources.files.move", fail)
+        ingestion.start_payment_ingestion(*places)
+    bulk_load(spark, site, "spring", "loaded")
+    site.deliver(site.payments, log(payment_json("loaded")))
+    ingestion.start_payment_ingestion(*places).awaitTermination()
+    assert values_of(site.warehouse.read(PAYMENTS), "transaction_id", "amount") == [("loaded", 5)]
+
+
 @pytest.mark.parametrize("start", [EARLIEST, LATEST, ARRIVAL])
 def test_ingestion_scans_each_message_once(site, start):
     places = replace(site.consumer, start=start), site.payments, site.warehouse, site.alerts
