payment_consumer_takeover: read the retained log once at a first start

Symptom: A consumer that starts at the end of a folder topic read the retained log to find its end, then read it again with all its text only to drop every row.
Evidence: Two stages each read the 171,225 retained messages, and the second passed on none. Spark does not skip Parquet data by zoneless times, so a filter on arrival cannot prevent this.
Fix: The stream passes over the files in which it has just found the end, up to 10,000 by name. The filter on arrival still applies to all other files, and to every file after an interrupted start. A restart no longer plans the search for the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 1026 s, shuffle 1.49 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 6.69 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5145 -> 4609 s, shuffle 12.46 -> 13.34 GB, spill 0.00 -> 0.00 GB, read 59.59 -> 40.80 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1100 -> 1001 s, shuffle 1.49 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.68 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -26,6 +26,8 @@ Start = Literal["earliest", "latest"] | datetime
 
 # Spark numbers the rows of a partition in this many values.
 _OFFSETS_PER_BATCH = 1 << 33
+# Bounds the list of files that a plan passes over by name. Any others are filtered row by row.
+_MAX_LISTED_FILES = 10_000
 
 
 class Topic(Protocol):
@@ -46,6 +48,11 @@ def _as_utc(instant: Column) -> Column:
     return timestamp(datetime(1970, 1, 1)) + elapsed
 
 
+def _is_from(paths: list[str]) -> Column:
+    """Whether a row is from one of these ``inputFiles``, whose empty host a scan leaves out."""
+    return F.col("_metadata.file_path").isin([path.replace(":///", ":/", 1) for path in paths])
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's record columns as message-log columns, with arrival times in UTC."""
     return records.select(
@@ -161,13 +168,21 @@ class FolderTopic:
     def _after_first_start(self, checkpoint: str) -> Column:
         """Whether a message came after those that the log held when the consumer first started."""
         table = Table(f"end-of-{self._parent_and_name()[1]}", MESSAGE_LOG.pick(*ARRIVAL_ORDER))
-        saved = BatchFolder(self.spark, checkpoint, table)
-        saved.append(self.read().orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(1), "first-start")
+        saved, searched = BatchFolder(self.spark, checkpoint, table), []
+        if not saved.has("first-start"):
+            retained = self.read()
+            # An interrupted start may have found its end before some of these files came.
+            if not saved.has_unfinished():
+                searched = retained.inputFiles()
+            saved.append(retained.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(1), "first-start")
         end = saved.read().first()
         if end is None:
             return F.lit(True)
         position = timestamp(end.received_at), F.lit(end.msg_partition), F.lit(end.msg_offset)
-        return F.struct(*ARRIVAL_ORDER) > F.struct(*position).cast(f"struct<{table.ddl}>")
+        is_later = F.struct(*ARRIVAL_ORDER) > F.struct(*position).cast(f"struct<{table.ddl}>")
+        # The files that were searched for the end hold nothing later, so the stream need not open
+        # them. Their statistics would not tell it: Spark ignores those of zoneless times.
+        return is_later & ~_is_from(searched[:_MAX_LISTED_FILES])
 
     def _spread(self, messages: DataFrame) -> DataFrame:
         return files.spread_if_small(messages, self.path, "msg_partition", "msg_offset")

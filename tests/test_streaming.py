@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -140,6 +141,18 @@ def test_ingestion_reads_the_stored_ids_once_and_then_only_bulk_loads(spark, sit
     assert sorted(added) == [("after", 1000), ("before", 1000), ("loaded", 5)]
 
 
+@contextmanager
+def interrupted_before_adding(monkeypatch):
+    """Stops a job when it has written a batch aside, before the batch enters its table."""
+
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr("paytide.sources.files.move", fail)
+        yield
+
+
 def bulk_load(spark, site: Site, delivery: str, *ids: str | None) -> None:
     """Deliver each id in a load of its own."""
     rows = [payment(name, load_id=number, amount=5.0) for number, name in enumerate(ids)]
@@ -164,13 +177,9 @@ def test_a_first_start_takes_in_earlier_bulk_loads_once(spark, tmp_path):
 
 
 def test_a_bulk_load_after_an_interrupted_first_start_is_taken_in(spark, tmp_path, monkeypatch):
-    def fail(*_):
-        raise OSError("made-up outage")
-
     site = Site(spark, tmp_path)
     places = site.consumer, site.payments, site.warehouse, site.alerts
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setattr("paytide.sources.files.move", fail)
+    with interrupted_before_adding(monkeypatch):
         ingestion.start_payment_ingestion(*places)
     bulk_load(spark, site, "spring", "loaded")
     site.deliver(site.payments, log(payment_json("loaded")))
@@ -322,6 +331,34 @@ def test_a_new_payment_consumer_skips_the_retained_log_and_misses_nothing_later(
     assert added == values_of(site.alerts.read(), "msg_key") == ["sent while stopped"]
 
 
+def test_a_new_consumer_does_not_stream_the_retained_files(spark, tmp_path):
+    site = Site(spark, tmp_path / "with space")
+    retained = log(payment_json("resent", montant=1), None, payment_json("retained"))
+    site.deliver(site.payments, [*retained, *retained, retained[0] | {"received_at": None}])
+    site.deliver(site.payments, [])
+    consumer = replace(site.consumer, start=None, interval="100 milliseconds")
+    query = ingestion.start_payment_ingestion(consumer, site.payments, site.warehouse, site.alerts)
+    try:
+        query.processAllAvailable()
+        later = log(payment_json("resent", montant=2), start=ARRIVAL + timedelta(hours=1))
+        site.deliver(site.payments, later + log(payment_json("before the end"), start=at()))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(site.warehouse.read(PAYMENTS), "transaction_id", "amount") == [("resent", 2)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2
+
+
+def test_an_interrupted_start_at_the_end_misses_nothing_sent_meanwhile(site, monkeypatch):
+    places = replace(site.consumer, start=LATEST), site.rates, site.warehouse
+    site.deliver(site.rates, log(rate_json(1)))
+    with interrupted_before_adding(monkeypatch):
+        ingestion.start_rate_ingestion(*places)
+    site.deliver(site.rates, log(rate_json(2), first_offset=1))
+    ingestion.start_rate_ingestion(*places).awaitTermination()
+    assert values_of(site.warehouse.additions(FX_RATES).read(), "rate") == [2]
+
+
 def test_streamed_fraud_scores_equal_those_from_the_whole_history(spark, tmp_path):
     rows = [
         payment(f"t{n}", txn_ts=at(hours=hours), amount=10**n, phone=phone(n % 3))
